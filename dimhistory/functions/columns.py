@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -38,6 +39,11 @@ def null_like(value: Column) -> Column:
     return F.when(F.lit(False), value)
 
 
+def constant_array(values: Iterable[str | float], element_type: str) -> Column:
+    """An array literal that is cheap to build at any length; ``F.lit`` calls the JVM per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def packed(names: Iterable[str]) -> Column:
     """The named columns as one struct, which is never null."""
     return F.expr(f"struct({', '.join(map(quoted, names))})")

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimhistory.errors import RejectedRows, StaleLoad, TooManyDeletes
 from dimhistory.functions.columns import column

@@ -8,23 +8,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.errors import TooManyDeletes
-from dimhistory.functions.columns import column, packed
+from dimhistory.functions.columns import column, packed, quoted
 from dimhistory.functions.times import Moment, moment_text, time_text
 from dimhistory.jobs.load import Loader
 from dimhistory.operators.backlog import snapshot_times, taken
 from dimhistory.operators.revision import ChangeCounts
-from dimhistory.runtime import concurrently
+from dimhistory.runtime import concurrently, small_frame
 
 LOADED = "LOADED"
 HELD = "HELD"
 REFUSED = "REFUSED"
 
-_LOGGED_COUNTS = ("inserted", "updated", "deleted", "unchanged", "rejected")
+_SERIES_LOG = "status string, open_before long, absent long, open_after long"
+_ARRIVAL_LOG = (
+    "delivery_id long, status string, inserted long, updated long, deleted long, unchanged long,"
+    " rejected long, history_rows long"
+)
 
 
 def load_series(loader: Loader, snapshots: DataFrame, taken_at: str) -> DataFrame:
@@ -46,8 +49,7 @@ def load_series(loader: Loader, snapshots: DataFrame, taken_at: str) -> DataFram
         except TooManyDeletes as held:
             log.append((time, HELD, held.open_keys, held.absent, held.open_keys))
     loader.start(snapshots.drop(taken_at))
-    counted = ["open_before", "absent", "open_after"]
-    frame = _log_frame(snapshots.sparkSession, log, [taken_at, "status"], counted)
+    frame = small_frame(snapshots.sparkSession, log, f"{quoted(taken_at)} string, {_SERIES_LOG}")
     return frame.withColumn(taken_at, column(taken_at).cast(snapshots.schema[taken_at].dataType))
 
 
@@ -68,11 +70,11 @@ def load_on_arrival(
         if not loader.marks().has_loaded(time):
             counts = loader.load(taken(snapshots, taken_at, [time]).drop(taken_at), time)
             versions += counts.inserted + counts.updated
-            log.append((LOADED, delivery_id, *(getattr(counts, n) for n in _LOGGED_COUNTS), versions))
-    counted = ["delivery_id", *_LOGGED_COUNTS, "history_rows"]
-    loaded = _log_frame(snapshots.sparkSession, log, ["status"], counted)
-    outcomes = deliveries.select("delivery_id", column(taken_at)).join(loaded, "delivery_id", "left")
-    return outcomes.fillna({"status": REFUSED})
+            actions = counts.inserted, counts.updated, counts.deleted, counts.unchanged
+            log.append((delivery_id, LOADED, *actions, counts.rejected, versions))
+    loaded = small_frame(snapshots.sparkSession, log, _ARRIVAL_LOG)
+    delivered = deliveries.select("delivery_id", column(taken_at))
+    return delivered.join(loaded, "delivery_id", "left").fillna({"status": REFUSED})
 
 
 def splice_on_arrival(
@@ -109,11 +111,3 @@ def _first_deliveries(deliveries: DataFrame, taken_at: str) -> list[tuple[str, i
     first = F.min(packed(["received_at", "delivery_id"])).alias("first")
     rows = deliveries.groupBy(time_text(column(taken_at))).agg(first).collect()
     return [(time, first.delivery_id) for time, first in sorted(rows, key=lambda row: row.first)]
-
-
-def _log_frame(
-    spark: SparkSession, rows: list[tuple], texts: list[str], numbers: list[str]
-) -> DataFrame:
-    schema = pa.schema([(n, pa.string()) for n in texts] + [(n, pa.int64()) for n in numbers])
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))

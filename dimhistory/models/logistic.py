@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.functions.columns import constant_array
+
 
 def fit_and_score(
     training: DataFrame, cases: DataFrame, prior_strength: float, **settings: Any
@@ -23,5 +24,21 @@ def fit_and_score(
         return cases.withColumn("score", F.lit((positives + 1) / (rows + 2)))
     learner = LogisticRegression(regParam=prior_strength / rows, standardization=False, **settings)
     model = learner.fit(training.select("features", F.col("label").cast("double")))
-    scored = model.transform(cases.drop("label"))
-    return scored.withColumn("score", vector_to_array(F.col("probability"))[1])
+    return cases.withColumn("score", _probability(model))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model as an expression on ``features``.
+
+    ``model.transform`` would ship the training summary and with it the session, which Spark 4.1
+    cannot serialize once the session has observed a metric.
+    """
+    weights = constant_array(model.coefficients.toArray().tolist(), "double")
+    vector = F.unwrap_udt("features")
+
+    def term(value: Column, place: Column) -> Column:
+        # A dense vector has no indices.
+        return value * F.get(weights, F.coalesce(F.get(vector["indices"], place), place))
+
+    terms = F.transform(vector["values"], term)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))

@@ -46,7 +46,7 @@ class LoadMonitor:
     tolerance: float = 2.0
     alarm: float = 4.0
 
-    def judge(self, history: DataFrame, snapshots: DataFrame, taken_at: str) -> DataFrame:
+    def assess(self, history: DataFrame, snapshots: DataFrame, taken_at: str) -> DataFrame:
         """One row per snapshot after the history's last load and value of ``by``.
 
         It has the actual and expected counts, their ``surprise``, whether the group is
@@ -115,7 +115,8 @@ class LoadMonitor:
         keys = list(self.spec.keys)
         before = screen(earlier, keys).select(*columns(keys), column(ROW).alias(BEFORE), FAULT)
         after = screen(later, keys).withColumnsRenamed({ROW: AFTER, FAULT: "__later_fault"})
-        action = F.when(F.coalesce(FAULT, "__later_fault").isNull(), classify(later.schema, self.spec))
+        is_sound = F.coalesce(FAULT, "__later_fault").isNull()
+        action = F.when(is_sound, classify(later.schema, self.spec))
         return (
             before.join(after, keys, "full")
             .withColumn(ACTION, action)
@@ -141,7 +142,8 @@ class LoadMonitor:
 
         def deviance(name: str) -> Column:
             actual, expected = total(column(name)), total(column(f"expected_{name}"))
-            usual = F.greatest(expected / self.tolerance, F.least(actual, expected * self.tolerance))
+            fewest, most = expected / self.tolerance, expected * self.tolerance
+            usual = F.greatest(fewest, F.least(actual, most))
             half = F.when(actual > 0, actual * F.log(actual / usual)).otherwise(0) - actual + usual
             return F.sqrt(F.greatest(2 * half, F.lit(0)))
 
@@ -153,4 +155,7 @@ class LoadMonitor:
 
     @staticmethod
     def _counts(prefix: str = "") -> list[Column]:
-        return [F.count_if(column(ACTION) == a).alias(prefix + name) for name, a in _COUNTED.items()]
+        return [
+            F.count_if(column(ACTION) == action).alias(prefix + name)
+            for name, action in _COUNTED.items()
+        ]

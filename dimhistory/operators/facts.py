@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import any_null, column, columns, packed, renamed
@@ -17,7 +20,7 @@ from dimhistory.operators.changes import (
     detect_changes,
     with_action,
 )
-from dimhistory.operators.intervals import disjoint_spans
+from dimhistory.operators.intervals import disjoint_spans, is_lasting
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, latest, overall
 from dimhistory.operators.skew import join_lookup
@@ -30,6 +33,7 @@ STATUS = "__status"
 FACTS = "__facts"
 
 
+@dataclass(frozen=True)
 class VersionLookup:
     """A point-in-time lookup into a history, prepared once for any number of fact tables.
 
@@ -38,28 +42,34 @@ class VersionLookup:
     takes the last version before it: one shuffle, and linear work even for a hot key.
     """
 
-    def __init__(self, history: DataFrame, spec: DimensionSpec, carried: list[str]):
-        self._spec = spec
-        self._fields = [*spec.metadata, *carried]
-        self._spans = disjoint_spans(history.select(columns([*spec.keys, *self._fields])), spec)
+    spans: DataFrame
+    spec: DimensionSpec
+
+    @classmethod
+    def of(cls, history: DataFrame, spec: DimensionSpec, carried: Sequence[str]) -> VersionLookup:
+        """A lookup that gives facts the surrogate key and the ``carried`` columns."""
+        needed = history.select(columns([*spec.keys, *carried, *spec.metadata]))
+        return cls(disjoint_spans(needed, spec), spec)
+
+    def during(self, first: str | None, last: str | None) -> VersionLookup:
+        """A smaller lookup, which finds the same ``VERSION`` for facts within these times."""
+        start, end = column(self.spec.valid_from), column(self.spec.valid_to)
+        return VersionLookup(self.spans.where((start <= last) & (end > first)), self.spec)
 
-    def attach(self, facts: DataFrame, fact: FactSpec) -> DataFrame:
+    def attach(self, facts: DataFrame, fact: FactSpec, has_copies: bool = True) -> DataFrame:
         """Each distinct fact with the ``VERSION`` at its time and its key's ``CURRENT`` version.
 
         ``STATUS`` is ``MATCHED``, or says why there is no version: the fact is ``INCOMPLETE``,
         it has an ``UNKNOWN_ID``, or its key had ``NO_VERSION`` then.
         """
-        spec, span = self._spec, column("__span")
-        lasting = column("__span", spec.valid_from) < column("__span", spec.valid_to)
-        sequence = OrderedRows.balanced(
-            self._sequence(facts.distinct(), fact),
-            spec.keys,
-            ["__time", "__is_fact", "__span_id", "__fact_id"],
-            like=self._sequence(facts, fact),
-        ).scan(
+        spec, span = self.spec, column("__span")
+        with_copies = self._sequence(facts, fact)
+        rows = self._sequence(facts.distinct(), fact) if has_copies else with_copies
+        order = ["__time", "__is_fact", "__span_id", "__fact_id"]
+        sequence = OrderedRows.balanced(rows, spec.keys, order, like=with_copies).scan(
             {
-                VERSION: latest(F.when(lasting, span)),
-                CURRENT: overall(F.max, F.when(column("__span", spec.current_flag), span)),
+                VERSION: latest(F.when(column("__lasting"), span)),
+                CURRENT: overall(F.max, F.when(column("__open"), span)),
                 "__only_facts": overall(F.min, column("__is_fact")),
             }
         )
@@ -75,13 +85,16 @@ class VersionLookup:
         )
 
     def _sequence(self, facts: DataFrame, fact: FactSpec) -> DataFrame:
-        spec = self._spec
-        starts = self._spans.select(
+        spec = self.spec
+        fields = [spec.surrogate_key, spec.valid_to, *spec.attributes(self.spans)]
+        starts = self.spans.select(
             *columns(spec.keys),
             column(spec.valid_from).alias("__time"),
             F.lit(False).alias("__is_fact"),
             column(spec.surrogate_key).alias("__span_id"),
-            packed(self._fields).alias("__span"),
+            column(spec.current_flag).alias("__open"),
+            is_lasting(spec).alias("__lasting"),
+            packed(fields).alias("__span"),
         )
         probes = facts.select(
             *renamed(fact.keys, spec.keys),
@@ -105,7 +118,7 @@ def monthly_as_was_as_is(
     )
     then, amount = column("__then"), column(measure)
     return (
-        VersionLookup(history, spec, [by])
+        VersionLookup.of(history, spec, [by])
         .attach(measured, fact)
         .select(F.trunc(column(fact.time), "month").alias("month"), amount, F.inline(views))
         .groupBy("month", column(by))

@@ -83,7 +83,10 @@ def durable_keys(history: DataFrame, spec: DimensionSpec, links: DataFrame) -> D
         )
         .dropna(subset="node")
         .groupBy("node")
-        .agg(F.min("start").alias("start"), F.coalesce(F.max("component"), "node").alias("component"))
+        .agg(
+            F.min("start").alias("start"),
+            F.coalesce(F.max("component"), "node").alias("component"),
+        )
     )
     members = OrderedRows.balanced(nodes, ["component"], ["node"], like=labels).scan(
         {

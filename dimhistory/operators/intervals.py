@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, columns, packed, project_like, renamed
-from dimhistory.operators.ordered import OrderedRows, following, overall, running_count
+from dimhistory.operators.ordered import OrderedRows, following, running_count
 from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import DimensionSpec
@@ -23,6 +23,9 @@ END = "__end"
 # The most versions that a row is compared with before their timeline is cut into slots.
 _VERSIONS_PER_SLOT = 32
 
+# Each block of the segment tree holds 2 ** _TREE_BITS smaller ones.
+_TREE_BITS = 3
+
 
 def is_lasting(spec: DimensionSpec) -> Column:
     """Whether a version's interval holds any moment at all."""
@@ -59,58 +62,75 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
         return project_like(cut.withColumn(spec.valid_to, F.coalesce("__cut", end)), history)
 
     tangled = cut.where("__tangled").select(*columns(spec.keys), "__tangled").distinct()
-    marked = join_lookup(cut.drop("__tangled"), tangled, spec.keys, "left", [spec.surrogate_key])
+    marked = join_lookup(
+        cut.drop("__tangled"),
+        tangled,
+        spec.keys,
+        "left",
+        [spec.surrogate_key],
+        lookup_rows=seen.get["tangled"],
+    )
     plain_end = F.when(column("__tangled"), start).otherwise(F.coalesce("__cut", end))
     plain = project_like(marked.withColumn(spec.valid_to, plain_end), history)
     rivals = project_like(marked.where(column("__tangled") & is_lasting(spec)), history)
-    return plain.unionByName(checkpoint(_winning_pieces(checkpoint(rivals), spec)))
+    return checkpoint(plain.unionByName(_winning_pieces(checkpoint(rivals), spec)))
 
 
 def _winning_pieces(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The winner of each stretch between two of a key's boundaries, by way of a segment tree.
-
-    The stretches are numbered as slots. A version covers its slots with at most two aligned
-    blocks of each power-of-two size, and a slot asks the one block of each size around it. That
-    is O(n log n) rows for n versions, even if they all overlap.
-    """
-    keys, rank = columns(spec.keys), column("__row", spec.surrogate_key)
-    bounds = F.explode(F.array(column(spec.valid_from), column(spec.valid_to)))
-    marks = versions.select(*keys, bounds.alias(START)).distinct()
+    """The winner of each stretch, or slot, between two successive boundaries of a key."""
+    keys, rank = columns(spec.keys), spec.surrogate_key
+    bounds = columns([spec.valid_from, spec.valid_to])
+    intervals = checkpoint(versions.groupBy(*keys, *bounds).agg(F.max(column(rank)).alias(rank)))
+    marks = checkpoint(intervals.select(*keys, F.explode(F.array(*bounds)).alias(START)).distinct())
     slots = OrderedRows.balanced(marks, spec.keys, [START]).scan(
-        {"__slot": running_count(), END: following(column(START)), "__n": overall(F.sum, F.lit(1))}
-    )
-    slots = checkpoint(slots.frame)
-
-    lowest = "shiftright(__first_slot - 1, __size) + 1"
-    highest = "shiftright(__last_slot + 1, __size) - 1"
-    blocks = (
-        _slot_ranges(versions, spec, spec.keys, slots)
-        .withColumn("__size", F.expr(_each_size("__last_slot - __first_slot + 1")))
-        .where(f"{lowest} <= {highest}")
-        .withColumn("__block", F.expr(f"explode(array({lowest}, {highest}))"))
-        .groupBy(*keys, "__size", "__block")
-        .agg(F.max_by("__row", rank).alias("__row"))
+        {"__slot": running_count(), END: following(column(START))}
     )
-    asking = slots.withColumn("__size", F.expr(_each_size("__n")))
-    asking = asking.withColumn("__block", F.expr("shiftright(__slot, __size)"))
+    winners = _highest_per_slot(_slot_ranges(intervals, spec, spec.keys, marks), spec.keys)
+    pieces = slots.frame.join(winners, [*spec.keys, "__slot"])
+    pieces = checkpoint(pieces.select(column("__id").alias(rank), START, END))
     return (
-        join_lookup(asking, blocks, [*spec.keys, "__size", "__block"], "inner", ["__slot"])
-        .groupBy(*keys, START, END)
-        .agg(F.max_by("__row", rank).alias("__row"))
-        .select("__row.*", START, END)
+        join_lookup(pieces, versions, [rank], "inner", [START])
         .withColumns({spec.valid_from: column(START), spec.valid_to: column(END)})
         .drop(START, END)
     )
 
 
-def _each_size(slots: str) -> str:
-    return f"explode(sequence(0, length(bin({slots})) - 1))"
+def _highest_per_slot(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The highest ``__id`` among the ranges that cover each slot, by way of a segment tree.
+
+    A range names only a few aligned blocks of each size, near its two ends. Going from the
+    largest size down, each block hands its winner to the blocks within it. That is O(n log n)
+    small rows for n ranges, even if they all overlap.
+    """
+    ranges, seen = observed(ranges, longest=F.expr("max(__last_slot - __first_slot + 1)"))
+    ranges = checkpoint(ranges)
+    last_child = 2**_TREE_BITS - 1
+    children = f"sequence(__slot * {last_child + 1}, __slot * {last_child + 1} + {last_child})"
+    near_ends = (
+        f"array_union(sequence(__low, least(__high, __low | {last_child})),"
+        f" sequence(greatest(__low, __high & ~{last_child}), __high))"
+    )
+
+    def blocks(rows: DataFrame, which: str) -> DataFrame:
+        return rows.select(*columns(keys), F.expr(f"explode({which}) AS __slot"), "__id")
+
+    winners = None
+    for bits in reversed(range(0, seen.get["longest"].bit_length(), _TREE_BITS)):
+        covered = ranges.selectExpr(
+            "*",
+            f"shiftright(__first_slot - 1, {bits}) + 1 AS __low",
+            f"shiftright(__last_slot + 1, {bits}) - 1 AS __high",
+        )
+        named = blocks(covered.where("__low <= __high"), near_ends)
+        claims = named if winners is None else named.union(blocks(winners, children))
+        winners = claims.groupBy(*columns(keys), "__slot").agg(F.max("__id").alias("__id"))
+    return winners
 
 
 def _slot_ranges(
     versions: DataFrame, spec: DimensionSpec, keys: Sequence[str], marks: DataFrame
 ) -> DataFrame:
-    """Each lasting version as ``__row``, with the first and last slot that it touches.
+    """The surrogate key ``__id`` of each lasting version, with the first and last slot it touches.
 
     ``marks`` has the times ``START`` at which a key's slots begin; slot 0 is before them all.
     """
@@ -120,10 +140,7 @@ def _slot_ranges(
         F.struct(column(spec.valid_from).alias(START), F.lit(2).alias("__kind")),
     )
     points = versions.where(is_lasting(spec)).select(
-        *columns(keys),
-        column(spec.surrogate_key).alias("__id"),
-        packed(versions.columns).alias("__row"),
-        F.inline(ends),
+        *columns(keys), column(spec.surrogate_key).alias("__id"), F.inline(ends)
     )
     marks = marks.select(*columns(keys), START, F.lit(1).alias("__kind"))
     points = points.unionByName(marks, allowMissingColumns=True)
@@ -132,11 +149,7 @@ def _slot_ranges(
         .scan({"__slot": running_count(column("__kind") == 1)})
         .frame.where("__kind != 1")
         .groupBy(*columns(keys), "__id")
-        .agg(
-            F.first("__row").alias("__row"),
-            F.min("__slot").alias("__first_slot"),
-            F.max("__slot").alias("__last_slot"),
-        )
+        .agg(F.min("__slot").alias("__first_slot"), F.max("__slot").alias("__last_slot"))
     )
 
 
@@ -157,16 +170,19 @@ def join_in_time(
     """
     start = F.greatest(column(spec.valid_from), column(OTHER, other_spec.valid_from))
     end = F.least(column(spec.valid_to), column(OTHER, other_spec.valid_to))
+    row = packed(other.columns).alias(OTHER)
     sizes = other.groupBy(columns(other_spec.keys)).agg(F.count("*").alias("__n"))
     if sizes.where(column("__n") > _VERSIONS_PER_SLOT).isEmpty():
-        partners = other.select(*renamed(other_spec.keys, on), packed(other.columns).alias(OTHER))
+        partners = other.select(*renamed(other_spec.keys, on), row)
         pairs = join_lookup(
             history, partners, on, "left", [spec.surrogate_key], condition=start < end
         )
     else:
-        found = _pairs_by_slot(history, spec, other, other_spec, on).where(start < end)
-        found = found.select(column(spec.surrogate_key), OTHER)
-        pairs = history.join(found, [spec.surrogate_key], "left")
+        near = checkpoint(_pairs_by_slot(history, spec, other, other_spec, on))
+        partners = other.select(column(other_spec.surrogate_key).alias("__other_id"), row)
+        near = join_lookup(near, partners, ["__other_id"], "inner", ["__id"])
+        meets = (column(spec.surrogate_key) == column("__id")) & (start < end)
+        pairs = history.join(near, meets, "left").drop("__id", "__other_id")
     return pairs.withColumns({START: start, END: end})
 
 
@@ -177,7 +193,7 @@ def _pairs_by_slot(
     other_spec: DimensionSpec,
     on: Sequence[str],
 ) -> DataFrame:
-    """Versions that share a slot, each pair once: in the first slot that both touch."""
+    """The surrogate keys of versions that share a slot; a pair counts in the first such slot."""
     order = [other_spec.valid_from, other_spec.surrogate_key]
     marks = (
         OrderedRows.balanced(other, other_spec.keys, order)
@@ -191,12 +207,12 @@ def _pairs_by_slot(
         *renamed(other_spec.keys, on),
         each_slot,
         column("__first_slot").alias("__other_first_slot"),
-        column("__row").alias(OTHER),
+        column("__id").alias("__other_id"),
     )
     own = _slot_ranges(history, spec, on, marks.select(*renamed(other_spec.keys, on), START))
     own = checkpoint(own).select("*", each_slot)
     return (
         join_lookup(own, partners, [*on, "__slot"], "inner", ["__id"])
         .where("__slot = greatest(__first_slot, __other_first_slot)")
-        .select("__row.*", OTHER)
+        .select("__id", "__other_id")
     )

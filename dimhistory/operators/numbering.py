@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import columns
+from dimhistory.functions.columns import columns, constant_array
 from dimhistory.runtime import checkpoint, observed
 
 # ``monotonically_increasing_id`` counts rows in its lower 33 bits, under the partition number.
@@ -35,5 +34,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
 
     sizes = {partition: int(size) for partition, size in seen.get["ranges"] or []}
     offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after)
-    offset = F.get(F.from_json(F.lit(json.dumps([*offsets])), "array<bigint>"), F.expr(_PARTITION))
+    offset = F.get(constant_array(offsets, "bigint"), F.expr(_PARTITION))
     return placed.withColumn(name, offset + F.expr(_ROW_IN_PARTITION) + 1).drop("__place")

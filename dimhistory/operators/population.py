@@ -57,12 +57,13 @@ def monthly_movements(history: DataFrame, spec: DimensionSpec, by: str, kind: st
     value of ``by``, or stayed and had their ``kind_changed``.
     """
     continues, stayed = column(CONTINUES), as_before(history, by)
+    other_kind = ~as_before(history, kind)
     departed = ~column(spec.current_flag) & ~column(CONTINUED)
     movements = {
         "joined": (~continues, spec.valid_from, column(by)),
         "moved_in": (continues & ~stayed, spec.valid_from, column(by)),
         "moved_out": (continues & ~stayed, spec.valid_from, column(BEFORE, by)),
-        "kind_changed": (continues & stayed & ~as_before(history, kind), spec.valid_from, column(by)),
+        "kind_changed": (continues & stayed & other_kind, spec.valid_from, column(by)),
         "departed": (departed, spec.valid_to, column(by)),
     }
     candidates = [
@@ -131,7 +132,8 @@ def project_mix(
     ``since`` to ``until``, and the newcomers of that time. A null value counts as absence. The
     sparse transition matrix stays a table, so the number of values is not limited.
     """
-    states = states_at(history.select(columns([*spec.keys, by, *spec.metadata])), spec, since, until)
+    needed = history.select(columns([*spec.keys, by, *spec.metadata]))
+    states = states_at(needed, spec, since, until)
     newcomers = column("origin").isNull()
     share = column("count") / F.sum("count").over(Window.partitionBy("origin"))
     flows = checkpoint(
@@ -152,5 +154,6 @@ def project_mix(
         advanced = map(inflow, range(1, reached + 1))
         mix = flows.join(mix, "origin", "left").groupBy(destination).agg(present, *advanced)
     ahead = F.array(*(f"__{period}" for period in range(periods + 1)))
-    projected = mix.select(column("origin").alias(by), F.posexplode(ahead).alias("period", "members"))
+    each_period = F.posexplode(ahead).alias("period", "members")
+    projected = mix.select(column("origin").alias(by), each_period)
     return projected.where("period > 0")

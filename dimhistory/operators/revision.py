@@ -30,7 +30,7 @@ from dimhistory.operators.changes import (
 )
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.screening import CONFLICT, FAULT, NULL_KEY, rows_at_fault
-from dimhistory.operators.skew import is_few, join_lookup
+from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import DimensionSpec
 
@@ -148,16 +148,17 @@ class Revision:
     @cached_property
     def formerly_open(self) -> DataFrame:
         """The versions that were open, as the load leaves them; ``ACTION`` is null if untouched."""
-        spec, keys = self.spec, list(self.spec.keys)
-        stored = versions.open_versions(self._history, spec)
+        spec = self.spec
         closings = with_action(self._steps, UPDATE, DELETE).where(f"{OPEN_COUNT} > 0")
-        closings = closings.select(*columns(keys), AT, ACTION)
-        if is_few(self.counts.updated + self.counts.deleted):
-            marked = stored.join(F.broadcast(closings), keys, "left")
-        else:
-            marked = join_lookup(
-                stored, closings, keys, "left", [spec.surrogate_key], largest_key=self._most_open
-            )
+        marked = join_lookup(
+            versions.open_versions(self._history, spec),
+            closings.select(columns([*spec.keys, AT, ACTION])),
+            spec.keys,
+            "left",
+            [spec.surrogate_key],
+            largest_key=self._most_open,
+            lookup_rows=self.counts.updated + self.counts.deleted,
+        )
         return versions.stamp_closed(marked, spec, column(AT))
 
     def unnumbered(self) -> DataFrame:

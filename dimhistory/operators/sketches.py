@@ -104,7 +104,7 @@ def estimate_members(history: DataFrame, spec: DimensionSpec, by: Sequence[str])
 def estimate_lifetimes(
     history: DataFrame, spec: DimensionSpec, by: str, quantiles: Sequence[float]
 ) -> DataFrame:
-    """Per value of ``by``, its closed ``versions`` and the ``quantiles`` of their life in seconds."""
+    """Per value of ``by``, its closed ``versions`` and ``quantiles`` of their life in seconds."""
     start, end = (parse_time(column(name)) for name in (spec.valid_from, spec.valid_to))
     estimates = F.percentile_approx("__seconds", list(quantiles), _QUANTILE_ACCURACY)
     return (
@@ -133,6 +133,8 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(__key, {counters}) AS __sketch"),
             F.count("*").alias("__rows"),
         )
+        # A constant group, unlike a global aggregate, is never asked to merge no sketches.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"{merged} AS __sketch"), F.sum("__rows").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(__sketch, {math.ceil(1 / threshold)}))", "*")
         .where(column("count") >= threshold * column("total_rows"))

@@ -22,13 +22,15 @@ CUTS = "__cuts"
 
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _MAX_BROADCAST_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
-_SAMPLES_OF_HOT_KEY = 2 * _SAMPLES_PER_SLICE
 _COPIES_PER_CHUNK = 100_000
-_SEED = 17
 _SALT = "__salt"
 
+# Slices are dealt to partitions by hash, so it takes many per partition to even out the load.
+_SLICES_PER_PARTITION = 16
+_SAMPLES_PER_SLICE = 8
+_SAMPLES_OF_HOT_KEY = _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE // 2
+_SEED = 17
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -50,7 +52,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], along: Sequence[str]) ->
     """
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
-    rate = min(1.0, 2 * _SAMPLES_OF_HOT_KEY / floor)
+    rate = min(1.0, _SAMPLES_OF_HOT_KEY / floor)
     sizes = rows.select(columns(keys)).sample(rate, _SEED).groupBy(columns(keys))
     if sizes.agg(F.count("*").alias("__rows")).where(f"__rows >= {floor * rate}").isEmpty():
         return None
@@ -65,7 +67,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], along: Sequence[str]) ->
         .sample(rate, _SEED)
         .groupBy(columns(keys))
         .agg(F.sort_array(F.collect_list("__value")).alias("__sample"))
-        .where(F.size("__sample") >= max(2 * stride, floor * rate))
+        .where(F.size("__sample") >= max(_SLICES_PER_PARTITION / 2 * stride, floor * rate))
         .select(*columns(keys), cuts.alias(CUTS))
     )
     found = hot.toArrow()
@@ -97,11 +99,12 @@ def join_lookup(
     condition: Column | None = None,
     like: DataFrame | None = None,
     largest_key: int | None = None,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join many rows per key to a few per key, salting only the hot keys.
 
     Adaptive execution cannot split a skewed join whose other side comes straight out of an
-    aggregation, which is the usual shape here. Nothing that grows with the data is broadcast.
+    aggregation, which is the usual shape here.
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
@@ -110,7 +113,11 @@ def join_lookup(
         condition: What a pair must meet besides having equal keys.
         like: A table with the same keys that is cheaper to sample than ``rows``.
         largest_key: An upper bound on the rows of one key, if known; it can spare the sampling.
+        lookup_rows: An upper bound on the rows of a narrow ``lookup``, if one was counted. A few
+            rows are broadcast, and ``rows`` is then neither sampled nor shuffled.
     """
+    if lookup_rows is not None and is_few(lookup_rows):
+        return _join(rows, F.broadcast(lookup), keys, condition, how)
     known_small = largest_key is not None and largest_key < min_hot_rows(rows.sparkSession)
     hot = None if known_small else find_hot_keys(rows if like is None else like, keys, spread_by)
     if hot is None:

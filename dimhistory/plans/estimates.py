@@ -38,6 +38,7 @@ def approx_hot_ids(spark: SparkSession, data_dir: str, share: float = 0.002) ->
 
     def dominant(table: str, key: str) -> DataFrame:
         found = sketches.heavy_hitters(read_table(spark, data_dir, table), key, share)
-        return found.select(F.lit(table).alias("source_table"), "*").withColumnRenamed("key", "id")
+        named = found.toDF("id", "estimated_rows", "source_rows")
+        return named.select(F.lit(table).alias("source_table"), "*")
 
     return union_all(dominant("employee_changes", "id"), dominant("timesheets", "employee_id"))

@@ -15,8 +15,9 @@ def _field(number: int) -> str:
     return _unquoted(f"regexp_extract(line, '^{_RECORD}$', {number})")
 
 
-def _integer(text: str) -> str:
-    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS BIGINT), NULL)"
+def _integer(text: str, padding: str = " ") -> str:
+    is_integer = f"regexp_full_match({text}, '{padding}*[+-]?[0-9]+{padding}*')"
+    return f"if({is_integer}, try_cast({text} AS BIGINT), NULL)"
 
 
 JUDGED_LINES = f"""
@@ -64,6 +65,6 @@ EMPLOYEES_THROUGH_CSV = "SELECT * REPLACE (id::VARCHAR AS id) FROM employees"
 LINE_IDS = f"""
 SELECT file_name, line_no,
        {_unquoted(f"regexp_extract(line, '^{_FIELD}(,{_FIELD})*$', 1)")} AS id_text,
-       {_integer("id_text")} AS id
+       {_integer("id_text", padding="[[:space:]]")} AS id
 FROM employee_csv_lines
 """

@@ -74,7 +74,7 @@ def timesheet_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each timesheet entry with the version that was valid when the work was done."""
     kept = ["entry_id", "employee_id", "worked_at", "minutes_worked"]
     entries = read_table(spark, data_dir, "timesheets").select(kept)
-    lookup = facts.VersionLookup(read_history(spark, data_dir), EMPLOYEE, EMPLOYEE.tracked)
+    lookup = facts.VersionLookup.of(read_history(spark, data_dir), EMPLOYEE, EMPLOYEE.tracked)
     keyed = lookup.attach(entries, TIMESHEET).select(
         *kept,
         *(column(VERSION, name) for name in ("sk_id", *EMPLOYEE.tracked)),
@@ -93,7 +93,7 @@ def minutes_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add placeholder versions for employees whose timesheets came before the dimension knew them."""
+    """Add placeholder versions for employees who have timesheets but no history yet."""
     target = Workspace(spark).adopt(read_history(spark, data_dir)).target
     entries = read_table(spark, data_dir, "timesheets")
     added = add_placeholders(target, entries, TIMESHEET, LOAD_TIME)

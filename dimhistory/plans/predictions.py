@@ -53,4 +53,4 @@ def flag_unusual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new snapshot's changes per company against the usual rates, with faulty ones flagged."""
     history = read_history(spark, data_dir)
     snapshots = read_table(spark, data_dir, "employee_snapshots")
-    return LoadMonitor(EMPLOYEE, "company").judge(history, snapshots, SNAPSHOT_DATE)
+    return LoadMonitor(EMPLOYEE, "company").assess(history, snapshots, SNAPSHOT_DATE)

@@ -11,7 +11,9 @@ GROUP BY t, company
 """
 
 JOINERS_MOVERS_LEAVERS = f"""
-WITH v AS (SELECT *, continues AND prior.company IS DISTINCT FROM company AS moved FROM ({TIMELINE}))
+WITH v AS (
+    SELECT *, continues AND prior.company IS DISTINCT FROM company AS moved FROM ({TIMELINE})
+)
 SELECT t[:7] AS year_month, company, count(*) FILTER (kind = 'joined') AS joined,
        count(*) FILTER (kind = 'in') AS moved_in, count(*) FILTER (kind = 'out') AS moved_out,
        count(*) FILTER (kind = 'role') AS role_changed, count(*) FILTER (kind = 'left') AS departed
@@ -60,7 +62,8 @@ WITH lengths AS (
             AND o.tenure_days >= l.tenure_days) AS at_risk, count(*) AS departures
     FROM lengths l WHERE NOT is_open GROUP BY role, tenure_days
 )
-SELECT *, product(1 - departures / at_risk) OVER (PARTITION BY role ORDER BY tenure_days) AS survival
+SELECT *, product(1 - departures / at_risk)
+          OVER (PARTITION BY role ORDER BY tenure_days) AS survival
 FROM steps
 """
 

@@ -34,6 +34,12 @@ FROM (VALUES ('live', 'source_scd', (SELECT count(*) FROM employees)),
 ) inventory(schema_name, table_name, row_count)
 """
 
+DATABASE_INVENTORY = f"""
+SELECT schema_name, table_name, table_exists AND table_name = 'source_scd' AS table_exists,
+       if(table_name = 'source_scd', row_count, NULL) AS row_count
+FROM ({LIST_TABLES})
+"""
+
 EMPLOYEES_THROUGH_JDBC = _SNAPSHOT
 
 HISTORY_THROUGH_CONNECTOR = HISTORY

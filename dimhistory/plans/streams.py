@@ -105,7 +105,7 @@ def stream_change_bursts(
 
 def stream_timesheet_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of streaming timesheets, by the company that the employee had at the time."""
-    lookup = VersionLookup(read_history(spark, data_dir), EMPLOYEE, ["company"])
+    lookup = VersionLookup.of(read_history(spark, data_dir), EMPLOYEE, ["company"])
     totals = TotalsTable(spark, Workspace(spark).path("totals"), ["date", "company"])
     job = DailyTotalsStream(lookup, TIMESHEET, "minutes_worked", "company", totals)
     replay(read_table(spark, data_dir, "timesheets").drop("note"), "submitted_at", job.start)

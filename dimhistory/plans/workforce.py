@@ -29,7 +29,9 @@ FEED = FeedSpec()
 TIMESHEET = FactSpec(fact_id="entry_id", keys=["employee_id"], time="worked_at")
 
 EXTRACT = CsvLayout(
-    StructType([StructField("id", LongType()), *(StructField(n, StringType()) for n in ATTRIBUTES)]),
+    StructType(
+        [StructField("id", LongType()), *(StructField(name, StringType()) for name in ATTRIBUTES)]
+    ),
     EMPLOYEE.keys,
     line_end="\r\n",
 )

@@ -45,7 +45,9 @@ QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY sk_id DESC) = 1
 """
 
 
-def state_at(moment: str, table: str = "employee_history", key: str = "id", sk: str = "sk_id") -> str:
+def state_at(
+    moment: str, table: str = "employee_history", key: str = "id", sk: str = "sk_id"
+) -> str:
     """Each key's version at a moment."""
     return f"""
     SELECT * FROM {table} WHERE effective_date <= '{moment}' AND '{moment}' < expiration_date
@@ -102,7 +104,7 @@ def merge(
     """
 
 
-def merge_each_date(history: str, dates: str = "SELECT snapshot_date FROM employee_snapshots") -> str:
+def merge_each_date(history: str, dates: str = "SELECT * FROM employee_snapshots") -> str:
     """The history after merging the snapshots of the given dates, one after the other.
 
     Each state has one extra row without an id, which keeps the recursion going while it is empty.
@@ -116,7 +118,8 @@ def merge_each_date(history: str, dates: str = "SELECT snapshot_date FROM employ
     marker = "SELECT NULL::BIGINT AS id"
     return f"""
     WITH RECURSIVE dates AS (
-        SELECT DISTINCT snapshot_date, dense_rank() OVER (ORDER BY snapshot_date) AS n FROM ({dates})
+        SELECT DISTINCT snapshot_date, dense_rank() OVER (ORDER BY snapshot_date) AS n
+        FROM ({dates})
     ), states AS (
         SELECT 0::BIGINT AS n, * FROM (({history}) UNION ALL BY NAME {marker})
         UNION ALL

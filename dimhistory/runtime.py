@@ -11,8 +11,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from dimhistory.files import Folder
 
@@ -83,6 +85,13 @@ def end_pass(rows: DataFrame, number: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a job's log, as a DataFrame of known size that needs no Python worker."""
+    types = StructType.fromDDL(schema)
+    cells = {name: [row[index] for row in rows] for index, name in enumerate(types.names)}
+    return spark.createDataFrame(pa.table(cells), types)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one fills the other's idle slots."""
     with ThreadPoolExecutor() as pool:

@@ -51,7 +51,9 @@ def read_csv(
     """
     # By default Spark reads quoted empty text as null too. A marker that no value equals stops it.
     reader = spark.read.options(**_EXACT_CSV, nullValue=uuid4().hex, enforceSchema=False)
-    return reader.csv(path, schema, header=header, multiLine=True, mode="FAILFAST", lineSep=line_end)
+    return reader.csv(
+        path, schema, header=header, multiLine=True, mode="FAILFAST", lineSep=line_end
+    )
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,8 @@ from dimhistory.functions.columns import column, columns
 from dimhistory.operators.skew import join_lookup
 from dimhistory.sources.csv_files import CsvLayout
 
-_LINES_PER_PART = 1_000_000
+_MIN_LINES_PER_PART = 10_000
+_MAX_LINES_PER_PART = 2_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -23,7 +24,7 @@ def with_header_check(lines: DataFrame, file: Sequence[str], layout: CsvLayout)
 
 
 def header_drift(lines: DataFrame, file: Sequence[str], layout: CsvLayout) -> DataFrame:
-    """Per file, whether its header is ``OK``, ``REORDERED`` or ``DRIFTED``, and by which columns."""
+    """Per file, whether its header is ``OK``, ``REORDERED`` or ``DRIFTED``, and in what."""
     expected, names = F.lit(layout.schema.names), column("names")
     header = F.max(F.when(column("line_no") == 1, column("line")))
     status = (
@@ -54,7 +55,7 @@ def write_files(
     path: str,
     layout: CsvLayout,
     has_header: Column,
-    lines_per_part: int = _LINES_PER_PART,
+    lines_per_part: int | None = None,
 ) -> None:
     """Write the lines out as text files, each in its order of lines.
 
@@ -64,7 +65,7 @@ def write_files(
     the origin of a part back from its path.
     """
     line, line_no, line_end = column("line"), column("line_no"), layout.line_end or "\n"
-    part = [*file, "part"]
+    part, lines_per_part = [*file, "part"], lines_per_part or _fair_part_size(lines)
     lines = lines.withColumn("part", F.floor((line_no - 1) / lines_per_part))
     header = F.max("own_header").over(Window.partitionBy(columns(file)))
     copies = (
@@ -97,6 +98,12 @@ def write_files(
     )
 
 
+def _fair_part_size(lines: DataFrame) -> int:
+    """Half of what one shuffle partition should get, within the bounds of a sensible file."""
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(lines.count() // (2 * partitions), _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
+
+
 def file_value(path: Column, name: str) -> Column:
     """The value of the file column ``name`` for a part that ``write_files`` wrote."""
     return F.unhex(F.regexp_extract(path, f".*/{name}=x([0-9A-F]*)/", 1)).cast("string")

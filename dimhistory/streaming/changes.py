@@ -15,7 +15,7 @@ from dimhistory.functions.times import micros_between
 from dimhistory.operators.changes import DELETE, INSERT, UPDATE
 from dimhistory.operators.feed import is_usable, last_change, versions_from_feed
 from dimhistory.operators.ordered import OrderedRows, previous, running_count
-from dimhistory.operators.skew import is_few
+from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import checkpoint, concurrently, observed
 from dimhistory.sources.folder import FolderTable
 from dimhistory.spec import DimensionSpec, FeedSpec
@@ -54,14 +54,18 @@ class ChangeHistoryStream:
             lambda: self.log.put(part, logged),
             lambda: self.quarantine.put(part, batch.where(~usable)),
         )
-        touched = self.log.read([part]).select(columns(self.spec.keys)).distinct()
-        # As a plain table, many keys can be joined with adaptive splitting of the hot ones.
-        touched = F.broadcast(touched) if is_few(seen.get["changes"]) else checkpoint(touched)
+        keys = self.spec.keys
+        touched = self.log.read([part]).select(columns(keys)).distinct()
 
-        changes = self.log.read().join(touched, list(self.spec.keys), "semi")
+        def of_touched_keys(rows: DataFrame) -> DataFrame:
+            spread_by, at_most = [self.feed.change_id], seen.get["changes"]
+            return join_lookup(rows, touched, keys, "semi", spread_by, lookup_rows=at_most)
+
+        changes = checkpoint(of_touched_keys(self.log.read()))
         versions = versions_from_feed(changes, self.spec, self.feed)
         if self.history.exists():
-            versions = self._differences(self.history.read(touched, before=batch_id), versions)
+            stored = self.history.read(of_touched_keys, before=batch_id)
+            versions = self._differences(stored, versions)
         self.history.upsert(versions, batch_id, deleted=column(self.spec.current_flag).isNull())
 
     def _differences(self, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

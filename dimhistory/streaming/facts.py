@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.functions.columns import column, columns
+from dimhistory.functions.times import time_text
 from dimhistory.operators.facts import VERSION, VersionLookup
-from dimhistory.runtime import checkpoint
+from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import FactSpec
 from dimhistory.streaming.runner import StreamRun
 from dimhistory.streaming.sinks import TotalsTable
@@ -40,9 +41,12 @@ class DailyTotalsStream:
         return run.start(dated.dropDuplicates([fact.fact_id]), self.on_batch)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        time = column(self.fact.time)
+        batch, seen = observed(batch, first=time_text(F.min(time)), last=time_text(F.max(time)))
         # The lookup reads its input more than once, and the stateful batch must run only once.
-        matched = self.lookup.attach(checkpoint(batch), self.fact)
-        day = column(self.fact.time).cast("date").alias("date")
+        batch = checkpoint(batch)
+        matched = self.lookup.during(**seen.get).attach(batch, self.fact, has_copies=False)
+        day = time.cast("date").alias("date")
         subtotals = matched.groupBy(day, column(VERSION, self.by).alias(self.by)).agg(
             F.count("*").alias("facts"),
             F.count_if(column(VERSION).isNull()).alias("unmatched"),

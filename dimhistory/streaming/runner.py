@@ -70,10 +70,14 @@ class DropFolder:
 
     def deliver(self, start: Callable[[StreamRun], StreamingQuery]) -> None:
         """Move the waiting partitions in by order of name, resuming the stream after each."""
-        for name in self._folder.list("waiting"):
-            if "=" in name:
-                self._folder.rename(f"waiting/{name}", f"watched/{name}")
-                start(self.run).awaitTermination()
+        waiting = [name for name in self._folder.list("waiting") if "=" in name]
+        for name in waiting:
+            self._folder.rename(f"waiting/{name}", f"watched/{name}")
+            start(self.run).awaitTermination()
+        if not waiting:
+            # One batch without rows lets the job create its tables all the same.
+            self._folder.write_text("watched/empty", "")
+            start(self.run).awaitTermination()
 
 
 def replay(

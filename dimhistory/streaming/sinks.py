@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ class FoldedTable:
     That is done before a new batch is added, when none of the stored ones can be replayed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
+    ):
         self.keys = list(keys)
         self._table = FolderTable(spark, path)
         self._compact_every = compact_every
@@ -50,16 +52,19 @@ class UpsertTable(FoldedTable):
     def upsert(self, rows: DataFrame, batch_id: int, deleted: Column | None = None) -> None:
         """Store a batch with one row per key. Rows that are ``deleted`` remove their key."""
         gone = F.lit(False) if deleted is None else deleted
-        self._put(rows.withColumns({_BATCH: F.lit(batch_id).cast("long"), _DELETED: gone}), batch_id)
+        marked = rows.withColumns({_BATCH: F.lit(batch_id).cast("long"), _DELETED: gone})
+        self._put(marked, batch_id)
 
-    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The rows, or only those ``matching`` some key columns, or as ``before`` a batch."""
+    def read(
+        self, choose_keys: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The rows, or those that a filter on the keys leaves, now or as ``before`` a batch."""
         rows = self._table.read()
         names = columns(name for name in rows.columns if name not in (_BATCH, _DELETED))
         if before is not None:
             rows = rows.where(column(_BATCH) < before)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
+        if choose_keys is not None:
+            rows = choose_keys(rows)
         return self._fold(rows).select(names)
 
     def _fold(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.errors import StaleLoad
-from dimhistory.jobs.load import Loader, taken
+from dimhistory.jobs.load import Loader
 from dimhistory.operators.backlog import snapshot_times
 from dimhistory.sources.folder import FolderTable
 from dimhistory.streaming.runner import StreamRun
@@ -17,7 +17,7 @@ from dimhistory.streaming.sinks import batch_part
 
 @dataclass(frozen=True)
 class SnapshotStream:
-    """Merges snapshots that arrive in ascending order of ``taken_at``, each in any number of batches.
+    """Merges snapshots that arrive in order of ``taken_at``, each in any number of batches.
 
     Merging part of a snapshot would close every key that is still to come. Rows therefore wait
     in ``pending`` until a later snapshot begins, or until ``seal`` declares the last one whole.
@@ -55,7 +55,11 @@ class SnapshotStream:
             return
         rows, commit = self.pending.read(), self.pending.commit
         self.loader.catch_up(rows, self.taken_at, times)
-        left = {part: [t for t in held if t > times[-1]] for part, held in commit.notes["held"].items()}
+        left = {
+            part: later
+            for part, held in commit.notes["held"].items()
+            if (later := [time for time in held if time > times[-1]])
+        }
         left = {part: held for part, held in left.items() if held}
         self.pending.stage_parts(rows.schema, {p: commit.parts[p] for p in left}, held=left)
         self.pending.publish()
