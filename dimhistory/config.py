@@ -1,9 +1,11 @@
 """Loads described in a TOML file, with one section per dimension.
 
 A section holds the fields of ``DimensionSpec``, a ``source``, a ``target``, and optionally a
-``quarantine`` folder, ``max_delete_share`` and ``allow_backdating``. A source or target is one of:
+``quarantine`` folder and the other settings of ``Loader``. A source or target is one of:
 
 * files: ``path``, and for a source its ``format`` and reader ``options``;
+* as a source, a screened CSV extract: ``path`` and ``columns`` such as ``"id long, name string"``,
+  and optionally ``header = false`` and a ``quarantine`` folder for its bad lines;
 * a database table: ``url``, ``schema``, ``table``, and optionally ``options`` and ``split_by``;
 * a warehouse table: ``format``, ``project``, ``dataset`` and ``table``.
 
@@ -16,12 +18,16 @@ from __future__ import annotations
 import os
 import re
 import tomllib
+from dataclasses import fields
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from dimhistory.jobs.ingest import CsvExtract
 from dimhistory.jobs.load import Loader
+from dimhistory.sources.csv_files import CsvLayout
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory, TableHistory
 from dimhistory.sources.jdbc import Database, JdbcTable
@@ -43,20 +49,27 @@ def _load(
     source: Settings,
     target: Settings,
     quarantine: str | None = None,
-    max_delete_share: float | None = None,
-    allow_backdating: bool = False,
-    **spec: Any,
+    **settings: Any,
 ) -> tuple[Loader, DataFrame]:
-    history = _target(spark, target, DimensionSpec(**spec))
-    rejects = None if quarantine is None else FolderTable(spark, quarantine)
-    return Loader(history, rejects, max_delete_share, allow_backdating), _source(spark, source)
+    policy = {f.name: settings.pop(f.name) for f in fields(Loader) if f.name in settings}
+    spec = DimensionSpec(**settings)
+    loader = Loader(_target(spark, target, spec), _quarantine(spark, quarantine), **policy)
+    return loader, _source(spark, source, spec)
 
 
-def _source(spark: SparkSession, place: Settings) -> DataFrame:
+def _quarantine(spark: SparkSession, path: str | None) -> FolderTable | None:
+    return None if path is None else FolderTable(spark, path)
+
+
+def _source(spark: SparkSession, place: Settings, spec: DimensionSpec) -> DataFrame:
     if "url" in place:
         return _database_table(spark, place).read()
     if "dataset" in place:
         return _dataset(spark, place, staging="").read(place["table"])
+    if "columns" in place:
+        layout = CsvLayout(StructType.fromDDL(place["columns"]), spec.keys)
+        bad_lines = _quarantine(spark, place.get("quarantine"))
+        return CsvExtract(spark, place["path"], layout, place.get("header", True), bad_lines).read()
     options = {**_options(place), "path": place["path"]}
     return ConnectorTable(spark, place.get("format", "parquet"), options).read()
 

@@ -12,7 +12,14 @@ from dimhistory.errors import RejectedRows, StaleLoad, TooManyDeletes
 from dimhistory.functions.columns import column
 from dimhistory.functions.times import Moment, moment_text
 from dimhistory.jobs.ingest import CsvExtract
-from dimhistory.operators.backlog import Splice, plan_backlog, snapshot_times, taken, timed
+from dimhistory.operators.backlog import (
+    Splice,
+    plan_backlog,
+    snapshot_at,
+    snapshot_times,
+    taken,
+    timed,
+)
 from dimhistory.operators.feed import plan_feed, screen_feed
 from dimhistory.operators.merge import overwrite_columns, plan_merge
 from dimhistory.operators.revision import AT, ChangeCounts, Revision
@@ -22,7 +29,7 @@ from dimhistory.runtime import concurrently
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory, Marks, TableHistory
 from dimhistory.sources.tables import Table
-from dimhistory.spec import FeedSpec
+from dimhistory.spec import DimensionSpec, FeedSpec
 
 
 @dataclass(frozen=True)
@@ -38,12 +45,14 @@ class Loader:
         max_delete_share: The share of the open keys that one snapshot may close.
         allow_backdating: Whether a snapshot may change the history at a time that is not after
             every stored start and end. That can give empty or inverted intervals.
+        allow_new_columns: Whether the source may add columns. They are null in older versions.
     """
 
     target: TableHistory
     quarantine: FolderTable | None = None
     max_delete_share: float | None = None
     allow_backdating: bool = False
+    allow_new_columns: bool = False
 
     def load(
         self, snapshot: DataFrame, load_time: Moment | None = None, partial: bool = False
@@ -56,6 +65,17 @@ class Loader:
         self.target.publish()
         return counts
 
+    def load_table(
+        self, source: Table, load_time: Moment | None = None, seed: CsvExtract | None = None
+    ) -> ChangeCounts:
+        """Merge the table ``source``. On the first run, the ``seed`` is landed in it beforehand.
+
+        On later runs, refreshing ``source`` is the business of the system that owns it.
+        """
+        self.target.publish()
+        is_first_run = seed is not None and not self.target.exists()
+        return self.load(seed.land(source) if is_first_run else source.read(), load_time)
+
     def stage(
         self, snapshot: DataFrame, load_time: Moment | None = None, partial: bool = False
     ) -> ChangeCounts:
@@ -110,7 +130,7 @@ class Loader:
         spec, time = self.target.spec, moment_text(time)
         later = [load for load in self.target.loads if load > time]
         if not later:
-            self.load(taken(snapshots, taken_at, [time]).drop(taken_at), time)
+            self.load(snapshot_at(snapshots, taken_at, time), time)
             return
         times, highest_key = [time, *later], self.target.marks().highest_key
         rows = timed(taken(snapshots, taken_at, times), taken_at, spec)
@@ -125,7 +145,7 @@ class Loader:
         spec = self.target.spec
         source = changes.select(*map(column, feed.source_columns(changes)))
         live, marks = self._begin(source)
-        stored = self.target.read() if self.target.exists() else live
+        stored = self._fitted(self.target.read(), source) if self.target.exists() else live
         screened = screen_feed(stored, changes, spec, feed)
         revision = plan_feed(live, screened, spec, feed, marks.highest_key)
         rejected = screened.dropna(subset=FAULT)
@@ -150,7 +170,14 @@ class Loader:
         self.target.publish()
         if not self.target.exists():
             return empty_history(source, self.target.spec), Marks()
-        return self.target.read() if whole else self.target.live(), self.target.marks()
+        stored = self.target.read() if whole else self.target.live()
+        return self._fitted(stored, source), self.target.marks()
+
+    def _fitted(self, stored: DataFrame, source: DataFrame) -> DataFrame:
+        if not self.allow_new_columns:
+            return stored
+        template = empty_history(source, self.target.spec)
+        return stored.unionByName(template.drop(*stored.columns), allowMissingColumns=True)
 
     def _while_setting_aside(
         self, rejected: DataFrame | None, label: str, build: Callable[[], DataFrame]
@@ -180,19 +207,21 @@ class Loader:
 
 
 def load_dimension(
-    source: Table,
-    loader: Loader,
+    source: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    tracked: Sequence[str],
     load_time: Moment | None = None,
-    seed: CsvExtract | None = None,
+    quarantine: str | None = None,
 ) -> ChangeCounts:
-    """One scheduled run: start the history from ``source`` if the target is absent, else merge.
+    """One scheduled run on the folder ``target``: start its history if absent, else merge.
 
-    On a first run, the ``seed`` extract is landed in ``source`` beforehand. On later runs,
-    refreshing ``source`` is the business of the system that owns it.
+    Rejected rows go to the folder ``quarantine``. For other settings and targets use ``Loader``.
     """
-    loader.target.publish()
-    is_first_run = seed is not None and not loader.target.exists()
-    return loader.load(seed.land(source) if is_first_run else source.read(), load_time)
+    spark = source.sparkSession
+    history = FolderHistory(spark, target, DimensionSpec(keys, tracked))
+    rejects = None if quarantine is None else FolderTable(spark, quarantine)
+    return Loader(history, rejects).load(source, load_time)
 
 
 def _rejected(revision: Revision, timed_rows: DataFrame) -> DataFrame | None:

@@ -11,9 +11,9 @@ from dimhistory.functions.columns import column, columns, packed, project_like
 from dimhistory.functions.times import Moment, moment_text
 from dimhistory.operators import timeline, versions
 from dimhistory.operators.facts import placeholder_versions
-from dimhistory.operators.ordered import OrderedRows, overall
+from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.timeline import FIRST, LAST, RUN_KEY
-from dimhistory.runtime import checkpoint, concurrently
+from dimhistory.runtime import checkpoint, concurrently, counted_checkpoint
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory, TableHistory
 from dimhistory.sources.tables import Table
@@ -90,23 +90,23 @@ def erase_departed(
 
     A key that is open, or that the ``source`` table has again, is spared. The superseded copies
     that ``target`` itself wrote are deleted; ``target.table.superseded()`` lists those of earlier
-    runs for the storage's owner to delete. Returns the surrogate keys of the erased versions.
+    runs for the storage's owner to delete. Returns the erased keys.
     """
     target.publish()
     spec, history = target.spec, target.read()
-    keys, surrogate = columns(spec.keys), spec.surrogate_key
+    keys = columns(spec.keys)
     is_recent = column(spec.current_flag) | (column(spec.valid_to) >= spec.at(before))
-    sightings = history.select(*keys, column(surrogate), is_recent.alias("__spared"))
-    returned = source.select(*keys, F.lit(True).alias("__spared")).distinct()
-    everyone = sightings.unionByName(returned, allowMissingColumns=True)
-    erased = checkpoint(
-        OrderedRows.balanced(everyone, spec.keys, [surrogate], like=sightings)
-        .scan({"__key_spared": overall(F.max, column("__spared"))})
-        .frame.where("NOT __key_spared")
-        .select(column(surrogate))
+    erased, count = counted_checkpoint(
+        history.select(*keys, is_recent.alias("__spared"))
+        .union(source.select(*keys, F.lit(True)))
+        .groupBy(keys)
+        .agg(F.bool_or("__spared").alias("__spared"))
+        .where("NOT __spared")
+        .select(keys)
     )
 
-    marked = history.join(erased.withColumn("__erased", F.lit(True)), [surrogate], "left")
+    marks = erased.withColumn("__erased", F.lit(True))
+    marked = join_lookup(history, marks, spec.keys, "left", [spec.surrogate_key], lookup_rows=count)
     blanked = {name: F.when(column("__erased").isNull(), column(name)) for name in personal}
     target.replace(project_like(marked.withColumns(blanked), history))
     target.table.remove_own_superseded()

@@ -15,7 +15,7 @@ from dimhistory.errors import TooManyDeletes
 from dimhistory.functions.columns import column, packed, quoted
 from dimhistory.functions.times import Moment, moment_text, time_text
 from dimhistory.jobs.load import Loader
-from dimhistory.operators.backlog import snapshot_times, taken
+from dimhistory.operators.backlog import each_snapshot, snapshot_at, snapshot_times
 from dimhistory.operators.revision import ChangeCounts
 from dimhistory.runtime import concurrently, small_frame
 
@@ -40,11 +40,11 @@ def load_series(loader: Loader, snapshots: DataFrame, taken_at: str) -> DataFram
     those of them that were ``absent``, and the keys that are ``open_after``.
     """
     log, marks = [], loader.marks()
-    for time in snapshot_times(snapshots, taken_at):
+    for time, snapshot in each_snapshot(snapshots, taken_at):
         if marks.has_loaded(time):
             continue
         try:
-            counts = loader.load(taken(snapshots, taken_at, [time]).drop(taken_at), time)
+            counts = loader.load(snapshot, time)
             log.append((time, LOADED, counts.open_before, counts.deleted, counts.open_after))
         except TooManyDeletes as held:
             log.append((time, HELD, held.open_keys, held.absent, held.open_keys))
@@ -68,7 +68,7 @@ def load_on_arrival(
     log, versions = [], loader.target.read().count()
     for time, delivery_id in _first_deliveries(deliveries, taken_at):
         if not loader.marks().has_loaded(time):
-            counts = loader.load(taken(snapshots, taken_at, [time]).drop(taken_at), time)
+            counts = loader.load(snapshot_at(snapshots, taken_at, time), time)
             versions += counts.inserted + counts.updated
             actions = counts.inserted, counts.updated, counts.deleted, counts.unchanged
             log.append((delivery_id, LOADED, *actions, counts.rejected, versions))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -24,11 +24,13 @@ from dimhistory.spec import DimensionSpec
 
 def snapshot_times(snapshots: DataFrame, taken_at: str) -> list[str]:
     """The times at which the snapshots were taken, ascending: one entry per snapshot."""
-    times = snapshots.select(column(taken_at)).distinct().select(time_text(column(taken_at)))
-    found = [time for (time,) in times.collect()]
-    if None in found:
-        raise ValueError(f"{taken_at} is null in some rows, which belong to no snapshot")
-    return sorted(set(found))
+    value, time = column(taken_at), time_text(column(taken_at))
+    # ``taken`` must find the rows again by this text, or their snapshot would seem empty.
+    is_exact = time.cast(snapshots.schema[taken_at].dataType) == value
+    found = snapshots.select(value).distinct().select(time, is_exact).collect()
+    if not all(exact for _, exact in found):
+        raise ValueError(f"{taken_at} must hold a date, or a time in whole seconds, in every row")
+    return sorted(text for text, _ in found)
 
 
 def taken(snapshots: DataFrame, taken_at: str, times: Sequence[str]) -> DataFrame:
@@ -37,6 +39,17 @@ def taken(snapshots: DataFrame, taken_at: str, times: Sequence[str]) -> DataFram
     return snapshots.where(column(taken_at).isin([F.lit(time).cast(data_type) for time in times]))
 
 
+def snapshot_at(snapshots: DataFrame, taken_at: str, time: str) -> DataFrame:
+    """The source rows of one snapshot."""
+    return taken(snapshots, taken_at, [time]).drop(taken_at)
+
+
+def each_snapshot(snapshots: DataFrame, taken_at: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each snapshot's time and source rows, in order of time."""
+    for time in snapshot_times(snapshots, taken_at):
+        yield time, snapshot_at(snapshots, taken_at, time)
+
+
 def timed(snapshots: DataFrame, taken_at: str, spec: DimensionSpec) -> DataFrame:
     """The snapshots with ``taken_at`` replaced by the load time ``AT``."""
     return snapshots.withColumn(AT, spec.time_of(column(taken_at))).drop(taken_at)

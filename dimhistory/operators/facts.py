@@ -22,9 +22,10 @@ from dimhistory.operators.changes import (
 )
 from dimhistory.operators.intervals import disjoint_spans, is_lasting
 from dimhistory.operators.numbering import number_rows
-from dimhistory.operators.ordered import OrderedRows, latest, overall
+from dimhistory.operators.ordered import OrderedRows, latest, overall, previous
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.versions import highest_key, stamp_open
+from dimhistory.runtime import counted_checkpoint
 from dimhistory.spec import DimensionSpec, FactSpec
 
 VERSION = "__version"
@@ -56,18 +57,18 @@ class VersionLookup:
         start, end = column(self.spec.valid_from), column(self.spec.valid_to)
         return VersionLookup(self.spans.where((start <= last) & (end > first)), self.spec)
 
-    def attach(self, facts: DataFrame, fact: FactSpec, has_copies: bool = True) -> DataFrame:
+    def attach(self, facts: DataFrame, fact: FactSpec) -> DataFrame:
         """Each distinct fact with the ``VERSION`` at its time and its key's ``CURRENT`` version.
 
         ``STATUS`` is ``MATCHED``, or says why there is no version: the fact is ``INCOMPLETE``,
         it has an ``UNKNOWN_ID``, or its key had ``NO_VERSION`` then.
         """
         spec, span = self.spec, column("__span")
-        with_copies = self._sequence(facts, fact)
-        rows = self._sequence(facts.distinct(), fact) if has_copies else with_copies
         order = ["__time", "__is_fact", "__span_id", "__fact_id"]
-        sequence = OrderedRows.balanced(rows, spec.keys, order, like=with_copies).scan(
+        rows = self._sequence(facts, fact)
+        sequence = OrderedRows.balanced(rows, spec.keys, order, may_fold_copies=True).scan(
             {
+                "__prior": previous(packed(["__fact_id"])),
                 VERSION: latest(F.when(column("__lasting"), span)),
                 CURRENT: overall(F.max, F.when(column("__open"), span)),
                 "__only_facts": overall(F.min, column("__is_fact")),
@@ -80,7 +81,8 @@ class VersionLookup:
             .when(holds, "MATCHED")
             .otherwise("NO_VERSION")
         )
-        return sequence.frame.where("__is_fact").select(
+        # Copies of a fact sort next to each other, so dropping them takes no shuffle of its own.
+        return sequence.frame.where("__is_fact AND NOT __fact_id <=> __prior.__fact_id").select(
             "__fact.*", F.when(holds, column(VERSION)).alias(VERSION), CURRENT, status.alias(STATUS)
         )
 
@@ -142,14 +144,20 @@ def placeholder_versions(
     It starts at the key's earliest fact, or at ``default_start`` if no fact has a time. The
     versions are numbered on from ``after``; ``FACTS`` counts the key's distinct facts.
     """
+    sightings = facts.where(~any_null(fact.keys)).select(
+        *renamed(fact.keys, spec.keys), *renamed([fact.fact_id, fact.time], ["__fact_id", "__time"])
+    )
+    keys = columns(spec.keys)
+    known = history.select(keys).distinct()
+    strangers, count = counted_checkpoint(
+        sightings.groupBy(keys)
+        .agg(F.min("__time").alias("__earliest"))
+        .join(known, list(spec.keys), "anti")
+    )
     members = (
-        facts.where(~any_null(fact.keys))
-        .groupBy(renamed(fact.keys, spec.keys))
-        .agg(
-            F.min(column(fact.time)).alias("__earliest"),
-            F.count_distinct(column(fact.fact_id)).alias(FACTS),
-        )
-        .join(history.select(columns(spec.keys)).distinct(), list(spec.keys), "anti")
+        join_lookup(sightings, strangers, spec.keys, "inner", ["__fact_id"], lookup_rows=count)
+        .groupBy(*keys, "__earliest")
+        .agg(F.count_distinct("__fact_id").alias(FACTS))
     )
     numbered = number_rows(members, spec.keys, spec.surrogate_key, after)
     start = F.coalesce(spec.time_of(column("__earliest")), spec.at(default_start))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint, end_pass, observed
+from dimhistory.runtime import counted_checkpoint, end_pass, observed
 
 
 def roll_up(nodes: DataFrame) -> DataFrame:
@@ -22,9 +22,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     The walks advance by pointer doubling, with one row per node throughout: no table of all
     ancestors is built, and the number of passes is logarithmic in the longest walk.
     """
-    nodes, seen = observed(nodes.select("node", "parent", "weight"), size=F.count("*"))
-    nodes = checkpoint(nodes)
-    size = seen.get["size"]
+    nodes, size = counted_checkpoint(nodes.select("node", "parent", "weight"))
     known = nodes.selectExpr("node AS parent", "node AS ahead")
     walks = join_lookup(nodes, known, ["parent"], "left", ["node"], largest_key=size).selectExpr(
         "node",

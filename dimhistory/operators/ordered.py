@@ -110,8 +110,8 @@ def _folded(fold: Callable, value: Column, frame: tuple[int, int], combine: Call
 class OrderedRows:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    No two rows of a key may be equal in ``order``. Use ``balanced`` to build one, unless the
-    rows per key are known to be bounded.
+    Rows of a key that are equal in ``order`` must be copies. Use ``balanced`` to build one,
+    unless the rows per key are known to be bounded.
     """
 
     _rows: DataFrame
@@ -125,15 +125,24 @@ class OrderedRows:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
+        *,
         like: DataFrame | None = None,
+        largest_key: int | None = None,
+        may_fold_copies: bool = False,
     ) -> OrderedRows:
         """Order ``rows``, with their hot keys cut into slices.
 
-        ``like`` is a table with the same key and order columns that is cheaper to sample.
+        Args:
+            like: A table with the same key and order columns that is cheaper to sample.
+            largest_key: An upper bound on the rows of one key, if known.
+            may_fold_copies: Whether ``rows`` has copies that mean nothing. They are folded, at
+                the cost of a shuffle, only if those of one row would overfill a slice.
         """
-        hot = find_hot_keys(rows if like is None else like, keys, order)
+        hot = find_hot_keys(rows if like is None else like, keys, order, largest_key)
         if hot is None:
             return cls(rows, keys, order)
+        if may_fold_copies and hot.has_ties:
+            rows = rows.distinct()
         rows = attach_bounded(rows, hot.table, keys).withColumns(
             {_HOT: column(CUTS).isNotNull(), _SLICE: F.lit(0), "__position": packed(order)}
         )

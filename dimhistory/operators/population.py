@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, columns
 from dimhistory.functions.times import Moment, moment_text, moments_before, parse_time
 from dimhistory.operators.changes import AFTER, BEFORE, states_at
 from dimhistory.operators.intervals import disjoint_spans
+from dimhistory.operators.ordered import OrderedRows, overall
 from dimhistory.operators.timeline import CONTINUED, CONTINUES, as_before, spells, timeline
-from dimhistory.runtime import checkpoint
+from dimhistory.runtime import checkpoint, counted_checkpoint
 from dimhistory.spec import DimensionSpec
 
 
@@ -89,15 +90,23 @@ def transitions(history: DataFrame, spec: DimensionSpec, by: str) -> DataFrame:
     ``movers`` counts distinct keys, and ``share`` is the part of all moves out of the origin.
     """
     origin, destination = column(BEFORE, by), column(by)
-    return (
+    pairs = (
         timeline(history, spec, [by])
         .frame.where(column(CONTINUES) & (origin != destination))
         .groupBy(*columns(spec.keys), origin.alias("origin"), destination.alias("destination"))
         .agg(F.count("*").alias("moves"))
         .groupBy("origin", "destination")
         .agg(F.sum("moves").alias("moves"), F.count("*").alias("movers"))
-        .withColumn("share", column("moves") / F.sum("moves").over(Window.partitionBy("origin")))
     )
+    return _with_share(pairs)
+
+
+def _with_share(pairs: DataFrame) -> DataFrame:
+    """Add each pair's ``share`` of the ``moves`` out of its origin, which may have many pairs."""
+    pairs, count = counted_checkpoint(pairs)
+    origins = OrderedRows.balanced(pairs, ["origin"], ["destination"], largest_key=count)
+    totalled = origins.scan({"share": overall(F.sum, column("moves"))}).frame
+    return totalled.withColumn("share", column("moves") / column("share"))
 
 
 def survival_curves(history: DataFrame, spec: DimensionSpec, by: str, until: Moment) -> DataFrame:
@@ -134,25 +143,23 @@ def project_mix(
     """
     needed = history.select(columns([*spec.keys, by, *spec.metadata]))
     states = states_at(needed, spec, since, until)
-    newcomers = column("origin").isNull()
-    share = column("count") / F.sum("count").over(Window.partitionBy("origin"))
-    flows = checkpoint(
-        states.groupBy(column(BEFORE, by).alias("origin"), column(AFTER, by).alias("destination"))
-        .count()
-        .withColumn("share", share)
-        .dropna(subset="destination")
+    ends = column(BEFORE, by).alias("origin"), column(AFTER, by).alias("destination")
+    pairs = _with_share(states.groupBy(*ends).agg(F.count("*").alias("moves")))
+    pairs = pairs.dropna(subset="destination")
+    # A flow from each value to itself carries its constants: those present, and the newcomers.
+    constants = pairs.groupBy("destination").agg(
+        column("destination").alias("origin"),
+        F.expr("sum(moves) AS present"),
+        F.expr("sum(if(origin IS NULL, moves, 0)) AS newcomers"),
     )
-
-    def inflow(period: int) -> Column:
-        moved = column("share") * F.coalesce(f"__{period - 1}", F.lit(0))
-        return F.sum(F.when(newcomers, column("count")).otherwise(moved)).alias(f"__{period}")
+    flows = checkpoint(constants.unionByName(pairs, allowMissingColumns=True))
 
     # Each pass advances all periods so far by one, which keeps the plan a single chain.
-    destination, present = column("destination").alias("origin"), F.sum("count").alias("__0")
-    mix = flows.groupBy(destination).agg(present)
-    for reached in range(1, periods + 1):
-        advanced = map(inflow, range(1, reached + 1))
-        mix = flows.join(mix, "origin", "left").groupBy(destination).agg(present, *advanced)
+    mix, totals = flows.dropna(subset="present").selectExpr("origin", "present AS __0"), []
+    for period in range(1, periods + 1):
+        totals.append(F.expr(f"sum(coalesce(newcomers, share * __{period - 1})) AS __{period}"))
+        moved = mix.join(flows, "origin").groupBy(column("destination").alias("origin"))
+        mix = moved.agg(F.expr("max(present) AS __0"), *totals)
     ahead = F.array(*(f"__{period}" for period in range(periods + 1)))
     each_period = F.posexplode(ahead).alias("period", "members")
     projected = mix.select(column("origin").alias(by), each_period)

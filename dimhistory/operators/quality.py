@@ -11,7 +11,7 @@ from dimhistory.operators.changes import BEFORE
 from dimhistory.operators.intervals import is_lasting
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, following, max_before, overall, previous
-from dimhistory.operators.screening import COPIES, FAULT, REPEAT
+from dimhistory.operators.screening import COPIES, FAULT, REPEAT, count_copies
 from dimhistory.operators.skew import repeat_rows
 from dimhistory.operators.timeline import CONTINUES, FIRST, LAST, collapse_runs, label_runs
 from dimhistory.spec import DimensionSpec
@@ -21,10 +21,6 @@ def _has_bad_time(spec: DimensionSpec) -> Column:
     return parse_time(column(spec.valid_from)).isNull() | parse_time(column(spec.valid_to)).isNull()
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(columns(rows.columns)).agg(F.count("*").alias(COPIES))
-
-
 def audit(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One row per row of ``history`` and Type 2 invariant that it breaks, named in ``fault``.
 
@@ -48,7 +44,7 @@ def audit(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
     bounds = [spec.valid_from, spec.valid_to, spec.current_flag]
     by_key = OrderedRows.balanced(
-        _counted(rows), spec.keys, ["__sound", *bounds, spec.surrogate_key], like=rows
+        count_copies(rows), spec.keys, ["__sound", *bounds, spec.surrogate_key], like=rows
     ).scan(
         {
             "__reach": max_before(F.when(column("__sound"), end)),
@@ -102,7 +98,7 @@ def repair(
     sound = history.where(fault.isNull())
     preference = [spec.surrogate_key, spec.valid_to, *spec.tracked, *untracked, spec.current_flag]
     ranked = OrderedRows.balanced(
-        _counted(sound), spec.keys, [spec.valid_from, *preference], like=sound
+        count_copies(sound), spec.keys, [spec.valid_from, *preference], like=sound
     ).scan({"__next_start": following(start)})
     outranked = start.eqNullSafe(next_start)
 
@@ -122,7 +118,7 @@ def repair(
     )
     versions = number_rows(versions, [target.valid_from, *spec.keys], target.surrogate_key)
 
-    unsound = _counted(history.where(fault.isNotNull())).withColumn(FAULT, fault)
+    unsound = count_copies(history.where(fault.isNotNull())).withColumn(FAULT, fault)
     surplus = ranked.frame.select(
         *columns(history.columns),
         (column(COPIES) - F.when(outranked, 0).otherwise(1)).alias(COPIES),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimhistory.functions.columns import any_null, column, columns, packed
 from dimhistory.functions.comparison import comparable, holds_map
 from dimhistory.operators.skew import is_few, join_lookup
-from dimhistory.runtime import checkpoint, observed
+from dimhistory.runtime import counted_checkpoint
 
 ROW = "__row"
 FAULT = "__fault"
@@ -42,13 +42,16 @@ def accepted_rows(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return screen(snapshot, keys).where(column(FAULT).isNull()).select(f"{ROW}.*")
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``COPIES``."""
+    return rows.groupBy(columns(rows.columns)).agg(F.count("*").alias(COPIES))
+
+
 def offending_rows(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct row with a null key, a rival or a copy, with its ``COPIES`` and ``FAULT``."""
     fault = F.coalesce(FAULT, F.when(column(COPIES) > 1, REPEAT))
     faults = screen(snapshot, keys).select(*columns(keys), fault.alias(FAULT)).dropna(subset=FAULT)
-    faults, seen = observed(faults, keys=F.count("*"))
-    faults = checkpoint(faults)
-    return rows_at_fault(snapshot, keys, faults, seen.get["keys"])
+    return rows_at_fault(snapshot, keys, *counted_checkpoint(faults))
 
 
 def rows_at_fault(
@@ -59,17 +62,14 @@ def rows_at_fault(
     Faults are normally few. They are then broadcast, and the sound rows are never shuffled.
     """
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(columns(rows.columns)).agg(F.count("*").alias(COPIES))
-
     def at_fault(joined: DataFrame) -> DataFrame:
         fault = F.when(any_null(keys), NULL_KEY).otherwise(column(FAULT))
         return joined.withColumn(FAULT, fault).dropna(subset=FAULT)
 
     if is_few(fault_count):
-        found = counted(at_fault(snapshot.join(F.broadcast(faults), list(keys), "left")))
+        found = count_copies(at_fault(snapshot.join(F.broadcast(faults), list(keys), "left")))
     else:
         others = [field.name for field in snapshot.schema if not holds_map(field.dataType)]
-        joined = join_lookup(counted(snapshot), faults, keys, "left", others, like=snapshot)
+        joined = join_lookup(count_copies(snapshot), faults, keys, "left", others, like=snapshot)
         found = at_fault(joined)
     return found.select(*columns(snapshot.columns), COPIES, FAULT)

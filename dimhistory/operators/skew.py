@@ -12,17 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import all_of, column, columns, packed
+from dimhistory.runtime import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.dimhistory.hotKey.minRows"
 CUTS = "__cuts"
 
 _DEFAULT_MIN_HOT_ROWS = 20_000
 _MAX_BROADCAST_ROWS = 100_000
-_COPIES_PER_CHUNK = 100_000
+_COPIES_PER_CHUNK = 10_000
 _SALT = "__salt"
 
 # Slices are dealt to partitions by hash, so it takes many per partition to even out the load.
@@ -34,46 +35,59 @@ _SEED = 17
 
 @dataclass(frozen=True)
 class HotKeys:
-    """One row per hot key. ``CUTS`` holds the sorted values that divide it into even slices."""
+    """What a sample has shown about the hot keys.
+
+    Attributes:
+        table: One row per key; ``CUTS`` holds the sorted values that divide it into even slices.
+        most_cuts: The greatest number of cuts of one key.
+        has_ties: Whether some value fills several slices, so that no cut can divide its rows.
+    """
 
     table: DataFrame
     most_cuts: int
+    has_ties: bool
 
 
-def min_hot_rows(spark: SparkSession) -> int:
-    """The number of rows below which a key is never split."""
-    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], along: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], along: Sequence[str], largest_key: int | None = None
+) -> HotKeys | None:
     """The hot keys of ``rows``, cut along the columns ``along``; ``None`` if there are none.
 
-    Where no key is large, this costs one scan of the key columns.
+    Where no key is large this costs one scan of the key columns, and nothing at all if
+    ``largest_key``, an upper bound on the rows of one key, already says so.
     """
     spark = rows.sparkSession
-    floor = min_hot_rows(spark)
-    rate = min(1.0, _SAMPLES_OF_HOT_KEY / floor)
-    sizes = rows.select(columns(keys)).sample(rate, _SEED).groupBy(columns(keys))
-    if sizes.agg(F.count("*").alias("__rows")).where(f"__rows >= {floor * rate}").isEmpty():
+    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    if (largest_key is not None and largest_key < floor) or not _has_key_of(floor, rows, keys):
         return None
 
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-    rate = min(1.0, slices * _SAMPLES_PER_SLICE / rows.count())
+    sample_size = shuffle_partitions(spark) * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
+    rate = min(1.0, sample_size / rows.count())
     # A table that fits in the sample whole is cut at every row, not at every so many.
     stride = _SAMPLES_PER_SLICE if rate < 1 else 1
-    cuts = F.expr(f"array_distinct(filter(__sample, (value, i) -> i > 0 AND i % {stride} = 0))")
+    cuts = F.expr(f"filter(__sample, (value, i) -> i > 0 AND i % {stride} = 0)")
     hot = (
         rows.select(*columns(keys), packed(along).alias("__value"))
         .sample(rate, _SEED)
         .groupBy(columns(keys))
         .agg(F.sort_array(F.collect_list("__value")).alias("__sample"))
         .where(F.size("__sample") >= max(_SLICES_PER_PARTITION / 2 * stride, floor * rate))
-        .select(*columns(keys), cuts.alias(CUTS))
+        .select(*columns(keys), F.array_distinct(cuts).alias(CUTS), F.size(cuts).alias("__wanted"))
     )
     found = hot.toArrow()
     if not found.num_rows:
         return None
-    return HotKeys(spark.createDataFrame(found, hot.schema), max(map(len, found[CUTS])))
+    sizes = [len(key_cuts) for key_cuts in found[CUTS]]
+    table = spark.createDataFrame(found, hot.schema).drop("__wanted")
+    return HotKeys(table, max(sizes), has_ties=sizes != found["__wanted"].to_pylist())
+
+
+def _has_key_of(size: int, rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has about ``size`` rows or more."""
+    rate = min(1.0, _SAMPLES_OF_HOT_KEY / size)
+    sampled = rows.select(columns(keys)).sample(rate, _SEED)
+    counts = sampled.groupBy(columns(keys)).agg(F.count("*").alias("__rows"))
+    return not counts.where(f"__rows >= {size * rate}").isEmpty()
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,8 +132,7 @@ def join_lookup(
     """
     if lookup_rows is not None and is_few(lookup_rows):
         return _join(rows, F.broadcast(lookup), keys, condition, how)
-    known_small = largest_key is not None and largest_key < min_hot_rows(rows.sparkSession)
-    hot = None if known_small else find_hot_keys(rows if like is None else like, keys, spread_by)
+    hot = find_hot_keys(rows if like is None else like, keys, spread_by, largest_key)
     if hot is None:
         return _join(rows, lookup, keys, condition, how)
 
@@ -148,8 +161,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunk_starts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_CHUNK))
     chunk = F.least(count - column("__chunk"), F.lit(_COPIES_PER_CHUNK)).cast("int")
     chunks = rows.withColumn("__chunk", F.explode(chunk_starts))
+    # The number of partitions is given, or the few small chunk rows would be coalesced again.
     return (
-        chunks.repartition(*columns(chunks.columns))
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *columns(chunks.columns))
         .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), chunk)))
         .drop(copies, "__chunk", "__copy")
     )

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from dimhistory.functions.columns import column, renamed, union_all
 from dimhistory.jobs.load import load_dimension
 from dimhistory.jobs.series import load_on_arrival, load_series, load_together, splice_on_arrival
-from dimhistory.operators.backlog import snapshot_times, taken
+from dimhistory.operators.backlog import each_snapshot
 from dimhistory.plans.workforce import (
     EMPLOYEE,
     FIRST_LOAD_TIME,
     LOAD_TIME,
     SNAPSHOT_DATE,
     SOURCE,
+    TARGET,
     Workspace,
     read_history,
     read_table,
@@ -47,14 +48,18 @@ def first_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run from end to end: CSV files become the source table and then the history."""
     work = Workspace(spark)
     loader = work.loader()
-    load_dimension(work.table(SOURCE), loader, FIRST_LOAD_TIME, seed=work.extract(data_dir))
+    loader.load_table(work.table(SOURCE), FIRST_LOAD_TIME, seed=work.extract(data_dir))
     return loader.target.read()
 
 
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load once per monthly snapshot, each run building on what the last one stored."""
-    loader = Workspace(spark).loader()
-    load_series(loader, read_table(spark, data_dir, "employee_snapshots"), SNAPSHOT_DATE)
+    work, snapshots = Workspace(spark), read_table(spark, data_dir, "employee_snapshots")
+    target, quarantine = work.path(TARGET), work.path("quarantine")
+    for time, snapshot in each_snapshot(snapshots, SNAPSHOT_DATE):
+        load_dimension(snapshot, target, EMPLOYEE.keys, EMPLOYEE.tracked, time, quarantine)
+    loader = work.loader()
+    loader.start(snapshots.drop(SNAPSHOT_DATE))
     return loader.target.read()
 
 
@@ -62,12 +67,13 @@ def load_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monthly loads with the last one written but unpublished, then start them again."""
     work, snapshots = Workspace(spark), read_table(spark, data_dir, "employee_snapshots")
     stopped = work.loader()
-    for time in snapshot_times(snapshots, SNAPSHOT_DATE):
+    for time, snapshot in each_snapshot(snapshots, SNAPSHOT_DATE):
         stopped.target.publish()
-        stopped.stage(taken(snapshots, SNAPSHOT_DATE, [time]).drop(SNAPSHOT_DATE), time)
+        stopped.stage(snapshot, time)
 
-    restarted = work.loader()
-    load_series(restarted, snapshots, SNAPSHOT_DATE)
+    # The first restart finishes the last load; the second finds nothing left to do.
+    for restarted in (work.loader(), work.loader()):
+        load_series(restarted, snapshots, SNAPSHOT_DATE)
     return restarted.target.read()
 
 

@@ -12,6 +12,7 @@ from dimhistory.jobs import maintenance
 from dimhistory.operators import quality
 from dimhistory.operators.profile import profile_columns
 from dimhistory.operators.screening import COPIES, FAULT, offending_rows
+from dimhistory.operators.skew import join_lookup
 from dimhistory.plans.workforce import (
     EMPLOYEE,
     EXPORTED,
@@ -93,9 +94,9 @@ def erase_departed_names(
     target = Workspace(spark).adopt(read_history(spark, data_dir)).target
     staff = read_table(spark, data_dir, "employees")
     erased = maintenance.erase_departed(target, staff, NAMES, before)
-    history = target.read()
-    marked = history.join(erased.withColumn("erased", F.lit(True)), "sk_id", "left")
-    return marked.select(*history.columns, F.col("erased").isNotNull().alias("erased"))
+    marks = erased.withColumn("erased", F.lit(True))
+    marked = join_lookup(target.read(), marks, EMPLOYEE.keys, "left", [EMPLOYEE.surrogate_key])
+    return marked.fillna({"erased": False})
 
 
 def _store_with_quarantine(rows: DataFrame, rejected: DataFrame) -> DataFrame:

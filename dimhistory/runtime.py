@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.files import Folder
@@ -34,6 +35,11 @@ def build_session(name: str = "dimhistory", settings: dict[str, str] | None = No
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -59,7 +65,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return shared / name
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Have aggregates computed on the way, by the first action on the returned rows."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
@@ -72,6 +78,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of ``rows``, and their number from the same pass."""
+    rows, seen = observed(rows, rows=F.count("*"))
+    return checkpoint(rows), seen.get["rows"]
+
+
 def end_pass(rows: DataFrame, number: int) -> DataFrame:
     """Cut the lineage after pass ``number`` of an iterative algorithm.
 

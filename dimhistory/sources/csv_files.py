@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from dimhistory.files import Folder
 from dimhistory.functions.columns import all_of, column, columns
 from dimhistory.functions.csv_fields import field_text, split_record, typed_value
 from dimhistory.operators.skew import is_few
-from dimhistory.runtime import checkpoint, observed
+from dimhistory.runtime import checkpoint, counted_checkpoint
 
 RECORD = "record"
 
@@ -33,8 +35,18 @@ _EXACT_CSV = {
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
-    """Write CSV part files in place of an earlier export, so that ``read_csv`` loses nothing."""
-    rows.write.mode("overwrite").options(**_EXACT_CSV).csv(path, header=header, lineSep="\n")
+    """Write a folder of CSV part files from which ``read_csv`` gets every value back.
+
+    The folder appears only when it is complete. An earlier one at ``path`` is not deleted, but
+    left beside it under the hidden name ``_<name>.superseded-<id>``.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    folder, run = Folder(rows.sparkSession, parent or "."), uuid4().hex
+    writer = rows.write.options(**_EXACT_CSV)
+    writer.csv(folder / f"_{name}.new-{run}", header=header, lineSep="\n")
+    if folder.exists(name):
+        folder.rename(name, f"_{name}.superseded-{run}")
+    folder.rename(f"_{name}.new-{run}", name)
 
 
 def read_csv(
@@ -107,9 +119,8 @@ def number_lines(scanned: DataFrame, layout: CsvLayout) -> DataFrame:
             F.first("header_ok").over(in_file).alias("header_ok"),
         )
     )
-    blocks, seen = observed(blocks, blocks=F.count("*"))
-    blocks = checkpoint(blocks)
-    blocks = F.broadcast(blocks) if is_few(seen.get["blocks"]) else blocks
+    blocks, block_count = counted_checkpoint(blocks)
+    blocks = F.broadcast(blocks) if is_few(block_count) else blocks
     return lines.join(blocks, ["file", "block"]).selectExpr(
         "file", "place + shift AS line_no", "line", "header_ok"
     )

@@ -137,12 +137,13 @@ class FolderHistory(TableHistory):
         state = F.when(column(self.spec.current_flag), _OPEN).otherwise(_CLOSED)
         written = self.table.write_split(watched, state)
         self._refuse_damage(seen.get["damaged"])
-        names = {_OPEN: _OPEN, _CLOSED: f"{_CLOSED}-{self.table.commit.number + 1}"}
+        last, highest = self.table.commit, seen.get["highest_key"]
+        names = {_OPEN: _OPEN, _CLOSED: f"{_CLOSED}-{last.number + 1}"}
         self.table.stage_parts(
             rows.schema,
             {**kept, **{names[state]: folder for state, folder in written.items()}},
             # The mark never falls, so a key is not issued again after its version is removed.
-            highest_key=max(seen.get["highest_key"], self.marks().highest_key),
+            highest_key=max(highest, last.notes.get("highest_key", highest)),
             last_change=max(filter(None, [seen.get["last_change"], kept_change]), default=None),
             loads=sorted(set(loads)),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, columns
 from dimhistory.operators.skew import join_lookup
+from dimhistory.runtime import shuffle_partitions
 from dimhistory.sources.csv_files import CsvLayout
 
 _MIN_LINES_PER_PART = 10_000
@@ -100,7 +101,7 @@ def write_files(
 
 def _fair_part_size(lines: DataFrame) -> int:
     """Half of what one shuffle partition should get, within the bounds of a sensible file."""
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(lines.sparkSession)
     return min(max(lines.count() // (2 * partitions), _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
 
 

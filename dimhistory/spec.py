@@ -123,7 +123,7 @@ class FactSpec:
     """How a fact table points at a dimension.
 
     Attributes:
-        fact_id: Identifies a fact; rows that share it are copies.
+        fact_id: Identifies a fact and is never null; rows that share it are copies.
         keys: The columns that hold the dimension's business key, in the same order.
         time: The timestamp that decides which version a fact belongs to.
     """

@@ -45,7 +45,7 @@ class DailyTotalsStream:
         batch, seen = observed(batch, first=time_text(F.min(time)), last=time_text(F.max(time)))
         # The lookup reads its input more than once, and the stateful batch must run only once.
         batch = checkpoint(batch)
-        matched = self.lookup.during(**seen.get).attach(batch, self.fact, has_copies=False)
+        matched = self.lookup.during(**seen.get).attach(batch, self.fact)
         day = time.cast("date").alias("date")
         subtotals = matched.groupBy(day, column(VERSION, self.by).alias(self.by)).agg(
             F.count("*").alias("facts"),

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from dimhistory import FolderHistory
+from dimhistory import FolderHistory, FolderTable
 from dimhistory.cli import main
 from dimhistory.runtime import small_frame
 from dimhistory.sources.jdbc import in_process_database
@@ -63,6 +63,24 @@ def test_one_configuration_loads_three_kinds_of_target(spark, tmp_path, monkeypa
     assert "StaleLoad" in printed.err
 
 
+def test_a_csv_source_is_typed_before_its_keys_are_numbered(spark, tmp_path):
+    # Made-up lines, one with a deliberately broken id.
+    (tmp_path / "staff.csv").write_text("id,role\n10,Cook\nx,Clerk\n2,Chef\n")
+    (tmp_path / "loads.toml").write_text(f"""
+        [staff]
+        keys = ["id"]
+        max_delete_share = 0.5
+        target.path = "{tmp_path}/history"
+        source.path = "{tmp_path}/staff.csv"
+        source.columns = "id int, role string"
+        source.quarantine = "{tmp_path}/bad_lines"
+    """)
+    assert main(["load", f"{tmp_path}/loads.toml"]) == 0
+    history = FolderTable(spark, f"{tmp_path}/history").read()
+    assert dict(history.select("id", "sk_id").collect()) == {2: 1, 10: 2}
+    assert FolderTable(spark, f"{tmp_path}/bad_lines").read().first().line == "x,Clerk"
+
+
 def test_a_plan_is_run_by_name(spark, small_tables, tmp_path):
     assert main(["run", "merges.merge_dry_run", small_tables, "--out", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

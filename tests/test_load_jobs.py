@@ -103,6 +103,25 @@ def test_closed_versions_are_neither_read_nor_rewritten(spark, loader):
     assert sorted(row.sk_id for row in loader.target.read().collect()) == [2, 9, 10]
 
 
+def test_a_new_column_is_null_in_older_versions(spark, loader, tmp_path):
+    loader.load(staff(spark, e1="Cook", e2="Cook"), T0)
+    loader.load(staff(spark, e1="Chef", e2="Cook"), T1)
+    graded = staff(spark, e1="Chef", e2="Cook").selectExpr("nullif(id, 2) AS grade", "*")
+    target = FolderHistory(spark, f"{tmp_path}/history", replace(SPEC, tracked=["role", "grade"]))
+    with pytest.raises(SchemaMismatch, match="grade"):
+        Loader(target).load(graded, T2)
+    Loader(target, allow_new_columns=True).load(graded, T2)
+    assert bag(target.read().select("sk_id", "grade", "flag")) == bag(
+        [(1, None, False), (2, None, True), (3, None, False), (4, 1, True)]
+    )
+
+
+def test_snapshot_times_with_fractions_are_refused_rather_than_taken_as_empty(spark, loader):
+    snapshots = staff(spark, e1="Cook").selectExpr("*", f"TIMESTAMP_NTZ '{T0}.5' AS day")
+    with pytest.raises(ValueError, match="whole seconds"):
+        load_series(loader, snapshots, "day")
+
+
 def test_a_history_with_a_null_flag_is_refused(spark, loader, tmp_path):
     damaged = small_frame(spark, [(1, "", "", "", 1, T0, END, None)], HISTORY)
     with pytest.raises(DamagedHistory):

@@ -68,7 +68,7 @@ def names_on_disk(folder):
 
 def test_no_erased_name_is_left_in_what_the_job_wrote(spark, target, tmp_path):
     erased = maintenance.erase_departed(target, small_frame(spark, [], SNAPSHOT), ["name"], T0)
-    assert bag(erased) == bag([(1,), (2,)])
+    assert [row.id for row in erased.collect()] == [1]
     assert names_on_disk(tmp_path) == {None, "Bo"}
 
 
