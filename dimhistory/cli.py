@@ -55,7 +55,8 @@ def _plan(name: str) -> Callable:
 
 
 def _load(options: argparse.Namespace) -> None:
-    outcomes = load_together(read_loads(build_session(), options.config), options.at)
+    spark = build_session()
+    outcomes = load_together(spark, read_loads(spark, options.config), options.at)
     print(json.dumps({name: asdict(counts) for name, counts in outcomes.items()}))
 
 

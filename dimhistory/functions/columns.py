@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from dimhistory.errors import SchemaMismatch
 
@@ -111,6 +111,7 @@ def require_same_columns(rows: DataFrame, model: DataFrame) -> None:
 
 
 def _alike(one: DataType, other: DataType) -> bool:
-    # Databases hand numbers back in their own widths, so any two numeric types pass.
-    both_numeric = isinstance(one, NumericType) and isinstance(other, NumericType)
-    return both_numeric or one.simpleString() == other.simpleString()
+    # Databases hand numbers back in their own widths, and narrower ones widen without loss.
+    families = (IntegralType, FloatType | DoubleType)
+    related = any(isinstance(one, family) and isinstance(other, family) for family in families)
+    return related or one.simpleString() == other.simpleString()

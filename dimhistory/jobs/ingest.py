@@ -22,8 +22,9 @@ class CsvExtract:
     """A full extract of a source table, as a CSV file or a folder of them.
 
     Attributes:
-        quarantine: Takes the lines that cannot be loaded. Without one the extract is read
-            strictly: any such line fails the job before it writes.
+        quarantine: Takes the lines that cannot be loaded. Without one, any such line fails the
+            job before it writes.
+        strict: Whether a malformed key fails the job, before it writes, even with a quarantine.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class CsvExtract:
     layout: CsvLayout
     has_header: bool = True
     quarantine: FolderTable | None = None
+    strict: bool = False
 
     def read(self) -> DataFrame:
         """The typed rows of the good lines."""
@@ -49,8 +51,11 @@ class CsvExtract:
         scanned = csv_files.scan_lines(self.spark.read, self.path, self.layout)
         lines = csv_files.number_lines(scanned, self.layout)
         judged = csv_files.judge_lines(lines, self.layout, F.lit(self.has_header))
-        if self.quarantine is None and (bad := csv_files.rejected_lines(judged).first()):
-            raise RejectedRows(f"{bad.reason} in line {bad.line_no} of {bad.file}")
+        rejected = csv_files.rejected_lines(judged)
+        if self.quarantine is None:
+            _refuse_any(rejected)
+        elif self.strict:
+            _refuse_any(rejected.where(F.col("reason") == csv_files.BAD_ID))
         return judged
 
     def _set_aside(self, judged: DataFrame) -> None:
@@ -58,6 +63,11 @@ class CsvExtract:
             self.quarantine.put(self.path, csv_files.rejected_lines(judged))
 
 
+def _refuse_any(lines: DataFrame) -> None:
+    if bad := lines.first():
+        raise RejectedRows(f"{bad.reason} in line {bad.line_no} of {bad.file}")
+
+
 def export_history(
     history: DataFrame, spec: DimensionSpec, path: str, names: DimensionSpec | None = None
 ) -> DataFrame:

@@ -104,12 +104,19 @@ class Loader:
         chooses among them; by default all are taken. Those already loaded are skipped.
         """
         self._refuse_per_snapshot_settings("catching up")
-        spec = self.target.spec
-        live, marks = self._begin(snapshots.drop(taken_at))
+        marks = self.marks()
         times = snapshot_times(snapshots, taken_at) if times is None else sorted(times)
         due = tuple(time for time in times if not marks.has_loaded(time))
         if not due:
-            return self.start(snapshots.drop(taken_at))
+            self.start(snapshots.drop(taken_at))
+        elif len(due) == 1:
+            self.load(snapshot_at(snapshots, taken_at, due[0]), due[0])
+        else:
+            self._load_backlog(snapshots, taken_at, due)
+
+    def _load_backlog(self, snapshots: DataFrame, taken_at: str, due: tuple[str, ...]) -> None:
+        spec = self.target.spec
+        live, marks = self._begin(snapshots.drop(taken_at))
         rows = timed(taken(snapshots, taken_at, due), taken_at, spec)
         revision = plan_backlog(live, rows, spec, due, marks.highest_key)
         self._check_order(revision, due[0], marks)
@@ -120,8 +127,9 @@ class Loader:
     def splice(self, snapshots: DataFrame, taken_at: str, time: Moment) -> None:
         """Load the snapshot taken at ``time``, even if later ones have been loaded already.
 
-        ``snapshots`` must still hold those later ones. The target must be a ``FolderHistory``,
-        which records every load.
+        Those later ones are replayed, so ``snapshots`` must still hold them, and they must be
+        all that has changed the history since. The target must be a ``FolderHistory``, which
+        records every load.
         """
         self._refuse_per_snapshot_settings("splicing")
         if not isinstance(self.target, FolderHistory):
@@ -166,6 +174,12 @@ class Loader:
         self.target.publish()
         return self.target.marks() if self.target.exists() else Marks()
 
+    def set_aside(self, label: str, rejected: DataFrame) -> None:
+        """Store rejected rows as the quarantine's part ``label``, or fail if there is none."""
+        if self.quarantine is None:
+            raise RejectedRows(f"the load {label} has rows to reject, but no quarantine")
+        self.quarantine.put(label, rejected)
+
     def _begin(self, source: DataFrame, whole: bool = False) -> tuple[DataFrame, Marks]:
         self.target.publish()
         if not self.target.exists():
@@ -185,10 +199,9 @@ class Loader:
         """Build the new history, which issues its keys, while the rejected rows are stored."""
         if rejected is None:
             return build()
-        if self.quarantine is None:
-            raise RejectedRows(f"the load {label} has rows to reject, but no quarantine")
         spark = rejected.sparkSession
-        return concurrently(spark, build, lambda: self.quarantine.put(label, rejected))[0]
+        history, _ = concurrently(spark, build, lambda: self.set_aside(label, rejected))
+        return history
 
     def _check_order(self, revision: Revision, time: str, marks: Marks) -> None:
         reached = max(filter(None, [marks.last_change, marks.last_load]), default="")

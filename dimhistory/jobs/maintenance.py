@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns, packed, project_like
+from dimhistory.functions.columns import all_of, column, columns, packed, project_like
 from dimhistory.functions.times import Moment, moment_text
 from dimhistory.operators import timeline, versions
 from dimhistory.operators.facts import placeholder_versions
+from dimhistory.operators.merge import overwrite_columns
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.timeline import FIRST, LAST, RUN_KEY
 from dimhistory.runtime import checkpoint, concurrently, counted_checkpoint
@@ -59,6 +61,23 @@ def add_placeholders(
     return added
 
 
+def complete_placeholders(target: TableHistory, snapshot: DataFrame) -> None:
+    """Fill in the open versions whose attributes are all null, where the snapshot has their key.
+
+    Run it before merging the snapshot. The merge would close such a placeholder and open another
+    version, and the facts that point at the placeholder would stay without attributes for good.
+    """
+    target.publish()
+    live = target.live()
+    attributes = target.spec.attributes(live)
+    is_blank = all_of(column(name).isNull() for name in attributes)
+    is_placeholder = column(target.spec.current_flag) & is_blank
+    in_place = replace(target.spec, tracked=(), overwritten=attributes)
+    completed = overwrite_columns(live.where(is_placeholder), snapshot, in_place)
+    target.stage_live(live.where(~is_placeholder).unionByName(completed))
+    target.publish()
+
+
 def archive_closed(target: TableHistory, archive: FolderTable, before: Moment) -> None:
     """Move the versions that ended before a moment to an archive with a folder per year of end.
 

@@ -92,7 +92,9 @@ def splice_on_arrival(
 
 
 def load_together(
-    loads: Mapping[str, tuple[Loader, DataFrame]], load_time: Moment | None = None
+    spark: SparkSession,
+    loads: Mapping[str, tuple[Loader, DataFrame]],
+    load_time: Moment | None = None,
 ) -> dict[str, ChangeCounts]:
     """Load a snapshot into each of several named dimensions, side by side and at one time.
 
@@ -100,7 +102,7 @@ def load_together(
     """
     time = moment_text(load_time)
     stages = [partial(loader.stage, snapshot, time) for loader, snapshot in loads.values()]
-    counts = concurrently(SparkSession.active(), *stages)
+    counts = concurrently(spark, *stages)
     for loader, _ in loads.values():
         loader.target.publish()
     return dict(zip(loads, counts, strict=True))

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.errors import StaleLoad
 from dimhistory.functions.columns import column, columns, null_like, project_like, union_all
 from dimhistory.functions.times import time_text
 from dimhistory.operators.changes import ACTION, AFTER, OPEN_COUNT, REJECTED
@@ -121,6 +122,7 @@ class Splice:
         times: Sequence[str],
         highest_key: int,
     ):
+        _check_replayable(history, timed_rows, spec, times)
         just_before = datetime.fromisoformat(times[0]) - timedelta(seconds=1)
         self._earlier = roll_back(history, spec, just_before)
         self._undone = history.where(column(spec.valid_from) > spec.at(just_before))
@@ -145,3 +147,18 @@ class Splice:
             number_rows(fresh, [AT, ACTION, *spec.keys], key, self._highest_key),
         )
         return union_all(*(project_like(part, self._earlier) for part in parts))
+
+
+def _check_replayable(
+    history: DataFrame, timed_rows: DataFrame, spec: DimensionSpec, times: Sequence[str]
+) -> None:
+    """Raise ``StaleLoad`` if replaying these snapshots would lose something that is stored."""
+    if missing := sorted(set(times) - set(snapshot_times(timed_rows, AT))):
+        raise StaleLoad(f"a late snapshot cannot be fitted in without the snapshots of {missing}")
+    replayed = [*map(spec.at, times), spec.open_end]
+    start, end = (
+        (bound > replayed[0]) & ~bound.isin(replayed)
+        for bound in columns([spec.valid_from, spec.valid_to])
+    )
+    if not history.where(start | end).isEmpty():
+        raise StaleLoad(f"the history has changes after {times[0]} that came from no snapshot")

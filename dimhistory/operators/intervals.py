@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns, packed, project_like, renamed
-from dimhistory.operators.ordered import OrderedRows, following, running_count
+from dimhistory.functions.columns import any_null, column, columns, packed, project_like, renamed
+from dimhistory.operators.ordered import OrderedRows, following, max_before, running_count
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint, observed
+from dimhistory.runtime import checkpoint, counted_checkpoint, observed
 from dimhistory.spec import DimensionSpec
 
 OTHER = "__other"
@@ -216,3 +216,36 @@ def _pairs_by_slot(
         .where("__slot = greatest(__first_slot, __other_first_slot)")
         .select("__id", "__other_id")
     )
+
+
+def uncovered_stretches(
+    history: DataFrame,
+    spec: DimensionSpec,
+    other: DataFrame,
+    other_spec: DimensionSpec,
+    on: Sequence[str],
+) -> DataFrame:
+    """The times, from ``START`` to ``END``, at which a version names a key that ``other`` lacks.
+
+    This is a foreign key check in time. A null in ``on`` names nothing and is no fault.
+    """
+    rank, start, end = spec.surrogate_key, column(spec.valid_from), column(spec.valid_to)
+    shown = [rank, *spec.keys, *on]
+    naming = history.where(is_lasting(spec) & ~any_null(on))
+    naming = naming.select(columns([*shown, spec.valid_from, spec.valid_to]))
+    named = other.select(columns([*other_spec.keys, *other_spec.metadata]))
+    # A version without a partner is covered for no time at all, at its very end.
+    covered_from = F.when(column(OTHER).isNull(), end).otherwise(column(START))
+    covers = join_in_time(naming, spec, named, other_spec, on).withColumn(START, covered_from)
+    covers, count = counted_checkpoint(covers)
+    scanned = OrderedRows.balanced(covers, [rank], [START, OTHER], largest_key=count).scan(
+        {"__reach": max_before(column(END)), "__next": following(column(START))}
+    )
+
+    def stretch(since: Column, until: Column) -> Column:
+        return F.struct(since.alias(START), until.alias(END))
+
+    leading = stretch(F.coalesce("__reach", start), column(START))
+    trailing = stretch(F.greatest("__reach", END), F.when(column("__next").isNull(), end))
+    stretches = scanned.frame.select(*columns(shown), F.inline(F.array(leading, trailing)))
+    return stretches.where(column(START) < column(END))

@@ -22,6 +22,7 @@ from dimhistory.operators.changes import (
     DELETE,
     INSERT,
     UPDATE,
+    compared_columns,
     open_state,
 )
 from dimhistory.operators.ordered import OrderedRows, following, latest, previous, running_count
@@ -180,3 +181,10 @@ def current_with_previous(history: DataFrame, spec: DimensionSpec) -> DataFrame:
         )
         .select(f"{BEFORE}.*", *columns(f"previous_{name}" for name in spec.tracked), "versions")
     )
+
+
+def with_current_values(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The Type 6 view: every version, with its key's open values as ``current_<column>``."""
+    values = [column(BEFORE, name).alias(f"current_{name}") for name in spec.tracked]
+    current = open_state(compared_columns(history, spec), spec).select(*columns(spec.keys), *values)
+    return join_lookup(history, current, spec.keys, "left", [spec.surrogate_key])

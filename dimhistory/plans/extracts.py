@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ from dimhistory.plans.workforce import (
 from dimhistory.sources import csv_files, line_tables
 
 
-def ingest_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the extract with headers as the typed source table, setting bad lines aside."""
+def ingest_csv_snapshot(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Land the extract with headers as the typed source table, setting bad lines aside.
+
+    If ``strict``, a malformed id fails the job before either table is written.
+    """
     work = Workspace(spark)
-    return work.extract(data_dir).land(work.table(SOURCE))
+    return replace(work.extract(data_dir), strict=strict).land(work.table(SOURCE))
 
 
 def ingest_headerless_csv(spark: SparkSession, data_dir: str) -> DataFrame:

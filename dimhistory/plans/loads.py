@@ -121,7 +121,8 @@ def load_many_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the histories of customers, suppliers and parts at one load time."""
     work = Workspace(spark)
     loaders = {name: work.loader(spec, name) for name, (spec, _) in TRADING_DIMENSIONS.items()}
-    load_together({n: (loaders[n], read_table(spark, data_dir, n)) for n in loaders}, LOAD_TIME)
+    loads = {name: (loader, read_table(spark, data_dir, name)) for name, loader in loaders.items()}
+    load_together(spark, loads, LOAD_TIME)
 
     def members(name: str) -> DataFrame:
         spec, member_name = TRADING_DIMENSIONS[name]

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimhistory.functions.columns import column
 from dimhistory.functions.times import Moment
-from dimhistory.jobs.maintenance import add_placeholders
+from dimhistory.jobs.maintenance import add_placeholders, complete_placeholders
 from dimhistory.operators import facts, versions
 from dimhistory.operators.changes import ACTION, AFTER, BEFORE, net_changes
 from dimhistory.operators.facts import FACTS, STATUS, VERSION
-from dimhistory.operators.intervals import END, OTHER, START, join_in_time
-from dimhistory.operators.timeline import current_with_previous
+from dimhistory.operators.intervals import END, OTHER, START, join_in_time, uncovered_stretches
+from dimhistory.operators.timeline import current_with_previous, with_current_values
 from dimhistory.plans.workforce import (
     COMPANY,
     EMPLOYEE,
@@ -53,6 +53,11 @@ def current_and_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.drop("expiration_date", "flag")
 
 
+def history_with_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version with the company and role that its employee has now, for reports either way."""
+    return with_current_values(read_history(spark, data_dir), EMPLOYEE)
+
+
 def employee_company_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee version with the owner and sector that its company had meanwhile."""
     companies = read_table(spark, data_dir, "company_history")
@@ -70,6 +75,14 @@ def employee_company_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def company_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which an employee's company is unknown to the company dimension."""
+    companies = read_table(spark, data_dir, "company_history")
+    history = read_history(spark, data_dir)
+    gaps = uncovered_stretches(history, EMPLOYEE, companies, COMPANY, ["company"])
+    return gaps.withColumnsRenamed({START: "gap_from", END: "gap_to"})
+
+
 def timesheet_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each timesheet entry with the version that was valid when the work was done."""
     kept = ["entry_id", "employee_id", "worked_at", "minutes_worked"]
@@ -100,6 +113,14 @@ def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("id", *EMPLOYEE.metadata, column(FACTS).alias("entries"))
 
 
+def complete_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the placeholders, fill them in from the next snapshot, and return the open versions."""
+    target = Workspace(spark).adopt(read_history(spark, data_dir)).target
+    add_placeholders(target, read_table(spark, data_dir, "timesheets"), TIMESHEET, LOAD_TIME)
+    complete_placeholders(target, read_table(spark, data_dir, "employees"))
+    return target.live()
+
+
 def rekey_timesheets_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries already loaded that belong to another version once the snapshot is merged."""
     entries, history = read_table(spark, data_dir, "timesheets"), read_history(spark, data_dir)

@@ -1,8 +1,10 @@
 """The results of ``lookups`` in DuckDB SQL."""
 
+from dimhistory.plans.loads_sql import INITIAL_LOAD
 from dimhistory.plans.merges_sql import ACTIONS, MERGE_DELTA_UPSERT
 from dimhistory.plans.workforce_sql import (
     ENTRIES_WITH_VERSION,
+    HISTORY,
     LOAD_TIME,
     NEWEST_OPEN,
     OPEN_END,
@@ -41,6 +43,11 @@ SELECT {SOURCE_COLUMNS}, sk_id, effective_date,
 FROM ({NEWEST_OPEN}) c
 """
 
+HISTORY_WITH_CURRENT_VALUES = f"""
+SELECT h.*, o.company AS current_company, o.role AS "current_role"
+FROM ({HISTORY}) h LEFT JOIN ({NEWEST_OPEN}) o USING (id)
+"""
+
 EMPLOYEE_COMPANY_TIMELINE = """
 SELECT sk_id, company_sk, id, e.company, role, parent_company, sector,
        greatest(e.effective_date, c.effective_date) AS valid_from,
@@ -49,6 +56,21 @@ FROM employee_history e LEFT JOIN company_history c ON c.company = e.company
  AND greatest(e.effective_date, c.effective_date) < least(e.expiration_date, c.expiration_date)
 """
 
+COMPANY_COVERAGE_GAPS = """
+WITH known AS (SELECT * FROM company_history WHERE effective_date < expiration_date), starts AS (
+    SELECT sk_id, effective_date AS gap_from FROM employee_history WHERE company IS NOT NULL
+    UNION SELECT sk_id, k.expiration_date FROM employee_history JOIN known k USING (company)
+)
+SELECT sk_id, id, company, gap_from,
+       least(expiration_date,
+             (SELECT min(k.effective_date) FROM known k
+              WHERE k.company = e.company AND k.effective_date > gap_from)) AS gap_to
+FROM employee_history e JOIN starts USING (sk_id)
+WHERE effective_date <= gap_from AND gap_from < expiration_date AND NOT EXISTS (
+    FROM known k
+    WHERE k.company = e.company AND k.effective_date <= gap_from AND gap_from < k.expiration_date)
+"""
+
 TIMESHEET_VERSION_LOOKUP = f"""
 SELECT *, CASE WHEN employee_id IS NULL OR worked_at IS NULL THEN 'INCOMPLETE'
                WHEN employee_id NOT IN (SELECT id FROM employee_history) THEN 'UNKNOWN_ID'
@@ -81,6 +103,16 @@ FROM timesheets WHERE employee_id IS NOT NULL
  AND employee_id NOT IN (SELECT id FROM employee_history) GROUP BY employee_id
 """
 
+COMPLETE_INFERRED_MEMBERS = f"""
+SELECT v.* REPLACE (
+    coalesce(v.first_name, s.first_name) AS first_name, coalesce(v.company, s.company) AS company,
+    coalesce(v.last_name, s.last_name) AS last_name, coalesce(v.role, s.role) AS role)
+FROM ({HISTORY} WHERE flag
+      UNION ALL BY NAME SELECT * EXCLUDE (entries) FROM ({INFER_MISSING_MEMBERS})) v
+LEFT JOIN ({INITIAL_LOAD}) s
+       ON s.id = v.id AND coalesce(v.first_name, v.last_name, v.company, v.role) IS NULL
+"""
+
 REKEY_TIMESHEETS_AFTER_MERGE = f"""
 SELECT DISTINCT entry_id, employee_id, a.action, a.h.sk_id AS old_sk_id, opened.sk_id AS new_sk_id
 FROM timesheets JOIN ({ACTIONS}) a ON a.id = employee_id

@@ -80,25 +80,28 @@ def stream_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current values up to date from the change stream."""
-    job = CurrentStateStream(FEED, _upsert_table(spark, *EMPLOYEE.keys))
+    current = UpsertTable(spark, Workspace(spark).path("current"), EMPLOYEE.keys)
+    job = CurrentStateStream(FEED, current)
     replay(read_table(spark, data_dir, "employee_changes"), FEED.received_at, job.start)
-    return job.table.read().select("id", *ATTRIBUTES, FEED.change_id, FEED.changed_at)
+    return current.read().select("id", *ATTRIBUTES, FEED.change_id, FEED.changed_at)
 
 
 def stream_feed_monitor(
     spark: SparkSession, data_dir: str, late_after: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """The change stream's daily volume, bad rows and lateness."""
-    job = FeedMonitorStream(EMPLOYEE.keys, FEED, late_after, _upsert_table(spark, "received_date"))
+    figures = TotalsTable(spark, Workspace(spark).path("figures"), ["received_date"])
+    job = FeedMonitorStream(EMPLOYEE.keys, FEED, late_after, figures)
     replay(read_table(spark, data_dir, "employee_changes"), FEED.received_at, job.start)
-    return job.figures.read()
+    return figures.read()
 
 
 def stream_change_bursts(
     spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=10), min_changes: int = 3
 ) -> DataFrame:
     """Records that flap in bursts, and would flood the history with versions."""
-    job = BurstStream(EMPLOYEE.keys, FEED, gap, _upsert_table(spark, *EMPLOYEE.keys, "cell"))
+    cells = TotalsTable(spark, Workspace(spark).path("cells"), [*EMPLOYEE.keys, "cell"])
+    job = BurstStream(EMPLOYEE.keys, FEED, gap, cells)
     replay(read_table(spark, data_dir, "employee_changes"), FEED.received_at, job.start)
     return job.bursts(min_changes)
 
@@ -110,7 +113,3 @@ def stream_timesheet_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DailyTotalsStream(lookup, TIMESHEET, "minutes_worked", "company", totals)
     replay(read_table(spark, data_dir, "timesheets").drop("note"), "submitted_at", job.start)
     return totals.read().toDF("work_date", "company", "entries", "unmatched", "total_minutes")
-
-
-def _upsert_table(spark: SparkSession, *keys: str) -> UpsertTable:
-    return UpsertTable(spark, Workspace(spark).path("sink"), keys)

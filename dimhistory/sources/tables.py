@@ -86,7 +86,8 @@ class StagedTable:
         for _ in range(_COPY_ATTEMPTS):
             self.target.overwrite(rows)
             if self.target.read().count() == expected:
-                return self.staging.publish()
+                self.staging.publish()
+                return
         raise OSError(f"the target does not hold the {expected} rows that were copied to it")
 
 

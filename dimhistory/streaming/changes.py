@@ -16,11 +16,12 @@ from dimhistory.operators.changes import DELETE, INSERT, UPDATE
 from dimhistory.operators.feed import is_usable, last_change, versions_from_feed
 from dimhistory.operators.ordered import OrderedRows, previous, running_count
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint, concurrently, observed
+from dimhistory.runtime import checkpoint, concurrently, counted_checkpoint, observed
 from dimhistory.sources.folder import FolderTable
 from dimhistory.spec import DimensionSpec, FeedSpec
+from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.runner import StreamRun
-from dimhistory.streaming.sinks import UpsertTable, batch_part
+from dimhistory.streaming.sinks import TotalsTable, UpsertTable, batch_part
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -48,7 +49,7 @@ class ChangeHistoryStream:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         usable, part = is_usable(self.spec.keys, self.feed), batch_part(batch_id)
-        logged, seen = observed(batch.where(usable), changes=F.count("*"))
+        logged, seen = observed(batch.where(usable).distinct(), changes=F.count("*"))
         concurrently(
             batch.sparkSession,
             lambda: self.log.put(part, logged),
@@ -108,31 +109,30 @@ class FeedMonitorStream:
     keys: Sequence[str]
     feed: FeedSpec
     late_after: timedelta
-    figures: UpsertTable
+    figures: TotalsTable
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
-        feed, operation = self.feed, column("operation")
-        usable = is_usable(self.keys, feed)
+        feed, usable = self.feed, is_usable(self.keys, self.feed)
         delay = micros_between(column(feed.changed_at), column(feed.received_at))
-        daily = (
-            changes.select(
-                column(feed.change_id).alias("change"),
-                column(feed.received_at).cast("date").alias("received_date"),
-                F.when(usable, column(feed.operation)).alias("operation"),
-                F.when(usable, delay).alias("delay"),
-            )
-            .dropDuplicates(["change"])
-            .groupBy("received_date")
-            .agg(
-                F.count_if(operation == INSERT).alias("inserts"),
-                F.count_if(operation == UPDATE).alias("updates"),
-                F.count_if(operation == DELETE).alias("deletes"),
-                F.count_if(operation.isNull()).alias("unusable"),
-                F.count_if(column("delay") > self.late_after // _MICROSECOND).alias("late"),
-                F.max("delay").alias("max_delay_us"),
-            )
+        receipts = changes.select(
+            column(feed.change_id).alias("change"),
+            column(feed.received_at).cast("date").alias("received_date"),
+            F.when(usable, column(feed.operation)).alias("operation"),
+            F.when(usable, delay).alias("delay"),
+        )
+        return run.start(first_arrivals(receipts), self.on_batch, "update")
+
+    def on_batch(self, receipts: DataFrame, batch_id: int) -> None:
+        operation = column("operation")
+        daily = receipts.groupBy("received_date").agg(
+            F.count_if(operation == INSERT).alias("inserts"),
+            F.count_if(operation == UPDATE).alias("updates"),
+            F.count_if(operation == DELETE).alias("deletes"),
+            F.count_if(operation.isNull()).alias("unusable"),
+            F.count_if(column("delay") > self.late_after // _MICROSECOND).alias("late"),
+            F.max("delay").alias("max_delay_us"),
         )
-        return run.start(daily, self.figures.upsert, "update")
+        self.figures.add(daily, batch_id)
 
 
 @dataclass(frozen=True)
@@ -150,36 +150,34 @@ class BurstStream:
     keys: Sequence[str]
     feed: FeedSpec
     gap: timedelta
-    cells: UpsertTable
+    cells: TotalsTable
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
-        changed_at = column(self.feed.changed_at)
-        micros = micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), changed_at)
+        usable = changes.where(is_usable(self.keys, self.feed))
+        times = usable.select(columns([*self.keys, self.feed.change_id, self.feed.changed_at]))
+        return run.start(first_arrivals(times), self.on_batch, "update")
+
+    def on_batch(self, times: DataFrame, batch_id: int) -> None:
+        at = column(self.feed.changed_at)
+        micros = micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), at)
         cell = micros - F.pmod(micros, F.lit(self.gap // _MICROSECOND))
-        counted = (
-            changes.where(is_usable(self.keys, self.feed))
-            .select(*columns(self.keys), column(self.feed.change_id), changed_at)
-            .dropDuplicates([self.feed.change_id])
-            .groupBy(*columns(self.keys), cell.alias("cell"))
-            .agg(
-                F.min(changed_at).alias("first_at"),
-                F.max(changed_at).alias("last_at"),
-                F.count("*").alias("changes"),
-            )
+        counted = times.groupBy(*columns(self.keys), cell.alias("cell")).agg(
+            F.min(at).alias("min_at"), F.max(at).alias("max_at"), F.count("*").alias("changes")
         )
-        return run.start(counted, self.cells.upsert, "update")
+        self.cells.add(counted, batch_id)
 
     def bursts(self, min_changes: int) -> DataFrame:
         """The bursts so far with at least this many ``changes``, the unfinished ones included."""
-        pause = micros_between(column("__last_before"), column("first_at"))
+        cells, count = counted_checkpoint(self.cells.read())
+        pause = micros_between(column("__last_before"), column("min_at"))
         return (
-            OrderedRows.balanced(checkpoint(self.cells.read()), self.keys, ["cell"])
-            .scan({"__last_before": previous(column("last_at"))})
+            OrderedRows.balanced(cells, self.keys, ["cell"], largest_key=count)
+            .scan({"__last_before": previous(column("max_at"))})
             .scan({"__burst": running_count(pause > self.gap // _MICROSECOND)})
             .frame.groupBy(*columns(self.keys), "__burst")
             .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
+                F.min("min_at").alias("first_at"),
+                F.max("max_at").alias("last_at"),
                 F.sum("changes").alias("changes"),
             )
             .where(column("changes") >= min_changes)

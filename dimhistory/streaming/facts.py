@@ -13,6 +13,7 @@ from dimhistory.functions.times import time_text
 from dimhistory.operators.facts import VERSION, VersionLookup
 from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import FactSpec
+from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.runner import StreamRun
 from dimhistory.streaming.sinks import TotalsTable
 
@@ -38,7 +39,7 @@ class DailyTotalsStream:
         fact = self.fact
         dated = facts.where(column(fact.time).isNotNull())
         dated = dated.select(columns([fact.fact_id, *fact.keys, fact.time, self.measure]))
-        return run.start(dated.dropDuplicates([fact.fact_id]), self.on_batch)
+        return run.start(first_arrivals(dated), self.on_batch, "update")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         time = column(self.fact.time)

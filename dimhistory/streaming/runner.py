@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.files import Folder
 from dimhistory.functions.columns import column
-from dimhistory.runtime import scratch_folder
+from dimhistory.runtime import scratch_folder, session_settings, shuffle_partitions
 
 # No row is dropped for lateness, so state only grows: keep it on disk, not in executor heaps.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_MIN_ROWS_PER_STORE = 20_000
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -31,42 +32,38 @@ class StreamRun:
         checkpoint: A folder that belongs to this stream and its sinks, across restarts.
         every: An interval such as ``"1 minute"``. By default the stream works through what has
             arrived and then stops.
+        partitions: Into how many stores the state is divided, for the life of the checkpoint. By
+            default, the session's number of shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def start(
         self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
+        """Start or resume the stream, handing each batch and its number to ``on_batch``."""
+        spark = stream.sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-        with _state_on_disk(stream.sparkSession):
+        # A stream copies the session's settings as it starts.
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open; a stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class DropFolder:
     """A watched folder, and beside it a waiting area from which whole subfolders are moved in."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, partitions: int | None = None):
         self._folder = Folder(spark, scratch_folder(spark, "stream"))
         self._folder.make("watched")
         self.waiting = self._folder / "waiting"
         self.watched = self._folder / "watched"
-        self.run = StreamRun(self._folder / "checkpoint")
+        self.run = StreamRun(self._folder / "checkpoint", partitions=partitions)
 
     def deliver(self, start: Callable[[StreamRun], StreamingQuery]) -> None:
         """Move the waiting partitions in by order of name, resuming the stream after each."""
@@ -94,10 +91,12 @@ def replay(
     spark = rows.sparkSession
     day = F.unix_date(column(arrival).cast("date"))
     shares = [number / instalments for number in range(1, instalments)]
-    last_days = rows.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
-    instalment = sum(((day > last_day).cast("int") for last_day in last_days), F.lit(0))
+    last_days, count = rows.agg(F.percentile_approx(day, shares, 100), F.count("*")).first()
+    instalment = sum(((day > last_day).cast("int") for last_day in last_days or []), F.lit(0))
 
-    drop = DropFolder(spark)
+    # Every state store costs some files per batch, so a small table gets one per core at most.
+    useful = max(spark.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_STORE)
+    drop = DropFolder(spark, min(useful, shuffle_partitions(spark)))
     labelled = rows.withColumn("instalment", F.format_string("%06d", instalment))
     labelled.write.partitionBy("instalment").parquet(drop.waiting)
     stream = spark.readStream.schema(rows.schema).parquet(drop.watched, recursiveFileLookup=True)

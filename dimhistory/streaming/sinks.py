@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-class FoldedTable:
+class FoldedTable(ABC):
     """A table with one row per key, stored as a base and the batches that came after it.
 
     Reading folds them together. Every ``compact_every`` batches the fold becomes the new base.
@@ -36,8 +37,9 @@ class FoldedTable:
     def exists(self) -> bool:
         return self._table.exists()
 
+    @abstractmethod
     def _fold(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """Reduce the stored rows to one per key, in the same columns."""
 
     def _put(self, rows: DataFrame, batch_id: int) -> None:
         parts = self._table.commit.parts
@@ -74,7 +76,10 @@ class UpsertTable(FoldedTable):
 
 
 class TotalsTable(FoldedTable):
-    """Sums all columns other than the keys over the batches."""
+    """Sums the columns other than the keys over the batches.
+
+    Of a column named ``min_…`` or ``max_…`` it keeps the extreme instead.
+    """
 
     def add(self, subtotals: DataFrame, batch_id: int) -> None:
         self._put(subtotals, batch_id)
@@ -83,5 +88,10 @@ class TotalsTable(FoldedTable):
         return self._fold(self._table.read())
 
     def _fold(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(column(name)).alias(name) for name in rows.columns if name not in self.keys]
-        return rows.groupBy(columns(self.keys)).agg(*sums)
+        folds = {"min": F.min, "max": F.max}
+        totals = [
+            folds.get(name.partition("_")[0], F.sum)(column(name)).alias(name)
+            for name in rows.columns
+            if name not in self.keys
+        ]
+        return rows.groupBy(columns(self.keys)).agg(*totals)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dimhistory.errors import StaleLoad
 from dimhistory.jobs.load import Loader
-from dimhistory.operators.backlog import snapshot_times
+from dimhistory.operators.backlog import snapshot_times, taken, timed
+from dimhistory.operators.screening import FAULT, count_copies
 from dimhistory.sources.folder import FolderTable
 from dimhistory.streaming.runner import StreamRun
 from dimhistory.streaming.sinks import batch_part
@@ -21,6 +22,7 @@ class SnapshotStream:
 
     Merging part of a snapshot would close every key that is still to come. Rows therefore wait
     in ``pending`` until a later snapshot begins, or until ``seal`` declares the last one whole.
+    Rows that come after their time has been merged go to the loader's quarantine.
     """
 
     loader: Loader
@@ -32,19 +34,24 @@ class SnapshotStream:
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch and merge the snapshots that it completes."""
-        notes = self.pending.commit.notes
-        if batch_id > notes.get("batch_id", -1):
-            times = snapshot_times(batch, self.taken_at)
-            if times and self.loader.marks().has_loaded(times[0]):
-                raise StaleLoad(f"rows of the snapshot of {times[0]} arrived after it was merged")
-            held = {**notes.get("held", {}), batch_part(batch_id): times}
-            self.pending.put(batch_part(batch_id), batch, batch_id=batch_id, held=held)
+        if batch_id > self.pending.commit.notes.get("batch_id", -1):
+            self._take_in(batch, batch_id)
         self._merge(self._waiting_times()[:-1])
 
     def seal(self) -> None:
         """Merge the last snapshot too. Call it when the stream has stopped at a snapshot's end."""
         self._merge(self._waiting_times())
 
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        part, marks = batch_part(batch_id), self.loader.marks()
+        times = snapshot_times(batch, self.taken_at)
+        late = [time for time in times if marks.has_loaded(time)]
+        if late:
+            rows = timed(taken(batch, self.taken_at, late), self.taken_at, self.loader.target.spec)
+            self.loader.set_aside(part, count_copies(rows).withColumn(FAULT, F.lit("TOO_LATE")))
+        held = {**self.pending.commit.notes.get("held", {}), part: times[len(late) :]}
+        self.pending.put(part, batch, batch_id=batch_id, held=held)
+
     def _waiting_times(self) -> list[str]:
         held = self.pending.commit.notes.get("held", {})
         return sorted({time for times in held.values() for time in times})
@@ -60,6 +67,5 @@ class SnapshotStream:
             for part, held in commit.notes["held"].items()
             if (later := [time for time in held if time > times[-1]])
         }
-        left = {part: held for part, held in left.items() if held}
         self.pending.stage_parts(rows.schema, {p: commit.parts[p] for p in left}, held=left)
         self.pending.publish()

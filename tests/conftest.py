@@ -5,7 +5,7 @@ import pytest
 
 from dimhistory import build_session
 from dimhistory.operators.skew import MIN_HOT_ROWS_SETTING
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_tables
 from tests.support import setting
 
 
@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "dimhistory-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -44,6 +44,11 @@ def awkward_tables(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def eager_splitting(spark):
     """Treat keys of a few rows as hot, so that small tables take the paths of skewed ones."""

@@ -1,13 +1,12 @@
 """Helpers for building and comparing small tables."""
 
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 
 from dimhistory import DimensionSpec
+from dimhistory.runtime import session_settings
 
 SPEC = DimensionSpec(["id"], ["company", "role"])
 SNAPSHOT = "id long, name string, company string, role string"
@@ -34,19 +33,10 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
 
 
 def physical_plan(frame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
-@contextmanager
 def setting(spark, name: str, value: str):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    return session_settings(spark, {name: value})

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from dimhistory import (
     DamagedHistory,
@@ -20,7 +22,7 @@ from dimhistory import (
 )
 from dimhistory.functions.times import moment_text
 from dimhistory.jobs.series import load_series
-from dimhistory.runtime import small_frame
+from dimhistory.runtime import counted_checkpoint, small_frame
 from dimhistory.sources.jdbc import JdbcTable, in_process_database
 from dimhistory.sources.tables import MirroredTable, StagedTable
 from tests.support import END, HISTORY, SNAPSHOT, SPEC, T0, T1, T2, bag
@@ -148,6 +150,21 @@ def test_a_series_resumes_after_a_stop(spark, loader, tmp_path, step):
     assert bag(keys) == bag([(1, 1, False), (2, 2, True), (1, 3, True)])
 
 
+def test_tasks_that_die_halfway_change_neither_keys_nor_counts(spark, loader):
+    def dies_once(key):
+        if key % 100 == 50 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return "Cook"
+
+    role = F.udf(dies_once, "string", useArrow=False)("id")
+    snapshot = spark.range(400).withColumns({"company": F.lit("Acme"), "role": role})
+    assert loader.load(snapshot, T0).inserted == 400
+    assert dict(loader.target.read().select("id", "sk_id").collect()) == {
+        key: key + 1 for key in range(400)
+    }
+    assert counted_checkpoint(snapshot)[1] == 400
+
+
 def test_a_splice_keeps_surviving_keys_and_never_reissues_one(spark, loader):
     snapshots = monthly(
         spark,
@@ -164,6 +181,16 @@ def test_a_splice_keeps_surviving_keys_and_never_reissues_one(spark, loader):
     )
 
 
+def test_a_splice_that_would_lose_versions_is_refused(spark, loader):
+    snapshots = monthly(spark, *(staff(spark, e1=role) for role in ("Cook", "Chef", "Lead")))
+    loader.target.replace(small_frame(spark, [(9, "", "", "", 1, T1, END, True)], HISTORY))
+    loader.splice(snapshots, "day", T2)
+    with pytest.raises(StaleLoad, match="without the snapshots"):
+        loader.splice(snapshots.where(f"day = '{T0}'"), "day", T0)
+    with pytest.raises(StaleLoad, match="from no snapshot"):
+        loader.splice(snapshots, "day", T0)
+
+
 def test_a_backlog_is_published_once_and_not_repeated(spark, loader):
     snapshots = monthly(spark, staff(spark, e1="Cook"), staff(spark, e1="Chef"))
     for _ in range(2):

@@ -157,6 +157,6 @@ def test_a_stale_copy_of_the_last_state_is_faulty(spark, medium_tables, tmp_path
     assert report.select("faulty").distinct().collect() == [(True,)]
 
 
-def test_usual_rates_need_a_past(spark, tmp_path):
+def test_usual_rates_need_a_past(spark, empty_tables):
     with pytest.raises(DimensionError, match="fewer than two loads"):
-        predictions.flag_unusual_loads(spark, write_tables(tmp_path))
+        predictions.flag_unusual_loads(spark, empty_tables)

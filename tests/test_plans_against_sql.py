@@ -1,7 +1,11 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
+from dimhistory.operators.skew import MIN_HOT_ROWS_SETTING
 from dimhistory.plans import (
     extracts,
     extracts_sql,
@@ -24,8 +28,8 @@ from dimhistory.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.awkward_tables import write_tables
-from tests.support import bag, physical_plan, run_sql, setting
+from dimhistory.runtime import session_settings
+from tests.support import bag, physical_plan, run_sql
 
 STATED = {
     extracts.ingest_csv_snapshot: extracts_sql.INGEST_CSV_SNAPSHOT,
@@ -99,10 +103,13 @@ STATED = {
     lookups.state_as_of: lookups_sql.STATE_AS_OF,
     lookups.diff_between_times: lookups_sql.DIFF_BETWEEN_TIMES,
     lookups.current_and_previous: lookups_sql.CURRENT_AND_PREVIOUS,
+    lookups.history_with_current_values: lookups_sql.HISTORY_WITH_CURRENT_VALUES,
     lookups.employee_company_timeline: lookups_sql.EMPLOYEE_COMPANY_TIMELINE,
+    lookups.company_coverage_gaps: lookups_sql.COMPANY_COVERAGE_GAPS,
     lookups.timesheet_version_lookup: lookups_sql.TIMESHEET_VERSION_LOOKUP,
     lookups.minutes_as_was_as_is: lookups_sql.MINUTES_AS_WAS_AS_IS,
     lookups.infer_missing_members: lookups_sql.INFER_MISSING_MEMBERS,
+    lookups.complete_inferred_members: lookups_sql.COMPLETE_INFERRED_MEMBERS,
     lookups.rekey_timesheets_after_merge: lookups_sql.REKEY_TIMESHEETS_AFTER_MERGE,
     reports.monthly_headcount: reports_sql.MONTHLY_HEADCOUNT,
     reports.joiners_movers_leavers: reports_sql.JOINERS_MOVERS_LEAVERS,
@@ -124,9 +131,26 @@ STATED = {
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
-
-def each(*plans):
-    return pytest.mark.parametrize("plan", plans, ids=lambda plan: plan.__name__)
+WITH_EMPTY_INPUT = [
+    loads.first_run_from_csv,
+    loads.load_job,
+    loads.load_job_arrival_order,
+    merges.merge_snapshot,
+    merges.merge_dry_run,
+    reports.durable_ids,
+    reports.company_group_headcount,
+    stores.list_tables,
+    streams.stream_timesheet_minutes,
+]
+CASES = [
+    *product(["small_tables", "awkward_tables"], STATED),
+    *product(["empty_tables"], WITH_EMPTY_INPUT),
+]
+
+# The awkward tables are also run as if they were skewed, and in a zone with daylight saving.
+SETTINGS = {
+    "awkward_tables": {MIN_HOT_ROWS_SETTING: "8", "spark.sql.session.timeZone": "America/New_York"}
+}
 
 
 def assert_matches_sql(result, tables, sql):
@@ -136,33 +160,32 @@ def assert_matches_sql(result, tables, sql):
     assert bag(result) == bag(expected.fetchall())
 
 
-@each(*STATED)
-def test_on_sample_tables(spark, small_tables, plan):
-    result = plan(spark, small_tables)
-    steps = physical_plan(result)
-    assert not [name for name in SLOW_OPERATORS if name in steps]
-    assert_matches_sql(result, small_tables, STATED[plan])
-
-
-@each(*STATED)
-def test_on_awkward_and_skewed_tables(spark, awkward_tables, eager_splitting, plan):
-    with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
-        assert_matches_sql(plan(spark, awkward_tables), awkward_tables, STATED[plan])
-
-
-@each(
-    loads.first_run_from_csv,
-    loads.load_job_arrival_order,
-    merges.merge_snapshot,
-    merges.merge_dry_run,
-    reports.durable_ids,
-    reports.company_group_headcount,
-    stores.list_tables,
-    streams.stream_timesheet_minutes,
-)
-def test_on_empty_tables(spark, tmp_path, plan):
-    tables = write_tables(tmp_path)
-    assert_matches_sql(plan(spark, tables), tables, STATED[plan])
+def check(spark, plan, tables, settings):
+    session = spark.newSession()
+    with session_settings(session, settings):
+        result = plan(session, tables)
+        steps = physical_plan(result)
+        assert not [name for name in SLOW_OPERATORS if name in steps]
+        assert_matches_sql(result, tables, STATED[plan])
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, started a few at a time: on tables this small, one leaves cores idle."""
+    tests = [item for item in request.session.items if item.originalname == "test_against_sql"]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, plan): pool.submit(
+            check, spark, plan, request.getfixturevalue(name), SETTINGS.get(name, {})
+        )
+        for name, plan in (test.callspec.params["case"] for test in tests)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[1].__name__}-{case[0]}")
+def test_against_sql(checks, case):
+    checks[case].result()
 
 
 @pytest.mark.parametrize("fixture", ["small_tables", "awkward_tables"])

@@ -1,6 +1,7 @@
 """Folders, CSV files, databases and warehouses."""
 
 import csv
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import product
 from unittest.mock import MagicMock, patch
@@ -96,8 +97,11 @@ def test_landing_replaces_the_table_unless_a_strict_read_fails(spark, tmp_path,
         file.write_text(f"{layout.header}\n{key},,\n")
         extract.land(source)
     file.write_text(f"{layout.header}\n3,,\n12.0,,\n")
-    with pytest.raises(RejectedRows, match="BAD_ID in line 3"):
-        extract.land(source)
+    quarantine = FolderTable(spark, f"{tmp_path}/quarantine")
+    for strict in (extract, replace(extract, quarantine=quarantine, strict=True)):
+        with pytest.raises(RejectedRows, match="BAD_ID in line 3"):
+            strict.land(source)
+    assert not quarantine.exists()
     assert source.read().collect() == [(2, None, None)]
 
 

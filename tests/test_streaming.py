@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from dimhistory import FolderHistory, FolderTable, Loader, StaleLoad
+from dimhistory import FolderHistory, FolderTable, Loader
 from dimhistory.plans import loads_sql, streams, streams_sql
 from dimhistory.runtime import small_frame
+from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.runner import StreamRun
 from dimhistory.streaming.sinks import TotalsTable, UpsertTable
 from dimhistory.streaming.snapshots import SnapshotStream
@@ -51,9 +52,21 @@ def test_a_crash_after_the_sinks_were_written_doubles_nothing(spark, small_table
     assert bag(result) == bag(run_sql(small_tables, sql).fetchall())
 
 
+def test_copies_count_once_across_batches_and_restarts(spark, tmp_path):
+    seen = []
+    for batch in ([1, 1, None, 2], [2, None, 3], [1, 4, 4]):
+        rows = small_frame(spark, [(value,) for value in batch], "value long")
+        rows.write.parquet(f"{tmp_path}/in", mode="append")
+        stream = first_arrivals(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"))
+        run = StreamRun(f"{tmp_path}/checkpoint")
+        run.start(stream, lambda new, _: seen.append(bag(new)), "update").awaitTermination()
+    assert seen == [bag([(1,), (None,), (2,)]), bag([(3,)]), bag([(4,)])]
+
+
 def test_a_snapshot_in_several_batches_is_merged_only_when_whole(spark, tmp_path):
     target = FolderHistory(spark, f"{tmp_path}/history", SPEC)
-    job = SnapshotStream(Loader(target), "day", FolderTable(spark, f"{tmp_path}/pending"))
+    loader = Loader(target, FolderTable(spark, f"{tmp_path}/quarantine"))
+    job = SnapshotStream(loader, "day", FolderTable(spark, f"{tmp_path}/pending"))
 
     def deliver(batch_id, *sightings):
         rows = [(day, key, "", "", "") for day, key in sightings]
@@ -64,8 +77,8 @@ def test_a_snapshot_in_several_batches_is_merged_only_when_whole(spark, tmp_path
     deliver(1, (T0, 2), (T0, 3), (T1, 1))
     deliver(2, (T1, 2))
     assert target.loads == [T0]
-    with pytest.raises(StaleLoad):
-        deliver(3, (T0, 4))
+    deliver(3, (T0, 4))
+    assert loader.quarantine.read().collect() == [(4, "", "", "", T0, 1, "TOO_LATE")]
     job.seal()
     assert dict(target.read().select("id", "expiration_date").collect()) == {1: END, 2: END, 3: T1}
     assert not job.pending.commit.parts
