@@ -57,6 +57,11 @@ class VersionLookup:
         start, end = column(self.spec.valid_from), column(self.spec.valid_to)
         return VersionLookup(self.spans.where((start <= last) & (end > first)), self.spec)
 
+    def for_keys_of(self, few_facts: DataFrame, fact: FactSpec) -> VersionLookup:
+        """A smaller lookup for just these facts, which must be few enough to broadcast."""
+        keys = F.broadcast(few_facts.select(renamed(fact.keys, self.spec.keys)))
+        return VersionLookup(self.spans.join(keys, list(self.spec.keys), "semi"), self.spec)
+
     def attach(self, facts: DataFrame, fact: FactSpec) -> DataFrame:
         """Each distinct fact with the ``VERSION`` at its time and its key's ``CURRENT`` version.
 

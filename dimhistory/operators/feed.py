@@ -44,7 +44,11 @@ def screen_feed(
     A change is too old unless its second is after every start and end stored for its key.
     """
     check_fit(history, changes.select(columns(feed.source_columns(changes))), spec)
-    settled = history.groupBy(columns(spec.keys)).agg(last_boundary(spec).alias("__settled"))
+    # Versions that lie wholly before the feed decide nothing, and the scan can skip their files.
+    earliest = changes.agg(time_text(F.min(column(feed.changed_at)))).first()[0]
+    start, end = column(spec.valid_from), column(spec.valid_to)
+    recent = history.where((start >= earliest) | (end >= earliest))
+    settled = recent.groupBy(columns(spec.keys)).agg(last_boundary(spec).alias("__settled"))
     fault = F.when(~is_usable(spec.keys, feed), UNUSABLE).when(
         spec.time_of(column(feed.changed_at)) <= column("__settled"), TOO_OLD
     )

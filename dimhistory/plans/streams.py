@@ -22,14 +22,10 @@ from dimhistory.plans.workforce import (
     read_table,
 )
 from dimhistory.sources import line_tables
-from dimhistory.streaming.changes import (
-    BurstStream,
-    ChangeHistoryStream,
-    CurrentStateStream,
-    FeedMonitorStream,
-)
+from dimhistory.streaming.changes import BurstStream, CurrentStateStream, FeedMonitorStream
 from dimhistory.streaming.csv_drop import CsvDrop
 from dimhistory.streaming.facts import DailyTotalsStream
+from dimhistory.streaming.history import ChangeHistoryStream
 from dimhistory.streaming.runner import DropFolder, replay
 from dimhistory.streaming.sinks import TotalsTable, UpsertTable
 from dimhistory.streaming.snapshots import SnapshotStream
@@ -71,11 +67,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history from the change stream, correcting versions when changes come late."""
-    work = Workspace(spark)
-    history = UpsertTable(spark, work.path(TARGET), [*EMPLOYEE.keys, EMPLOYEE.valid_from])
-    job = ChangeHistoryStream(EMPLOYEE, FEED, work.table("log"), history, work.table("quarantine"))
+    job = ChangeHistoryStream(spark, Workspace(spark).path(TARGET), EMPLOYEE, FEED)
     replay(read_table(spark, data_dir, "employee_changes"), FEED.received_at, job.start)
-    return history.read()
+    return job.history()
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

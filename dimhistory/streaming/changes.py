@@ -13,73 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from dimhistory.functions.columns import column, columns, packed
 from dimhistory.functions.times import micros_between
 from dimhistory.operators.changes import DELETE, INSERT, UPDATE
-from dimhistory.operators.feed import is_usable, last_change, versions_from_feed
+from dimhistory.operators.feed import is_usable, last_change
 from dimhistory.operators.ordered import OrderedRows, previous, running_count
-from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint, concurrently, counted_checkpoint, observed
-from dimhistory.sources.folder import FolderTable
-from dimhistory.spec import DimensionSpec, FeedSpec
+from dimhistory.runtime import counted_checkpoint
+from dimhistory.spec import FeedSpec
 from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.runner import StreamRun
-from dimhistory.streaming.sinks import TotalsTable, UpsertTable, batch_part
+from dimhistory.streaming.sinks import TotalsTable, UpsertTable
 
 _MICROSECOND = timedelta(microseconds=1)
 
 
-@dataclass(frozen=True)
-class ChangeHistoryStream:
-    """Maintains a Type 2 history from changes that arrive in any order.
-
-    A late change can split a version, or give meaning to a later change that had none. So all
-    usable changes are kept in ``log``. Each batch rebuilds the timelines of the keys that it
-    touches, and writes only the versions that came out differently.
-
-    Attributes:
-        history: Keyed by the business key and the start of a version.
-    """
-
-    spec: DimensionSpec
-    feed: FeedSpec
-    log: FolderTable
-    history: UpsertTable
-    quarantine: FolderTable
-
-    def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.start(changes, self.on_batch)
-
-    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        usable, part = is_usable(self.spec.keys, self.feed), batch_part(batch_id)
-        logged, seen = observed(batch.where(usable).distinct(), changes=F.count("*"))
-        concurrently(
-            batch.sparkSession,
-            lambda: self.log.put(part, logged),
-            lambda: self.quarantine.put(part, batch.where(~usable)),
-        )
-        keys = self.spec.keys
-        touched = self.log.read([part]).select(columns(keys)).distinct()
-
-        def of_touched_keys(rows: DataFrame) -> DataFrame:
-            spread_by, at_most = [self.feed.change_id], seen.get["changes"]
-            return join_lookup(rows, touched, keys, "semi", spread_by, lookup_rows=at_most)
-
-        changes = checkpoint(of_touched_keys(self.log.read()))
-        versions = versions_from_feed(changes, self.spec, self.feed)
-        if self.history.exists():
-            stored = self.history.read(of_touched_keys, before=batch_id)
-            versions = self._differences(stored, versions)
-        self.history.upsert(versions, batch_id, deleted=column(self.spec.current_flag).isNull())
-
-    def _differences(self, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-        """The rebuilt versions that are new or changed, and bare keys for those that are gone."""
-        outcome = packed([self.feed.change_id, self.spec.valid_to, self.spec.current_flag])
-        stored = stored.select(*columns(self.history.keys), outcome.alias("__stored"))
-        return (
-            rebuilt.join(stored, self.history.keys, "full")
-            .where(~outcome.eqNullSafe(column("__stored")))
-            .select(columns(rebuilt.columns))
-        )
-
-
 @dataclass(frozen=True)
 class CurrentStateStream:
     """Keeps each key's last change in ``table``, and removes the keys whose last one is a delete.

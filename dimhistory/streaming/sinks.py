@@ -58,16 +58,19 @@ class UpsertTable(FoldedTable):
         self._put(marked, batch_id)
 
     def read(
-        self, choose_keys: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None
+        self, narrow: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None
     ) -> DataFrame:
-        """The rows, or those that a filter on the keys leaves, now or as ``before`` a batch."""
+        """The rows, now or as they were ``before`` a batch.
+
+        ``narrow`` runs ahead of the fold, to spare its shuffle. Where it keeps any stored row
+        of a key, it must keep the latest.
+        """
         rows = self._table.read()
-        names = columns(name for name in rows.columns if name not in (_BATCH, _DELETED))
         if before is not None:
             rows = rows.where(column(_BATCH) < before)
-        if choose_keys is not None:
-            rows = choose_keys(rows)
-        return self._fold(rows).select(names)
+        if narrow is not None:
+            rows = narrow(rows)
+        return self._fold(rows).drop(_BATCH, _DELETED)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(packed(rows.columns), _BATCH).alias("__row")

@@ -132,6 +132,7 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas", "InArrow")
 
 WITH_EMPTY_INPUT = [
+    feeds.apply_change_feed,
     loads.first_run_from_csv,
     loads.load_job,
     loads.load_job_arrival_order,
@@ -140,6 +141,7 @@ WITH_EMPTY_INPUT = [
     reports.durable_ids,
     reports.company_group_headcount,
     stores.list_tables,
+    streams.stream_change_history,
     streams.stream_timesheet_minutes,
 ]
 CASES = [

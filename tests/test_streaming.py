@@ -7,9 +7,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dimhistory import FolderHistory, FolderTable, Loader
+from dimhistory.operators.feed import is_usable
 from dimhistory.plans import loads_sql, streams, streams_sql
+from dimhistory.plans.workforce import EMPLOYEE, FEED, read_table
 from dimhistory.runtime import small_frame
 from dimhistory.streaming.copies import first_arrivals
+from dimhistory.streaming.history import ChangeHistoryStream
 from dimhistory.streaming.runner import StreamRun
 from dimhistory.streaming.sinks import TotalsTable, UpsertTable
 from dimhistory.streaming.snapshots import SnapshotStream
@@ -52,6 +55,16 @@ def test_a_crash_after_the_sinks_were_written_doubles_nothing(spark, small_table
     assert bag(result) == bag(run_sql(small_tables, sql).fetchall())
 
 
+def test_a_history_from_many_batches_in_any_order(spark, awkward_tables, tmp_path):
+    changes = read_table(spark, awkward_tables, "employee_changes")
+    job = ChangeHistoryStream(spark, str(tmp_path), EMPLOYEE, FEED)
+    for batch_id, batch in enumerate(changes.randomSplit([1.0] * 7, seed=3)):
+        job.on_batch(batch, batch_id)
+    expected = run_sql(awkward_tables, streams_sql.STREAM_CHANGE_HISTORY).fetchall()
+    assert bag(job.history()) == bag(expected)
+    assert bag(job.quarantine.read()) == bag(changes.where(~is_usable(EMPLOYEE.keys, FEED)))
+
+
 def test_copies_count_once_across_batches_and_restarts(spark, tmp_path):
     seen = []
     for batch in ([1, 1, None, 2], [2, None, 3], [1, 4, 4]):
