@@ -4,22 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns, null_like, packed
+from dimhistory.functions.columns import column, columns, renamed
 from dimhistory.operators.changes import DELETE
 from dimhistory.operators.feed import is_usable
-from dimhistory.operators.ordered import (
-    OrderedRows,
-    following,
-    max_before,
-    min_before,
-    overall,
-    running_count,
-)
+from dimhistory.operators.ordered import OrderedRows, max_before, min_before, overall, running_count
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint
+from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import FeedSpec
 
 # Each node of the search tree has 2 ** _BITS children.
@@ -37,100 +30,79 @@ def bitemporal_versions(
 
     Each arrival lands between two changes that were neighbours until then, and so ends exactly
     one period. The only other periods are the final ones, between true neighbours. There are
-    thus at most two periods per change, and they are found without pairing changes up.
+    thus at most two periods per change, and no change is compared with all others of its key.
     """
     order = [feed.changed_at, feed.change_id]
     usable = changes.where(is_usable(keys, feed))
     usable = usable.select(columns([*keys, *carried, *order, feed.operation, feed.received_at]))
-    ranked = OrderedRows.balanced(usable.distinct(), keys, order, like=usable).scan(
-        {
-            "__rank": running_count(),
-            "__changes": overall(F.sum, F.lit(1)),
-            "__next": following(packed([feed.changed_at, feed.received_at])),
-        }
+    timelines = OrderedRows.balanced(usable.distinct(), keys, order, like=usable).scan(
+        {"__rank": running_count(), "__changes": overall(F.sum, F.lit(1))}
     )
-    rows = checkpoint(ranked.frame)
-    periods = _periods(_neighbours_on_arrival(rows, keys, feed, ranked.sliced), keys, feed)
-    holders = rows.where(column(feed.operation) != DELETE).select(
-        *columns([feed.change_id, *keys, *carried]),
-        "__rank",
-        column(feed.changed_at).alias("valid_from"),
+    ranked, seen = observed(timelines.frame, largest_key=F.max("__changes"))
+    ranked = checkpoint(ranked)
+    largest_key = seen.get["largest_key"] or 0
+    pairs = checkpoint(_neighbour_pairs(ranked, keys, feed, largest_key))
+
+    def attach(periods: DataFrame, side: DataFrame, rank: str, other_rank: str) -> DataFrame:
+        # A feed that is replayed newest first makes one change the neighbour of all others.
+        on, side = [*keys, rank], side.withColumnRenamed("__rank", rank)
+        return join_lookup(
+            periods, side, on, "left", [other_rank], like=pairs, largest_key=largest_key
+        )
+
+    end = renamed([feed.changed_at, feed.received_at], ["valid_to", "__end_known"])
+    ended = attach(pairs, ranked.select(*columns(keys), "__rank", *end), "__ender", "__holder")
+    valid_from = column(feed.changed_at).alias("valid_from")
+    return (
+        attach(ended, ranked, "__holder", "__ender")
+        .where(column(feed.operation) != DELETE)
+        .withColumn("known_from", F.greatest(column(feed.received_at), "__end_known"))
+        .where("known_to IS NULL OR known_from < known_to")
+        .groupBy(*columns([feed.change_id, *keys, *carried]), valid_from, "valid_to")
+        .agg(
+            F.min("known_from").alias("known_from"),
+            F.max_by("known_to", "known_from").alias("known_to"),
+        )
     )
-    if ranked.sliced:
-        # A feed that is replayed newest first gives one change a period per later change.
-        joined = join_lookup(checkpoint(periods), holders, [*keys, "__rank"], "inner", ["valid_to"])
-    else:
-        joined = periods.join(holders, [*keys, "__rank"])
-    times = ["valid_from", "valid_to", "known_from", "known_to"]
-    return joined.select(columns([feed.change_id, *keys, *carried, *times]))
 
 
-def _neighbours_on_arrival(
-    ranked: DataFrame, keys: Sequence[str], feed: FeedSpec, has_hot_keys: bool
+def _neighbour_pairs(
+    ranked: DataFrame, keys: Sequence[str], feed: FeedSpec, largest_key: int
 ) -> DataFrame:
-    """For each change, the nearest ``__earlier`` and ``__later`` one that had arrived before it.
+    """The ranks of each ``__holder`` and its ``__ender``, who were neighbours until ``known_to``.
 
     A key's changes are the leaves of a tree, in order of rank, and each change visits the nodes
     above it. A node sees its visitors in order of arrival and remembers, per child, the lowest
-    and highest rank so far. A visitor's neighbours are among those of the other children.
+    and highest rank so far. A visitor's nearest earlier arrivals on either side are among those
+    of the other children.
     """
-    point = column("__point")
-    levels = f"sequence(0, (length(bin(__changes - 1)) - 1) div {_BITS})"
+    levels = f"sequence(0, int((length(bin(__changes - 1)) - 1) div {_BITS}))"
     visits = ranked.select(
-        *columns(keys),
-        "__rank",
-        "__next",
-        column(feed.received_at),
-        packed(["__rank", feed.changed_at, feed.received_at]).alias("__point"),
-        F.expr(f"explode({levels}) AS __level"),
-    ).withColumns(
-        {
-            "__node": F.expr(f"shiftright(__rank - 1, int(__level + 1) * {_BITS})"),
-            "__child": F.expr(f"shiftright(__rank - 1, int(__level) * {_BITS}) & {_CHILDREN - 1}"),
-        }
+        *columns([*keys, feed.received_at]), "__rank", F.expr(f"explode({levels}) AS __level")
+    ).selectExpr(
+        "*",
+        f"shiftright(__rank - 1, (__level + 1) * {_BITS}) AS __node",
+        f"shiftright(__rank - 1, __level * {_BITS}) & {_CHILDREN - 1} AS __child",
     )
-    arrange = OrderedRows.balanced if has_hot_keys else OrderedRows
-    nodes = arrange(visits, [*keys, "__level", "__node"], [feed.received_at, "__rank"])
 
-    def under(child: int):
-        return F.expr(f"if(__child = {child}, __point, NULL)")
+    def under(child: int) -> Column:
+        return F.expr(f"if(__child = {child}, __rank, NULL)")
 
+    node, arrival = [*keys, "__level", "__node"], [feed.received_at, "__rank"]
     left, right = range(_CHILDREN - 1), range(1, _CHILDREN)
-    nodes = nodes.scan(
+    nodes = OrderedRows.balanced(visits, node, arrival, largest_key=largest_key).scan(
         {f"__highest_{child}": max_before(under(child)) for child in left}
         | {f"__lowest_{child}": min_before(under(child)) for child in right}
     )
-    earlier = ", ".join(f"if(__child > {c}, __highest_{c}, NULL)" for c in reversed(left))
-    later = ", ".join(f"if(__child < {c}, __lowest_{c}, NULL)" for c in right)
-    return nodes.frame.groupBy(*columns(keys), "__rank").agg(
-        F.first(point).alias("__point"),
-        F.first("__next").alias("__next"),
-        F.expr(f"max(coalesce({earlier})) AS __earlier"),
-        F.expr(f"min(coalesce({later})) AS __later"),
-    )
-
-
-def _periods(neighbours: DataFrame, keys: Sequence[str], feed: FeedSpec) -> DataFrame:
-    """The periods of the change ``__rank``, those with the same ``valid_to`` joined into one."""
-
-    def period(holder: str, ender: str, known_to):
-        arrivals = column(holder, feed.received_at), column(ender, feed.received_at)
-        return F.struct(
-            column(holder, "__rank"),
-            column(ender, feed.changed_at).alias("valid_to"),
-            F.greatest(*arrivals).alias("known_from"),
-            known_to.alias("known_to"),
-        )
-
-    arrival = column("__point", feed.received_at)
-    ended = period("__earlier", "__later", arrival)
-    final = period("__point", "__next", null_like(arrival))
+    earlier = ", ".join(f"if(__child > {child}, __highest_{child}, NULL)" for child in left)
+    later = ", ".join(f"if(__child < {child}, __lowest_{child}, NULL)" for child in right)
+    ended_and_final = "stack(2, __earlier, __later, __arrival, __rank, __rank + 1, NULL)"
     return (
-        neighbours.select(*columns(keys), F.inline(F.array(ended, final)))
-        .where("__rank IS NOT NULL AND (known_to IS NULL OR known_from < known_to)")
-        .groupBy(*columns(keys), "__rank", "valid_to")
+        nodes.frame.groupBy(*columns(keys), "__rank", column(feed.received_at).alias("__arrival"))
         .agg(
-            F.min("known_from").alias("known_from"),
-            F.max_by("known_to", "known_from").alias("known_to"),
+            F.expr(f"max(greatest({earlier})) AS __earlier"),
+            F.expr(f"min(least({later})) AS __later"),
         )
+        .select(*columns(keys), F.expr(f"{ended_and_final} AS (__holder, __ender, known_to)"))
+        .dropna(subset="__holder")
     )
