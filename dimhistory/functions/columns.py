@@ -91,6 +91,11 @@ def project_like(rows: DataFrame, model: DataFrame) -> DataFrame:
     return rows.select(columns(model.columns))
 
 
+def no_rows(model: DataFrame) -> DataFrame:
+    """An empty table with the columns of ``model``, which is not read."""
+    return model.where("false")
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of tables that have the same columns in any order, repeats included."""
     return reduce(lambda left, right: left.unionByName(right), parts)

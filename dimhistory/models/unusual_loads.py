@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -9,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.errors import DimensionError
-from dimhistory.functions.columns import column, columns, union_all
+from dimhistory.functions.columns import column, columns, no_rows, union_all
 from dimhistory.functions.times import moment_text, parse_time, seconds_between
-from dimhistory.operators.backlog import snapshot_times, taken
+from dimhistory.operators.backlog import each_snapshot
 from dimhistory.operators.changes import ACTION, AFTER, BEFORE, DELETE, INSERT, UPDATE, classify
 from dimhistory.operators.revision import AT
 from dimhistory.operators.screening import FAULT, ROW, screen
@@ -27,6 +28,19 @@ _DAY = timedelta(days=1)
 _PRIOR_EVENTS = 5.0
 
 
+@dataclass(frozen=True)
+class _Rates:
+    """Each group's past events and ``member_days``, and the overall rate of each kind of event."""
+
+    groups: DataFrame
+    overall: dict[str, float]
+
+    def daily(self, name: str) -> Column:
+        """A group's posterior mean of events per member and day, on a row of ``groups``."""
+        events = F.coalesce(f"past_{name}", F.lit(0)) + _PRIOR_EVENTS
+        return events / (F.coalesce("member_days", F.lit(0)) + _PRIOR_EVENTS / self.overall[name])
+
+
 @dataclass(frozen=True)
 class LoadMonitor:
     """Learns rates of inserts, updates and deletes per member and day, for each value of ``by``.
@@ -54,32 +68,26 @@ class LoadMonitor:
         the last one that was not faulty, so that a recovery is not flagged in turn.
         """
         first, since = self._span(history)
-        rates, overall = self._learn(history, first, since)
+        rates = self._learn(history, first, since)
         compared = columns(dict.fromkeys([*self.spec.keys, *self.spec.tracked, self.by]))
         trusted = newest_per_key(open_versions(history, self.spec), self.spec).select(compared)
 
-        def report(snapshot: DataFrame, time: str) -> DataFrame:
-            days = (datetime.fromisoformat(time) - datetime.fromisoformat(since)) / _DAY
-            return self._expect(self._count(trusted, snapshot), rates, overall, days).select(
-                F.lit(time).cast(snapshots.schema[taken_at].dataType).alias(taken_at),
-                F.lit(since).alias("compared_with"),
-                "*",
-                self._surprise(lambda count: count).alias("surprise"),
-                (column("surprise") >= self.alarm).alias("unusual"),
-            )
-
-        reports = []
-        for time in [time for time in snapshot_times(snapshots, taken_at) if time > since]:
-            snapshot = taken(snapshots, taken_at, [time]).select(compared)
-            groups, seen = observed(report(snapshot, time), surprise=self._surprise(F.sum))
+        # Comparing the last state with itself gives the columns, should there be no snapshot.
+        blank = no_rows(self._compare(trusted, since, trusted, since, rates))
+        reports = [blank.withColumn("faulty", F.lit(False))]
+        for time, snapshot in each_snapshot(snapshots, taken_at):
+            if time <= since:
+                continue
+            state = snapshot.select(compared)
+            groups = self._compare(trusted, since, state, time, rates)
+            groups, seen = observed(groups, surprise=self._surprise(F.sum))
             groups = checkpoint(groups)
             faulty = (seen.get["surprise"] or 0) >= self.alarm
             reports.append(groups.withColumn("faulty", F.lit(faulty)))
             if not faulty:
-                trusted, since = snapshot, time
-        if not reports:
-            return report(trusted, since).withColumn("faulty", F.lit(False)).limit(0)
-        return union_all(*reports)
+                trusted, since = state, time
+        snapshot_id = column(AT).cast(snapshots.schema[taken_at].dataType).alias(taken_at)
+        return union_all(*reports).select(snapshot_id, "*").drop(AT)
 
     def _span(self, history: DataFrame) -> tuple[str, str]:
         """The times of the first and the last load."""
@@ -89,10 +97,8 @@ class LoadMonitor:
             raise DimensionError("usual rates cannot be learned from fewer than two loads")
         return moment_text(first), moment_text(last)
 
-    def _learn(
-        self, history: DataFrame, first: str, last: str
-    ) -> tuple[DataFrame, dict[str, float]]:
-        """Each group's ``past`` events and ``member_days``, and the overall daily rates."""
+    def _learn(self, history: DataFrame, first: str, last: str) -> _Rates:
+        """The rates from the first load, whose inserts are no events, to the last."""
         spec = self.spec
         events = change_events(history, spec, [self.by]).where(column(AT) > spec.at(first))
         end = F.least(column(spec.valid_to), spec.at(last))
@@ -108,7 +114,8 @@ class LoadMonitor:
         past, seen = observed(past, **{name: F.sum(name) for name in past.columns[1:]})
         past = checkpoint(past)
         member_days = max(seen.get["member_days"], 1)
-        return past, {name: (seen.get[f"past_{name}"] + 1) / member_days for name in _COUNTED}
+        overall = {name: (seen.get[f"past_{name}"] + 1) / member_days for name in _COUNTED}
+        return _Rates(past.withColumnRenamed(self.by, "__group"), overall)
 
     def _count(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
         """Per group, its ``members`` in one snapshot and the changes that lead to the next."""
@@ -124,20 +131,26 @@ class LoadMonitor:
             .agg(F.count(BEFORE).alias("members"), *self._counts())
         )
 
-    def _expect(
-        self, counts: DataFrame, past: DataFrame, overall: dict[str, float], days: float
+    def _compare(
+        self, earlier: DataFrame, since: str, later: DataFrame, until: str, rates: _Rates
     ) -> DataFrame:
-        def expected(name: str) -> Column:
-            events = F.coalesce(f"past_{name}", F.lit(0)) + _PRIOR_EVENTS
-            exposure = F.coalesce("member_days", F.lit(0)) + _PRIOR_EVENTS / overall[name]
-            return events / exposure * F.greatest("members", F.lit(1)) * days
-
-        past = past.withColumnRenamed(self.by, "__group")
-        joined = counts.join(past, column(self.by).eqNullSafe(column("__group")), "left")
-        expectations = [expected(name).alias(f"expected_{name}") for name in _COUNTED]
-        return joined.select(*columns(counts.columns), *expectations)
+        """Per group, the changes between two states beside those expected in that time."""
+        days = (datetime.fromisoformat(until) - datetime.fromisoformat(since)) / _DAY
+        exposure = F.greatest("members", F.lit(1)) * days
+        counts = self._count(earlier, later)
+        return (
+            counts.join(rates.groups, column(self.by).eqNullSafe(column("__group")), "left")
+            .select(
+                F.lit(until).alias(AT),
+                F.lit(since).alias("compared_with"),
+                *columns(counts.columns),
+                *((rates.daily(name) * exposure).alias(f"expected_{name}") for name in _COUNTED),
+            )
+            .withColumn("surprise", self._surprise(lambda count: count))
+            .withColumn("unusual", column("surprise") >= self.alarm)
+        )
 
-    def _surprise(self, total) -> Column:
+    def _surprise(self, total: Callable[[Column], Column]) -> Column:
         """The greatest surprise among the kinds of change, with counts taken through ``total``."""
 
         def deviance(name: str) -> Column:

@@ -20,11 +20,11 @@ from dimhistory.operators.changes import (
     detect_changes,
     with_action,
 )
-from dimhistory.operators.intervals import disjoint_spans, is_lasting
+from dimhistory.operators.intervals import disjoint_spans
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, latest, overall, previous
-from dimhistory.operators.skew import join_lookup
-from dimhistory.operators.versions import highest_key, stamp_open
+from dimhistory.operators.skew import is_few, join_lookup
+from dimhistory.operators.versions import highest_key, is_lasting, stamp_open
 from dimhistory.runtime import counted_checkpoint
 from dimhistory.spec import DimensionSpec, FactSpec
 
@@ -57,9 +57,11 @@ class VersionLookup:
         start, end = column(self.spec.valid_from), column(self.spec.valid_to)
         return VersionLookup(self.spans.where((start <= last) & (end > first)), self.spec)
 
-    def for_keys_of(self, few_facts: DataFrame, fact: FactSpec) -> VersionLookup:
-        """A smaller lookup for just these facts, which must be few enough to broadcast."""
-        keys = F.broadcast(few_facts.select(renamed(fact.keys, self.spec.keys)))
+    def for_keys_of(self, facts: DataFrame, fact: FactSpec, count: int) -> VersionLookup:
+        """A smaller lookup for just these ``count`` facts, if they are few enough to broadcast."""
+        if not is_few(count):
+            return self
+        keys = F.broadcast(facts.select(renamed(fact.keys, self.spec.keys)))
         return VersionLookup(self.spans.join(keys, list(self.spec.keys), "semi"), self.spec)
 
     def attach(self, facts: DataFrame, fact: FactSpec) -> DataFrame:

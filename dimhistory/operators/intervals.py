@@ -1,37 +1,23 @@
-"""Validity intervals: resolving overlaps within a history, and joining two histories in time.
-
-Neither operator compares all versions of a key with each other.
-"""
+"""Resolving the overlaps within a history, without comparing all versions of a key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import any_null, column, columns, packed, project_like, renamed
-from dimhistory.operators.ordered import OrderedRows, following, max_before, running_count
+from dimhistory.functions.columns import column, columns, packed, project_like, renamed
+from dimhistory.operators.ordered import OrderedRows, following, running_count
 from dimhistory.operators.skew import join_lookup
+from dimhistory.operators.versions import END, START, is_lasting
 from dimhistory.runtime import checkpoint, counted_checkpoint, observed
 from dimhistory.spec import DimensionSpec
 
-OTHER = "__other"
-START = "__start"
-END = "__end"
-
-# The most versions that a row is compared with before their timeline is cut into slots.
-_VERSIONS_PER_SLOT = 32
-
 # Each block of the segment tree holds 2 ** _TREE_BITS smaller ones.
 _TREE_BITS = 3
 
 
-def is_lasting(spec: DimensionSpec) -> Column:
-    """Whether a version's interval holds any moment at all."""
-    return column(spec.valid_from) < column(spec.valid_to)
-
-
 def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The history with intervals cut so that at most one version of a key holds at any time.
 
@@ -79,17 +65,24 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
 def _winning_pieces(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The winner of each stretch, or slot, between two successive boundaries of a key."""
     keys, rank = columns(spec.keys), spec.surrogate_key
-    bounds = columns([spec.valid_from, spec.valid_to])
-    intervals = checkpoint(versions.groupBy(*keys, *bounds).agg(F.max(column(rank)).alias(rank)))
-    marks = checkpoint(intervals.select(*keys, F.explode(F.array(*bounds)).alias(START)).distinct())
-    slots = OrderedRows.balanced(marks, spec.keys, [START]).scan(
+    bounds = F.explode(F.array(*columns([spec.valid_from, spec.valid_to])))
+    marks, count = counted_checkpoint(versions.select(*keys, bounds.alias(START)).distinct())
+    numbered = OrderedRows.balanced(marks, spec.keys, [START], largest_key=count).scan(
         {"__slot": running_count(), END: following(column(START))}
     )
-    winners = _highest_per_slot(_slot_ranges(intervals, spec, spec.keys, marks), spec.keys)
-    pieces = slots.frame.join(winners, [*spec.keys, "__slot"])
+    slots = checkpoint(numbered.frame)
+
+    ranges = versions
+    for bound, slot in ((spec.valid_from, "__first_slot"), (spec.valid_to, "__end_slot")):
+        slot_at = slots.select(*keys, *renamed([START, "__slot"], [bound, slot]))
+        on = [*spec.keys, bound]
+        ranges = join_lookup(ranges, slot_at, on, "inner", [rank], like=versions, lookup_rows=count)
+    ranges = ranges.select(*keys, column(rank).alias("__id"), "__first_slot", "__end_slot")
+
+    pieces = slots.join(_highest_per_slot(ranges, spec.keys), [*spec.keys, "__slot"])
     pieces = checkpoint(pieces.select(column("__id").alias(rank), START, END))
     return (
-        join_lookup(pieces, versions, [rank], "inner", [START])
+        join_lookup(pieces, versions, [rank], "inner", [START], largest_key=count)
         .withColumns({spec.valid_from: column(START), spec.valid_to: column(END)})
         .drop(START, END)
     )
@@ -102,7 +95,7 @@ def _highest_per_slot(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     largest size down, each block hands its winner to the blocks within it. That is O(n log n)
     small rows for n ranges, even if they all overlap.
     """
-    ranges, seen = observed(ranges, longest=F.expr("max(__last_slot - __first_slot + 1)"))
+    ranges, seen = observed(ranges, longest=F.expr("max(__end_slot - __first_slot)"))
     ranges = checkpoint(ranges)
     last_child = 2**_TREE_BITS - 1
     children = f"sequence(__slot * {last_child + 1}, __slot * {last_child + 1} + {last_child})"
@@ -119,133 +112,9 @@ def _highest_per_slot(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
         covered = ranges.selectExpr(
             "*",
             f"shiftright(__first_slot - 1, {bits}) + 1 AS __low",
-            f"shiftright(__last_slot + 1, {bits}) - 1 AS __high",
+            f"shiftright(__end_slot, {bits}) - 1 AS __high",
         )
         named = blocks(covered.where("__low <= __high"), near_ends)
         claims = named if winners is None else named.union(blocks(winners, children))
         winners = claims.groupBy(*columns(keys), "__slot").agg(F.max("__id").alias("__id"))
     return winners
-
-
-def _slot_ranges(
-    versions: DataFrame, spec: DimensionSpec, keys: Sequence[str], marks: DataFrame
-) -> DataFrame:
-    """The surrogate key ``__id`` of each lasting version, with the first and last slot it touches.
-
-    ``marks`` has the times ``START`` at which a key's slots begin; slot 0 is before them all.
-    """
-    # At equal times an end sorts before a mark and a start after it, as ends are excluded.
-    ends = F.array(
-        F.struct(column(spec.valid_to).alias(START), F.lit(0).alias("__kind")),
-        F.struct(column(spec.valid_from).alias(START), F.lit(2).alias("__kind")),
-    )
-    points = versions.where(is_lasting(spec)).select(
-        *columns(keys), column(spec.surrogate_key).alias("__id"), F.inline(ends)
-    )
-    marks = marks.select(*columns(keys), START, F.lit(1).alias("__kind"))
-    points = points.unionByName(marks, allowMissingColumns=True)
-    return (
-        OrderedRows.balanced(points, keys, [START, "__kind", "__id"])
-        .scan({"__slot": running_count(column("__kind") == 1)})
-        .frame.where("__kind != 1")
-        .groupBy(*columns(keys), "__id")
-        .agg(F.min("__slot").alias("__first_slot"), F.max("__slot").alias("__last_slot"))
-    )
-
-
-def join_in_time(
-    history: DataFrame,
-    spec: DimensionSpec,
-    other: DataFrame,
-    other_spec: DimensionSpec,
-    on: Sequence[str],
-) -> DataFrame:
-    """Pair each version with the ``OTHER`` dimension's versions that hold at the same time.
-
-    ``on`` names the columns of ``history`` that hold the other's business key. ``START`` and
-    ``END`` bound the shared time. A version without a partner keeps one row, with its own bounds.
-
-    If no key of ``other`` has many versions, this is one equi-join. Otherwise the timelines
-    are cut into slots first, and versions meet only those in the same slot.
-    """
-    start = F.greatest(column(spec.valid_from), column(OTHER, other_spec.valid_from))
-    end = F.least(column(spec.valid_to), column(OTHER, other_spec.valid_to))
-    row = packed(other.columns).alias(OTHER)
-    sizes = other.groupBy(columns(other_spec.keys)).agg(F.count("*").alias("__n"))
-    if sizes.where(column("__n") > _VERSIONS_PER_SLOT).isEmpty():
-        partners = other.select(*renamed(other_spec.keys, on), row)
-        pairs = join_lookup(
-            history, partners, on, "left", [spec.surrogate_key], condition=start < end
-        )
-    else:
-        near = checkpoint(_pairs_by_slot(history, spec, other, other_spec, on))
-        partners = other.select(column(other_spec.surrogate_key).alias("__other_id"), row)
-        near = join_lookup(near, partners, ["__other_id"], "inner", ["__id"])
-        meets = (column(spec.surrogate_key) == column("__id")) & (start < end)
-        pairs = history.join(near, meets, "left").drop("__id", "__other_id")
-    return pairs.withColumns({START: start, END: end})
-
-
-def _pairs_by_slot(
-    history: DataFrame,
-    spec: DimensionSpec,
-    other: DataFrame,
-    other_spec: DimensionSpec,
-    on: Sequence[str],
-) -> DataFrame:
-    """The surrogate keys of versions that share a slot; a pair counts in the first such slot."""
-    order = [other_spec.valid_from, other_spec.surrogate_key]
-    marks = (
-        OrderedRows.balanced(other, other_spec.keys, order)
-        .scan({"__n": running_count()})
-        .frame.where(column("__n") % _VERSIONS_PER_SLOT == 0)
-        .select(*columns(other_spec.keys), column(other_spec.valid_from).alias(START))
-    )
-    marks = checkpoint(marks.distinct())
-    each_slot = F.explode(F.sequence("__first_slot", "__last_slot")).alias("__slot")
-    partners = _slot_ranges(other, other_spec, other_spec.keys, marks).select(
-        *renamed(other_spec.keys, on),
-        each_slot,
-        column("__first_slot").alias("__other_first_slot"),
-        column("__id").alias("__other_id"),
-    )
-    own = _slot_ranges(history, spec, on, marks.select(*renamed(other_spec.keys, on), START))
-    own = checkpoint(own).select("*", each_slot)
-    return (
-        join_lookup(own, partners, [*on, "__slot"], "inner", ["__id"])
-        .where("__slot = greatest(__first_slot, __other_first_slot)")
-        .select("__id", "__other_id")
-    )
-
-
-def uncovered_stretches(
-    history: DataFrame,
-    spec: DimensionSpec,
-    other: DataFrame,
-    other_spec: DimensionSpec,
-    on: Sequence[str],
-) -> DataFrame:
-    """The times, from ``START`` to ``END``, at which a version names a key that ``other`` lacks.
-
-    This is a foreign key check in time. A null in ``on`` names nothing and is no fault.
-    """
-    rank, start, end = spec.surrogate_key, column(spec.valid_from), column(spec.valid_to)
-    shown = [rank, *spec.keys, *on]
-    naming = history.where(is_lasting(spec) & ~any_null(on))
-    naming = naming.select(columns([*shown, spec.valid_from, spec.valid_to]))
-    named = other.select(columns([*other_spec.keys, *other_spec.metadata]))
-    # A version without a partner is covered for no time at all, at its very end.
-    covered_from = F.when(column(OTHER).isNull(), end).otherwise(column(START))
-    covers = join_in_time(naming, spec, named, other_spec, on).withColumn(START, covered_from)
-    covers, count = counted_checkpoint(covers)
-    scanned = OrderedRows.balanced(covers, [rank], [START, OTHER], largest_key=count).scan(
-        {"__reach": max_before(column(END)), "__next": following(column(START))}
-    )
-
-    def stretch(since: Column, until: Column) -> Column:
-        return F.struct(since.alias(START), until.alias(END))
-
-    leading = stretch(F.coalesce("__reach", start), column(START))
-    trailing = stretch(F.greatest("__reach", END), F.when(column("__next").isNull(), end))
-    stretches = scanned.frame.select(*columns(shown), F.inline(F.array(leading, trailing)))
-    return stretches.where(column(START) < column(END))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from dimhistory.functions.columns import any_null, column, columns, packed
 from dimhistory.functions.times import parse_time
 from dimhistory.operators.changes import BEFORE
-from dimhistory.operators.intervals import is_lasting
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, following, max_before, overall, previous
 from dimhistory.operators.screening import COPIES, FAULT, REPEAT, count_copies
 from dimhistory.operators.skew import repeat_rows
 from dimhistory.operators.timeline import CONTINUES, FIRST, LAST, collapse_runs, label_runs
+from dimhistory.operators.versions import is_lasting
 from dimhistory.spec import DimensionSpec
 
 

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns, union_all
+from dimhistory.functions.columns import column, columns, no_rows, union_all
 from dimhistory.operators import versions
 from dimhistory.operators.changes import (
     ACTION,
@@ -174,7 +174,7 @@ class Revision:
         if base is None:
             base = self._history.agg(versions.highest_key(spec)).first()[0]
         if not self.counts.inserted + self.counts.updated:
-            none = self.unnumbered().limit(0)
+            none = no_rows(self.unnumbered())
             return none.withColumn(spec.surrogate_key, F.lit(None).cast("long"))
         order = [*self._numbering, *spec.keys]
         return number_rows(self.unnumbered(), order, spec.surrogate_key, base)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import all_of, column, columns, packed
-from dimhistory.runtime import shuffle_partitions
+from dimhistory.runtime import observed, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.dimhistory.hotKey.minRows"
 CUTS = "__cuts"
@@ -58,11 +58,14 @@ def find_hot_keys(
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    if (largest_key is not None and largest_key < floor) or not _has_key_of(floor, rows, keys):
+    if largest_key is not None and largest_key < floor:
+        return None
+    size = _size_if_lopsided(rows, keys, floor)
+    if size is None:
         return None
 
     sample_size = shuffle_partitions(spark) * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
-    rate = min(1.0, sample_size / rows.count())
+    rate = min(1.0, sample_size / size)
     # A table that fits in the sample whole is cut at every row, not at every so many.
     stride = _SAMPLES_PER_SLICE if rate < 1 else 1
     cuts = F.expr(f"filter(__sample, (value, i) -> i > 0 AND i % {stride} = 0)")
@@ -82,12 +85,12 @@ def find_hot_keys(
     return HotKeys(table, max(sizes), has_ties=sizes != found["__wanted"].to_pylist())
 
 
-def _has_key_of(size: int, rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has about ``size`` rows or more."""
-    rate = min(1.0, _SAMPLES_OF_HOT_KEY / size)
-    sampled = rows.select(columns(keys)).sample(rate, _SEED)
-    counts = sampled.groupBy(columns(keys)).agg(F.count("*").alias("__rows"))
-    return not counts.where(f"__rows >= {size * rate}").isEmpty()
+def _size_if_lopsided(rows: DataFrame, keys: Sequence[str], floor: int) -> float | None:
+    """About how many rows there are, if some key has about ``floor`` of them or more."""
+    rate = min(1.0, _SAMPLES_OF_HOT_KEY / floor)
+    sample, seen = observed(rows.select(columns(keys)).sample(rate, _SEED), rows=F.count("*"))
+    counts = sample.groupBy(columns(keys)).agg(F.count("*").alias("__rows"))
+    return None if counts.where(f"__rows >= {floor * rate}").isEmpty() else seen.get["rows"] / rate
 
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:

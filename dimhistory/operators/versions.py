@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns, packed
+from dimhistory.functions.columns import column, columns, no_rows, packed
 from dimhistory.functions.times import Moment
 from dimhistory.spec import DimensionSpec
 
+# The bounds of a stretch of time within a version.
+START = "__start"
+END = "__end"
+
 
 def open_versions(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The versions that hold now."""
@@ -40,7 +44,7 @@ def stamp_closed(versions: DataFrame, spec: DimensionSpec, at: Column) -> DataFr
 def empty_history(source: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The history of ``source`` before its first load: all columns, no rows."""
     spec.check_source(source.columns)
-    keyed = source.limit(0).withColumn(spec.surrogate_key, F.lit(None).cast("long"))
+    keyed = no_rows(source).withColumn(spec.surrogate_key, F.lit(None).cast("long"))
     return stamp_open(keyed, spec, spec.open_end)
 
 
@@ -55,6 +59,11 @@ def last_boundary(spec: DimensionSpec) -> Column:
     return F.max(F.greatest(*bounds))
 
 
+def is_lasting(spec: DimensionSpec) -> Column:
+    """Whether a version's interval holds any moment at all."""
+    return column(spec.valid_from) < column(spec.valid_to)
+
+
 def holds_at(spec: DimensionSpec, moment: Moment) -> Column:
     """Whether a version is valid at ``moment``. The test reaches the table scan."""
     at = spec.at(moment)

@@ -10,8 +10,9 @@ from dimhistory.jobs.maintenance import add_placeholders, complete_placeholders
 from dimhistory.operators import facts, versions
 from dimhistory.operators.changes import ACTION, AFTER, BEFORE, net_changes
 from dimhistory.operators.facts import FACTS, STATUS, VERSION
-from dimhistory.operators.intervals import END, OTHER, START, join_in_time, uncovered_stretches
+from dimhistory.operators.temporal_join import OTHER, join_in_time, uncovered_stretches
 from dimhistory.operators.timeline import current_with_previous, with_current_values
+from dimhistory.operators.versions import END, START
 from dimhistory.plans.workforce import (
     COMPANY,
     EMPLOYEE,

@@ -25,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Observed metrics arrive through this queue, which must not overflow in a large job.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 
 _PASSES_PER_TABLE = 4

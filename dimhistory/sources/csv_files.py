@@ -55,16 +55,18 @@ def read_csv(
     schema: StructType | str | None = None,
     header: bool = True,
     line_end: str | None = "\n",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read well-formed CSV files, failing on a record or header that does not fit.
 
     Without a ``schema`` the header gives the names and all columns are text. Without a header,
-    fields are taken by position. Values may span lines; a ``line_end`` of ``None`` is detected.
+    fields are taken by position. A ``line_end`` of ``None`` is detected. With ``multi_line``
+    values may span lines, but each file is read by one task, which suits folders of part files.
     """
     # By default Spark reads quoted empty text as null too. A marker that no value equals stops it.
     reader = spark.read.options(**_EXACT_CSV, nullValue=uuid4().hex, enforceSchema=False)
     return reader.csv(
-        path, schema, header=header, multiLine=True, mode="FAILFAST", lineSep=line_end
+        path, schema, header=header, multiLine=multi_line, mode="FAILFAST", lineSep=line_end
     )
 
 

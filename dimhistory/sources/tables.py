@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimhistory.functions.columns import no_rows
 from dimhistory.sources.folder import FolderTable
 
 _COPY_ATTEMPTS = 3
@@ -113,7 +114,7 @@ class MirroredTable:
     def stage(self, rows: DataFrame) -> None:
         if not self.exists():
             # Without a copy, a first overwrite that broke off would later pass for the history.
-            self.copy.overwrite(rows.limit(0))
+            self.copy.overwrite(no_rows(rows))
         self.target.overwrite(rows)
         self.copy.stage(self.target.read())
 

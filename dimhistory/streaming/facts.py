@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dimhistory.functions.columns import column, columns
 from dimhistory.functions.times import time_text
 from dimhistory.operators.facts import VERSION, VersionLookup
-from dimhistory.operators.skew import is_few
 from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import FactSpec
 from dimhistory.streaming.copies import first_arrivals
@@ -49,9 +48,7 @@ class DailyTotalsStream:
         # The lookup reads its input more than once, and the stateful batch must run only once.
         batch = checkpoint(batch)
         lookup = self.lookup.during(seen.get["first"], seen.get["last"])
-        if is_few(seen.get["facts"]):
-            lookup = lookup.for_keys_of(batch, self.fact)
-        matched = lookup.attach(batch, self.fact)
+        matched = lookup.for_keys_of(batch, self.fact, seen.get["facts"]).attach(batch, self.fact)
         day = time.cast("date").alias("date")
         subtotals = matched.groupBy(day, column(VERSION, self.by).alias(self.by)).agg(
             F.count("*").alias("facts"),
