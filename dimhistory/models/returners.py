@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -16,11 +16,12 @@ from dimhistory.functions.spelling import folded, sorted_letters
 from dimhistory.functions.times import Moment, parse_time
 from dimhistory.models.logistic import fit_and_score
 from dimhistory.operators.ordered import OrderedRows, latest, overall
-from dimhistory.runtime import checkpoint
+from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import DimensionSpec
 
 _PRIOR_STRENGTH = 0.1
 _MAX_ITERATIONS = 30
+_SCORE_BINS = 100
 
 
 @dataclass(frozen=True)
@@ -39,45 +40,37 @@ class ReturnerMatcher:
         names: Columns that identify a member, compared in spite of case, accents and swapped
             letters. The dimension must have a single key column.
         context: Columns that support a match but never make one alone.
-        threshold: The probability from which a match is reported.
     """
 
     spec: DimensionSpec
     names: Sequence[str]
     context: Sequence[str]
-    threshold: float = 0.4
 
     def match(self, history: DataFrame, confirmed: DataFrame, since: Moment) -> DataFrame:
         """Each ``key`` that first appears from ``since`` on, with its ``old_key`` and ``score``.
 
         The keys that appeared earlier are the training cases. ``confirmed`` has the links known
-        among them, as ``old_key`` and ``key``.
+        among them, as ``old_key`` and ``key``. It need not be complete: the score from which a
+        match is reported is learned too, as the one with the best F1 on the training cases.
         """
         members = checkpoint(self._members(history))
-        links = confirmed.select("old_key", "key", F.lit(True).alias("label")).distinct()
-        evidence = self._evidence()
-        candidates = checkpoint(
-            self._candidates(members)
-            .withColumn("features", array_to_vector(F.array(*evidence)))
-            .select("key", "old_key", "arrived", "features")
-            .join(links, ["key", "old_key"], "left")
-            .fillna({"label": False})
-        )
-        is_new = column("arrived") >= self.spec.at(since)
+        candidates = self._labelled(self._candidates(members), confirmed)
+        is_new, features = column("arrived") >= self.spec.at(since), len(self._evidence())
         scored = fit_and_score(
             candidates.where(~is_new),
-            candidates.where(is_new),
+            candidates,
             _PRIOR_STRENGTH,
             maxIter=_MAX_ITERATIONS,
-            lowerBoundsOnCoefficients=Matrices.dense(1, len(evidence), [0.0] * len(evidence)),
+            lowerBoundsOnCoefficients=Matrices.dense(1, features, [0.0] * features),
         )
-        best = (
-            scored.where(column("score") >= self.threshold)
-            .groupBy("key")
-            .agg(F.max(packed(["score", "old_key"])).alias("best"))
+        best = checkpoint(
+            scored.groupBy("key", "arrived")
+            .agg(F.max(packed(["score", "old_key", "label"])).alias("best"))
+            .select("key", "arrived", "best.*")
         )
+        matches = best.where(is_new & (column("score") >= _best_threshold(best.where(~is_new))))
         newcomers = members.where(is_new).select("key")
-        return newcomers.join(best, "key", "left").select("key", "best.old_key", "best.score")
+        return newcomers.join(matches, "key", "left").select("key", "old_key", "score")
 
     @property
     def _compared(self) -> list[str]:
@@ -149,17 +142,49 @@ class ReturnerMatcher:
             .where("old_key != key")
         )
 
-    def _evidence(self) -> list[Column]:
-        """The features of a candidate, each signed so that more of it speaks for a match."""
+    def _labelled(self, candidates: DataFrame, confirmed: DataFrame) -> DataFrame:
+        """The candidates' ``features`` and ``label``.
 
-        def agrees(name: str) -> Column:
-            same = column("digests", name) == column("leaver", "digests", name)
-            return F.when(same, 1.0).otherwise(0.0)
+        As long as no candidate is confirmed, agreement in all names stands in for the label.
+        """
+        links = confirmed.select("old_key", "key", F.lit(True).alias("label")).distinct()
+        described = candidates.select(
+            "key",
+            "old_key",
+            "arrived",
+            array_to_vector(F.array(*self._evidence())).alias("features"),
+            all_of(map(_agrees, self.names)).alias("same_names"),
+        )
+        joined = described.join(links, ["key", "old_key"], "left")
+        joined, seen = observed(joined, links=F.count("label"))
+        joined = checkpoint(joined)
+        label = column("label" if seen.get["links"] else "same_names")
+        return joined.withColumn("label", F.coalesce(label, F.lit(False)))
 
+    def _evidence(self) -> list[Column]:
+        """The features of a candidate, each signed so that more of it speaks for a match."""
+        agreements = [*map(_agrees, self._compared), all_of(map(_agrees, self.names))]
         gap = F.datediff(parse_time(column("arrived")), parse_time(column("leaver", "time")))
         return [
-            *map(agrees, self._compared),
-            F.least(F.lit(1.0), *map(agrees, self.names)),
+            *(F.when(agreement, 1.0).otherwise(0.0) for agreement in agreements),
             *(-F.log1p(F.coalesce(column("namesakes", name), F.lit(0))) for name in self.names),
             -F.log1p(F.greatest(gap, F.lit(0))),
         ]
+
+
+def _agrees(name: str) -> Column:
+    return column("digests", name) == column("leaver", "digests", name)
+
+
+def _best_threshold(guesses: DataFrame) -> float:
+    """The ``score`` from which reporting these guesses agrees best with their ``label``.
+
+    For calibrated scores that is half of the best F1 that any cut achieves (Lipton, Elkan and
+    Narayanaswamy, 2014). The F1 is read from a histogram of the scores.
+    """
+    bins = guesses.groupBy(F.floor(column("score") * _SCORE_BINS))
+    histogram = sorted(bins.agg(F.count("*"), F.count_if("label")).collect(), reverse=True)
+    made = accumulate(size for _, size, _ in histogram)
+    right = list(accumulate(hits for _, _, hits in histogram))
+    best_f1 = max((2 * hits / (size + right[-1]) for size, hits in zip(made, right)), default=0)
+    return best_f1 / 2 if best_f1 else 1.0

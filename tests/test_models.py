@@ -118,7 +118,8 @@ def test_every_later_role_change_gets_a_role_seen_before(spark, awkward_tables,
     assert {row.predicted_role for row in rows} <= {row[3] for row in changes if row[4]}
 
 
-def test_a_returner_is_told_from_namesakes_despite_a_typo(spark, tmp_path, eager_splitting):
+@pytest.mark.parametrize("confirmed", [40, 8, 0])
+def test_a_returner_is_told_from_namesakes(spark, tmp_path, eager_splitting, confirmed):
     # Made-up people: all share a first name, and each comes back with two letters swapped.
     versions, merges = [], []
     for person in range(40):
@@ -130,7 +131,7 @@ def test_a_returner_is_told_from_namesakes_despite_a_typo(spark, tmp_path, eager
         merges.append((person, person, person + 100, datetime(year, 4, 1)))
     versions.append((500, 500, "Ana", "Stranger", "Acme", "Chef", "2023-03-01 00:00:00", END, True))
     versions.append((501, 501, None, None, None, None, "2023-03-01 00:00:00", END, True))
-    tables = write_tables(tmp_path, employee_history=versions, id_merges=merges)
+    tables = write_tables(tmp_path, employee_history=versions, id_merges=merges[:confirmed])
 
     rows = predictions.match_rekeyed_employees(spark, tables).collect()
 
