@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import any_null, column, columns, packed
+from dimhistory.functions.columns import any_null, column, columns, constant_array, packed
 from dimhistory.functions.times import moments_before, time_text
 from dimhistory.operators.backlog import snapshot_times
 from dimhistory.operators.changes import AFTER, DELETE, INSERT, UPDATE, with_action
@@ -134,7 +134,7 @@ def _states_before(
 ) -> DataFrame:
     """For each key and each time ``AT``, the key's last change strictly before that time."""
     keys = columns(spec.keys)
-    schedule = F.lit(list(times)).cast("array<string>")
+    schedule = constant_array(times, "string")
     passed = moments_before(feed.changed_at, times, inclusive=True)
     change = F.struct(column(feed.change_id), (column(feed.operation) == DELETE).alias("deleted"))
     state = F.struct(*columns(spec.tracked), change.alias("__change"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns
+from dimhistory.functions.columns import column, columns, constant_array
 from dimhistory.functions.times import Moment, moment_text, moments_before, parse_time
 from dimhistory.operators.changes import AFTER, BEFORE, states_at
 from dimhistory.operators.intervals import disjoint_spans
@@ -27,7 +27,7 @@ def periodic_census(
     """
     moments = sorted(map(moment_text, moments))
     spans = disjoint_spans(history.select(columns([*spec.keys, by, kind, *spec.metadata])), spec)
-    group = columns([by, kind])
+    group, moment = columns([by, kind]), F.get(constant_array(moments, "string"), "__index")
     # A group has at most one step per moment, so the window is small for any group.
     steps = Window.partitionBy(group).orderBy("__index")
     return (
@@ -47,7 +47,7 @@ def periodic_census(
         .withColumn("__index", F.expr("explode(sequence(__index, __until - 1))"))
         .groupBy("__index", column(by))
         .agg(F.sum("__members").alias("members"), F.count(column(kind)).alias("kinds"))
-        .select(F.get(F.lit(moments), "__index").alias("moment"), column(by), "members", "kinds")
+        .select(moment.alias("moment"), column(by), "members", "kinds")
     )
 
 

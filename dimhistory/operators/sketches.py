@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import any_null, column, columns
+from dimhistory.functions.columns import any_null, column, columns, constant_array, quoted
 from dimhistory.functions.comparison import unambiguous_text
 from dimhistory.functions.times import parse_time, seconds_between, time_text
 from dimhistory.operators.backlog import snapshot_times
 from dimhistory.operators.versions import closed_versions
+from dimhistory.runtime import shuffle_partitions
 from dimhistory.spec import DimensionSpec
 
+_TASKS_PER_CORE = 2
+
 # 64 sketches of 2 ** 12 hashes have a standard error of 0.2% together, and merge in parallel.
 _SHARDS = 64
 _THETA_BITS = 12
@@ -29,6 +32,17 @@ _QUANTILE_ACCURACY = 2_000
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in a few tasks per core, without a shuffle.
+
+    Each task emits its own sketches, and one task merges all those of a group. With a task per
+    file split, that merge would grow with the table.
+    """
+    spark = rows.sparkSession
+    cores = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.coalesce(_TASKS_PER_CORE * cores)
+
+
 def summarise_snapshots(snapshots: DataFrame, taken_at: str, spec: DimensionSpec) -> DataFrame:
     """Theta sketches of each snapshot's ``keys`` and of its ``states``: keys with tracked values.
 
@@ -41,7 +55,8 @@ def summarise_snapshots(snapshots: DataFrame, taken_at: str, spec: DimensionSpec
     digests = F.array(digest_of(spec.keys), digest_of([*spec.keys, *spec.tracked]))
     of_keys, digest = column("__which") == 0, column("__digest")
     return (
-        snapshots.select(column(taken_at), F.posexplode(digests).alias("__which", "__digest"))
+        _in_long_tasks(snapshots)
+        .select(column(taken_at), F.posexplode(digests).alias("__which", "__digest"))
         .groupBy(column(taken_at), F.pmod(F.hash(digest), F.lit(_SHARDS)).alias("shard"))
         .agg(
             F.theta_sketch_agg(F.when(of_keys, digest), _THETA_BITS).alias("keys"),
@@ -56,7 +71,7 @@ def estimate_churn(summaries: DataFrame, taken_at: str) -> DataFrame:
     The estimates are of ``added_keys``, ``removed_keys`` and ``new_states``.
     """
     times = snapshot_times(summaries, taken_at)
-    schedule = F.lit(times).cast("array<string>")
+    schedule = constant_array(times, "string")
     position = F.array_position(schedule, time_text(column(taken_at))).cast("int")
     new = summaries.select((position - 1).alias("index"), "shard", "keys", "states")
     old = summaries.select(position, "shard", "keys", "states")
@@ -95,7 +110,7 @@ def estimate_members(history: DataFrame, spec: DimensionSpec, by: Sequence[str])
         F.struct(F.lit(name).alias("group_kind"), column(name).cast("string").alias("group_value"))
         for name in by
     ]
-    keyed = history.select(key.alias("__key"), *columns(by))
+    keyed = _in_long_tasks(history).select(key.alias("__key"), *columns(by))
     grouped = keyed.select("__key", F.inline(F.array(*groups))).groupBy("group_kind", "group_value")
     whole = keyed.agg(F.lit("all").alias("group_kind"), *figures)
     return grouped.agg(*figures).unionByName(whole, allowMissingColumns=True)
@@ -108,7 +123,7 @@ def estimate_lifetimes(
     start, end = (parse_time(column(name)) for name in (spec.valid_from, spec.valid_to))
     estimates = F.percentile_approx("__seconds", list(quantiles), _QUANTILE_ACCURACY)
     return (
-        closed_versions(history, spec)
+        _in_long_tasks(closed_versions(history, spec))
         .select(column(by), seconds_between(start, end).alias("__seconds"))
         .dropna(subset="__seconds")
         .groupBy(column(by))
@@ -120,23 +135,15 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Every ``key`` with at least ``share`` of the rows, and none with less than half of that.
 
     ``estimated_rows`` is off by less than a quarter of ``share`` of the ``total_rows``. Null keys
-    do not count. Only frequent-items sketches are shuffled, and they merge in two levels.
+    do not count. Only frequent-items sketches are shuffled.
     """
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
     threshold = 0.75 * share
-    merged = f"approx_top_k_combine(__sketch, {counters})"
+    top = f"approx_top_k({quoted(key)}, {math.ceil(1 / threshold)}, {counters})"
     return (
-        rows.select(column(key).alias("__key"))
-        .dropna()
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SHARDS)))
-        .agg(
-            F.expr(f"approx_top_k_accumulate(__key, {counters}) AS __sketch"),
-            F.count("*").alias("__rows"),
-        )
-        # A constant group, unlike a global aggregate, is never asked to merge no sketches.
-        .groupBy(F.lit(True))
-        .agg(F.expr(f"{merged} AS __sketch"), F.sum("__rows").alias("total_rows"))
-        .selectExpr(f"inline(approx_top_k_estimate(__sketch, {math.ceil(1 / threshold)}))", "*")
+        _in_long_tasks(rows.where(column(key).isNotNull()))
+        .selectExpr(f"{top} AS __top", "count(*) AS total_rows")
+        .selectExpr("inline(__top)", "total_rows")
         .where(column("count") >= threshold * column("total_rows"))
         .selectExpr("item AS key", "count AS estimated_rows", "total_rows")
     )

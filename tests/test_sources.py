@@ -62,6 +62,7 @@ def test_csv_loses_nothing_and_other_readers_agree(spark, tmp_path):
     csv_files.write_csv(spark.range(5), path)
     csv_files.write_csv(table, path)
     assert bag(csv_files.read_csv(spark, path, table.schema)) == bag(rows)
+    assert len(list(tmp_path.glob("_export.superseded-*"))) == 1
 
     records = []
     for file in (tmp_path / "export").glob("*.csv"):
@@ -134,6 +135,16 @@ def test_a_table_exists_only_in_its_own_schema(spark):
         assert (live.has("staff"), retired.has("Staff")) == (False, True)
 
 
+def test_other_databases_are_asked_through_the_information_schema(spark):
+    # A made-up catalog in the standard's layout stands in for such a database.
+    catalog = small_frame(spark, [("public", "Staff")], "TABLE_SCHEMA string, TABLE_NAME string")
+    with in_process_database(spark) as database:
+        database.table("information_schema", "tables").overwrite(catalog)
+        with patch.object(Database, "_is_derby", False):
+            assert database.table("public", "staff").exists()
+            assert not database.table("other", "staff").exists()
+
+
 def test_a_store_out_of_reach_is_an_error_and_not_an_absent_table(spark, tmp_path):
     # A made-up password, which must not show in logs.
     database = Database(spark, "jdbc:derby:memory:nowhere", {"password": "not-a-secret"})
