@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.errors import StaleLoad
-from dimhistory.functions.columns import column, columns, null_like, project_like, union_all
+from dimhistory.functions.columns import column, columns, project_like, union_all
 from dimhistory.functions.times import time_text
 from dimhistory.operators.changes import ACTION, AFTER, OPEN_COUNT, REJECTED
 from dimhistory.operators.events import steps_of, with_stored_state
@@ -88,7 +88,8 @@ def _with_absences(sightings: DataFrame, spec: DimensionSpec, times: Sequence[st
 
     A rejected key is present, and so is not closed, but gives no event of its own.
     """
-    schedule = F.array(*map(spec.at, times), null_like(spec.open_end))
+    schedule = F.array(*map(spec.at, times))
+    # Positions count from 1 and indexes from 0, so this is the next time; the first for no time.
     due = F.get(schedule, F.coalesce(F.array_position(schedule, column(AT)), F.lit(0)).cast("int"))
     missed = due.isNotNull() & ~due.eqNullSafe(column("__next_seen"))
     kinds = F.when(missed, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))

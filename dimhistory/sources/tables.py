@@ -61,7 +61,7 @@ class StagedTable:
     """A table that is overwritten by way of a temporary folder.
 
     Databases and warehouses empty a table before they fill it. The new rows are therefore first
-    written out in full, which finishes every read of the target. They count as published only
+    written out in full, which finishes every read of the target. They are let go only
     once the target holds them all, so the next run repeats a copy that broke off.
     """
 
@@ -82,12 +82,19 @@ class StagedTable:
         if draft is None:
             return
         rows = self.staging.read(commit=draft)
+        # A draft without parts says that the copy is complete and its rows are no longer needed.
+        if draft.parts:
+            self._copy(rows)
+            self.staging.stage_parts(rows.schema, {})
+        self.staging.publish()
+        self.staging.remove_own_superseded()
+
+    def _copy(self, rows: DataFrame) -> None:
         expected = rows.count()
         # A task whose executor is lost just after its transaction inserts its rows a second time.
         for _ in range(_COPY_ATTEMPTS):
             self.target.overwrite(rows)
             if self.target.read().count() == expected:
-                self.staging.publish()
                 return
         raise OSError(f"the target does not hold the {expected} rows that were copied to it")
 

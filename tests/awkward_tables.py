@@ -257,5 +257,5 @@ class _Maker(random.Random):
         fields = ["", '""', " a ", '"a,b"', '"a""b"', '""""', "a\\", "\\N", '"a\nb"', "é" * 6000]
         broken = ["", HEADER, "1,a,b,c", "1,a,b,c,d,", '1,"a,b,c,d', '1,a"b,c,d,e', '1,"a" ,b,c,d']
         first = self.choice([str(key), self.choice(odd_ids)])
-        sound = ",".join([first, *self.choices(fields, k=4)])
+        sound = ",".join([first, *self.choices([*fields, "a\0\r"], k=4)])
         return self.choice(broken) if self.random() < 0.2 else sound

@@ -163,6 +163,17 @@ def test_a_copy_with_doubled_rows_is_made_again(spark, tmp_path):
     with patch.object(target, "overwrite", lambda _: overwrite(next(copies))):
         table.publish()
     assert bag(table.read()) == bag(rows)
+    assert not list((tmp_path / "staging").rglob("*.parquet"))
+
+
+def test_a_stop_just_after_the_copy_does_not_empty_the_target(spark, tmp_path):
+    target = FolderTable(spark, f"{tmp_path}/target")
+    table = StagedTable(target, FolderTable(spark, f"{tmp_path}/staging"))
+    table.stage(spark.range(3))
+    with patch.object(table.staging, "publish", side_effect=OSError), pytest.raises(OSError):
+        table.publish()
+    StagedTable(target, FolderTable(spark, f"{tmp_path}/staging")).publish()
+    assert bag(target.read()) == bag(spark.range(3))
 
 
 def test_the_options_given_to_the_bigquery_connector():
