@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._locate("")).toUri().toASCIIString().rstrip("/")
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 
@@ -36,9 +41,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._locate(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -9,7 +9,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from dimhistory.errors import SchemaMismatch
 
@@ -59,6 +69,17 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def variable_bytes(schema: StructType, *path: str) -> Column:
+    """About how many bytes a row, or the struct at ``path``, has in values of no fixed width."""
+    total = F.lit(0).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            total += variable_bytes(field.dataType, *path, field.name)
+        elif isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType):
+            total += F.zeroifnull(F.octet_length(column(*path, field.name).cast("string")))
+    return total
+
+
 def cast_columns(rows: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
     """Cast the named columns. A malformed value fails the job if ``strict``, else becomes null.
 

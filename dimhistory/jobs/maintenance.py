@@ -15,7 +15,7 @@ from dimhistory.operators.facts import placeholder_versions
 from dimhistory.operators.merge import overwrite_columns
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.timeline import FIRST, LAST, RUN_KEY
-from dimhistory.runtime import checkpoint, concurrently, counted_checkpoint
+from dimhistory.runtime import checkpoint, concurrently, weighed
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory, TableHistory
 from dimhistory.sources.tables import Table
@@ -115,7 +115,7 @@ def erase_departed(
     spec, history = target.spec, target.read()
     keys = columns(spec.keys)
     is_recent = column(spec.current_flag) | (column(spec.valid_to) >= spec.at(before))
-    erased, count = counted_checkpoint(
+    erased, weight = weighed(
         history.select(*keys, is_recent.alias("__spared"))
         .union(source.select(*keys, F.lit(True)))
         .groupBy(keys)
@@ -125,7 +125,7 @@ def erase_departed(
     )
 
     marks = erased.withColumn("__erased", F.lit(True))
-    marked = join_lookup(history, marks, spec.keys, "left", [spec.surrogate_key], lookup_rows=count)
+    marked = join_lookup(history, marks, spec.keys, "left", [spec.surrogate_key], weight=weight)
     blanked = {name: F.when(column("__erased").isNull(), column(name)) for name in personal}
     target.replace(project_like(marked.withColumns(blanked), history))
     target.table.remove_own_superseded()

@@ -23,9 +23,9 @@ from dimhistory.operators.changes import (
 from dimhistory.operators.intervals import disjoint_spans
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, latest, overall, previous
-from dimhistory.operators.skew import is_few, join_lookup
+from dimhistory.operators.skew import join_lookup, may_broadcast
 from dimhistory.operators.versions import highest_key, is_lasting, stamp_open
-from dimhistory.runtime import counted_checkpoint
+from dimhistory.runtime import weighed
 from dimhistory.spec import DimensionSpec, FactSpec
 
 VERSION = "__version"
@@ -57,9 +57,9 @@ class VersionLookup:
         start, end = column(self.spec.valid_from), column(self.spec.valid_to)
         return VersionLookup(self.spans.where((start <= last) & (end > first)), self.spec)
 
-    def for_keys_of(self, facts: DataFrame, fact: FactSpec, count: int) -> VersionLookup:
-        """A smaller lookup for just these ``count`` facts, if they are few enough to broadcast."""
-        if not is_few(count):
+    def for_keys_of(self, facts: DataFrame, fact: FactSpec, weight: int) -> VersionLookup:
+        """A smaller lookup for just these facts, if the ``weight`` of their keys allows it."""
+        if not may_broadcast(facts, weight):
             return self
         keys = F.broadcast(facts.select(renamed(fact.keys, self.spec.keys)))
         return VersionLookup(self.spans.join(keys, list(self.spec.keys), "semi"), self.spec)
@@ -156,13 +156,13 @@ def placeholder_versions(
     )
     keys = columns(spec.keys)
     known = history.select(keys).distinct()
-    strangers, count = counted_checkpoint(
+    strangers, weight = weighed(
         sightings.groupBy(keys)
         .agg(F.min("__time").alias("__earliest"))
         .join(known, list(spec.keys), "anti")
     )
     members = (
-        join_lookup(sightings, strangers, spec.keys, "inner", ["__fact_id"], lookup_rows=count)
+        join_lookup(sightings, strangers, spec.keys, "inner", ["__fact_id"], weight=weight)
         .groupBy(*keys, "__earliest")
         .agg(F.count_distinct("__fact_id").alias(FACTS))
     )

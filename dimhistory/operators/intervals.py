@@ -11,7 +11,7 @@ from dimhistory.functions.columns import column, columns, packed, project_like,
 from dimhistory.operators.ordered import OrderedRows, following, running_count
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.versions import END, START, is_lasting
-from dimhistory.runtime import checkpoint, counted_checkpoint, observed
+from dimhistory.runtime import checkpoint, observed, row_weight, weighed
 from dimhistory.spec import DimensionSpec
 
 # Each block of the segment tree holds 2 ** _TREE_BITS smaller ones.
@@ -42,7 +42,8 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
             (overlapped & ((next_rank < rank) | (next_end < end))).alias("__tangled"),
         )
     )
-    cut, seen = observed(cut, tangled=F.count_if("__tangled"))
+    key_weight = row_weight(history.select(columns(spec.keys)))
+    cut, seen = observed(cut, tangled=F.sum(F.when(column("__tangled"), key_weight)))
     cut = checkpoint(cut)
     if not seen.get["tangled"]:
         return project_like(cut.withColumn(spec.valid_to, F.coalesce("__cut", end)), history)
@@ -54,7 +55,7 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
         spec.keys,
         "left",
         [spec.surrogate_key],
-        lookup_rows=seen.get["tangled"],
+        weight=seen.get["tangled"],
     )
     plain_end = F.when(column("__tangled"), start).otherwise(F.coalesce("__cut", end))
     plain = project_like(marked.withColumn(spec.valid_to, plain_end), history)
@@ -66,8 +67,8 @@ def _winning_pieces(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The winner of each stretch, or slot, between two successive boundaries of a key."""
     keys, rank = columns(spec.keys), spec.surrogate_key
     bounds = F.explode(F.array(*columns([spec.valid_from, spec.valid_to])))
-    marks, count = counted_checkpoint(versions.select(*keys, bounds.alias(START)).distinct())
-    numbered = OrderedRows.balanced(marks, spec.keys, [START], largest_key=count).scan(
+    marks, weight = weighed(versions.select(*keys, bounds.alias(START)).distinct())
+    numbered = OrderedRows.balanced(marks, spec.keys, [START], largest_key=weight).scan(
         {"__slot": running_count(), END: following(column(START))}
     )
     slots = checkpoint(numbered.frame)
@@ -76,13 +77,13 @@ def _winning_pieces(versions: DataFrame, spec: DimensionSpec) -> DataFrame:
     for bound, slot in ((spec.valid_from, "__first_slot"), (spec.valid_to, "__end_slot")):
         slot_at = slots.select(*keys, *renamed([START, "__slot"], [bound, slot]))
         on = [*spec.keys, bound]
-        ranges = join_lookup(ranges, slot_at, on, "inner", [rank], like=versions, lookup_rows=count)
+        ranges = join_lookup(ranges, slot_at, on, "inner", [rank], like=versions, weight=weight)
     ranges = ranges.select(*keys, column(rank).alias("__id"), "__first_slot", "__end_slot")
 
     pieces = slots.join(_highest_per_slot(ranges, spec.keys), [*spec.keys, "__slot"])
     pieces = checkpoint(pieces.select(column("__id").alias(rank), START, END))
     return (
-        join_lookup(pieces, versions, [rank], "inner", [START], largest_key=count)
+        join_lookup(pieces, versions, [rank], "inner", [START], largest_key=weight)
         .withColumns({spec.valid_from: column(START), spec.valid_to: column(END)})
         .drop(START, END)
     )

@@ -31,7 +31,7 @@ from dimhistory.operators.changes import (
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.screening import CONFLICT, FAULT, NULL_KEY, rows_at_fault
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint, observed
+from dimhistory.runtime import checkpoint, observed, row_weight
 from dimhistory.spec import DimensionSpec
 
 AT = "__at"
@@ -104,10 +104,12 @@ class Revision:
             null_keys=F.expr(f"count_if({FAULT} = '{NULL_KEY}')"),
             open_before=F.count(OPEN_COUNT),
             most_open=F.max(OPEN_COUNT),
+            key_weight=F.max(row_weight(steps.select(columns(spec.keys)))),
         )
         self._steps = checkpoint(steps.where(column(ACTION) != NOCHANGE))
         metrics = dict(seen.get)
         self._most_open = metrics.pop("most_open") or 0
+        self._key_weight = metrics.pop("key_weight") or 0
         self.counts = ChangeCounts(**metrics)
 
     def history(self) -> DataFrame:
@@ -143,7 +145,7 @@ class Revision:
         """The rows behind the rejected steps, out of the source rows with their time ``AT``."""
         keys = [*self.spec.keys, AT]
         faults = with_action(self._steps, REJECTED).select(*columns(keys), FAULT)
-        return rows_at_fault(timed_rows, keys, faults, self.counts.faults)
+        return rows_at_fault(timed_rows, keys, faults, self.counts.faults * self._key_weight)
 
     @cached_property
     def formerly_open(self) -> DataFrame:
@@ -157,7 +159,7 @@ class Revision:
             "left",
             [spec.surrogate_key],
             largest_key=self._most_open,
-            lookup_rows=self.counts.updated + self.counts.deleted,
+            weight=(self.counts.updated + self.counts.deleted) * self._key_weight,
         )
         return versions.stamp_closed(marked, spec, column(AT))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import any_null, column, columns, packed
 from dimhistory.functions.comparison import comparable, holds_map
-from dimhistory.operators.skew import is_few, join_lookup
-from dimhistory.runtime import counted_checkpoint
+from dimhistory.operators.skew import join_lookup, may_broadcast
+from dimhistory.runtime import weighed
 
 ROW = "__row"
 FAULT = "__fault"
@@ -51,11 +51,11 @@ def offending_rows(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct row with a null key, a rival or a copy, with its ``COPIES`` and ``FAULT``."""
     fault = F.coalesce(FAULT, F.when(column(COPIES) > 1, REPEAT))
     faults = screen(snapshot, keys).select(*columns(keys), fault.alias(FAULT)).dropna(subset=FAULT)
-    return rows_at_fault(snapshot, keys, *counted_checkpoint(faults))
+    return rows_at_fault(snapshot, keys, *weighed(faults))
 
 
 def rows_at_fault(
-    snapshot: DataFrame, keys: Sequence[str], faults: DataFrame, fault_count: int
+    snapshot: DataFrame, keys: Sequence[str], faults: DataFrame, weight: int
 ) -> DataFrame:
     """The distinct rows with a null key or a key in ``faults``, with ``COPIES`` and ``FAULT``.
 
@@ -66,7 +66,7 @@ def rows_at_fault(
         fault = F.when(any_null(keys), NULL_KEY).otherwise(column(FAULT))
         return joined.withColumn(FAULT, fault).dropna(subset=FAULT)
 
-    if is_few(fault_count):
+    if may_broadcast(faults, weight):
         found = count_copies(at_fault(snapshot.join(F.broadcast(faults), list(keys), "left")))
     else:
         others = [field.name for field in snapshot.schema if not holds_map(field.dataType)]

@@ -19,10 +19,11 @@ from dimhistory.functions.columns import all_of, column, columns, packed
 from dimhistory.runtime import observed, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.dimhistory.hotKey.minRows"
+MAX_BROADCAST_ROWS_SETTING = "spark.dimhistory.broadcast.maxRows"
 CUTS = "__cuts"
 
 _DEFAULT_MIN_HOT_ROWS = 20_000
-_MAX_BROADCAST_ROWS = 100_000
+_DEFAULT_MAX_BROADCAST_ROWS = 100_000
 _COPIES_PER_CHUNK = 10_000
 _SALT = "__salt"
 
@@ -101,9 +102,10 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
     return rows.join(side, same_key, "left").drop(*renamed.values())
 
 
-def is_few(rows: int) -> bool:
-    """Whether this many narrow rows, counted beforehand, may be broadcast."""
-    return rows <= _MAX_BROADCAST_ROWS
+def may_broadcast(rows: DataFrame, weight: int) -> bool:
+    """Whether ``rows`` are small enough, given their weight from ``runtime.weighed``."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
+    return weight <= int(limit or _DEFAULT_MAX_BROADCAST_ROWS)
 
 
 def join_lookup(
@@ -116,7 +118,7 @@ def join_lookup(
     condition: Column | None = None,
     like: DataFrame | None = None,
     largest_key: int | None = None,
-    lookup_rows: int | None = None,
+    weight: int | None = None,
 ) -> DataFrame:
     """Join many rows per key to a few per key, salting only the hot keys.
 
@@ -130,10 +132,10 @@ def join_lookup(
         condition: What a pair must meet besides having equal keys.
         like: A table with the same keys that is cheaper to sample than ``rows``.
         largest_key: An upper bound on the rows of one key, if known; it can spare the sampling.
-        lookup_rows: An upper bound on the rows of a narrow ``lookup``, if one was counted. A few
-            rows are broadcast, and ``rows`` is then neither sampled nor shuffled.
+        weight: An upper bound on the weight of ``lookup``, if it was weighed. A light table is
+            broadcast, and ``rows`` is then neither sampled nor shuffled.
     """
-    if lookup_rows is not None and is_few(lookup_rows):
+    if weight is not None and may_broadcast(lookup, weight):
         return _join(rows, F.broadcast(lookup), keys, condition, how)
     hot = find_hot_keys(rows if like is None else like, keys, spread_by, largest_key)
     if hot is None:

@@ -5,7 +5,6 @@ Nothing here is kept on an executor, so a job goes on when executors are lost.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimhistory.files import Folder
+from dimhistory.functions.columns import variable_bytes
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +30,7 @@ _SESSION_DEFAULTS = {
 }
 
 _PASSES_PER_TABLE = 4
+_NARROW_ROW_BYTES = 256
 
 
 def build_session(name: str = "dimhistory", settings: dict[str, str] | None = None) -> SparkSession:
@@ -62,14 +63,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a folder under ``hadoop.tmp.dir``
+    on its default file system, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="dimhistory-")
+        temporary = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        folder = _new_folder(Folder(spark, temporary), "dimhistory")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -77,11 +80,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder. It lasts until the application ends."""
-    shared = Folder(spark, shared_folder(spark))
+    return _new_folder(Folder(spark, shared_folder(spark)), purpose)
+
+
+def _new_folder(parent: Folder, purpose: str) -> str:
     name = f"{purpose}-{uuid.uuid4().hex}"
-    shared.make(name)
-    shared.remove_at_exit(name)
-    return shared / name
+    parent.make(name)
+    parent.remove_at_exit(name)
+    return parent / name
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -97,6 +103,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a table: its readers prune columns and know its true size."""
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def row_weight(rows: DataFrame) -> Column:
+    """For how many narrow rows a row counts in memory: one, and more if its values are long."""
+    return 1 + F.floor(variable_bytes(rows.schema) / _NARROW_ROW_BYTES)
+
+
+def weighed(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, int]:
+    """``keep(rows)``, and from the same pass their weight, which bounds both rows and bytes."""
+    rows, seen = observed(rows, weight=F.sum(row_weight(rows)))
+    return keep(rows), seen.get["weight"] or 0
+
+
 def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     """A checkpoint of ``rows``, and their number from the same pass."""
     rows, seen = observed(rows, rows=F.count("*"))
@@ -109,11 +135,7 @@ def end_pass(rows: DataFrame, number: int) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and self-joins multiply that estimate
     until planning itself stalls. Every few passes a written table resets it to the true size.
     """
-    if (number + 1) % _PASSES_PER_TABLE:
-        return checkpoint(rows)
-    path = f"{scratch_folder(rows.sparkSession, 'pass')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return checkpoint(rows) if (number + 1) % _PASSES_PER_TABLE else stored(rows)
 
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 from dimhistory.files import Folder
 from dimhistory.functions.columns import all_of, column, columns
 from dimhistory.functions.csv_fields import field_text, split_record, typed_value
-from dimhistory.operators.skew import is_few
-from dimhistory.runtime import checkpoint, counted_checkpoint
+from dimhistory.operators.skew import may_broadcast
+from dimhistory.runtime import checkpoint, weighed
 
 RECORD = "record"
 
@@ -121,8 +121,8 @@ def number_lines(scanned: DataFrame, layout: CsvLayout) -> DataFrame:
             F.first("header_ok").over(in_file).alias("header_ok"),
         )
     )
-    blocks, block_count = counted_checkpoint(blocks)
-    blocks = F.broadcast(blocks) if is_few(block_count) else blocks
+    blocks, weight = weighed(blocks)
+    blocks = F.broadcast(blocks) if may_broadcast(blocks, weight) else blocks
     return lines.join(blocks, ["file", "block"]).selectExpr(
         "file", "place + shift AS line_no", "line", "header_ok"
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dimhistory.functions.columns import column, columns
 from dimhistory.functions.times import time_text
 from dimhistory.operators.facts import VERSION, VersionLookup
-from dimhistory.runtime import checkpoint, observed
+from dimhistory.runtime import checkpoint, observed, row_weight
 from dimhistory.spec import FactSpec
 from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.runner import StreamRun
@@ -44,11 +44,12 @@ class DailyTotalsStream:
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         time = column(self.fact.time)
         first, last = time_text(F.min(time)), time_text(F.max(time))
-        batch, seen = observed(batch, first=first, last=last, facts=F.count("*"))
+        weight = F.zeroifnull(F.sum(row_weight(batch.select(columns(self.fact.keys)))))
+        batch, seen = observed(batch, first=first, last=last, weight=weight)
         # The lookup reads its input more than once, and the stateful batch must run only once.
         batch = checkpoint(batch)
         lookup = self.lookup.during(seen.get["first"], seen.get["last"])
-        matched = lookup.for_keys_of(batch, self.fact, seen.get["facts"]).attach(batch, self.fact)
+        matched = lookup.for_keys_of(batch, self.fact, seen.get["weight"]).attach(batch, self.fact)
         day = time.cast("date").alias("date")
         subtotals = matched.groupBy(day, column(VERSION, self.by).alias(self.by)).agg(
             F.count("*").alias("facts"),

@@ -12,7 +12,7 @@ from dimhistory.functions.columns import column, columns, packed
 from dimhistory.operators.changes import UPDATE
 from dimhistory.operators.feed import is_usable, versions_from_feed
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import checkpoint, concurrently, observed
+from dimhistory.runtime import checkpoint, concurrently, observed, row_weight
 from dimhistory.sources.folder import FolderTable
 from dimhistory.spec import DimensionSpec, FeedSpec
 from dimhistory.streaming.runner import StreamRun
@@ -28,10 +28,10 @@ _REACH = "__reach"
 
 @dataclass(frozen=True)
 class _Touched:
-    """The keys of a batch with their ``_SINCE``, a bound on their number, and the earliest time."""
+    """The keys of a batch with their ``_SINCE``, a bound on their weight, and the earliest time."""
 
     keys: DataFrame
-    at_most: int
+    weight: int
     earliest: str | None
 
 
@@ -77,8 +77,9 @@ class ChangeHistoryStream:
         """Store the batch in the log and the quarantine."""
         usable, part = is_usable(self.spec.keys, self.feed), batch_part(batch_id)
         since = self.spec.time_of(F.min(column(self.feed.changed_at)))
+        weight = F.zeroifnull(F.sum(row_weight(batch.select(columns(self.spec.keys)))))
         logged, seen = observed(
-            batch.where(usable).distinct(), at_most=F.count("*"), earliest=since.cast("string")
+            batch.where(usable).distinct(), weight=weight, earliest=since.cast("string")
         )
         concurrently(
             batch.sparkSession,
@@ -97,7 +98,7 @@ class ChangeHistoryStream:
             "inner",
             [self.feed.change_id],
             condition=time >= column(_SINCE),
-            lookup_rows=touched.at_most,
+            weight=touched.weight,
         )
 
     def _in_force(self, affected: DataFrame) -> DataFrame:
