@@ -83,6 +83,11 @@ class CoverTree:
     def is_inner(self, nodes: np.ndarray) -> np.ndarray:
         return self.child_offsets[nodes] < self.child_offsets[nodes + 1]
 
+    def leaves(self, nodes: np.ndarray) -> np.ndarray:
+        while (inner := self.is_inner(nodes)).any():
+            nodes = np.concatenate([nodes[~inner], self.children(nodes[inner])])
+        return nodes
+
     def rows(self, nodes: np.ndarray) -> np.ndarray:
         return joined_ranges(self.start[nodes], self.stop[nodes])
 
@@ -139,7 +144,8 @@ class DualTreeSearch:
                     pending.append((queries.children(group), finer))
             small = siblings[~large]
             for run in runs_of_size(queries.sizes(small), _QUERIES_AT_ONCE):
-                self._score_leaves(small[run], data, self._refine(small[run], data, nodes, 0.0))
+                groups = queries.leaves(small[run])
+                self._score_leaves(groups, data, self._refine(groups, data, nodes, 0.0))
 
     def _bounds(
         self, groups: np.ndarray, data: CoverTree, nodes: np.ndarray
