@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, combinations
@@ -16,7 +17,7 @@ from dimhistory.functions.spelling import folded, sorted_letters
 from dimhistory.functions.times import Moment, parse_time
 from dimhistory.models.logistic import fit_and_score
 from dimhistory.operators.ordered import OrderedRows, latest, overall
-from dimhistory.runtime import checkpoint, observed
+from dimhistory.runtime import checkpoint
 from dimhistory.spec import DimensionSpec
 
 _PRIOR_STRENGTH = 0.1
@@ -40,11 +41,14 @@ class ReturnerMatcher:
         names: Columns that identify a member, compared in spite of case, accents and swapped
             letters. The dimension must have a single key column.
         context: Columns that support a match but never make one alone.
+        learn_from_names: Whether agreement in all names counts as a confirmed link too. The score
+            then estimates that agreement, and is no confidence that the member is the same.
     """
 
     spec: DimensionSpec
     names: Sequence[str]
     context: Sequence[str]
+    learn_from_names: bool = False
 
     def match(self, history: DataFrame, confirmed: DataFrame, since: Moment) -> DataFrame:
         """Each ``key`` that first appears from ``since`` on, with its ``old_key`` and ``score``.
@@ -52,6 +56,7 @@ class ReturnerMatcher:
         The keys that appeared earlier are the training cases. ``confirmed`` has the links known
         among them, as ``old_key`` and ``key``. It need not be complete: the score from which a
         match is reported is learned too, as the one with the best F1 on the training cases.
+        If it confirms no candidate, there is nothing to learn from, and no match is reported.
         """
         members = checkpoint(self._members(history))
         candidates = self._labelled(self._candidates(members), confirmed)
@@ -143,10 +148,7 @@ class ReturnerMatcher:
         )
 
     def _labelled(self, candidates: DataFrame, confirmed: DataFrame) -> DataFrame:
-        """The candidates' ``features`` and ``label``.
-
-        As long as no candidate is confirmed, agreement in all names stands in for the label.
-        """
+        """The candidates' ``features`` and ``label``."""
         links = confirmed.select("old_key", "key", F.lit(True).alias("label")).distinct()
         described = candidates.select(
             "key",
@@ -156,10 +158,8 @@ class ReturnerMatcher:
             all_of(map(_agrees, self.names)).alias("same_names"),
         )
         joined = described.join(links, ["key", "old_key"], "left")
-        joined, seen = observed(joined, links=F.count("label"))
-        joined = checkpoint(joined)
-        label = column("label" if seen.get["links"] else "same_names")
-        return joined.withColumn("label", F.coalesce(label, F.lit(False)))
+        label = column("label") | (column("same_names") & F.lit(self.learn_from_names))
+        return checkpoint(joined.withColumn("label", F.coalesce(label, F.lit(False))))
 
     def _evidence(self) -> list[Column]:
         """The features of a candidate, each signed so that more of it speaks for a match."""
@@ -187,4 +187,4 @@ def _best_threshold(guesses: DataFrame) -> float:
     made = accumulate(size for _, size, _ in histogram)
     right = list(accumulate(hits for _, _, hits in histogram))
     best_f1 = max((2 * hits / (size + right[-1]) for size, hits in zip(made, right)), default=0)
-    return best_f1 / 2 if best_f1 else 1.0
+    return best_f1 / 2 if best_f1 else math.inf

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from dimhistory.errors import DimensionError
 from dimhistory.functions.columns import column, columns, no_rows, union_all
 from dimhistory.functions.times import moment_text, parse_time, seconds_between
-from dimhistory.operators.backlog import each_snapshot
+from dimhistory.operators.backlog import snapshot_at, snapshot_times
 from dimhistory.operators.changes import ACTION, AFTER, BEFORE, DELETE, INSERT, UPDATE, classify
 from dimhistory.operators.revision import AT
 from dimhistory.operators.screening import FAULT, ROW, screen
 from dimhistory.operators.timeline import change_events
-from dimhistory.operators.versions import newest_per_key, open_versions
+from dimhistory.operators.versions import newest_per_key, open_versions, roll_back
 from dimhistory.runtime import checkpoint, observed
 from dimhistory.spec import DimensionSpec
 
@@ -61,12 +61,17 @@ class LoadMonitor:
     alarm: float = 4.0
 
     def assess(self, history: DataFrame, snapshots: DataFrame, taken_at: str) -> DataFrame:
-        """One row per snapshot after the history's last load and value of ``by``.
+        """One row per snapshot and value of ``by``.
 
         It has the actual and expected counts, their ``surprise``, whether the group is
         ``unusual`` and whether the whole snapshot is ``faulty``. A snapshot is ``compared_with``
-        the last one that was not faulty, so that a recovery is not flagged in turn.
+        the last one that was not faulty, so that a recovery is not flagged in turn. Only the
+        history as it stood before the first snapshot is learned from.
         """
+        times = snapshot_times(snapshots, taken_at)
+        if times:
+            just_before = datetime.fromisoformat(times[0]) - timedelta(seconds=1)
+            history = roll_back(history, self.spec, just_before)
         first, since = self._span(history)
         rates = self._learn(history, first, since)
         compared = columns(dict.fromkeys([*self.spec.keys, *self.spec.tracked, self.by]))
@@ -75,10 +80,8 @@ class LoadMonitor:
         # Comparing the last state with itself gives the columns, should there be no snapshot.
         blank = no_rows(self._compare(trusted, since, trusted, since, rates))
         reports = [blank.withColumn("faulty", F.lit(False))]
-        for time, snapshot in each_snapshot(snapshots, taken_at):
-            if time <= since:
-                continue
-            state = snapshot.select(compared)
+        for time in times:
+            state = snapshot_at(snapshots, taken_at, time).select(compared)
             groups = self._compare(trusted, since, state, time, rates)
             groups, seen = observed(groups, surprise=self._surprise(F.sum))
             groups = checkpoint(groups)

@@ -9,10 +9,13 @@ import pytest
 
 from dimhistory import DimensionError
 from dimhistory.models.departure import departure_scores
+from dimhistory.models.returners import ReturnerMatcher
+from dimhistory.models.unusual_loads import LoadMonitor
 from dimhistory.operators.versions import roll_back
 from dimhistory.plans import predictions
-from dimhistory.plans.workforce import EMPLOYEE, read_history
+from dimhistory.plans.workforce import EMPLOYEE, NAMES, read_history, read_table
 from dimhistory.plans.workforce_sql import TIMELINE, state_at
+from dimhistory.runtime import small_frame
 from tests.awkward_tables import write_tables
 from tests.support import END, run_sql
 
@@ -136,6 +139,12 @@ def test_a_returner_is_told_from_namesakes(spark, tmp_path, eager_splitting, con
     rows = predictions.match_rekeyed_employees(spark, tables).collect()
 
     expected = {person + 100: person for person in range(30, 40)} | {500: None, 501: None}
+    if not confirmed:
+        assert {row.id: row[1:] for row in rows} == dict.fromkeys(expected, (None, None))
+        by_names = ReturnerMatcher(EMPLOYEE, NAMES, EMPLOYEE.tracked, learn_from_names=True)
+        no_links = small_frame(spark, [], "old_key long, key long")
+        found = by_names.match(read_history(spark, tables), no_links, "2023-01-01")
+        rows = found.toDF("id", "old_id", "score").collect()
     assert {row.id: row.old_id for row in rows} == expected
     assert all((row.score is None) == (row.old_id is None) for row in rows)
 
@@ -148,6 +157,16 @@ def test_only_the_truncated_snapshot_is_faulty(spark, medium_tables):
     assert after.collect() == [("2024-04-01 00:00:00",)]
 
 
+def test_a_version_dated_in_the_future_hides_no_snapshot(spark, small_tables):
+    history = read_history(spark, small_tables)
+    stray = [(-1, "", "", "", "", -1, "2025-01-01 00:00:00", END, True)]
+    history = history.union(small_frame(spark, stray, history.schema.toDDL()))
+    snapshots = read_table(spark, small_tables, "employee_snapshots")
+    report = LoadMonitor(EMPLOYEE, "company").assess(history, snapshots, "snapshot_date")
+    verdicts = dict(report.select("snapshot_date", "faulty").distinct().collect())
+    assert verdicts == {date(2024, month, 1): month == 5 for month in range(2, 8)}
+
+
 def test_a_stale_copy_of_the_last_state_is_faulty(spark, medium_tables, tmp_path):
     history = read_history(spark, medium_tables)
     stale = history.where("flag").selectExpr("DATE '2024-02-01' AS snapshot_date", "*")
