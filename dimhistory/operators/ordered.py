@@ -5,7 +5,8 @@ slices of consecutive rows, and each slice is a window partition of its own. Wha
 from the others (the row before its first, the sum so far) comes from a table with one row per
 slice. That table has a few rows per shuffle partition at any data size, so it is broadcast.
 
-Without hot keys the plan is a plain window with a single shuffle, however many scans follow.
+The rows of hot keys are split off once, and checkpointed before each scan, so the work grows
+linearly with the scans. All other rows get a plain window with a single shuffle.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, columns, packed
-from dimhistory.operators.skew import CUTS, attach_bounded, find_hot_keys
+from dimhistory.operators.skew import CUTS, HotKeys, attach_bounded, find_hot_keys
+from dimhistory.runtime import checkpoint
 
-_HOT = "__hot"
 _SLICE = "__slice"
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -117,7 +118,7 @@ class OrderedRows:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: bool = False
+    _hot_rows: DataFrame | None = None
 
     @classmethod
     def balanced(
@@ -141,45 +142,58 @@ class OrderedRows:
         hot = find_hot_keys(rows if like is None else like, keys, order, largest_key)
         if hot is None:
             return cls(rows, keys, order)
+        marked = attach_bounded(rows, hot.table.drop(CUTS).withColumn("__hot", F.lit(True)), keys)
+        hot_rows, others = (marked.where(f"__hot IS {it}").drop("__hot") for it in ("TRUE", "NULL"))
         if may_fold_copies and hot.has_ties:
-            rows = rows.distinct()
-        rows = attach_bounded(rows, hot.table, keys).withColumns(
-            {_HOT: column(CUTS).isNotNull(), _SLICE: F.lit(0), "__position": packed(order)}
-        )
-        # A binary search among the cuts, one projection per bit, keeps to generated code.
-        for bit in reversed(range(hot.most_cuts.bit_length())):
-            passed = f"get({CUTS}, {_SLICE} + {2**bit - 1}) <= __position"
-            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({passed}, {2**bit}, 0)"))
-        return cls(rows.drop(CUTS, "__position"), keys, order, sliced=True)
+            hot_rows = hot_rows.distinct()
+        return cls(others, keys, order, _sliced(hot_rows, hot, keys, order))
 
     @property
     def frame(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._rows.drop(_HOT, _SLICE) if self.sliced else self._rows
+        if self._hot_rows is None:
+            return self._rows
+        return self._rows.unionByName(self._hot_rows.drop(_SLICE))
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, _rows=self._rows.where(condition))
+        return self._each_part(lambda rows: rows.where(condition))
 
     def with_columns(self, values: Mapping[str, Column]) -> OrderedRows:
-        return replace(self, _rows=self._rows.withColumns(dict(values)))
+        return self._each_part(lambda rows: rows.withColumns(dict(values)))
 
     def scan(self, scans: Mapping[str, Scan]) -> OrderedRows:
         """Add one column for each scan."""
-        groups = [*self.keys, _HOT, _SLICE] if self.sliced else self.keys
+        hot_rows = None if self._hot_rows is None else self._scan_slices(self._hot_rows, scans)
+        return replace(self, _rows=self._scan(self._rows, self.keys, scans), _hot_rows=hot_rows)
+
+    def _each_part(self, change: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        hot_rows = None if self._hot_rows is None else change(self._hot_rows)
+        return replace(self, _rows=change(self._rows), _hot_rows=hot_rows)
+
+    def _scan(self, rows: DataFrame, groups: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
         window = Window.partitionBy(columns(groups)).orderBy(columns(self.order))
-        rows = self._rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
-        if self.sliced:
-            whole = {n: scan.combine(column(n), column(_carry(n))) for n, scan in scans.items()}
-            rows = attach_bounded(rows, self._carries(scans, groups), groups)
-            rows = rows.withColumns(whole).drop(*map(_carry, scans))
-        return replace(self, _rows=rows)
-
-    def _carries(self, scans: Mapping[str, Scan], groups: Sequence[str]) -> DataFrame:
-        position = packed(self.order)
+        return rows.withColumns({name: scan.local(window) for name, scan in scans.items()})
+
+    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+        rows, groups, position = checkpoint(rows), [*self.keys, _SLICE], packed(self.order)
         slices = Window.partitionBy(columns(self.keys)).orderBy(_SLICE)
         summaries = [scan.summary(position).alias(_carry(name)) for name, scan in scans.items()]
         carried = {_carry(n): scan.carried(column(_carry(n)), slices) for n, scan in scans.items()}
-        return self._rows.where(_HOT).groupBy(columns(groups)).agg(*summaries).withColumns(carried)
+        carries = rows.groupBy(columns(groups)).agg(*summaries).withColumns(carried)
+        whole = {n: scan.combine(column(n), column(_carry(n))) for n, scan in scans.items()}
+        joined = attach_bounded(self._scan(rows, groups, scans), carries, groups)
+        return joined.withColumns(whole).drop(*map(_carry, scans))
+
+
+def _sliced(rows: DataFrame, hot: HotKeys, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of hot keys, each with the number of its slice."""
+    rows = attach_bounded(rows, hot.table, keys)
+    rows = rows.withColumns({_SLICE: F.lit(0), "__position": packed(order)})
+    # A binary search among the cuts, one projection per bit, keeps to generated code.
+    for bit in reversed(range(hot.most_cuts.bit_length())):
+        passed = f"get({CUTS}, {_SLICE} + {2**bit - 1}) <= __position"
+        rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} + if({passed}, {2**bit}, 0)"))
+    return rows.drop(CUTS, "__position")
 
 
 def _carry(name: str) -> str:

@@ -1,6 +1,6 @@
 """The building blocks that keep work spread out: they must be exact, and they must spread it."""
 
-from unittest.mock import MagicMock, patch
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import Window
@@ -22,7 +22,7 @@ from dimhistory.plans import (
     upkeep,
     upkeep_sql,
 )
-from dimhistory.runtime import scratch_folder, shared_folder, small_frame
+from dimhistory.runtime import scratch_folder, shared_folder, small_frame, weighed
 from tests.support import bag, physical_plan, run_sql, setting
 
 ROWS = 90_000
@@ -75,6 +75,27 @@ def test_sliced_scans_equal_plain_windows_and_spread_hot_keys(skewed):
     assert largest_task_share(scanned) < 0.15
 
 
+def test_chained_scans_of_hot_keys_do_not_multiply_the_plan(skewed):
+    window = Window.partitionBy("key").orderBy("id")
+    rows, expected, value = OrderedRows.balanced(skewed, ["key"], ["id"]), skewed, F.col("id")
+    for name in ("first", "second", "third"):
+        rows = rows.scan({name: ordered.running_count(value % 2 == 0)})
+        expected = expected.withColumn(name, F.count_if(value % 2 == 0).over(window))
+        value = F.col(name)
+        plan = physical_plan(rows.frame)
+        assert (plan.count(") Range"), plan.count(") Scan ExistingRDD")) == (1, 2)
+        assert shuffles(rows.frame) <= 4
+    assert_same_rows(rows.frame, expected)
+    assert largest_task_share(rows.frame) < 0.15
+
+
+def test_a_few_long_keys_are_too_heavy_to_broadcast(spark):
+    with setting(spark, skew.MAX_BROADCAST_ROWS_SETTING, "100"):
+        for length, is_light in ((10, True), (10_000, False)):
+            keys = spark.range(50).selectExpr(f"struct(repeat('x', {length}) || id) AS key")
+            assert skew.may_broadcast(*weighed(keys)) == is_light
+
+
 def test_a_salted_join_equals_the_plain_one_and_spreads_hot_keys(spark, skewed):
     lookup = spark.range(0, 1000, 2).selectExpr("id AS key", "-id AS value")
     joined = skew.join_lookup(skewed, lookup, ["key"], "left", ["id"])
@@ -116,7 +137,7 @@ def test_many_copies_are_restored_exactly(spark):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_results_hold_when_no_side_is_small(spark, awkward_tables, eager_splitting, plan, sql):
-    with patch.object(skew, "_MAX_BROADCAST_ROWS", 0):
+    with setting(spark, skew.MAX_BROADCAST_ROWS_SETTING, "0"):
         assert bag(plan(spark, awkward_tables)) == bag(run_sql(awkward_tables, sql).fetchall())
 
 
