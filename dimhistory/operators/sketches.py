@@ -13,34 +13,35 @@ from dimhistory.functions.comparison import unambiguous_text
 from dimhistory.functions.times import parse_time, seconds_between, time_text
 from dimhistory.operators.backlog import snapshot_times
 from dimhistory.operators.versions import closed_versions
-from dimhistory.runtime import shuffle_partitions
 from dimhistory.spec import DimensionSpec
 
-_TASKS_PER_CORE = 2
+_TASKS_PER_LANE = 512
 
-# 64 sketches of 2 ** 12 hashes have a standard error of 0.2% together, and merge in parallel.
-_SHARDS = 64
-_THETA_BITS = 12
+# 16 sketches of 2 ** 14 hashes have a standard error of 0.2% together, and merge in parallel.
+_SHARDS = 16
+_THETA_BITS = 14
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# Quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by 0.15% of the rows at most, 99 times in a hundred.
+_KLL_SIZE = 2_000
 
 # A frequent-items sketch of n counters is off by at most 3.5 / n of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
 
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """The rows in a few tasks per core, without a shuffle.
+def _in_two_levels(
+    rows: DataFrame, groups: Sequence[str], sketches: Sequence[Column], merges: Sequence[Column]
+) -> DataFrame:
+    """Per group, the ``merges`` of the ``sketches`` of its rows.
 
-    Each task emits its own sketches, and one task merges all those of a group. With a task per
-    file split, that merge would grow with the table.
+    Every file split is a task with sketches of its own. They are merged by lanes of tasks first,
+    so that no task has to merge the sketches of all the others.
     """
-    spark = rows.sparkSession
-    cores = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return rows.coalesce(_TASKS_PER_CORE * cores)
+    lanes = rows.withColumn("__lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))
+    sketched = lanes.groupBy(*columns(groups), "__lane").agg(*sketches)
+    return sketched.groupBy(columns(groups)).agg(*merges)
 
 
 def summarise_snapshots(snapshots: DataFrame, taken_at: str, spec: DimensionSpec) -> DataFrame:
@@ -54,14 +55,13 @@ def summarise_snapshots(snapshots: DataFrame, taken_at: str, spec: DimensionSpec
 
     digests = F.array(digest_of(spec.keys), digest_of([*spec.keys, *spec.tracked]))
     of_keys, digest = column("__which") == 0, column("__digest")
-    return (
-        _in_long_tasks(snapshots)
-        .select(column(taken_at), F.posexplode(digests).alias("__which", "__digest"))
-        .groupBy(column(taken_at), F.pmod(F.hash(digest), F.lit(_SHARDS)).alias("shard"))
-        .agg(
-            F.theta_sketch_agg(F.when(of_keys, digest), _THETA_BITS).alias("keys"),
-            F.theta_sketch_agg(F.when(~of_keys, digest), _THETA_BITS).alias("states"),
-        )
+    rows = snapshots.select(column(taken_at), F.posexplode(digests).alias("__which", "__digest"))
+    kinds = {"keys": of_keys, "states": ~of_keys}
+    return _in_two_levels(
+        rows.withColumn("shard", F.pmod(F.hash(digest), F.lit(_SHARDS))),
+        [taken_at, "shard"],
+        [F.theta_sketch_agg(F.when(kinds[name], digest), _THETA_BITS).alias(name) for name in kinds],
+        [F.theta_union_agg(name, _THETA_BITS).alias(name) for name in kinds],
     )
 
 
@@ -102,18 +102,20 @@ def estimate_members(history: DataFrame, spec: DimensionSpec, by: Sequence[str])
     ``group_kind`` names the column, or is ``all`` for the one row on the whole history.
     """
     key = F.xxhash64(unambiguous_text(history, spec.keys))
-    figures = (
-        F.count("*").alias("versions"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("__key", _HLL_BITS)).alias("members"),
+    sketches = F.count("*").alias("versions"), F.hll_sketch_agg("__key", _HLL_BITS).alias("members")
+    merges = (
+        F.zeroifnull(F.sum("versions")).alias("versions"),
+        F.hll_sketch_estimate(F.hll_union_agg("members")).alias("members"),
     )
     groups = [
         F.struct(F.lit(name).alias("group_kind"), column(name).cast("string").alias("group_value"))
         for name in by
     ]
-    keyed = _in_long_tasks(history).select(key.alias("__key"), *columns(by))
-    grouped = keyed.select("__key", F.inline(F.array(*groups))).groupBy("group_kind", "group_value")
-    whole = keyed.agg(F.lit("all").alias("group_kind"), *figures)
-    return grouped.agg(*figures).unionByName(whole, allowMissingColumns=True)
+    keyed = history.select(key.alias("__key"), *columns(by))
+    grouped = keyed.select("__key", F.inline(F.array(*groups)))
+    parts = _in_two_levels(grouped, ["group_kind", "group_value"], sketches, merges)
+    whole = _in_two_levels(keyed, [], sketches, merges).withColumn("group_kind", F.lit("all"))
+    return parts.unionByName(whole, allowMissingColumns=True)
 
 
 def estimate_lifetimes(
@@ -121,13 +123,14 @@ def estimate_lifetimes(
 ) -> DataFrame:
     """Per value of ``by``, its closed ``versions`` and ``quantiles`` of their life in seconds."""
     start, end = (parse_time(column(name)) for name in (spec.valid_from, spec.valid_to))
-    estimates = F.percentile_approx("__seconds", list(quantiles), _QUANTILE_ACCURACY)
-    return (
-        _in_long_tasks(closed_versions(history, spec))
-        .select(column(by), seconds_between(start, end).alias("__seconds"))
-        .dropna(subset="__seconds")
-        .groupBy(column(by))
-        .agg(F.count("*").alias("versions"), estimates.alias("quantiles"))
+    lives = closed_versions(history, spec).withColumn("__seconds", seconds_between(start, end))
+    merged = F.kll_merge_agg_bigint("__sketch", _KLL_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(map(float, quantiles))))
+    return _in_two_levels(
+        lives.dropna(subset="__seconds"),
+        [by],
+        [F.count("*").alias("__n"), F.kll_sketch_agg_bigint("__seconds", _KLL_SIZE).alias("__sketch")],
+        [F.sum("__n").alias("versions"), estimates.alias("quantiles")],
     )
 
 
@@ -139,10 +142,13 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
     threshold = 0.75 * share
-    top = f"approx_top_k({quoted(key)}, {math.ceil(1 / threshold)}, {counters})"
+    sketch = F.expr(f"approx_top_k_accumulate({quoted(key)}, {counters}) AS __sketch")
+    merged = f"approx_top_k_combine(__sketch, {counters})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / threshold)}) AS __top")
+    present = rows.where(column(key).isNotNull()).withColumn("__all", F.lit(True))
+    sketches, merges = [sketch, F.count("*").alias("__n")], [top, F.sum("__n").alias("total_rows")]
     return (
-        _in_long_tasks(rows.where(column(key).isNotNull()))
-        .selectExpr(f"{top} AS __top", "count(*) AS total_rows")
+        _in_two_levels(present, ["__all"], sketches, merges)
         .selectExpr("inline(__top)", "total_rows")
         .where(column("count") >= threshold * column("total_rows"))
         .selectExpr("item AS key", "count AS estimated_rows", "total_rows")

@@ -6,8 +6,9 @@ from itertools import pairwise
 import duckdb
 import pytest
 
+from dimhistory.operators import sketches
 from dimhistory.plans import estimates
-from tests.support import run_sql
+from tests.support import run_sql, setting
 
 LARGE_TABLES = {
     "employee_snapshots": """
@@ -31,10 +32,18 @@ def tables(request, awkward_tables, tmp_path_factory):
         return awkward_tables
     folder = tmp_path_factory.mktemp("large")
     for name, sql in LARGE_TABLES.items():
-        duckdb.sql(sql).write_parquet(str(folder / f"{name}.parquet"))
+        duckdb.sql(sql).write_parquet(str(folder / f"{name}.parquet"), row_group_size=40_000)
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def many_lanes(spark, monkeypatch):
+    """Small splits and narrow lanes, so that sketches are merged at both levels."""
+    monkeypatch.setattr(sketches, "_TASKS_PER_LANE", 2)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "200k"):
+        yield
+
+
 def test_churn_is_within_a_hundredth_of_the_states(spark, tables):
     def distinct(columns, day):
         rows = f"FROM employee_snapshots WHERE id IS NOT NULL AND snapshot_date = '{day}'"
