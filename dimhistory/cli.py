@@ -9,10 +9,9 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from dimhistory.config import read_loads
+from dimhistory.config import run_loads
 from dimhistory.errors import DimensionError
 from dimhistory.functions.times import moment_text
-from dimhistory.jobs.series import load_together
 from dimhistory.runtime import build_session
 
 
@@ -55,8 +54,7 @@ def _plan(name: str) -> Callable:
 
 
 def _load(options: argparse.Namespace) -> None:
-    spark = build_session()
-    outcomes = load_together(spark, read_loads(spark, options.config), options.at)
+    outcomes = run_loads(build_session(), options.config, options.at)
     print(json.dumps({name: asdict(counts) for name, counts in outcomes.items()}))
 
 

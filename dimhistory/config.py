@@ -5,42 +5,63 @@ A section holds the fields of ``DimensionSpec``, a ``source``, a ``target``, and
 
 * files: ``path``, and for a source its ``format`` and reader ``options``;
 * as a source, a screened CSV extract: ``path`` and ``columns`` such as ``"id long, name string"``,
-  and optionally ``header = false`` and a ``quarantine`` folder for its bad lines;
-* a database table: ``url``, ``schema``, ``table``, and optionally ``options`` and ``split_by``;
+  and optionally ``header = false``, ``line_end`` and a ``quarantine`` folder for its bad lines. If
+  it has any, it closes no absent key, unless ``closes_despite_bad_lines = true``. For files that
+  ``LineFiles`` laid out, ``parts_by`` lists the columns that name a file;
+* a database table: ``url``, ``schema``, ``table``, and optionally ``options``, ``connections``, and
+  ``split_by`` with its ``bounds``, or a list of ``predicates``;
 * a warehouse table: ``format``, ``project``, ``dataset`` and ``table``.
 
-A target in a database or warehouse also names a ``staging`` folder. In ``url`` and ``options``,
-``${NAME}`` stands for an environment variable, which keeps passwords out of the file.
+A ``seed`` is a CSV extract from which the source table is filled if the target is absent.
+
+A target in a database or warehouse also names a ``staging`` folder, and may name as its ``copy``
+another table of the same store. Loads then read the copy, and refresh it from the target.
+
+In ``url`` and ``options``, ``${NAME}`` stands for an environment variable, which keeps passwords
+out of the file.
 """
 
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 import tomllib
 from dataclasses import fields
-from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from dimhistory.jobs.ingest import CsvExtract
-from dimhistory.jobs.load import Loader
-from dimhistory.sources.csv_files import CsvLayout
+from dimhistory.files import Folder
+from dimhistory.functions.times import Moment
+from dimhistory.jobs.ingest import CsvExtract, SeededTable
+from dimhistory.jobs.load import Loader, Source
+from dimhistory.jobs.series import load_together
+from dimhistory.operators.revision import ChangeCounts
+from dimhistory.sources.csv_files import CsvLayout, Origin
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory, TableHistory
-from dimhistory.sources.jdbc import Database, JdbcTable
-from dimhistory.sources.tables import ConnectorTable, StagedTable
-from dimhistory.sources.warehouse import Dataset, warehouse_dataset
+from dimhistory.sources.jdbc import Database, Split
+from dimhistory.sources.line_tables import LineFiles
+from dimhistory.sources.tables import ConnectorTable, MirroredTable, StagedTable, Table
+from dimhistory.sources.warehouse import warehouse_dataset
 from dimhistory.spec import DimensionSpec
 
 Settings = dict[str, Any]
 
 
-def read_loads(spark: SparkSession, path: str) -> dict[str, tuple[Loader, DataFrame]]:
-    """Each dimension in the file, with its loader and its snapshot."""
-    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+def run_loads(
+    spark: SparkSession, path: str, load_time: Moment | None = None
+) -> dict[str, ChangeCounts]:
+    """The scheduled entry point: load every dimension in the file, all or none, at one time."""
+    return load_together(spark, read_loads(spark, path), load_time)
+
+
+def read_loads(spark: SparkSession, path: str) -> dict[str, tuple[Loader, Source]]:
+    """Each dimension with its loader and its source. A path without a scheme is a local file."""
+    folder, name = posixpath.split(path if ":/" in path else f"file:{os.path.abspath(path)}")
+    sections = tomllib.loads(Folder(spark, folder).read_text(name))
     return {name: _load(spark, **settings) for name, settings in sections.items()}
 
 
@@ -48,49 +69,70 @@ def _load(
     spark: SparkSession,
     source: Settings,
     target: Settings,
+    seed: Settings | None = None,
     quarantine: str | None = None,
     **settings: Any,
-) -> tuple[Loader, DataFrame]:
+) -> tuple[Loader, Source]:
     policy = {f.name: settings.pop(f.name) for f in fields(Loader) if f.name in settings}
     spec = DimensionSpec(**settings)
     loader = Loader(_target(spark, target, spec), _quarantine(spark, quarantine), **policy)
-    return loader, _source(spark, source, spec)
+    if "columns" in source:
+        if seed:
+            raise ValueError("a seed fills a source table, so the source cannot be a CSV extract")
+        return loader, _extract(spark, spec, **source)
+    table = _table(spark, source)
+    return loader, SeededTable(table, _extract(spark, spec, **seed)) if seed else table.read()
 
 
 def _quarantine(spark: SparkSession, path: str | None) -> FolderTable | None:
     return None if path is None else FolderTable(spark, path)
 
 
-def _source(spark: SparkSession, place: Settings, spec: DimensionSpec) -> DataFrame:
-    if "url" in place:
-        return _database_table(spark, place).read()
-    if "dataset" in place:
-        return _dataset(spark, place, staging="").read(place["table"])
-    if "columns" in place:
-        layout = CsvLayout(StructType.fromDDL(place["columns"]), spec.keys)
-        bad_lines = _quarantine(spark, place.get("quarantine"))
-        return CsvExtract(spark, place["path"], layout, place.get("header", True), bad_lines).read()
-    options = {**_options(place), "path": place["path"]}
-    return ConnectorTable(spark, place.get("format", "parquet"), options).read()
+def _extract(
+    spark: SparkSession,
+    spec: DimensionSpec,
+    path: str,
+    columns: str,
+    header: bool = True,
+    line_end: str | None = None,
+    quarantine: str | None = None,
+    parts_by: list[str] | None = None,
+    **policy: bool,
+) -> CsvExtract:
+    layout = CsvLayout(StructType.fromDDL(columns), spec.keys, line_end)
+    bad_lines = _quarantine(spark, quarantine)
+    origin = LineFiles(path, parts_by) if parts_by else Origin()
+    return CsvExtract(spark, path, layout, header, bad_lines, origin=origin, **policy)
 
 
 def _target(spark: SparkSession, place: Settings, spec: DimensionSpec) -> TableHistory:
-    if "url" in place:
-        table = _database_table(spark, {"split_by": spec.surrogate_key, **place})
-        return TableHistory(StagedTable(table, FolderTable(spark, place["staging"])), spec)
-    if "dataset" in place:
-        dataset = _dataset(spark, place, place["staging"])
-        return TableHistory(dataset.staged_table(place["table"]), spec)
-    return FolderHistory(spark, place["path"], spec)
+    if "table" not in place:
+        return FolderHistory(spark, place["path"], spec)
+    place = {"split_by": spec.surrogate_key, **place}
+    table = _table(spark, place)
+    if "copy" in place:
+        table = MirroredTable(table, _table(spark, {**place, "table": place["copy"]}))
+    staged = StagedTable(table, FolderTable(spark, _staging(place)))
+    return TableHistory(staged, spec, always_rewrite="copy" in place)
 
 
-def _database_table(spark: SparkSession, place: Settings) -> JdbcTable:
-    database = Database(spark, _expanded(place["url"]), _options(place))
-    return database.table(place["schema"], place["table"], place.get("split_by"))
+def _staging(place: Settings) -> str:
+    if "url" in place:
+        return place["staging"]
+    return "/".join(place[name] for name in ("staging", "project", "dataset", "table"))
 
 
-def _dataset(spark: SparkSession, place: Settings, staging: str) -> Dataset:
-    return warehouse_dataset(spark, place["format"], place["project"], place["dataset"], staging)
+def _table(spark: SparkSession, place: Settings) -> Table:
+    if "url" in place:
+        connections = place.get("connections", Database.connections)
+        database = Database(spark, _expanded(place["url"]), _options(place), connections)
+        split = Split(place.get("split_by"), place.get("bounds"), place.get("predicates", ()))
+        return database.table(place["schema"], place["table"], split)
+    if "dataset" in place:
+        address = place["format"], place["project"], place["dataset"], place.get("staging", "")
+        return warehouse_dataset(spark, *address).table(place["table"])
+    options = {**_options(place), "path": place["path"]}
+    return ConnectorTable(spark, place.get("format", "parquet"), options)
 
 
 def _options(place: Settings) -> dict[str, str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -16,9 +18,14 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    @property
+    @cached_property
+    def absolute(self) -> str:
+        """The path from the root, with the scheme of its file system."""
+        return self._fs.makeQualified(self._locate("")).toString().rstrip("/")
+
+    @cached_property
     def uri(self) -> str:
-        """The absolute address, with the scheme of its file system."""
+        """The absolute path, percent-encoded for programs other than Spark."""
         return self._fs.makeQualified(self._locate("")).toUri().toASCIIString().rstrip("/")
 
     def _locate(self, name: str):

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.errors import RejectedRows
 from dimhistory.functions.columns import columns, renamed
-from dimhistory.runtime import concurrently
+from dimhistory.runtime import concurrently, observed, pinned
 from dimhistory.sources import csv_files
-from dimhistory.sources.csv_files import CsvLayout
+from dimhistory.sources.csv_files import CsvLayout, Origin
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.tables import Table
 from dimhistory.spec import DimensionSpec
 
 
+class Snapshot(NamedTuple):
+    """What a source gives a load. From an ``incomplete`` one, absence means nothing."""
+
+    rows: DataFrame
+    bad_lines: int = 0
+    incomplete: bool = False
+
+
 @dataclass(frozen=True)
 class CsvExtract:
     """A full extract of a source table, as a CSV file or a folder of them.
@@ -25,6 +34,8 @@ class CsvExtract:
         quarantine: Takes the lines that cannot be loaded. Without one, any such line fails the
             job before it writes.
         strict: Whether a malformed key fails the job, before it writes, even with a quarantine.
+        closes_despite_bad_lines: Whether a load may close the keys that the good lines lack even
+            if lines or files were refused. By default such an extract counts as partial.
     """
 
     spark: SparkSession
@@ -33,39 +44,65 @@ class CsvExtract:
     has_header: bool = True
     quarantine: FolderTable | None = None
     strict: bool = False
+    closes_despite_bad_lines: bool = False
+    origin: Origin = field(default_factory=Origin)
 
     def read(self) -> DataFrame:
-        """The typed rows of the good lines."""
+        """The typed rows of the good lines. To load them, give the loader the extract itself."""
+        return self.snapshot().rows
+
+    def snapshot(self, is_first_load: bool = False) -> Snapshot:
         judged = self._judge()
-        self._set_aside(judged)
-        return csv_files.good_records(judged)
+        return self._snapshot(csv_files.good_records(judged), self._set_aside(judged))
 
-    def land(self, source: Table) -> DataFrame:
+    def land(self, source: Table) -> Snapshot:
         """Replace the table ``source`` with the good lines, and return it as read back."""
         judged = self._judge()
         good = csv_files.good_records(judged)
-        concurrently(self.spark, lambda: self._set_aside(judged), lambda: source.overwrite(good))
-        return source.read()
+        bad_lines, _ = concurrently(
+            self.spark, lambda: self._set_aside(judged), lambda: source.overwrite(good)
+        )
+        return self._snapshot(source.read(), bad_lines)
+
+    def _snapshot(self, rows: DataFrame, bad_lines: int) -> Snapshot:
+        return Snapshot(rows, bad_lines, bad_lines > 0 and not self.closes_despite_bad_lines)
 
     def _judge(self) -> DataFrame:
-        scanned = csv_files.scan_lines(self.spark.read, self.path, self.layout)
-        lines = csv_files.number_lines(scanned, self.layout)
-        judged = csv_files.judge_lines(lines, self.layout, F.lit(self.has_header))
+        scanned = self.origin.restore(csv_files.scan_lines(self.spark.read, self.path, self.layout))
+        judged = csv_files.screen_lines(scanned, self.layout, F.lit(self.has_header))
         rejected = csv_files.rejected_lines(judged)
         if self.quarantine is None:
-            _refuse_any(rejected)
+            self._refuse_any(rejected)
         elif self.strict:
-            _refuse_any(rejected.where(F.col("reason") == csv_files.BAD_ID))
+            self._refuse_any(rejected.where(F.col("reason") == csv_files.BAD_ID))
         return judged
 
-    def _set_aside(self, judged: DataFrame) -> None:
-        if self.quarantine is not None:
-            self.quarantine.put(self.path, csv_files.rejected_lines(judged))
+    def _refuse_any(self, lines: DataFrame) -> None:
+        if bad := self.origin.named(lines).first():
+            raise RejectedRows(f"{bad.reason} in line {bad.line_no} of {bad.file}")
+
+    def _set_aside(self, judged: DataFrame) -> int:
+        if self.quarantine is None:
+            return 0
+        rejected = self.origin.named(csv_files.rejected_lines(judged))
+        rejected, seen = observed(rejected, lines=F.count("*"))
+        self.quarantine.put(self.path, rejected)
+        return seen.get["lines"]
+
+
+@dataclass(frozen=True)
+class SeededTable:
+    """A source table that the first load fills from a CSV ``seed``, and then reads back.
+
+    For later loads, refreshing the table is the business of the system that owns it.
+    """
 
+    table: Table
+    seed: CsvExtract
 
-def _refuse_any(lines: DataFrame) -> None:
-    if bad := lines.first():
-        raise RejectedRows(f"{bad.reason} in line {bad.line_no} of {bad.file}")
+    def snapshot(self, is_first_load: bool) -> Snapshot:
+        found = self.seed.land(self.table) if is_first_load else Snapshot(self.table.read())
+        return found._replace(rows=pinned(found.rows))
 
 
 def export_history(
@@ -79,4 +116,4 @@ def export_history(
         *columns(spec.source_columns(history)), *renamed(spec.metadata, (names or spec).metadata)
     )
     csv_files.write_csv(rows, path)
-    return csv_files.read_csv(history.sparkSession, path, rows.schema)
+    return csv_files.read_export(history.sparkSession, path, rows.schema)

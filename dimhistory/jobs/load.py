@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import DataFrame
 
-from dimhistory.errors import RejectedRows, StaleLoad, TooManyDeletes
-from dimhistory.functions.columns import column
+from dimhistory.errors import RejectedRows, TooManyDeletes
+from dimhistory.functions.columns import column, no_rows
 from dimhistory.functions.times import Moment, moment_text
-from dimhistory.jobs.ingest import CsvExtract
+from dimhistory.jobs.ingest import CsvExtract, SeededTable
 from dimhistory.operators.backlog import (
     Splice,
     plan_backlog,
@@ -21,16 +22,18 @@ from dimhistory.operators.backlog import (
     timed,
 )
 from dimhistory.operators.feed import plan_feed, screen_feed
+from dimhistory.operators.marks import Marks
 from dimhistory.operators.merge import overwrite_columns, plan_merge
 from dimhistory.operators.revision import AT, ChangeCounts, Revision
 from dimhistory.operators.screening import FAULT
 from dimhistory.operators.versions import empty_history
-from dimhistory.runtime import concurrently
+from dimhistory.runtime import concurrently, pinned
 from dimhistory.sources.folder import FolderTable
-from dimhistory.sources.histories import FolderHistory, Marks, TableHistory
-from dimhistory.sources.tables import Table
+from dimhistory.sources.histories import FolderHistory, TableHistory
 from dimhistory.spec import DimensionSpec, FeedSpec
 
+Source = DataFrame | CsvExtract | SeededTable
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -46,6 +49,8 @@ class Loader:
         allow_backdating: Whether a snapshot may change the history at a time that is not after
             every stored start and end. That can give empty or inverted intervals.
         allow_new_columns: Whether the source may add columns. They are null in older versions.
+        allow_missing_columns: Whether a snapshot may lack columns, which are then not compared.
+            Stored values stay, and new versions have nulls there.
     """
 
     target: TableHistory
@@ -53,47 +58,54 @@ class Loader:
     max_delete_share: float | None = None
     allow_backdating: bool = False
     allow_new_columns: bool = False
+    allow_missing_columns: bool = False
 
     def load(
-        self, snapshot: DataFrame, load_time: Moment | None = None, partial: bool = False
+        self, source: Source, load_time: Moment | None = None, partial: bool = False
     ) -> ChangeCounts:
         """Merge a snapshot at ``load_time``, by default one reading of the UTC clock.
 
-        Keys that a ``partial`` snapshot lacks stay open.
+        Keys that a ``partial`` snapshot lacks stay open. So do those that a CSV extract with bad
+        lines lacks, as they may be in those lines. A source that can change is read only once.
         """
-        counts = self.stage(snapshot, load_time, partial)
+        counts = self.stage(source, load_time, partial)
         self.target.publish()
         return counts
 
-    def load_table(
-        self, source: Table, load_time: Moment | None = None, seed: CsvExtract | None = None
-    ) -> ChangeCounts:
-        """Merge the table ``source``. On the first run, the ``seed`` is landed in it beforehand.
-
-        On later runs, refreshing ``source`` is the business of the system that owns it.
-        """
-        self.target.publish()
-        is_first_run = seed is not None and not self.target.exists()
-        return self.load(seed.land(source) if is_first_run else source.read(), load_time)
-
     def stage(
-        self, snapshot: DataFrame, load_time: Moment | None = None, partial: bool = False
+        self,
+        source: Source,
+        load_time: Moment | None = None,
+        partial: bool = False,
+        notes: Callable[[ChangeCounts], dict[str, Any]] = lambda counts: {},
     ) -> ChangeCounts:
-        """Do all of ``load`` short of publishing the new history."""
-        spec, time = self.target.spec, moment_text(load_time)
-        live, marks = self._begin(snapshot, whole=bool(spec.overwritten))
-        revision = plan_merge(
-            live, snapshot, spec, time, partial=partial, highest_key=marks.highest_key
-        )
-        self._check_order(revision, time, marks)
-        self._check_deletes(revision.counts)
+        """Do all of ``load`` short of publishing. The ``notes`` are published with the history."""
+        time = moment_text(load_time)
+        stored, marks = self._stored(whole=bool(self.target.spec.overwritten))
+        if isinstance(source, DataFrame):
+            snapshot, bad_lines = pinned(source), 0
+        else:
+            snapshot, bad_lines, incomplete = source.snapshot(is_first_load=stored is None)
+            partial = partial or incomplete
+        spec, live = self._spec_for(snapshot), self._fitted(stored, snapshot)
+        if self.allow_missing_columns:
+            vanished = no_rows(live).drop(*spec.metadata, *snapshot.columns)
+            snapshot = snapshot.unionByName(vanished, allowMissingColumns=True)
+
+        rules = {"partial": partial, "allow_backdating": self.allow_backdating}
+        revision = plan_merge(live, snapshot, spec, time, marks=marks, **rules)
+        counts = replace(revision.counts, bad_lines=bad_lines)
+        self._check_deletes(counts)
         rejected = _rejected(revision, snapshot.withColumn(AT, spec.at(time)))
         history = self._while_setting_aside(rejected, time, revision.history)
         if spec.overwritten:
-            self.target.stage(overwrite_columns(history, snapshot, spec, like=live), (time,))
+            history = overwrite_columns(history, snapshot, spec, like=live)
+            self.target.stage(history, (time,), **notes(counts))
+        elif counts.changed or stored is None or live.columns != stored.columns:
+            self.target.stage_live(history, (time,), **notes(counts))
         else:
-            self.target.stage_live(history, (time,))
-        return revision.counts
+            self.target.stage_unchanged(live, (time,), **notes(counts))
+        return counts
 
     def catch_up(
         self, snapshots: DataFrame, taken_at: str, times: Sequence[str] | None = None
@@ -104,7 +116,7 @@ class Loader:
         chooses among them; by default all are taken. Those already loaded are skipped.
         """
         self._refuse_per_snapshot_settings("catching up")
-        marks = self.marks()
+        snapshots, marks = pinned(snapshots), self.marks()
         times = snapshot_times(snapshots, taken_at) if times is None else sorted(times)
         due = tuple(time for time in times if not marks.has_loaded(time))
         if not due:
@@ -119,7 +131,8 @@ class Loader:
         live, marks = self._begin(snapshots.drop(taken_at))
         rows = timed(taken(snapshots, taken_at, due), taken_at, spec)
         revision = plan_backlog(live, rows, spec, due, marks.highest_key)
-        self._check_order(revision, due[0], marks)
+        if revision.counts.changed and not self.allow_backdating:
+            marks.require_later(due[0])
         history = self._while_setting_aside(_rejected(revision, rows), due[-1], revision.history)
         self.target.stage_live(history, due)
         self.target.publish()
@@ -135,7 +148,7 @@ class Loader:
         if not isinstance(self.target, FolderHistory):
             raise TypeError("only a FolderHistory knows which snapshots were loaded")
         self.target.publish()
-        spec, time = self.target.spec, moment_text(time)
+        spec, time, snapshots = self.target.spec, moment_text(time), pinned(snapshots)
         later = [load for load in self.target.loads if load > time]
         if not later:
             self.load(snapshot_at(snapshots, taken_at, time), time)
@@ -150,13 +163,13 @@ class Loader:
     def apply_feed(self, changes: DataFrame, feed: FeedSpec, label: str) -> ChangeCounts:
         """Extend the history from a change feed; ``label`` names its part of the quarantine."""
         self._refuse_per_snapshot_settings("applying a feed")
-        spec = self.target.spec
+        spec, changes = self.target.spec, pinned(changes)
         source = changes.select(*map(column, feed.source_columns(changes)))
         live, marks = self._begin(source)
         stored = self._fitted(self.target.read(), source) if self.target.exists() else live
         screened = screen_feed(stored, changes, spec, feed)
         revision = plan_feed(live, screened, spec, feed, marks.highest_key)
-        rejected = screened.dropna(subset=FAULT)
+        rejected = screened.dropna(subset=FAULT).distinct()
         if self.quarantine is None and rejected.isEmpty():
             rejected = None
         self.target.stage_live(self._while_setting_aside(rejected, label, revision.history))
@@ -180,17 +193,28 @@ class Loader:
             raise RejectedRows(f"the load {label} has rows to reject, but no quarantine")
         self.quarantine.put(label, rejected)
 
-    def _begin(self, source: DataFrame, whole: bool = False) -> tuple[DataFrame, Marks]:
+    def _begin(self, source: DataFrame) -> tuple[DataFrame, Marks]:
+        stored, marks = self._stored()
+        return self._fitted(stored, source), marks
+
+    def _stored(self, whole: bool = False) -> tuple[DataFrame | None, Marks]:
         self.target.publish()
         if not self.target.exists():
-            return empty_history(source, self.target.spec), Marks()
-        stored = self.target.read() if whole else self.target.live()
-        return self._fitted(stored, source), self.target.marks()
+            return None, Marks()
+        return self.target.read() if whole else self.target.live(), self.target.marks()
 
-    def _fitted(self, stored: DataFrame, source: DataFrame) -> DataFrame:
-        if not self.allow_new_columns:
+    def _spec_for(self, source: DataFrame) -> DimensionSpec:
+        spec = self.target.spec
+        if not self.allow_missing_columns:
+            return spec
+        return replace(spec, tracked=[name for name in spec.tracked if name in source.columns])
+
+    def _fitted(self, stored: DataFrame | None, source: DataFrame) -> DataFrame:
+        if stored is not None and not self.allow_new_columns:
             return stored
-        template = empty_history(source, self.target.spec)
+        template = empty_history(source, self._spec_for(source))
+        if stored is None:
+            return template
         return stored.unionByName(template.drop(*stored.columns), allowMissingColumns=True)
 
     def _while_setting_aside(
@@ -203,11 +227,6 @@ class Loader:
         history, _ = concurrently(spark, build, lambda: self.set_aside(label, rejected))
         return history
 
-    def _check_order(self, revision: Revision, time: str, marks: Marks) -> None:
-        reached = max(filter(None, [marks.last_change, marks.last_load]), default="")
-        if revision.counts.changed and time <= reached and not self.allow_backdating:
-            raise StaleLoad(f"a load at {time} cannot change a history that has reached {reached}")
-
     def _check_deletes(self, counts: ChangeCounts) -> None:
         if self.max_delete_share is None:
             return

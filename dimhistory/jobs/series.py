@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from dimhistory.errors import TooManyDeletes
 from dimhistory.functions.columns import column, packed, quoted
 from dimhistory.functions.times import Moment, moment_text, time_text
-from dimhistory.jobs.load import Loader
+from dimhistory.jobs.load import Loader, Source
 from dimhistory.operators.backlog import each_snapshot, snapshot_at, snapshot_times
 from dimhistory.operators.revision import ChangeCounts
 from dimhistory.runtime import concurrently, small_frame
+from dimhistory.sources.folder import AWAITS
 
 LOADED = "LOADED"
 HELD = "HELD"
 REFUSED = "REFUSED"
 
+# The note in which a history keeps a log row for each delivery that it has loaded.
+_ARRIVALS = "arrivals"
+
 _SERIES_LOG = "status string, open_before long, absent long, open_after long"
 _ARRIVAL_LOG = (
     "delivery_id long, status string, inserted long, updated long, deleted long, unchanged long,"
@@ -60,18 +64,28 @@ def load_on_arrival(
 
     A delivery is ``REFUSED``, and leaves the target untouched, unless its snapshot is later than
     every one loaded before. A delivered snapshot without rows closes every open version.
+    Each log row is published with its load, so a stopped or repeated run gives the same log.
 
     Args:
         deliveries: A ``delivery_id``, the ``taken_at`` of its snapshot and its ``received_at``.
     """
     loader.start(snapshots.drop(taken_at))
-    log, versions = [], loader.target.read().count()
+    target = loader.target
+    versions = target.read().count()
+
+    def with_log_row(delivery_id: int, time: str, counts: ChangeCounts) -> dict[str, dict]:
+        actions = counts.inserted, counts.updated, counts.deleted, counts.unchanged, counts.rejected
+        row = delivery_id, LOADED, *actions, versions + counts.inserted + counts.updated
+        return {_ARRIVALS: {**target.notes.get(_ARRIVALS, {}), time: row}}
+
     for time, delivery_id in _first_deliveries(deliveries, taken_at):
-        if not loader.marks().has_loaded(time):
-            counts = loader.load(snapshot_at(snapshots, taken_at, time), time)
+        last_logged = max(target.notes.get(_ARRIVALS, {}), default="")
+        if time > last_logged and not loader.marks().has_loaded(time):
+            snapshot = snapshot_at(snapshots, taken_at, time)
+            counts = loader.stage(snapshot, time, notes=partial(with_log_row, delivery_id, time))
+            target.publish()
             versions += counts.inserted + counts.updated
-            actions = counts.inserted, counts.updated, counts.deleted, counts.unchanged
-            log.append((delivery_id, LOADED, *actions, counts.rejected, versions))
+    log = list(target.notes.get(_ARRIVALS, {}).values())
     loaded = small_frame(snapshots.sparkSession, log, _ARRIVAL_LOG)
     delivered = deliveries.select("delivery_id", column(taken_at))
     return delivered.join(loaded, "delivery_id", "left").fillna({"status": REFUSED})
@@ -93,16 +107,24 @@ def splice_on_arrival(
 
 def load_together(
     spark: SparkSession,
-    loads: Mapping[str, tuple[Loader, DataFrame]],
+    loads: Mapping[str, tuple[Loader, Source]],
     load_time: Moment | None = None,
 ) -> dict[str, ChangeCounts]:
     """Load a snapshot into each of several named dimensions, side by side and at one time.
 
-    None is published before all are staged.
+    Their drafts count only from one decision, made when all are staged. If a load is refused or
+    the run stops before that, none is ever published; if it stops later, the next run does it.
     """
-    time = moment_text(load_time)
-    stages = [partial(loader.stage, snapshot, time) for loader, snapshot in loads.values()]
+    if not loads:
+        return {}
+    time, (first, _) = moment_text(load_time), next(iter(loads.values()))
+    decision = first.target.table.journal.new_decision()
+    stages = [
+        partial(loader.stage, source, time, notes=lambda _: {AWAITS: decision.path})
+        for loader, source in loads.values()
+    ]
     counts = concurrently(spark, *stages)
+    decision.make()
     for loader, _ in loads.values():
         loader.target.publish()
     return dict(zip(loads, counts, strict=True))

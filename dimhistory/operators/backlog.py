@@ -22,13 +22,19 @@ from dimhistory.operators.versions import closed_versions, roll_back
 from dimhistory.runtime import checkpoint
 from dimhistory.spec import DimensionSpec
 
+# Hourly snapshots for ten years stay below this; a time that differs from row to row does not.
+_MOST_SNAPSHOTS = 100_000
+
 
 def snapshot_times(snapshots: DataFrame, taken_at: str) -> list[str]:
     """The times at which the snapshots were taken, ascending: one entry per snapshot."""
     value, time = column(taken_at), time_text(column(taken_at))
     # ``taken`` must find the rows again by this text, or their snapshot would seem empty.
     is_exact = time.cast(snapshots.schema[taken_at].dataType) == value
-    found = snapshots.select(value).distinct().select(time, is_exact).collect()
+    times = snapshots.select(value).distinct().select(time, is_exact)
+    found = times.orderBy(time).limit(_MOST_SNAPSHOTS + 1).collect()
+    if len(found) > _MOST_SNAPSHOTS:
+        raise ValueError(f"{taken_at} has over {_MOST_SNAPSHOTS} values, so it names no snapshots")
     if not all(exact for _, exact in found):
         raise ValueError(f"{taken_at} must hold a date, or a time in whole seconds, in every row")
     return sorted(text for text, _ in found)

@@ -18,7 +18,7 @@ from dimhistory.operators.revision import AT, UNTIL, Revision
 from dimhistory.operators.screening import FAULT
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.versions import last_boundary, stamp_closed, stamp_open
-from dimhistory.runtime import checkpoint
+from dimhistory.runtime import checkpoint, weighed
 from dimhistory.spec import DimensionSpec, FeedSpec
 
 UNUSABLE = "UNUSABLE"
@@ -39,7 +39,7 @@ def last_change(value: Column, feed: FeedSpec) -> Column:
 def screen_feed(
     history: DataFrame, changes: DataFrame, spec: DimensionSpec, feed: FeedSpec
 ) -> DataFrame:
-    """The distinct changes, checkpointed, with a ``FAULT`` on those that cannot be applied.
+    """The changes, checkpointed, with a ``FAULT`` on those that cannot be applied.
 
     A change is too old unless its second is after every start and end stored for its key.
     """
@@ -52,8 +52,8 @@ def screen_feed(
     fault = F.when(~is_usable(spec.keys, feed), UNUSABLE).when(
         spec.time_of(column(feed.changed_at)) <= column("__settled"), TOO_OLD
     )
-    distinct = changes.distinct()
-    joined = join_lookup(distinct, settled, spec.keys, "left", [feed.change_id], like=changes)
+    settled, weight = weighed(settled)
+    joined = join_lookup(changes, settled, spec.keys, "left", [feed.change_id], weight=weight)
     return checkpoint(joined.select(*columns(changes.columns), fault.alias(FAULT)))
 
 

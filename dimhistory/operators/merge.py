@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.errors import RejectedRows
 from dimhistory.functions.columns import (
     column,
     columns,
@@ -13,13 +14,14 @@ from dimhistory.functions.columns import (
     project_like,
     require_same_columns,
 )
-from dimhistory.functions.times import Moment
+from dimhistory.functions.times import Moment, moment_text
 from dimhistory.operators.changes import ACTION, compared_columns, detect_changes
-from dimhistory.operators.numbering import number_rows
+from dimhistory.operators.marks import Marks
 from dimhistory.operators.revision import AT, UNTIL, Revision
 from dimhistory.operators.screening import accepted_rows
 from dimhistory.operators.skew import join_lookup
-from dimhistory.operators.versions import stamp_open
+from dimhistory.operators.versions import empty_history
+from dimhistory.runtime import pinned
 from dimhistory.spec import DimensionSpec
 
 
@@ -29,11 +31,15 @@ def check_fit(history: DataFrame, source: DataFrame, spec: DimensionSpec) -> Non
     spec.check_source(source.columns)
 
 
-def initial_load(snapshot: DataFrame, spec: DimensionSpec, load_time: Moment) -> DataFrame:
-    """The first history: one open version per accepted key, numbered from 1 by ascending key."""
-    spec.check_source(snapshot.columns)
-    numbered = number_rows(accepted_rows(snapshot, spec.keys), spec.keys, spec.surrogate_key)
-    return stamp_open(numbered, spec, spec.at(load_time))
+def initial_load(
+    snapshot: DataFrame, spec: DimensionSpec, load_time: Moment, *, skip_rejected: bool = False
+) -> DataFrame:
+    """The first history: one open version per key, numbered from 1 by ascending key.
+
+    Null keys and keys with conflicting rows raise ``RejectedRows``, unless ``skip_rejected``.
+    """
+    revision = plan_merge(empty_history(snapshot, spec), snapshot, spec, load_time, marks=Marks())
+    return _history_of(revision, skip_rejected)
 
 
 def plan_merge(
@@ -43,19 +49,29 @@ def plan_merge(
     load_time: Moment,
     *,
     partial: bool = False,
-    highest_key: int | None = None,
+    allow_backdating: bool = False,
+    marks: Marks | None = None,
 ) -> Revision:
     """Work out what a snapshot does to a history at ``load_time``.
 
     A key without an open version is inserted, an absent key is closed unless the snapshot is
     ``partial``, and a key whose tracked columns changed is closed and opened again. Null keys
-    and keys with conflicting rows are rejected, and their history stays as it is.
+    and keys with conflicting rows are counted as rejected, and their history stays as it is.
+
+    Args:
+        allow_backdating: Whether a change may come at a time that is not after every stored start
+            and end. That can give empty or inverted intervals, so by default it is a ``StaleLoad``.
+        marks: Those of the whole history, if known. Otherwise it is scanned for them, and a null
+            key, time or flag in it raises ``DamagedHistory``.
     """
     check_fit(history, snapshot, spec)
-    at = spec.at(load_time)
+    marks, at = marks or Marks.of(history, spec), spec.at(load_time)
     changes = detect_changes(compared_columns(history, spec), snapshot, spec, partial)
     steps = changes.withColumns({AT: at, UNTIL: null_like(at)})
-    return Revision(history, steps, spec, highest_key, numbering=[ACTION])
+    revision = Revision(history, steps, spec, marks.highest_key, [ACTION], marks == Marks())
+    if revision.counts.changed and not allow_backdating:
+        marks.require_later(moment_text(load_time))
+    return revision
 
 
 def merge_snapshot(
@@ -65,10 +81,25 @@ def merge_snapshot(
     load_time: Moment,
     *,
     partial: bool = False,
+    allow_backdating: bool = False,
+    skip_rejected: bool = False,
 ) -> DataFrame:
-    """The whole history after ``plan_merge``, with the overwritten columns brought up to date."""
-    merged = plan_merge(history, snapshot, spec, load_time, partial=partial).history()
-    return overwrite_columns(merged, snapshot, spec, like=history)
+    """The whole history after ``plan_merge``, with the overwritten columns brought up to date.
+
+    Null keys and keys with conflicting rows raise ``RejectedRows``, unless ``skip_rejected``.
+    """
+    if spec.overwritten:
+        snapshot = pinned(snapshot)
+    revision = plan_merge(
+        history, snapshot, spec, load_time, partial=partial, allow_backdating=allow_backdating
+    )
+    return overwrite_columns(_history_of(revision, skip_rejected), snapshot, spec, like=history)
+
+
+def _history_of(revision: Revision, skip_rejected: bool) -> DataFrame:
+    if revision.counts.faults and not skip_rejected:
+        raise RejectedRows(f"{revision.counts.faults} keys are null or have conflicting rows")
+    return revision.history()
 
 
 def overwrite_columns(

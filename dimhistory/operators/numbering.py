@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import columns, constant_array
+from dimhistory.operators.skew import may_broadcast
 from dimhistory.runtime import checkpoint, observed
 
 # ``monotonically_increasing_id`` counts rows in its lower 33 bits, under the partition number.
@@ -19,18 +20,36 @@ _ROW_IN_PARTITION = f"__place & {2**33 - 1}"
 _HISTOGRAM_BINS = 1_000_000
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    after: int = 0,
+    *,
+    at_most: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Add the column ``name``, counting without gaps from ``after + 1`` by ascending ``order``.
 
     ``row_number`` over the whole table would run in one task. Instead the rows are sorted into
     ranges, each range counts its own rows, and the sizes of the ranges before it are added.
     The sorted rows are checkpointed, because a second run of the sort could choose other ranges;
     every use of the result therefore sees the same numbers.
+
+    Args:
+        at_most: A bound on the rows of the checkpoint that ``rows`` are read from, if counted.
+            So few that they could be broadcast are sorted by one task, at no job of their own.
+        keep: What makes the checkpoint.
     """
+    if at_most is not None and may_broadcast(rows, at_most):
+        in_order = rows.coalesce(1).sortWithinPartitions(columns(order))
+        counted = in_order.withColumn("__place", F.monotonically_increasing_id())
+        return counted.withColumn(name, F.expr(_ROW_IN_PARTITION) + after + 1).drop("__place")
+
     placed = rows.orderBy(columns(order)).withColumn("__place", F.monotonically_increasing_id())
     histogram = F.expr(f"histogram_numeric({_PARTITION}, {_HISTOGRAM_BINS})")
     placed, seen = observed(placed, ranges=histogram)
-    placed = checkpoint(placed)
+    placed = keep(placed)
 
     sizes = {partition: int(size) for partition, size in seen.get["ranges"] or []}
     offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after)

@@ -37,13 +37,16 @@ from dimhistory.spec import DimensionSpec
 AT = "__at"
 UNTIL = "__until"
 
+_NUMBER = "__number"
+
 
 @dataclass(frozen=True)
 class ChangeCounts:
     """How many keys each action of a snapshot touches; for several times, summed over them.
 
     ``rejected`` counts keys with conflicting rows, and ``null_keys`` the distinct keys with a
-    null in them. ``open_before`` counts the keys met that had an open version.
+    null in them. ``open_before`` counts the keys met that had an open version, and
+    ``bad_lines`` the lines of a CSV source that gave no row.
     """
 
     inserted: int
@@ -53,6 +56,7 @@ class ChangeCounts:
     rejected: int
     null_keys: int
     open_before: int
+    bad_lines: int = 0
 
     @property
     def open_after(self) -> int:
@@ -78,6 +82,8 @@ class Revision:
         highest_key: The highest surrogate key issued so far; by default that of ``history``.
         numbering: What orders new versions ahead of their business key. ``INSERT`` sorts
             before ``UPDATE``.
+        mostly_new: Whether nearly every step opens a version, as in a first load. The keys are
+            then issued on the way to the checkpoint, which saves a second one.
     """
 
     def __init__(
@@ -87,15 +93,26 @@ class Revision:
         spec: DimensionSpec,
         highest_key: int | None = None,
         numbering: Sequence[str] = (AT, ACTION),
+        mostly_new: bool = False,
     ):
         self.spec = spec
         self._history = history
-        self._highest_key = highest_key
-        self._numbering = numbering
+        self._given_highest_key = highest_key
+        self._order = [*numbering, *spec.keys]
         self._columns = [*spec.source_columns(history), *spec.metadata]
 
+        steps = steps.select(*columns(spec.keys), ACTION, AT, UNTIL, AFTER, OPEN_COUNT, FAULT)
+        if mostly_new:
+            steps = steps.withColumn("__opens_none", ~column(ACTION).isin(INSERT, UPDATE))
+            order = ["__opens_none", *self._order]
+            self._steps = number_rows(steps, order, _NUMBER, self._highest_key, keep=self._record)
+        else:
+            self._steps = self._record(steps)
+
+    def _record(self, steps: DataFrame) -> DataFrame:
+        """Checkpoint the steps that do something, and count all of them on the way."""
         steps, seen = observed(
-            steps.select(*columns(spec.keys), ACTION, AT, UNTIL, AFTER, OPEN_COUNT, FAULT),
+            steps,
             inserted=F.expr(f"count_if({ACTION} = '{INSERT}')"),
             updated=F.expr(f"count_if({ACTION} = '{UPDATE}')"),
             deleted=F.expr(f"count_if({ACTION} = '{DELETE}')"),
@@ -104,13 +121,20 @@ class Revision:
             null_keys=F.expr(f"count_if({FAULT} = '{NULL_KEY}')"),
             open_before=F.count(OPEN_COUNT),
             most_open=F.max(OPEN_COUNT),
-            key_weight=F.max(row_weight(steps.select(columns(spec.keys)))),
+            key_weight=F.max(row_weight(steps.select(columns(self.spec.keys)))),
         )
-        self._steps = checkpoint(steps.where(column(ACTION) != NOCHANGE))
+        steps = checkpoint(steps.where(column(ACTION) != NOCHANGE))
         metrics = dict(seen.get)
         self._most_open = metrics.pop("most_open") or 0
         self._key_weight = metrics.pop("key_weight") or 0
         self.counts = ChangeCounts(**metrics)
+        return steps
+
+    @cached_property
+    def _highest_key(self) -> int:
+        if self._given_highest_key is not None:
+            return self._given_highest_key
+        return self._history.agg(versions.highest_key(self.spec)).first()[0]
 
     def history(self) -> DataFrame:
         """The history after the load. Versions that were closed before pass through unshuffled."""
@@ -163,23 +187,23 @@ class Revision:
         )
         return versions.stamp_closed(marked, spec, column(AT))
 
-    def unnumbered(self) -> DataFrame:
+    def unnumbered(self, *carried: str) -> DataFrame:
         """The new versions, with their ``ACTION`` but no surrogate key yet."""
-        rows = with_action(self._steps, INSERT, UPDATE).select(f"{AFTER}.*", ACTION, AT, UNTIL)
+        rows = with_action(self._steps, INSERT, UPDATE)
+        rows = rows.select(f"{AFTER}.*", ACTION, AT, UNTIL, *carried)
         opened = versions.stamp_open(rows, self.spec, column(AT))
         return versions.stamp_closed(opened, self.spec, column(UNTIL)).drop(UNTIL)
 
     @cached_property
     def opened(self) -> DataFrame:
         """The new versions, numbered on from the highest key, with their ``ACTION``."""
-        spec, base = self.spec, self._highest_key
-        if base is None:
-            base = self._history.agg(versions.highest_key(spec)).first()[0]
-        if not self.counts.inserted + self.counts.updated:
-            none = no_rows(self.unnumbered())
-            return none.withColumn(spec.surrogate_key, F.lit(None).cast("long"))
-        order = [*self._numbering, *spec.keys]
-        return number_rows(self.unnumbered(), order, spec.surrogate_key, base)
+        key, counts = self.spec.surrogate_key, self.counts
+        if _NUMBER in self._steps.columns:
+            return self.unnumbered(_NUMBER).withColumnRenamed(_NUMBER, key)
+        if not counts.inserted + counts.updated:
+            return no_rows(self.unnumbered()).withColumn(key, F.lit(None).cast("long"))
+        steps = counts.changed + counts.faults
+        return number_rows(self.unnumbered(), self._order, key, self._highest_key, at_most=steps)
 
     def _stored(self, rows: DataFrame, *extra: str) -> DataFrame:
         return rows.select(columns([*self._columns, *extra]))

@@ -29,7 +29,7 @@ def ingest_csv_snapshot(spark: SparkSession, data_dir: str, strict: bool = False
     If ``strict``, a malformed id fails the job before either table is written.
     """
     work = Workspace(spark)
-    return replace(work.extract(data_dir), strict=strict).land(work.table(SOURCE))
+    return replace(work.extract(data_dir), strict=strict).land(work.table(SOURCE)).rows
 
 
 def ingest_headerless_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every delivered line that cannot be loaded, with its place and the reason."""
     lines = read_table(spark, data_dir, "employee_csv_lines")
     checked = line_tables.with_header_check(lines, ["delivery", "file_name"], EXTRACT)
-    judged = csv_files.judge_lines(checked, EXTRACT, F.col("delivery") == FIRST_DELIVERY)
+    parsed = csv_files.parse_lines(checked, EXTRACT)
+    judged = csv_files.judge_lines(parsed, F.col("delivery") == FIRST_DELIVERY)
     rejected = csv_files.rejected_lines(judged).select("file_name", "line_no", "line", "reason")
     return Workspace(spark).store("rejected_lines", rejected)
 
@@ -63,7 +64,7 @@ def employees_through_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table as a reader without a schema sees its CSV: named by the header, as text."""
     path = Workspace(spark).path("employees")
     csv_files.write_csv(read_table(spark, data_dir, "employees"), path)
-    return csv_files.read_csv(spark, path)
+    return csv_files.read_export(spark, path)
 
 
 def line_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, renamed, union_all
+from dimhistory.jobs.ingest import SeededTable
 from dimhistory.jobs.load import load_dimension
 from dimhistory.jobs.series import load_on_arrival, load_series, load_together, splice_on_arrival
 from dimhistory.operators.backlog import each_snapshot
@@ -48,7 +49,7 @@ def first_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run from end to end: CSV files become the source table and then the history."""
     work = Workspace(spark)
     loader = work.loader()
-    loader.load_table(work.table(SOURCE), FIRST_LOAD_TIME, seed=work.extract(data_dir))
+    loader.load(SeededTable(work.table(SOURCE), work.extract(data_dir)), FIRST_LOAD_TIME)
     return loader.target.read()
 
 

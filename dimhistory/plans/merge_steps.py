@@ -80,7 +80,7 @@ def numbered_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each id on either side, its open versions and whether the snapshot has it."""
     history, snapshot = read_history(spark, data_dir), read_table(spark, data_dir, "employees")
-    return changes.align(history, snapshot, EMPLOYEE).select(
+    return changes.align(history, snapshot.dropna(subset="id"), EMPLOYEE).select(
         "id",
         column(BEFORE, "sk_id"),
         F.coalesce(OPEN_COUNT, F.lit(0)).alias("open_versions"),
@@ -92,7 +92,7 @@ def actions_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's action as a load that compares plain fingerprints would choose it."""
     history, snapshot = read_history(spark, data_dir), read_table(spark, data_dir, "employees")
     found = changes.detect_changes(history, snapshot, replace(EMPLOYEE, comparison="fingerprint"))
-    return found.select("id", column(ACTION).alias("action"))
+    return found.dropna(subset="id").select("id", column(ACTION).alias("action"))
 
 
 def rows_to_open(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,8 @@ def initial_load_with_timestamps(spark: SparkSession, data_dir: str) -> DataFram
     Many clients, pandas among them, cannot hold a timestamp in the year 9999.
     """
     typed = replace(EMPLOYEE, validity="timestamp")
-    history = initial_load(read_table(spark, data_dir, "employees"), typed, LOAD_TIME)
+    snapshot = read_table(spark, data_dir, "employees")
+    history = initial_load(snapshot, typed, LOAD_TIME, skip_rejected=True)
     return history.withColumn(typed.valid_to, column(typed.valid_to).cast("string"))
 
 
@@ -142,5 +143,5 @@ def _change_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revision(spark: SparkSession, data_dir: str) -> Revision:
-    snapshot = read_table(spark, data_dir, "employees")
-    return plan_merge(read_history(spark, data_dir), snapshot, EMPLOYEE, LOAD_TIME)
+    history, snapshot = read_history(spark, data_dir), read_table(spark, data_dir, "employees")
+    return plan_merge(history, snapshot, EMPLOYEE, LOAD_TIME, allow_backdating=True)

@@ -54,12 +54,11 @@ FROM (SELECT DISTINCT employee_id, entry_id FROM timesheets)
 ALIGNED_SIDES = """
 SELECT id, max(sk_id) AS sk_id, count(sk_id) AS open_versions, bool_or(sk_id IS NULL) AS in_snapshot
 FROM (SELECT id, sk_id FROM employee_history WHERE flag UNION ALL SELECT id, NULL FROM employees)
-GROUP BY id
+WHERE id IS NOT NULL GROUP BY id
 """
 
 ACTIONS_BY_FINGERPRINT = f"""
 SELECT id, action FROM ({actions(HISTORY, "SELECT * FROM employees", _SAME_FINGERPRINT)})
-UNION SELECT id, 'REJECTED' FROM employees WHERE id IS NULL
 """
 
 ROWS_TO_OPEN = f"""

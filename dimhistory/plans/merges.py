@@ -51,8 +51,9 @@ def merge_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge by upserting only the versions that close or open, and return those."""
     loader = Workspace(spark).adopt(read_history(spark, data_dir))
     target, snapshot = loader.target, read_table(spark, data_dir, "employees")
-    highest_key = target.marks().highest_key
-    revision = plan_merge(target.live(), snapshot, EMPLOYEE, LOAD_TIME, highest_key=highest_key)
+    revision = plan_merge(
+        target.live(), snapshot, EMPLOYEE, LOAD_TIME, allow_backdating=True, marks=target.marks()
+    )
     rejected = revision.rejected_rows(snapshot.withColumn(AT, EMPLOYEE.at(LOAD_TIME)))
     delta, _ = concurrently(
         spark,

@@ -1,5 +1,6 @@
 """The results of ``stores`` in DuckDB SQL."""
 
+from dimhistory.plans.extracts_sql import INGEST_HEADERLESS_CSV, JUDGED_LINES
 from dimhistory.plans.loads_sql import FIRST_RUN_FROM_CSV, INITIAL_LOAD
 from dimhistory.plans.merges_sql import MERGE_SNAPSHOT
 from dimhistory.plans.workforce_sql import HISTORY, LOAD_TIME, SOURCE_COLUMNS, merge
@@ -17,6 +18,18 @@ WITH first_run AS MATERIALIZED ({MERGE_SNAPSHOT})
 SELECT * FROM ({merge(_FIRST_RUN, _SNAPSHOT, "'2024-01-02 00:00:00'")})
 """
 
+_HAS_BAD_LINES = f"EXISTS (FROM ({JUDGED_LINES}) WHERE delivery = 'update' AND reason IS NOT NULL)"
+_THIRD_RUN = merge(
+    "SELECT * FROM two_runs",
+    INGEST_HEADERLESS_CSV,
+    "'2024-01-15 00:00:00'",
+    closing=f"'UPDATE', if({_HAS_BAD_LINES}, 'UPDATE', 'DELETE')",
+)
+
+LOAD_JOB_FROM_SETTINGS = f"""
+WITH two_runs AS MATERIALIZED ({CSV_THEN_SNAPSHOT_LOADS}) SELECT * FROM ({_THIRD_RUN})
+"""
+
 QUERY_AS_SOURCE = """
 SELECT id, count(*) AS versions, count(*) FILTER (flag) AS open_versions,
        min(sk_id) AS first_sk_id, max(sk_id) AS last_sk_id

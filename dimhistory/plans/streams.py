@@ -21,13 +21,13 @@ from dimhistory.plans.workforce import (
     read_history,
     read_table,
 )
-from dimhistory.sources import line_tables
+from dimhistory.sources.line_tables import LineFiles
 from dimhistory.streaming.changes import BurstStream, CurrentStateStream, FeedMonitorStream
 from dimhistory.streaming.csv_drop import CsvDrop
 from dimhistory.streaming.facts import DailyTotalsStream
 from dimhistory.streaming.history import ChangeHistoryStream
 from dimhistory.streaming.runner import DropFolder, replay
-from dimhistory.streaming.sinks import TotalsTable, UpsertTable
+from dimhistory.streaming.sinks import LogTable, TotalsTable, UpsertTable
 from dimhistory.streaming.snapshots import SnapshotStream
 
 
@@ -43,26 +43,15 @@ def stream_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files of each delivery from a drop folder, and account for every file."""
-    work, drop, file = Workspace(spark), DropFolder(spark), ["delivery", "file_name"]
-    lines = read_table(spark, data_dir, "employee_csv_lines")
-    line_tables.write_files(lines, file, drop.waiting, EXTRACT, F.col("delivery") == FIRST_DELIVERY)
+    work, drop = Workspace(spark), DropFolder(spark)
+    files = LineFiles(drop.waiting, ["delivery", "file_name"])
+    files.write(read_table(spark, data_dir, "employee_csv_lines"), EXTRACT)
 
-    path = F.col("file")
-    has_header = line_tables.file_value(path, "delivery") == FIRST_DELIVERY
-    job = CsvDrop(EXTRACT, has_header, *map(work.table, ("landing", "quarantine", "account")))
+    tables = [LogTable(spark, work.path(name)) for name in ("landing", "quarantine", "account")]
+    job = CsvDrop(EXTRACT, files.has("delivery", FIRST_DELIVERY), *tables, origin=files)
     drop.deliver(lambda run: job.start(spark, drop.watched, run))
-
-    copied_headers = F.count_if(F.col("refused") & line_tables.repeats_header(path))
-    return (
-        job.account.read()
-        .groupBy(*(line_tables.file_value(path, name).alias(name) for name in file))
-        .agg(
-            F.sum("loaded_lines").alias("loaded_lines"),
-            (F.sum("rejected_lines") - copied_headers).alias("rejected_lines"),
-            F.min("min_id").alias("min_id"),
-            F.max("max_id").alias("max_id"),
-        )
-    )
+    figures = "loaded_lines", "rejected_lines", "min_id", "max_id"
+    return job.account.read().select(*files.file, *figures)
 
 
 def stream_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from dimhistory.jobs.ingest import CsvExtract
 from dimhistory.jobs.load import Loader
 from dimhistory.runtime import scratch_folder
-from dimhistory.sources import line_tables
 from dimhistory.sources.csv_files import CsvLayout
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory
+from dimhistory.sources.line_tables import LineFiles
 from dimhistory.spec import DimensionSpec, FactSpec, FeedSpec
 
 NAMES = ("first_name", "last_name")
@@ -45,10 +45,11 @@ LOAD_TIME = "2024-01-01 00:00:00"
 
 SNAPSHOT_DATE = "snapshot_date"
 
-# The job's own tables: the landed snapshot, the history, and the history's staging copy.
+# The job's own tables: the landed snapshot, the history, its staging copy, and bad CSV lines.
 SOURCE = "source_scd"
 TARGET = "dest_scd"
 STAGING_COPY = "incremental"
+REJECTED_LINES = "rejected_lines"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,6 +97,7 @@ class Workspace:
         """One delivery of ``employee_csv_lines`` as CSV files, with a quarantine for bad lines."""
         lines = read_table(self.spark, data_dir, "employee_csv_lines")
         lines = lines.where(F.col("delivery") == delivery)
-        path, has_header = self.path(delivery), delivery == FIRST_DELIVERY
-        line_tables.write_files(lines, ["file_name"], path, EXTRACT, F.lit(has_header))
-        return CsvExtract(self.spark, path, EXTRACT, has_header, self.table("rejected_lines"))
+        files, has_header = LineFiles(self.path(delivery), ["file_name"]), delivery == FIRST_DELIVERY
+        files.write(lines, EXTRACT)
+        rejected = self.table(REJECTED_LINES)
+        return CsvExtract(self.spark, files.path, EXTRACT, has_header, rejected, origin=files)

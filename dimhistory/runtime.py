@@ -110,6 +110,32 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` such that every action sees the same: a source that can change is read once.
+
+    Files are listed when they are opened, so they need no copy. Databases and connectors do, and
+    so does anything random or bound to the clock.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = plan.collectLeaves()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    varying = patterns.CURRENT_LIKE(), patterns.PLAN_EXPRESSION()
+    repeatable = plan.deterministic() and not any(map(plan.containsPattern, varying))
+    if repeatable and all(_is_fixed(leaves.apply(index)) for index in range(leaves.size())):
+        return rows
+    return stored(rows)
+
+
+def _is_fixed(leaf: Any) -> bool:
+    match leaf.nodeName():
+        case "LogicalRelation":
+            return leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"
+        case "LogicalRDD":
+            return leaf.rdd().isCheckpointed()
+        case name:
+            return name in ("LocalRelation", "OneRowRelation", "Range")
+
+
 def row_weight(rows: DataFrame) -> Column:
     """For how many narrow rows a row counts in memory: one, and more if its values are long."""
     return 1 + F.floor(variable_bytes(rows.schema) / _NARROW_ROW_BYTES)

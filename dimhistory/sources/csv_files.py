@@ -16,7 +16,7 @@ from dimhistory.files import Folder
 from dimhistory.functions.columns import all_of, column, columns
 from dimhistory.functions.csv_fields import field_text, split_record, typed_value
 from dimhistory.operators.skew import may_broadcast
-from dimhistory.runtime import checkpoint, weighed
+from dimhistory.runtime import stored, weighed
 
 RECORD = "record"
 
@@ -32,10 +32,11 @@ _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_EXPORT_LINE_END = "\n"
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
-    """Write a folder of CSV part files from which ``read_csv`` gets every value back.
+    """Write a folder of CSV part files from which ``read_export`` gets every value back.
 
     The folder appears only when it is complete. An earlier one at ``path`` is not deleted, but
     left beside it under the hidden name ``_<name>.superseded-<id>``.
@@ -43,7 +44,7 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     parent, name = posixpath.split(path.rstrip("/"))
     folder, run = Folder(rows.sparkSession, parent or "."), uuid4().hex
     writer = rows.write.options(**_EXACT_CSV)
-    writer.csv(folder / f"_{name}.new-{run}", header=header, lineSep="\n")
+    writer.csv(folder / f"_{name}.new-{run}", header=header, lineSep=_EXPORT_LINE_END)
     if folder.exists(name):
         folder.rename(name, f"_{name}.superseded-{run}")
     folder.rename(f"_{name}.new-{run}", name)
@@ -54,13 +55,13 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     header: bool = True,
-    line_end: str | None = "\n",
+    line_end: str | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
     """Read well-formed CSV files, failing on a record or header that does not fit.
 
     Without a ``schema`` the header gives the names and all columns are text. Without a header,
-    fields are taken by position. A ``line_end`` of ``None`` is detected. With ``multi_line``
+    fields are taken by position. The ``line_end`` is detected unless given. With ``multi_line``
     values may span lines, but each file is read by one task, which suits folders of part files.
     """
     # By default Spark reads quoted empty text as null too. A marker that no value equals stops it.
@@ -70,6 +71,11 @@ def read_csv(
     )
 
 
+def read_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read what ``write_csv`` wrote. Its line end is known, so those within values stay exact."""
+    return read_csv(spark, path, schema, line_end=_EXPORT_LINE_END)
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """What the lines of an extract must look like. Each line is one record.
@@ -89,49 +95,65 @@ class CsvLayout:
         return ",".join(self.schema.names)
 
 
+class Origin:
+    """How the files on disk relate to those that were delivered. Here they are the same."""
+
+    def restore(self, scanned: DataFrame) -> DataFrame:
+        """Scanned lines with the ``file``, ``first_line`` and ``line`` of their delivery."""
+        return scanned
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Rows with a restored ``file``, under the name by which people know it."""
+        return rows
+
+
 def scan_lines(
     reader: DataFrameReader | DataStreamReader, path: str, layout: CsvLayout
 ) -> DataFrame:
-    """The lines of all files under ``path``, with the file and the block that each came from."""
+    """The lines of all files under ``path``, with the file and the block that each came from.
+
+    ``first_line`` is the number with which the file on disk begins.
+    """
     text = reader.text(path, lineSep=layout.line_end, recursiveFileLookup=True)
     return text.selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_path AS file",
+        "1L AS first_line",
+        "_metadata.file_block_start AS block",
+        "value AS line",
     )
 
 
-def number_lines(scanned: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Give scanned lines their ``line_no``, and tell in ``header_ok`` if line 1 is the header.
+def screen_lines(scanned: DataFrame, layout: CsvLayout, has_header: Column) -> DataFrame:
+    """Parse scanned lines once, and give them their ``line_no``; see ``judge_lines`` for the rest.
 
     A large file is read by many tasks, a block each. Lines are counted within their block, and
     only the table of blocks is put in order, so no file has to pass through one task.
     """
-    lines = checkpoint(scanned.withColumn("place", F.monotonically_increasing_id()))
-    in_file = Window.partitionBy("file").orderBy("block")
+    placed = scanned.withColumn("place", F.monotonically_increasing_id())
+    lines, block = stored(parse_lines(placed, layout)), ["file", "first_line", "block"]
+    on_disk = Window.partitionBy("file", "first_line").orderBy("block")
+    delivered = Window.partitionBy("file").orderBy("first_line", "block")
     blocks = (
-        lines.groupBy("file", "block")
+        lines.groupBy(block)
         .agg(
             F.count("*").alias("lines"),
             F.min("place").alias("start"),
-            F.min_by(column("line") == layout.header, "place").alias("header_ok"),
-        )
-        .select(
-            "file",
-            "block",
-            (F.sum("lines").over(in_file) - F.expr("lines + start - 1")).alias("shift"),
-            F.first("header_ok").over(in_file).alias("header_ok"),
+            F.min_by("is_header", "place").alias("header_ok"),
         )
+        .withColumn("header_ok", F.first(F.expr("header_ok AND first_line = 1")).over(delivered))
+        .withColumn("shift", F.sum("lines").over(on_disk) - F.expr("lines + start - first_line"))
     )
     blocks, weight = weighed(blocks)
     blocks = F.broadcast(blocks) if may_broadcast(blocks, weight) else blocks
-    return lines.join(blocks, ["file", "block"]).selectExpr(
-        "file", "place + shift AS line_no", "line", "header_ok"
+    numbered = lines.join(blocks, block).selectExpr(
+        "file", "place + shift AS line_no", "line", "header_ok", "reason", RECORD
     )
+    return judge_lines(numbered, has_header)
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout, has_header: Column) -> DataFrame:
-    """Give each numbered line its typed ``RECORD`` or the ``reason`` why it cannot be loaded.
+def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Add each line's typed ``RECORD``, any ``reason`` against it, and whether it ``is_header``.
 
-    ``HEADER`` marks a right header, and ``BAD_HEADER`` all lines of a file with a wrong one.
     ``MALFORMED`` means broken quoting or a wrong number of fields. ``BAD_ID`` means that a key
     is empty or not of its type, and ``BAD_VALUE`` that another field is not of its type.
     """
@@ -145,9 +167,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout, has_header: Column) -> Data
         if field.name not in layout.keys and field.dataType.typeName() != "string"
     )
     reason = (
-        F.when(has_header & ~column("header_ok"), BAD_HEADER)
-        .when(has_header & (column("line_no") == 1), HEADER)
-        .when(~F.array_size(fields).eqNullSafe(len(texts)), MALFORMED)
+        F.when(~F.array_size(fields).eqNullSafe(len(texts)), MALFORMED)
         .when(~keys_fit, BAD_ID)
         .when(~others_fit, BAD_VALUE)
     )
@@ -163,8 +183,21 @@ def judge_lines(lines: DataFrame, layout: CsvLayout, has_header: Column) -> Data
         lines.withColumn("__fields", once(split_record(column("line"))))
         .withColumn("__text", once(named(texts)))
         .select(*columns(lines.columns), reason.alias("reason"), named(values).alias(RECORD))
-        .drop("header_ok")
+        .withColumn("is_header", column("line") == layout.header)
+    )
+
+
+def judge_lines(parsed: DataFrame, has_header: Column) -> DataFrame:
+    """Settle the ``reason`` of parsed lines that know their ``line_no`` and ``header_ok``.
+
+    ``HEADER`` marks a right header, and ``BAD_HEADER`` all lines of a file with a wrong one.
+    """
+    reason = (
+        F.when(has_header & ~column("header_ok"), BAD_HEADER)
+        .when(has_header & (column("line_no") == 1), HEADER)
+        .otherwise(column("reason"))
     )
+    return parsed.withColumn("reason", reason).drop("header_ok", "is_header")
 
 
 def good_records(judged: DataFrame) -> DataFrame:

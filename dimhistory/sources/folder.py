@@ -9,7 +9,9 @@ record into place is the only step that readers can notice. There is one writer
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -19,8 +21,14 @@ from pyspark.sql.types import StructType
 
 from dimhistory.files import Folder
 
+# A draft with this note counts only once the file that it names exists.
+AWAITS = "awaits"
+
 _SPLIT = "__part"
 
+# By table, the subfolders that this run has written. No others are ever deleted.
+_written_in_this_run: defaultdict[str, set[str]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -32,6 +40,22 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Decision:
+    """One file whose appearance makes the drafts of several tables count, all at once."""
+
+    spark: SparkSession
+    path: str
+
+    def make(self) -> None:
+        folder, name = posixpath.split(self.path)
+        Folder(self.spark, folder).write_text(name, "")
+
+    def is_made(self) -> bool:
+        folder, name = posixpath.split(self.path)
+        return Folder(self.spark, folder).exists(name)
+
+
 class FolderTable:
     """A table of named parts, which are added and replaced atomically."""
 
@@ -39,7 +63,15 @@ class FolderTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._commit = Commit()
-        self._own_writes: set[str] = set()
+
+    @property
+    def path(self) -> str:
+        return self._folder.absolute
+
+    @property
+    def journal(self) -> FolderTable:
+        """Where the drafts and notes of this table are recorded: in the table itself."""
+        return self
 
     @property
     def commit(self) -> Commit:
@@ -62,9 +94,15 @@ class FolderTable:
         if not self._folder.exists(name):
             return None
         try:
-            return Commit(**json.loads(self._folder.read_text(name)))
+            draft = Commit(**json.loads(self._folder.read_text(name)))
         except json.JSONDecodeError:
             return None
+        decision = draft.notes.get(AWAITS)
+        return draft if decision is None or Decision(self.spark, decision).is_made() else None
+
+    def new_decision(self) -> Decision:
+        """A decision, kept beside this table, that drafts of any table can be made to await."""
+        return Decision(self.spark, f"{self.path}/decisions/{uuid.uuid4().hex}")
 
     def exists(self) -> bool:
         return self.commit.number > 0
@@ -96,7 +134,8 @@ class FolderTable:
     def stage_parts(self, schema: StructType, parts: Mapping[str, str], **notes: Any) -> None:
         """Draft the next state from written subfolders. Notes not given again are kept."""
         last = self.commit
-        draft = Commit(last.number + 1, schema.jsonValue(), dict(parts), {**last.notes, **notes})
+        kept = {name: note for name, note in last.notes.items() if name != AWAITS}
+        draft = Commit(last.number + 1, schema.jsonValue(), dict(parts), kept | notes)
         self._folder.write_text(_record(draft.number, "draft"), json.dumps(asdict(draft)))
 
     def publish(self) -> None:
@@ -124,11 +163,11 @@ class FolderTable:
     def superseded(self) -> list[str]:
         """The paths under ``data`` that neither the table nor its draft uses any more."""
         writes = [f"data/{name}" for name in self._folder.list("data")]
-        return [self._folder / folder for folder in self._unused(writes)]
+        return [f"{self.path}/{folder}" for folder in self._unused(writes)]
 
     def remove_own_superseded(self) -> None:
-        """Delete the superseded subfolders that this very object wrote, and no others."""
-        for folder in self._unused(self._own_writes):
+        """Delete the superseded subfolders that this run wrote, and no others."""
+        for folder in self._unused(_written_in_this_run[self.path]):
             self._folder.remove(folder)
 
     def _unused(self, writes: Iterable[str]) -> list[str]:
@@ -141,7 +180,7 @@ class FolderTable:
 
     def _new_folder(self) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        self._own_writes.add(folder)
+        _written_in_this_run[self.path].add(folder)
         return folder
 
 

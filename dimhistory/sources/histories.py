@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimhistory.errors import DamagedHistory
-from dimhistory.functions.columns import any_null, column
-from dimhistory.operators.versions import highest_key, last_boundary
+from dimhistory.functions.columns import column
+from dimhistory.operators.marks import Marks, figures, refuse_damage
 from dimhistory.runtime import observed
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.tables import ReplaceableTable
@@ -19,31 +18,21 @@ _OPEN = "open"
 _CLOSED = "closed"
 
 
-@dataclass(frozen=True)
-class Marks:
-    """How far a history has come.
+class TableHistory:
+    """A history in one table of any store. A load scans it, and rewrites it whole if it changes.
 
-    Attributes:
-        highest_key: The highest surrogate key issued.
-        last_change: The latest start or end of a version, the open end aside.
-        last_load: The time of the latest load known to be complete.
+    With ``always_rewrite``, a load without changes rewrites it too, which refreshes a mirror.
     """
 
-    highest_key: int = 0
-    last_change: str | None = None
-    last_load: str | None = None
-
-    def has_loaded(self, time: str) -> bool:
-        """Whether a load at or after ``time`` is complete."""
-        return self.last_load is not None and time <= self.last_load
-
-
-class TableHistory:
-    """A history in one table of any store. Each load scans it and rewrites it whole."""
-
-    def __init__(self, table: ReplaceableTable, spec: DimensionSpec):
+    def __init__(self, table: ReplaceableTable, spec: DimensionSpec, always_rewrite: bool = False):
         self.table = table
         self.spec = spec
+        self.always_rewrite = always_rewrite
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What was noted with the published loads; a later note replaces one of its name."""
+        return self.table.journal.commit.notes
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -57,18 +46,22 @@ class TableHistory:
         return self.read()
 
     def marks(self) -> Marks:
-        figures = [figure.alias(name) for name, figure in self._figures().items()]
-        found = self.read().agg(*figures).first()
-        self._refuse_damage(found.damaged)
-        return Marks(found.highest_key, found.last_change, found.last_change)
+        return Marks.of(self.read(), self.spec)
 
-    def stage(self, history: DataFrame, loads: tuple[str, ...] = ()) -> None:
+    def stage(self, history: DataFrame, loads: tuple[str, ...] = (), **notes: Any) -> None:
         """Stage a replacement for all versions, as the outcome of loads at the given times."""
-        self.table.stage(history)
+        self.table.stage(history, **notes)
 
-    def stage_live(self, live: DataFrame, loads: tuple[str, ...] = ()) -> None:
+    def stage_live(self, live: DataFrame, loads: tuple[str, ...] = (), **notes: Any) -> None:
         """Stage a replacement for the ``live`` part, as the outcome of the given loads."""
-        self.stage(live, loads)
+        self.stage(live, loads, **notes)
+
+    def stage_unchanged(self, live: DataFrame, loads: tuple[str, ...] = (), **notes: Any) -> None:
+        """Stage the notes of loads that leave ``live`` as it is stored; no row is written."""
+        if self.always_rewrite:
+            self.stage_live(live, loads, **notes)
+        else:
+            self.table.journal.stage_parts(live.schema, self.table.journal.commit.parts, **notes)
 
     def publish(self) -> None:
         """Finish whatever is staged, by this run or by one that was interrupted."""
@@ -79,18 +72,6 @@ class TableHistory:
         self.stage(history)
         self.publish()
 
-    def _figures(self) -> dict[str, Column]:
-        return {
-            "highest_key": highest_key(self.spec),
-            "last_change": last_boundary(self.spec).cast("string"),
-            "damaged": F.count_if(any_null([*self.spec.keys, *self.spec.metadata])),
-        }
-
-    @staticmethod
-    def _refuse_damage(rows: int) -> None:
-        if rows:
-            raise DamagedHistory(f"{rows} versions have a null key, surrogate key, time or flag")
-
 
 class FolderHistory(TableHistory):
     """A history in a folder, with the open versions apart from the closed ones.
@@ -108,35 +89,42 @@ class FolderHistory(TableHistory):
     @property
     def loads(self) -> list[str]:
         """The times of all complete loads, ascending."""
-        return self.table.commit.notes.get("loads", [])
+        return self.notes.get("loads", [])
 
     def live(self) -> DataFrame:
         return self.table.read([_OPEN])
 
     def marks(self) -> Marks:
-        notes = self.table.commit.notes
-        last_load = max(self.loads, default=None)
+        notes = self.notes
+        last_load = max(notes.get("loads", []), default=None)
         return Marks(notes.get("highest_key", 0), notes.get("last_change"), last_load)
 
-    def stage(self, history: DataFrame, loads: tuple[str, ...] = ()) -> None:
-        self._stage(history, {}, None, [*self.loads, *loads])
+    def stage(self, history: DataFrame, loads: tuple[str, ...] = (), **notes: Any) -> None:
+        self._stage(history, {}, None, loads=self._with(loads), **notes)
 
-    def stage_live(self, live: DataFrame, loads: tuple[str, ...] = ()) -> None:
+    def stage_live(self, live: DataFrame, loads: tuple[str, ...] = (), **notes: Any) -> None:
         closed = {name: path for name, path in self.table.commit.parts.items() if name != _OPEN}
-        self._stage(live, closed, self.marks().last_change, [*self.loads, *loads])
+        self._stage(live, closed, self.marks().last_change, loads=self._with(loads), **notes)
+
+    def stage_unchanged(self, live: DataFrame, loads: tuple[str, ...] = (), **notes: Any) -> None:
+        parts = self.table.commit.parts
+        self.table.stage_parts(live.schema, parts, loads=self._with(loads), **notes)
 
-    def rewind(self, history: DataFrame, time: str) -> None:
-        """Store ``history`` and forget the loads after ``time``, so that they can run again."""
-        self._stage(history, {}, None, [load for load in self.loads if load <= time])
+    def rewrite(self, history: DataFrame, loads: list[str]) -> None:
+        """Store ``history`` as the outcome of just these loads. No key is ever issued again."""
+        self._stage(history, {}, None, loads=loads)
         self.publish()
 
+    def _with(self, loads: tuple[str, ...]) -> list[str]:
+        return sorted({*self.loads, *loads})
+
     def _stage(
-        self, rows: DataFrame, kept: dict[str, str], kept_change: str | None, loads: list[str]
+        self, rows: DataFrame, kept: dict[str, str], kept_change: str | None, **notes: Any
     ) -> None:
-        watched, seen = observed(rows, **self._figures())
+        watched, seen = observed(rows, **figures(self.spec))
         state = F.when(column(self.spec.current_flag), _OPEN).otherwise(_CLOSED)
         written = self.table.write_split(watched, state)
-        self._refuse_damage(seen.get["damaged"])
+        refuse_damage(seen.get["damaged"])
         last, highest = self.table.commit, seen.get["highest_key"]
         names = {_OPEN: _OPEN, _CLOSED: f"{_CLOSED}-{last.number + 1}"}
         self.table.stage_parts(
@@ -145,5 +133,5 @@ class FolderHistory(TableHistory):
             # The mark never falls, so a key is not issued again after its version is removed.
             highest_key=max(highest, last.notes.get("highest_key", highest)),
             last_change=max(filter(None, [seen.get["last_change"], kept_change]), default=None),
-            loads=sorted(set(loads)),
+            **notes,
         )

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns
+from dimhistory.functions.columns import column, columns, quoted
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import shuffle_partitions
-from dimhistory.sources.csv_files import CsvLayout
+from dimhistory.runtime import concurrently, shuffle_partitions
+from dimhistory.sources.csv_files import CsvLayout, Origin
 
 _MIN_LINES_PER_PART = 10_000
 _MAX_LINES_PER_PART = 2_000_000
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# What a text file cannot hold in a line: line ends, and the byte order mark that readers drop.
+_ESCAPE = "\N{ESCAPE}"
+_ESCAPED = {_ESCAPE: "e", "\r": "r", "\n": "n", "\N{ZERO WIDTH NO-BREAK SPACE}": "b"}
 
 
 def with_header_check(lines: DataFrame, file: Sequence[str], layout: CsvLayout) -> DataFrame:
@@ -50,66 +54,83 @@ def header_drift(lines: DataFrame, file: Sequence[str], layout: CsvLayout) -> Da
     )
 
 
-def write_files(
-    lines: DataFrame,
-    file: Sequence[str],
-    path: str,
-    layout: CsvLayout,
-    has_header: Column,
-    lines_per_part: int | None = None,
-) -> None:
-    """Write the lines out as text files, each in its order of lines.
-
-    One task writes one file, so a long file is written as several parts. Where the files have
-    a header, each part that lacks line 1 starts with a copy of it, blank if there is none, and
-    so is accepted or refused as the whole would be. ``file_value`` and ``repeats_header`` read
-    the origin of a part back from its path.
+@dataclass(frozen=True)
+class LineFiles(Origin):
+    """Lays a table of lines out as text files, and traces what is read from them back to it.
+
+    One task writes one file, so a long file is written in parts, each a run of consecutive lines.
+    The path of a part gives the number of its first line and a digest of each of the columns
+    ``file``. Reading through this origin hides all that: lines get their own text, number and file
+    name back, and a header decides for all parts of its file.
     """
-    line, line_no, line_end = column("line"), column("line_no"), layout.line_end or "\n"
-    part, lines_per_part = [*file, "part"], lines_per_part or _fair_part_size(lines)
-    lines = lines.withColumn("part", F.floor((line_no - 1) / lines_per_part))
-    header = F.max("own_header").over(Window.partitionBy(columns(file)))
-    copies = (
-        lines.where(has_header)
-        .groupBy(columns(part))
-        .agg(F.max(F.when(line_no == 1, line)).alias("own_header"))
-        .withColumn("line", F.coalesce(header, F.lit("")))
-        .where("own_header IS NULL")
-        .select(*columns(part), "line")
-    )
 
-    in_part = Window.partitionBy(columns(part)).orderBy("line_no")
-    first_no = F.first("line_no").over(in_part)
-    # Readers drop one byte order mark from the start of a file, so a real one there needs a twin.
-    marked = line_no.eqNullSafe(first_no) & line.startswith(_BYTE_ORDER_MARK)
-    text = (
-        F.when(line.contains(line_end), F.raise_error("a line holds the line end of its file"))
-        .when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line))
-        .otherwise(line)
-    )
-    (
-        lines.unionByName(copies, allowMissingColumns=True)
-        .withColumns({name: F.concat(F.lit("x"), F.hex(column(name))) for name in file})
-        .select(*columns(part), first_no.isNull().alias("copied"), "line_no", text.alias("line"))
-        .sortWithinPartitions(*columns(part), "copied", "line_no")
-        .drop("line_no")
-        .write.partitionBy(*part, "copied")
-        .option("maxRecordsPerFile", 0)
-        .text(path, lineSep=line_end)
-    )
+    path: str
+    file: Sequence[str]
 
+    def write(self, lines: DataFrame, layout: CsvLayout) -> None:
+        """Write the files under ``path``, and beside it a table of their names."""
+        names = lines.select(columns(self.file)).distinct()
+        concurrently(
+            lines.sparkSession,
+            lambda: self._write_parts(lines, layout),
+            lambda: names.write.parquet(self._names_path),
+        )
 
-def _fair_part_size(lines: DataFrame) -> int:
-    """Half of what one shuffle partition should get, within the bounds of a sensible file."""
-    partitions = shuffle_partitions(lines.sparkSession)
-    return min(max(lines.count() // (2 * partitions), _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
+    def _write_parts(self, lines: DataFrame, layout: CsvLayout) -> None:
+        line_no, text = column("line_no"), column("line")
+        for character, letter in _ESCAPED.items():
+            text = F.replace(text, F.lit(character), F.lit(_ESCAPE + letter))
+        share = F.floor(line_no / _fair_part_size(lines)).alias("share")
+        in_share = Window.partitionBy(*columns(self.file), "share").orderBy("line_no")
+        starts_run = ~F.lag(line_no).over(in_share).eqNullSafe(line_no - 1)
+        (
+            lines.select(*columns(self.file), share, "line_no", text.alias("line"))
+            .withColumn("first_line", F.when(starts_run, line_no))
+            .withColumn("first_line", F.last("first_line", True).over(in_share))
+            .select(*self._digests(), "first_line", "line_no", "line")
+            .sortWithinPartitions(*columns(self.file), "first_line", "line_no")
+            .drop("line_no")
+            .write.partitionBy(*self.file, "first_line")
+            .option("maxRecordsPerFile", 0)
+            .text(self.path, lineSep=layout.line_end or "\n")
+        )
 
+    def restore(self, scanned: DataFrame) -> DataFrame:
+        text = column("line")
+        for character, letter in reversed(_ESCAPED.items()):
+            text = F.replace(text, F.lit(_ESCAPE + letter), F.lit(character))
 
-def file_value(path: Column, name: str) -> Column:
-    """The value of the file column ``name`` for a part that ``write_files`` wrote."""
-    return F.unhex(F.regexp_extract(path, f".*/{name}=x([0-9A-F]*)/", 1)).cast("string")
+        def folder_value(name: str) -> Column:
+            return F.substring_index(F.substring_index("file", f"/{name}=", -1), "/", 1)
 
+        return scanned.withColumns(
+            {
+                "file": F.struct(*(folder_value(name).alias(name) for name in self.file)),
+                "first_line": folder_value("first_line").cast("long"),
+                "line": text,
+            }
+        )
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The rows with the columns ``file`` of the table, and ``file`` as their joined values."""
+        schema = ", ".join(f"{quoted(name)} string" for name in self.file)
+        names = rows.sparkSession.read.schema(schema).parquet(self._names_path)
+        joined = rows.join(names.withColumn("file", F.struct(*self._digests())), "file")
+        return joined.withColumn("file", F.concat_ws("/", *columns(self.file)))
+
+    def has(self, name: str, value: str) -> Column:
+        """Whether a restored line is from a file whose column ``name`` has this value."""
+        return column("file", name) == F.sha2(F.lit(value), 256)
+
+    @property
+    def _names_path(self) -> str:
+        return f"{self.path}.names"
+
+    def _digests(self) -> list[Column]:
+        return [F.sha2(column(name), 256).alias(name) for name in self.file]
 
-def repeats_header(path: Column) -> Column:
-    """Whether the first line of a part that ``write_files`` wrote is only a copy of the header."""
-    return path.rlike("/copied=true/[^/]*$")
+
+def _fair_part_size(lines: DataFrame) -> int:
+    """Half of what one shuffle partition should get, within the bounds of a sensible file."""
+    partitions = shuffle_partitions(lines.sparkSession)
+    return min(max(lines.count() // (2 * partitions), _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimhistory.functions.columns import no_rows
 from dimhistory.sources.folder import FolderTable
 
 _COPY_ATTEMPTS = 3
@@ -28,11 +27,15 @@ class Table(Protocol):
 class ReplaceableTable(Protocol):
     """A table that can be replaced by rows derived from itself, in two steps."""
 
+    @property
+    def journal(self) -> FolderTable:
+        """The folder that records what is staged, and the notes that were published with it."""
+
     def exists(self) -> bool: ...
 
     def read(self) -> DataFrame: ...
 
-    def stage(self, rows: DataFrame) -> None:
+    def stage(self, rows: DataFrame, **notes: Any) -> None:
         """Compute and store the replacement; ``read`` still gives the old rows."""
 
     def publish(self) -> None:
@@ -68,14 +71,18 @@ class StagedTable:
     target: Table
     staging: FolderTable
 
+    @property
+    def journal(self) -> FolderTable:
+        return self.staging
+
     def exists(self) -> bool:
         return self.target.exists()
 
     def read(self) -> DataFrame:
         return self.target.read()
 
-    def stage(self, rows: DataFrame) -> None:
-        self.staging.stage(rows)
+    def stage(self, rows: DataFrame, **notes: Any) -> None:
+        self.staging.stage(rows, **notes)
 
     def publish(self) -> None:
         draft = self.staging.draft
@@ -85,7 +92,7 @@ class StagedTable:
         # A draft without parts says that the copy is complete and its rows are no longer needed.
         if draft.parts:
             self._copy(rows)
-            self.staging.stage_parts(rows.schema, {})
+            self.staging.stage_parts(rows.schema, {}, **draft.notes)
         self.staging.publish()
         self.staging.remove_own_superseded()
 
@@ -101,29 +108,22 @@ class StagedTable:
 
 @dataclass(frozen=True)
 class MirroredTable:
-    """A table that is read through a staging copy, so that the target is only ever written.
+    """A table that is read through a copy in any store, so that loads never scan the target.
 
-    The copy is made from the target if it is missing, and refreshed after each overwrite. If a
-    run stops in between, the next one starts from the old copy and overwrites the target again.
+    The copy is refreshed from the target after each overwrite. Put the pair in a ``StagedTable``:
+    a run that stops while it writes either of them is then finished by the next.
     """
 
     target: Table
-    copy: FolderTable
+    copy: Table
 
     def exists(self) -> bool:
         return self.copy.exists() or self.target.exists()
 
     def read(self) -> DataFrame:
-        if not self.copy.exists():
-            self.copy.overwrite(self.target.read())
-        return self.copy.read()
-
-    def stage(self, rows: DataFrame) -> None:
-        if not self.exists():
-            # Without a copy, a first overwrite that broke off would later pass for the history.
-            self.copy.overwrite(no_rows(rows))
-        self.target.overwrite(rows)
-        self.copy.stage(self.target.read())
+        """The copy, or the target until an overwrite has made one."""
+        return (self.copy if self.copy.exists() else self.target).read()
 
-    def publish(self) -> None:
-        self.copy.publish()
+    def overwrite(self, rows: DataFrame) -> None:
+        self.target.overwrite(rows)
+        self.copy.overwrite(self.target.read())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dimhistory.functions.columns import column
 from dimhistory.runtime import concurrently
 from dimhistory.sources import csv_files
-from dimhistory.sources.csv_files import BAD_HEADER, HEADER, RECORD, CsvLayout
-from dimhistory.sources.folder import FolderTable
+from dimhistory.sources.csv_files import BAD_HEADER, HEADER, RECORD, CsvLayout, Origin
 from dimhistory.streaming.runner import StreamRun
-from dimhistory.streaming.sinks import batch_part
+from dimhistory.streaming.sinks import LogTable
 
 
 @dataclass(frozen=True)
@@ -22,7 +21,7 @@ class CsvDrop:
     """Lands every good line exactly once, and accounts for each file.
 
     Attributes:
-        has_header: Whether a file starts with a header, as a condition on its path ``file``.
+        has_header: Whether a file starts with a header, as a condition on ``file``.
         landing: Gets the typed rows.
         quarantine: Gets the rejected lines, with their position and reason.
         account: Gets a row per file: its loaded and rejected lines, whether it was ``refused``
@@ -31,23 +30,23 @@ class CsvDrop:
 
     layout: CsvLayout
     has_header: Column
-    landing: FolderTable
-    quarantine: FolderTable
-    account: FolderTable
+    landing: LogTable
+    quarantine: LogTable
+    account: LogTable
+    origin: Origin = field(default_factory=Origin)
 
     def start(self, spark: SparkSession, folder: str, run: StreamRun) -> StreamingQuery:
         return run.start(csv_files.scan_lines(spark.readStream, folder, self.layout), self.on_batch)
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land a batch, which holds whole files."""
-        lines = csv_files.number_lines(batch, self.layout)
-        judged = csv_files.judge_lines(lines, self.layout, self.has_header)
-        part = batch_part(batch_id)
+        judged = csv_files.screen_lines(self.origin.restore(batch), self.layout, self.has_header)
+        named = self.origin.named
         concurrently(
             batch.sparkSession,
-            lambda: self.landing.put(part, csv_files.good_records(judged)),
-            lambda: self.quarantine.put(part, csv_files.rejected_lines(judged)),
-            lambda: self.account.put(part, self._account(judged)),
+            lambda: self.landing.append(csv_files.good_records(judged), batch_id),
+            lambda: self.quarantine.append(named(csv_files.rejected_lines(judged)), batch_id),
+            lambda: self.account.append(named(self._account(judged)), batch_id),
         )
 
     def _account(self, judged: DataFrame) -> DataFrame:

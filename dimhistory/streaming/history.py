@@ -13,10 +13,9 @@ from dimhistory.operators.changes import UPDATE
 from dimhistory.operators.feed import is_usable, versions_from_feed
 from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import checkpoint, concurrently, observed, row_weight
-from dimhistory.sources.folder import FolderTable
 from dimhistory.spec import DimensionSpec, FeedSpec
 from dimhistory.streaming.runner import StreamRun
-from dimhistory.streaming.sinks import UpsertTable, batch_part
+from dimhistory.streaming.sinks import LogTable, UpsertTable, key_bucket
 
 # The second of a key's earliest change in the batch.
 _SINCE = "__since"
@@ -28,11 +27,12 @@ _REACH = "__reach"
 
 @dataclass(frozen=True)
 class _Touched:
-    """The keys of a batch with their ``_SINCE``, a bound on their weight, and the earliest time."""
+    """The keys of a batch with their ``_SINCE``, a bound on their weight, and their reach."""
 
     keys: DataFrame
     weight: int
     earliest: str | None
+    buckets: list[int]
 
 
 class ChangeHistoryStream:
@@ -40,15 +40,17 @@ class ChangeHistoryStream:
 
     A late change can split a version, or give meaning to a later change that had none, so all
     usable changes are logged. Each batch replays the keys that it touches from their earliest
-    new change on, and writes only the versions that came out differently.
+    new change on, and writes only the versions that came out differently. Log and history are
+    clustered by key, and a batch reads only the buckets of its own keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: DimensionSpec, feed: FeedSpec):
         self.spec = spec
         self.feed = feed
-        self.quarantine = FolderTable(spark, f"{path}/quarantine")
-        self._log = FolderTable(spark, f"{path}/log")
-        self._history = UpsertTable(spark, f"{path}/history", [*spec.keys, spec.valid_from])
+        self.quarantine = LogTable(spark, f"{path}/quarantine")
+        self._log = LogTable(spark, f"{path}/log", spec.keys, [feed.changed_at, feed.change_id])
+        identity = [*spec.keys, spec.valid_from]
+        self._history = UpsertTable(spark, f"{path}/history", identity, clustered_by=spec.keys)
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.start(changes, self.on_batch)
@@ -60,11 +62,13 @@ class ChangeHistoryStream:
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         spec, changed_at = self.spec, column(self.feed.changed_at)
         touched = self._record(batch, batch_id)
-        recent = self._log.read().where(changed_at >= touched.earliest)
+        recent = self._log.read(touched.buckets).where(changed_at >= touched.earliest)
         changes = self._from_since(recent, spec.time_of(changed_at), touched).drop(_SINCE)
         if self._history.exists():
             stored = self._history.read(
-                lambda rows: self._from_since(rows, column(_REACH), touched), before=batch_id
+                lambda rows: self._from_since(rows, column(_REACH), touched),
+                before=batch_id,
+                buckets=touched.buckets,
             )
             affected = checkpoint(stored.where(column(spec.valid_to) >= column(_SINCE)))
             changes = changes.unionByName(self._in_force(affected), allowMissingColumns=True)
@@ -75,18 +79,20 @@ class ChangeHistoryStream:
 
     def _record(self, batch: DataFrame, batch_id: int) -> _Touched:
         """Store the batch in the log and the quarantine."""
-        usable, part = is_usable(self.spec.keys, self.feed), batch_part(batch_id)
+        keys, usable = columns(self.spec.keys), is_usable(self.spec.keys, self.feed)
         since = self.spec.time_of(F.min(column(self.feed.changed_at)))
-        weight = F.zeroifnull(F.sum(row_weight(batch.select(columns(self.spec.keys)))))
         logged, seen = observed(
-            batch.where(usable).distinct(), weight=weight, earliest=since.cast("string")
+            batch.where(usable).distinct(),
+            weight=F.zeroifnull(F.sum(row_weight(batch.select(keys)))),
+            earliest=since.cast("string"),
+            buckets=F.collect_set(key_bucket(self.spec.keys)),
         )
         concurrently(
             batch.sparkSession,
-            lambda: self._log.put(part, logged),
-            lambda: self.quarantine.put(part, batch.where(~usable)),
+            lambda: self._log.append(logged, batch_id),
+            lambda: self.quarantine.append(batch.where(~usable), batch_id),
         )
-        keys = self._log.read([part]).groupBy(columns(self.spec.keys)).agg(since.alias(_SINCE))
+        keys = self._log.read_batch(batch_id).groupBy(keys).agg(since.alias(_SINCE))
         return _Touched(keys, **seen.get)
 
     def _from_since(self, rows: DataFrame, time: Column, touched: _Touched) -> DataFrame:

@@ -13,6 +13,9 @@ from dimhistory.sources.folder import FolderTable
 
 _BATCH = "__batch"
 _DELETED = "__deleted"
+_BUCKET = "__bucket"
+
+_BUCKETS = 4096
 
 
 def batch_part(batch_id: int) -> str:
@@ -20,17 +23,101 @@ def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """One of a fixed number of buckets for each key. Tables are clustered by it.
+
+    Given the buckets of a batch's keys, a scan skips the files and pages that hold only others.
+    """
+    return F.pmod(F.xxhash64(*columns(keys)), F.lit(_BUCKETS)).cast("int")
+
+
+def _in_buckets(rows: DataFrame, buckets: Sequence[int] | None) -> DataFrame:
+    if buckets is None or len(buckets) > _BUCKETS / 2:
+        return rows
+    return rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})" if buckets else "false")
+
+
+def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch with its bucket, sorted by it within each file."""
+    if not keys:
+        return rows
+    return rows.withColumn(_BUCKET, key_bucket(keys)).sortWithinPartitions(_BUCKET)
+
+
+def _reclustered(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Stored rows in files that each cover a range of buckets; ``within`` divides a hot bucket."""
+    if _BUCKET not in rows.columns:
+        return rows.hint("rebalance")
+    return rows.orderBy(_BUCKET, *columns(within))
+
+
+class LogTable:
+    """A table that only grows, by one batch at a time, in a bounded number of parts.
+
+    Every ``merge_at`` parts of one level are merged into one of the next, so each row is rewritten
+    a logarithmic number of times. That is done before a new batch is added, when none of the
+    stored ones can be replayed. With ``keys``, rows are clustered by ``key_bucket``, then ``order``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        merge_at: int = 6,
+    ):
+        self._table = FolderTable(spark, path)
+        self._keys = keys
+        self._order = order
+        self._merge_at = merge_at
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch; if it is a replay, in place of its first attempt."""
+        if batch_part(batch_id) not in self._table.commit.parts:
+            self._merge_full_levels()
+        self._table.put(batch_part(batch_id), _clustered(rows, self._keys))
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or at least those whose keys are in these ``buckets``."""
+        return _in_buckets(self._table.read(), buckets).drop(_BUCKET)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of the batch that was appended last."""
+        return self._table.read([batch_part(batch_id)]).drop(_BUCKET)
+
+    def _merge_full_levels(self) -> None:
+        table, level = self._table, 0
+        while True:
+            parts, prefix = table.commit.parts, f"level{level}-" if level else "batch-"
+            full = [name for name in parts if name.startswith(prefix)]
+            if len(full) < self._merge_at:
+                return
+            rows, level = _reclustered(table.read(full), self._order), level + 1
+            kept = {name: folder for name, folder in parts.items() if name not in full}
+            merged = {f"level{level}-{table.commit.number}": table.write(rows)}
+            table.stage_parts(rows.schema, kept | merged)
+            table.publish()
+
+
 class FoldedTable(ABC):
     """A table with one row per key, stored as a base and the batches that came after it.
 
     Reading folds them together. Every ``compact_every`` batches the fold becomes the new base.
-    That is done before a new batch is added, when none of the stored ones can be replayed.
+    That is done before a new batch is added, when none of the stored ones can be replayed. Rows
+    are stored in order of the ``key_bucket`` of ``clustered_by``, which are some of the keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        clustered_by: Sequence[str] = (),
     ):
         self.keys = list(keys)
+        self._clustered_by = clustered_by
         self._table = FolderTable(spark, path)
         self._compact_every = compact_every
 
@@ -44,8 +131,12 @@ class FoldedTable(ABC):
     def _put(self, rows: DataFrame, batch_id: int) -> None:
         parts = self._table.commit.parts
         if len(parts) > self._compact_every and batch_part(batch_id) not in parts:
-            self._table.overwrite(self._fold(self._table.read()))
-        self._table.put(batch_part(batch_id), rows)
+            base = _clustered(self._fold(self._stored()), self._clustered_by)
+            self._table.overwrite(_reclustered(base, self.keys))
+        self._table.put(batch_part(batch_id), _clustered(rows, self._clustered_by))
+
+    def _stored(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        return _in_buckets(self._table.read(), buckets).drop(_BUCKET)
 
 
 class UpsertTable(FoldedTable):
@@ -58,14 +149,17 @@ class UpsertTable(FoldedTable):
         self._put(marked, batch_id)
 
     def read(
-        self, narrow: Callable[[DataFrame], DataFrame] | None = None, before: int | None = None
+        self,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        before: int | None = None,
+        buckets: Sequence[int] | None = None,
     ) -> DataFrame:
         """The rows, now or as they were ``before`` a batch.
 
         ``narrow`` runs ahead of the fold, to spare its shuffle. Where it keeps any stored row
-        of a key, it must keep the latest.
+        of a key, it must keep the latest. Keys outside the given ``buckets`` may be left out.
         """
-        rows = self._table.read()
+        rows = self._stored(buckets)
         if before is not None:
             rows = rows.where(column(_BATCH) < before)
         if narrow is not None:
@@ -88,7 +182,7 @@ class TotalsTable(FoldedTable):
         self._put(subtotals, batch_id)
 
     def read(self) -> DataFrame:
-        return self._fold(self._table.read())
+        return self._fold(self._stored())
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         folds = {"min": F.min, "max": F.max}

@@ -9,7 +9,7 @@ from dimhistory.cli import main
 from dimhistory.runtime import small_frame
 from dimhistory.sources.jdbc import in_process_database
 from dimhistory.sources.warehouse import scratch_dataset
-from tests.support import END, SNAPSHOT, SPEC, T0, T1, bag
+from tests.support import END, SNAPSHOT, SPEC, T0, T1, T2, bag
 
 CONFIG = """
 [in_folder]
@@ -81,6 +81,49 @@ def test_a_csv_source_is_typed_before_its_keys_are_numbered(spark, tmp_path):
     assert FolderTable(spark, f"{tmp_path}/bad_lines").read().first().line == "x,Clerk"
 
 
+@pytest.mark.parametrize("spoilt", ["id,Role\n1,Cook\n2,Chef\n", "id,role\n1,Cook\n2,Chef,\n"])
+def test_an_extract_with_bad_lines_closes_nobody_unless_asked_to(spark, tmp_path, capsys, spoilt):
+    def open_after(content, time, setting=""):
+        (tmp_path / "staff.csv").write_text(content)
+        (tmp_path / "loads.toml").write_text(f"""
+            [staff]
+            keys = ["id"]
+            target.path = "{tmp_path}/history"
+            source.path = "{tmp_path}/staff.csv"
+            source.columns = "id int, role string"
+            source.quarantine = "{tmp_path}/bad_lines"
+            {setting}
+        """)
+        assert main(["load", f"{tmp_path}/loads.toml", "--at", time]) == 0
+        return FolderTable(spark, f"{tmp_path}/history").read().where("flag").count()
+
+    # Made-up extracts; the later one has a drifted header or a broken line on purpose.
+    assert open_after("id,role\n1,Cook\n2,Chef\n", T0) == open_after(spoilt, T1) == 2
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["staff"]["bad_lines"] > 0
+    assert open_after(spoilt, T2, "source.closes_despite_bad_lines = true") < 2
+
+
+def test_a_seed_and_a_staging_copy_in_the_store_of_the_target(spark, tmp_path):
+    (tmp_path / "seed.csv").write_text("id,role\n1,Cook\n")
+    with scratch_dataset(spark, "hr") as dataset:
+        store = f'format = "parquet", project = "spark_catalog", dataset = "{dataset.name}"'
+        (tmp_path / "loads.toml").write_text(f"""
+            [staff]
+            keys = ["id"]
+            tracked = ["role"]
+            seed = {{ path = "{tmp_path}/seed.csv", columns = "id int, role string" }}
+            source = {{ {store}, table = "staff" }}
+            target = {{ {store}, table = "history", copy = "copy", staging = "{tmp_path}/staging" }}
+        """)
+        assert main(["load", f"{tmp_path}/loads.toml", "--at", T0]) == 0
+        assert dataset.read("staff").collect() == [(1, "Cook")]
+        dataset.overwrite("staff", small_frame(spark, [(1, "Chef")], "id int, role string"))
+        dataset.overwrite("history", dataset.read("copy").limit(0))
+        assert main(["load", f"{tmp_path}/loads.toml", "--at", T1]) == 0
+        expected = bag([(1, "Cook", 1, T0, T1, False), (1, "Chef", 2, T1, END, True)])
+        assert bag(dataset.read("history")) == bag(dataset.read("copy")) == expected
+
+
 def test_a_plan_is_run_by_name(spark, small_tables, tmp_path):
     assert main(["run", "merges.merge_dry_run", small_tables, "--out", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

@@ -21,8 +21,9 @@ from dimhistory import (
     TooManyDeletes,
 )
 from dimhistory.functions.times import moment_text
-from dimhistory.jobs.series import load_series
-from dimhistory.runtime import counted_checkpoint, small_frame
+from dimhistory.jobs.series import load_on_arrival, load_series, load_together
+from dimhistory.operators.revision import Revision
+from dimhistory.runtime import checkpoint, counted_checkpoint, pinned, small_frame
 from dimhistory.sources.jdbc import JdbcTable, in_process_database
 from dimhistory.sources.tables import MirroredTable, StagedTable
 from tests.support import END, HISTORY, SNAPSHOT, SPEC, T0, T1, T2, bag
@@ -233,9 +234,116 @@ def test_a_database_copy_that_broke_off_is_finished_by_the_next_run(spark, tmp_p
 def test_a_mirrored_target_is_rebuilt_from_its_copy(spark, tmp_path):
     target, copy = FolderTable(spark, f"{tmp_path}/target"), FolderTable(spark, f"{tmp_path}/copy")
     table = MirroredTable(target, copy)
-    loader = Loader(TableHistory(table, SPEC))
+    loader = Loader(TableHistory(StagedTable(table, FolderTable(spark, str(tmp_path))), SPEC))
     loader.load(staff(spark, e1="Cook"), T0)
     table.target.overwrite(table.target.read().limit(0))
     loader.load(staff(spark, e1="Chef"), T1)
     assert table.target.read().count() == 2
     assert bag(table.copy.read()) == bag(table.target.read())
+
+
+def test_a_load_without_changes_writes_no_row(spark, loader, tmp_path):
+    store = FolderTable(spark, f"{tmp_path}/store")
+    remote = Loader(TableHistory(StagedTable(store, FolderTable(spark, str(tmp_path))), SPEC))
+    for one, table in ((loader, loader.target.table), (remote, store)):
+        one.load(staff(spark, e1="Cook"), T0)
+        parts = table.commit.parts
+        assert one.load(staff(spark, e1="Cook"), T1).unchanged == 1
+        assert table.commit.parts == parts and one.target.read().count() == 1
+    assert loader.target.loads == [T0, T1]
+
+
+def test_a_source_that_changes_during_a_load_is_read_once(spark, tmp_path):
+    target = FolderHistory(spark, f"{tmp_path}/history", replace(SPEC, overwritten=["name"]))
+    loader = Loader(target, FolderTable(spark, f"{tmp_path}/quarantine"))
+    history = Revision.history
+    with in_process_database(spark) as database:
+        source = database.table("hr", "staff")
+        source.overwrite(staff(spark, e1="Cook", e2="Cook").union(staff(spark, e2="Chef")))
+
+        def change_the_source_first(revision):
+            source.overwrite(staff(spark, x1="Cook"))
+            return history(revision)
+
+        with patch.object(Revision, "history", change_the_source_first):
+            loader.load(source.read(), T0)
+    assert [row.name for row in target.read().collect()] == ["e1"]
+    assert loader.quarantine.read().count() == 2
+
+
+def test_only_sources_that_can_change_are_copied(spark, small_tables):
+    files = spark.read.parquet(f"{small_tables}/employees.parquet").where("id > 0")
+    for fixed in (files, checkpoint(files), staff(spark, e1="Cook")):
+        assert pinned(fixed) is fixed
+    for value in (F.rand(), F.current_timestamp()):
+        varying = files.withColumn("value", value)
+        assert pinned(varying) is not varying
+
+
+@pytest.mark.parametrize("failure", ["refusal", "stop while publishing"])
+def test_a_group_of_loads_is_published_for_all_dimensions_or_none(spark, tmp_path, failure):
+    def loaders():
+        staged = StagedTable(*(FolderTable(spark, f"{tmp_path}/{name}") for name in ("db", "stage")))
+        return [folder_loader(spark, tmp_path), Loader(TableHistory(staged, SPEC))]
+
+    def run(time, *snapshots):
+        load_together(spark, dict(zip("ab", zip(loaders(), snapshots))), time)
+
+    cook, chef = staff(spark, e1="Cook"), staff(spark, e1="Chef")
+    run(T0, cook, cook)
+    if failure == "refusal":
+        for snapshots in ((chef, chef.drop("name")), (chef.drop("name"), chef)):
+            with pytest.raises(SchemaMismatch):
+                run(T1, *snapshots)
+    else:
+        with patch("dimhistory.files.Folder.rename", side_effect=OSError), pytest.raises(OSError):
+            run(T1, chef, chef)
+    run(T2, *[staff(spark, e1="Lead")] * 2)
+    for restarted in loaders():
+        starts = {row.effective_date for row in restarted.target.read().collect()}
+        assert starts == ({T0, T2} if failure == "refusal" else {T0, T1, T2})
+
+
+def test_a_stopped_or_repeated_run_gives_the_log_of_an_unbroken_one(spark, tmp_path):
+    snapshots = monthly(spark, *(staff(spark, e1=role) for role in ("Cook", "Chef", "Lead")))
+    rows = [(number, time, number) for number, time in enumerate([T0, T2, T1, T2])]
+    deliveries = small_frame(spark, rows, "delivery_id long, day string, received_at long")
+
+    def run():
+        return load_on_arrival(folder_loader(spark, tmp_path), snapshots, "day", deliveries)
+
+    stage = Loader.stage
+
+    def stop_before_publishing(loader, snapshot, time, **more):
+        counts = stage(loader, snapshot, time, **more)
+        if time == T2:
+            raise ConnectionError
+        return counts
+
+    with patch.object(Loader, "stage", stop_before_publishing), pytest.raises(ConnectionError):
+        run()
+    expected = [
+        (0, T0, "LOADED", 1, 0, 0, 0, 0, 1),
+        (1, T2, "LOADED", 0, 1, 0, 0, 0, 2),
+        (2, T1, "REFUSED", *[None] * 6),
+        (3, T2, "REFUSED", *[None] * 6),
+    ]
+    assert bag(run()) == bag(run()) == bag(expected)
+
+
+def test_a_vanished_column_keeps_its_stored_values_and_is_not_compared(spark, loader):
+    loader.load(staff(spark, e1="Cook", e2="Cook"), T0)
+    narrower = staff(spark, e1="Chef", e2="Cook").drop("company")
+    with pytest.raises(SchemaMismatch, match="company"):
+        loader.load(narrower, T1)
+    replace(loader, allow_missing_columns=True).load(narrower, T1)
+    stored = loader.target.read().select("sk_id", "company", "flag")
+    assert bag(stored) == bag([(1, "Acme", False), (2, "Acme", True), (3, None, True)])
+
+
+def test_a_load_takes_one_checkpoint(spark, loader):
+    frames = type(spark.range(0))
+    for time, role in ((T0, "Cook"), (T1, "Chef")):
+        with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as made:
+            loader.load(staff(spark, e1=role), time)
+        assert made.call_count == 1

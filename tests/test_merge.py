@@ -7,7 +7,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dimhistory import DimensionSpec, SchemaMismatch, initial_load, merge_snapshot, plan_merge
+from dimhistory import (
+    DamagedHistory,
+    DimensionSpec,
+    RejectedRows,
+    SchemaMismatch,
+    StaleLoad,
+    initial_load,
+    merge_snapshot,
+    plan_merge,
+)
 from dimhistory.operators.backlog import plan_backlog, timed
 from dimhistory.operators.changes import INSERT, UPDATE
 from dimhistory.operators.versions import empty_history
@@ -112,6 +121,25 @@ def test_the_outcomes_add_up_to_the_history(spark):
     assert (counts.open_before, counts.open_after) == (4, 4)
 
 
+def test_a_merge_that_would_lose_or_invert_a_version_is_refused(spark):
+    cook, chef, nobody = (1, "", "", "Cook"), (1, "", "", "Chef"), (None, "", "", "")
+
+    def merge(flag, rows, time, **permissions):
+        history = small_frame(spark, [(*cook, 1, T1, END, flag)], HISTORY)
+        return merge_snapshot(history, small_frame(spark, rows, SNAPSHOT), SPEC, time, **permissions)
+
+    with pytest.raises(DamagedHistory):
+        merge(None, [chef], T2)
+    with pytest.raises(StaleLoad):
+        merge(True, [chef], T0)
+    for rows in ([chef, nobody], [chef, cook]):
+        with pytest.raises(RejectedRows):
+            merge(True, rows, T2)
+        with pytest.raises(RejectedRows):
+            initial_load(small_frame(spark, rows, SNAPSHOT), SPEC, T0)
+    assert merge(True, [chef, nobody], T0, allow_backdating=True, skip_rejected=True).count() == 2
+
+
 def test_any_column_names_and_typed_validity(spark):
     names = {"surrogate_key": "k", "valid_from": "from", "valid_to": "to", "current_flag": "on"}
     spec = DimensionSpec(["a.b", "action"], ["row number"], validity="timestamp", **names)

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from dimhistory import FolderTable, RejectedRows
 from dimhistory.jobs.ingest import CsvExtract
-from dimhistory.plans import streams, streams_sql
+from dimhistory.plans import extracts_sql, streams, streams_sql
+from dimhistory.plans.workforce import Workspace
 from dimhistory.runtime import small_frame
 from dimhistory.sources import csv_files, line_tables
 from dimhistory.sources.csv_files import CsvLayout
-from dimhistory.sources.jdbc import Database, in_process_database
+from dimhistory.sources.jdbc import Database, Split, in_process_database
 from dimhistory.sources.tables import StagedTable
 from dimhistory.sources.warehouse import scratch_dataset, warehouse_dataset
 from tests.support import bag, run_sql, setting
@@ -61,7 +62,7 @@ def test_csv_loses_nothing_and_other_readers_agree(spark, tmp_path):
     table = small_frame(spark, rows, "a string, n int, b string")
     csv_files.write_csv(spark.range(5), path)
     csv_files.write_csv(table, path)
-    assert bag(csv_files.read_csv(spark, path, table.schema)) == bag(rows)
+    assert bag(csv_files.read_export(spark, path, table.schema)) == bag(rows)
     assert len(list(tmp_path.glob("_export.superseded-*"))) == 1
 
     records = []
@@ -71,9 +72,16 @@ def test_csv_loses_nothing_and_other_readers_agree(spark, tmp_path):
     assert bag(records) == bag([(a or "", "1", b or "") for a, _, b in rows])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_ordinary_csv_files_are_read_whatever_their_line_end(spark, tmp_path, line_end):
+    (tmp_path / "rows.csv").write_bytes(line_end.join(["id,role", "1,Cook", '2,"a,b"', ""]).encode())
+    rows = [row.asDict() for row in csv_files.read_csv(spark, str(tmp_path)).collect()]
+    assert rows == [{"id": "1", "role": "Cook"}, {"id": "2", "role": "a,b"}]
+
+
 def test_csv_without_a_header_is_read_by_position(spark, tmp_path):
     (tmp_path / "rows.csv").write_bytes(b"10,Ana\r\n2,Bo\r\n")
-    rows = csv_files.read_csv(spark, str(tmp_path), "id int, name string", False, line_end=None)
+    rows = csv_files.read_csv(spark, str(tmp_path), "id int, name string", header=False)
     assert bag(rows) == bag([(10, "Ana"), (2, "Bo")])
 
 
@@ -112,6 +120,29 @@ def test_files_written_in_parts_are_judged_as_wholes(spark, awkward_tables):
     assert bag(account) == bag(run_sql(awkward_tables, streams_sql.STREAM_CSV_INGEST).fetchall())
 
 
+@pytest.mark.parametrize("part_size", [7, 10_000])
+def test_the_quarantine_names_the_delivered_files_and_lines(spark, awkward_tables, part_size):
+    with patch.object(line_tables, "_fair_part_size", return_value=part_size):
+        extract = Workspace(spark).extract(awkward_tables)
+    rows = extract.read()
+    assert bag(rows) == bag(run_sql(awkward_tables, extracts_sql.INGEST_CSV_SNAPSHOT).fetchall())
+    rejected = f"""SELECT file_name, line_no, line, reason FROM ({extracts_sql.JUDGED_LINES})
+                   WHERE delivery = 'initial' AND reason <> 'HEADER'"""
+    stored = extract.quarantine.read().select("file", "line_no", "line", "reason")
+    assert bag(stored) == bag(run_sql(awkward_tables, rejected).fetchall())
+
+
+def test_a_database_read_is_shared_evenly_in_spite_of_an_outlier(spark):
+    rows = spark.range(100).union(spark.range(10**15, 10**15 + 1))
+    quarters = [f'MOD("id", 4) = {rest}' for rest in range(4)]
+    with in_process_database(spark) as database:
+        database.table("hr", "staff").overwrite(rows)
+        for split in (Split("id", bounds=(0, 100)), Split(predicates=quarters)):
+            found = database.table("hr", "staff", split).read()
+            assert bag(found) == bag(rows)
+            assert max(bag(found.select(F.spark_partition_id())).values()) == 26
+
+
 def test_a_database_table_comes_back_whole_over_several_connections(spark):
     rows = [(key or None, text, datetime(9999, 12, 31)) for key, text in enumerate(FRAGILE)]
     with in_process_database(spark) as database:

@@ -14,9 +14,9 @@ from dimhistory.runtime import small_frame
 from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.history import ChangeHistoryStream
 from dimhistory.streaming.runner import StreamRun
-from dimhistory.streaming.sinks import TotalsTable, UpsertTable
+from dimhistory.streaming.sinks import LogTable, TotalsTable, UpsertTable, key_bucket
 from dimhistory.streaming.snapshots import SnapshotStream
-from tests.support import END, SNAPSHOT, SPEC, T0, T1, bag, run_sql
+from tests.support import END, SNAPSHOT, SPEC, T0, T1, bag, run_sql, setting
 
 
 @pytest.mark.parametrize(
@@ -99,7 +99,7 @@ def test_a_snapshot_in_several_batches_is_merged_only_when_whole(spark, tmp_path
 
 def test_compaction_changes_nothing_even_with_replays(spark, tmp_path):
     totals = TotalsTable(spark, f"{tmp_path}/totals", ["key"], compact_every=1)
-    current = UpsertTable(spark, f"{tmp_path}/current", ["key"], compact_every=1)
+    current = UpsertTable(spark, f"{tmp_path}/current", ["key"], 1, clustered_by=["key"])
     batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [("b", 0), (None, 4)]]
     for batch_id in (0, 1, 1, 2, 2):
         rows = small_frame(spark, batches[batch_id], "key string, n long")
@@ -108,3 +108,19 @@ def test_compaction_changes_nothing_even_with_replays(spark, tmp_path):
     assert dict(totals.read().collect()) == {"a": 3, "b": 2, None: 5}
     assert dict(current.read().collect()) == {"a": 2, None: 4}
     assert len(FolderTable(spark, f"{tmp_path}/totals").commit.parts) == 2
+
+
+def test_a_log_keeps_few_parts_and_is_read_only_where_a_key_is(spark, tmp_path):
+    log, table = LogTable(spark, str(tmp_path), ["key"], ["id"]), FolderTable(spark, str(tmp_path))
+    rows = spark.range(40_000, numPartitions=1).selectExpr("id", "id % 5000 AS key")
+    with setting(spark, "parquet.page.row.count.limit", "100"):
+        for batch_id in [*range(7), *range(6, 40)]:
+            log.append(rows.where(f"id div 1000 = {batch_id}"), batch_id)
+            assert len(table.commit.parts) <= 11
+    assert bag(log.read()) == bag(rows)
+
+    wanted = rows.where("key = 7")
+    found = log.read([wanted.select(key_bucket(["key"])).first()[0]])
+    assert bag(wanted) <= bag(found)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 4000
