@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimhistory.errors import SchemaMismatch
 from dimhistory.functions.columns import all_of, column, columns, packed, project_like
-from dimhistory.functions.times import Moment, moment_text
+from dimhistory.functions.times import OPEN_END, Moment, moment_text
 from dimhistory.operators import timeline, versions
 from dimhistory.operators.facts import placeholder_versions
 from dimhistory.operators.merge import overwrite_columns
+from dimhistory.operators.retraction import REMOVED, REPLACED_BY, withdraw
+from dimhistory.operators.screening import accepted_rows
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.timeline import FIRST, LAST, RUN_KEY
-from dimhistory.runtime import checkpoint, concurrently, weighed
+from dimhistory.runtime import checkpoint, concurrently, pinned, weighed
 from dimhistory.sources.folder import FolderTable
 from dimhistory.sources.histories import FolderHistory, TableHistory
 from dimhistory.sources.tables import Table
@@ -23,6 +27,16 @@ from dimhistory.spec import DimensionSpec, FactSpec
 
 ARCHIVE_YEAR = "archive_year"
 
+# The note in which a history keeps the paths of its archives.
+_ARCHIVES = "archives"
+
+
+class Erasure(NamedTuple):
+    """The keys that were erased, and the superseded folders that may still hold their values."""
+
+    keys: DataFrame
+    left_to_delete: list[str]
+
 
 def upsert_versions(target: TableHistory, delta: DataFrame, load_time: Moment) -> None:
     """Apply the delta of a load by surrogate key. Applying it again changes nothing.
@@ -46,36 +60,89 @@ def upsert_versions(target: TableHistory, delta: DataFrame, load_time: Moment) -
 def roll_back(target: FolderHistory, moment: Moment) -> None:
     """Undo all loads after ``moment``. Their surrogate keys are not issued again."""
     target.publish()
-    target.rewind(versions.roll_back(target.read(), target.spec, moment), moment_text(moment))
+    earlier = [load for load in target.loads if load <= moment_text(moment)]
+    target.rewrite(versions.roll_back(target.read(), target.spec, moment), earlier)
+
+
+def retract_load(target: FolderHistory, load_time: Moment, removed: FolderTable) -> None:
+    """Take one load out of the history and keep all later ones. Doing it again changes nothing.
+
+    The versions that disappear go to ``removed``, each with the surrogate key that it was
+    ``replaced_by``, if any, so that facts can be re-keyed. Their own keys are not issued again.
+    """
+    target.publish()
+    time = moment_text(load_time)
+    if time not in target.loads:
+        return
+    following = min((load for load in target.loads if load > time), default=OPEN_END)
+    history = target.read()
+    outcome = withdraw(history, target.spec, time, following)
+    gone = outcome.where(REMOVED).drop(REMOVED).withColumnRenamed(REPLACED_BY, "replaced_by")
+    removed.put(time, gone)
+    kept = project_like(outcome.where(~column(REMOVED)), history)
+    target.rewrite(kept, [load for load in target.loads if load != time])
 
 
 def add_placeholders(
-    target: TableHistory, facts: DataFrame, fact: FactSpec, default_start: Moment
+    target: TableHistory,
+    facts: DataFrame,
+    fact: FactSpec,
+    default_start: Moment,
+    inferred: FolderTable,
 ) -> DataFrame:
-    """Store and return a placeholder version for each key that has facts but no history yet."""
+    """Store and return a placeholder version for each key that has facts but no version at all.
+
+    Archived versions count. The table ``inferred`` lists the placeholders until they are completed.
+    """
     target.publish()
-    after, live = target.marks().highest_key, target.live()
-    added = placeholder_versions(facts, fact, target.read(), target.spec, default_start, after)
+    spec, after, live = target.spec, target.marks().highest_key, target.live()
+    added = placeholder_versions(facts, fact, _with_archive(target), spec, default_start, after)
+    inferred.put(f"from-{inferred.commit.number}", added.select(columns(_version_identity(spec))))
     target.stage_live(live.unionByName(project_like(added, live)))
     target.publish()
     return added
 
 
-def complete_placeholders(target: TableHistory, snapshot: DataFrame) -> None:
-    """Fill in the open versions whose attributes are all null, where the snapshot has their key.
+def complete_placeholders(target: TableHistory, snapshot: DataFrame, inferred: FolderTable) -> None:
+    """Fill in the open versions listed in ``inferred``, where the snapshot has their key.
 
     Run it before merging the snapshot. The merge would close such a placeholder and open another
     version, and the facts that point at the placeholder would stay without attributes for good.
     """
     target.publish()
-    live = target.live()
-    attributes = target.spec.attributes(live)
-    is_blank = all_of(column(name).isNull() for name in attributes)
-    is_placeholder = column(target.spec.current_flag) & is_blank
-    in_place = replace(target.spec, tracked=(), overwritten=attributes)
-    completed = overwrite_columns(live.where(is_placeholder), snapshot, in_place)
-    target.stage_live(live.where(~is_placeholder).unionByName(completed))
+    if not inferred.exists():
+        return
+    spec, live, snapshot = target.spec, target.live(), pinned(snapshot)
+    listed = inferred.read().distinct().withColumn("__listed", F.lit(True))
+    marked = live.join(listed, _version_identity(spec), "left")
+    is_blank = all_of(column(name).isNull() for name in spec.attributes(live))
+    waiting = column("__listed").isNotNull() & column(spec.current_flag) & is_blank
+    in_place = replace(spec, tracked=(), overwritten=spec.attributes(live))
+    completed = overwrite_columns(marked.where(waiting), snapshot, in_place, like=listed)
+    target.stage_live(project_like(marked.where(~waiting).unionByName(completed), live))
     target.publish()
+    arrived = accepted_rows(snapshot, spec.keys)
+    inferred.overwrite(inferred.read().join(arrived, list(spec.keys), "anti"))
+
+
+def _version_identity(spec: DimensionSpec) -> list[str]:
+    """More than the surrogate key, which a run that stopped may have listed but never issued."""
+    return [*spec.keys, spec.surrogate_key, spec.valid_from]
+
+
+def _archives(target: TableHistory) -> list[FolderTable]:
+    """The archives that versions of the history were moved to."""
+    spark = target.table.journal.spark
+    tables = (FolderTable(spark, path) for path in target.notes.get(_ARCHIVES, []))
+    return [table for table in tables if table.exists()]
+
+
+def _with_archive(target: TableHistory) -> DataFrame:
+    """All versions, the archived ones included."""
+    history = target.read()
+    for archive in _archives(target):
+        history = history.unionByName(archive.read().drop(ARCHIVE_YEAR), allowMissingColumns=True)
+    return history
 
 
 def archive_closed(target: TableHistory, archive: FolderTable, before: Moment) -> None:
@@ -83,9 +150,13 @@ def archive_closed(target: TableHistory, archive: FolderTable, before: Moment) -
 
     The version with the highest surrogate key stays, so that anything that counts on from the
     live table issues no key twice. The live table is replaced only once the archive is
-    published, and a run that stopped in between archives nothing twice when it is repeated.
+    published, and a run that stopped in between archives nothing twice when it is repeated. The
+    history notes where its archive is, so that erasure and placeholders take it into account.
     """
     target.publish()
+    if archive.path not in (known := target.notes.get(_ARCHIVES, [])):
+        target.stage_unchanged(target.live(), **{_ARCHIVES: [*known, archive.path]})
+        target.publish()
     spec, history = target.spec, target.read()
     key, end = column(spec.surrogate_key), column(spec.valid_to)
     highest = history.agg(versions.highest_key(spec)).first()[0]
@@ -94,25 +165,31 @@ def archive_closed(target: TableHistory, archive: FolderTable, before: Moment) -
     due = history.where(is_due).withColumn(ARCHIVE_YEAR, F.left(end.cast("string"), F.lit(4)))
     if archive.exists():
         due = project_like(due.join(archive.read(), [spec.surrogate_key], "anti"), due)
+    _store_by_year(archive, due, archive.commit.parts)
+    target.replace(history.where(~is_due))
+
+
+def _store_by_year(archive: FolderTable, rows: DataFrame, kept: Mapping[str, str]) -> None:
     year = column(ARCHIVE_YEAR)
-    written = archive.write_split(due, F.when(year.rlike("[0-9]{4}"), year).otherwise("undated"))
+    written = archive.write_split(rows, F.when(year.rlike("[0-9]{4}"), year).otherwise("undated"))
     added = {f"{year}-{archive.commit.number + 1}": folder for year, folder in written.items()}
-    archive.stage_parts(due.schema, {**archive.commit.parts, **added})
+    archive.stage_parts(rows.schema, {**kept, **added})
     archive.publish()
-    target.replace(history.where(~is_due))
 
 
 def erase_departed(
     target: FolderHistory, source: DataFrame, personal: Sequence[str], before: Moment
-) -> DataFrame:
+) -> Erasure:
     """Null the ``personal`` columns in all versions of the keys that left before a moment.
 
-    A key that is open, or that the ``source`` table has again, is spared. The superseded copies
-    that ``target`` itself wrote are deleted; ``target.table.superseded()`` lists those of earlier
-    runs for the storage's owner to delete. Returns the erased keys.
+    That includes their archived versions. A key that is open, or that the ``source`` table has
+    again, is spared. Superseded copies that this run wrote are deleted. Those of earlier runs are
+    returned, and the erasure is complete only once the storage's owner has deleted them too.
     """
     target.publish()
-    spec, history = target.spec, target.read()
+    spec, history, archives = target.spec, _with_archive(target), _archives(target)
+    if unknown := [name for name in personal if name not in history.columns]:
+        raise SchemaMismatch(f"the history has no columns {unknown} to erase")
     keys = columns(spec.keys)
     is_recent = column(spec.current_flag) | (column(spec.valid_to) >= spec.at(before))
     erased, weight = weighed(
@@ -124,12 +201,20 @@ def erase_departed(
         .select(keys)
     )
 
-    marks = erased.withColumn("__erased", F.lit(True))
-    marked = join_lookup(history, marks, spec.keys, "left", [spec.surrogate_key], weight=weight)
-    blanked = {name: F.when(column("__erased").isNull(), column(name)) for name in personal}
-    target.replace(project_like(marked.withColumns(blanked), history))
-    target.table.remove_own_superseded()
-    return erased
+    def blanked(rows: DataFrame) -> DataFrame:
+        marks = erased.withColumn("__erased", F.lit(True))
+        marked = join_lookup(rows, marks, spec.keys, "left", [spec.surrogate_key], weight=weight)
+        held = [name for name in personal if name in rows.columns]
+        values = {name: F.when(column("__erased").isNull(), column(name)) for name in held}
+        return project_like(marked.withColumns(values), rows)
+
+    for archive in archives:
+        _store_by_year(archive, blanked(archive.read()), {})
+    target.replace(blanked(target.read()))
+    tables = [target.table, *archives]
+    for table in tables:
+        table.remove_own_superseded()
+    return Erasure(erased, [path for table in tables for path in table.superseded()])
 
 
 def compact(

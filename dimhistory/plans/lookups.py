@@ -108,17 +108,18 @@ def minutes_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add placeholder versions for employees who have timesheets but no history yet."""
-    target = Workspace(spark).adopt(read_history(spark, data_dir)).target
-    entries = read_table(spark, data_dir, "timesheets")
-    added = add_placeholders(target, entries, TIMESHEET, LOAD_TIME)
+    work, entries = Workspace(spark), read_table(spark, data_dir, "timesheets")
+    target = work.adopt(read_history(spark, data_dir)).target
+    added = add_placeholders(target, entries, TIMESHEET, LOAD_TIME, work.table("inferred"))
     return added.select("id", *EMPLOYEE.metadata, column(FACTS).alias("entries"))
 
 
 def complete_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the placeholders, fill them in from the next snapshot, and return the open versions."""
-    target = Workspace(spark).adopt(read_history(spark, data_dir)).target
-    add_placeholders(target, read_table(spark, data_dir, "timesheets"), TIMESHEET, LOAD_TIME)
-    complete_placeholders(target, read_table(spark, data_dir, "employees"))
+    work, entries = Workspace(spark), read_table(spark, data_dir, "timesheets")
+    target, inferred = work.adopt(read_history(spark, data_dir)).target, work.table("inferred")
+    add_placeholders(target, entries, TIMESHEET, LOAD_TIME, inferred)
+    complete_placeholders(target, read_table(spark, data_dir, "employees"), inferred)
     return target.live()
 
 

@@ -104,13 +104,10 @@ FROM timesheets WHERE employee_id IS NOT NULL
 """
 
 COMPLETE_INFERRED_MEMBERS = f"""
-SELECT v.* REPLACE (
-    coalesce(v.first_name, s.first_name) AS first_name, coalesce(v.company, s.company) AS company,
-    coalesce(v.last_name, s.last_name) AS last_name, coalesce(v.role, s.role) AS role)
-FROM ({HISTORY} WHERE flag
-      UNION ALL BY NAME SELECT * EXCLUDE (entries) FROM ({INFER_MISSING_MEMBERS})) v
-LEFT JOIN ({INITIAL_LOAD}) s
-       ON s.id = v.id AND coalesce(v.first_name, v.last_name, v.company, v.role) IS NULL
+{HISTORY} WHERE flag
+UNION ALL BY NAME
+SELECT v.* EXCLUDE (entries), s.first_name, s.last_name, s.company, s.role
+FROM ({INFER_MISSING_MEMBERS}) v LEFT JOIN ({INITIAL_LOAD}) s ON s.id = v.id
 """
 
 REKEY_TIMESHEETS_AFTER_MERGE = f"""

@@ -69,6 +69,17 @@ def rollback_history(
     return target.read()
 
 
+def retract_faulty_load(
+    spark: SparkSession, data_dir: str, load_time: Moment = "2024-05-01 00:00:00"
+) -> DataFrame:
+    """Load the monthly snapshots, then withdraw one load and heal the gaps that it caused."""
+    work = Workspace(spark)
+    loader = work.loader()
+    loader.catch_up(read_table(spark, data_dir, "employee_snapshots"), SNAPSHOT_DATE)
+    maintenance.retract_load(loader.target, load_time, work.table("removed_versions"))
+    return loader.target.read()
+
+
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop tracking role: join successive versions at one company, and store a map of the keys."""
     work = Workspace(spark)
@@ -93,8 +104,8 @@ def erase_departed_names(
     """Erase the names of people who left long ago from all their versions, and mark those."""
     target = Workspace(spark).adopt(read_history(spark, data_dir)).target
     staff = read_table(spark, data_dir, "employees")
-    erased = maintenance.erase_departed(target, staff, NAMES, before)
-    marks = erased.withColumn("erased", F.lit(True))
+    erasure = maintenance.erase_departed(target, staff, NAMES, before)
+    marks = erasure.keys.withColumn("erased", F.lit(True))
     marked = join_lookup(target.read(), marks, EMPLOYEE.keys, "left", [EMPLOYEE.surrogate_key])
     return marked.fillna({"erased": False})
 

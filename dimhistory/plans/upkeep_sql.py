@@ -1,5 +1,6 @@
 """The results of ``upkeep`` in DuckDB SQL."""
 
+from dimhistory.plans.loads_sql import MONTHLY_LOADS
 from dimhistory.plans.workforce_sql import (
     HISTORY,
     HISTORY_COLUMNS,
@@ -115,3 +116,25 @@ FROM (SELECT *, NOT bool_or(flag) OVER w AND max(expiration_date) OVER w < '2022
                 AND NOT EXISTS (FROM employees e WHERE e.id = h.id) AS erased
       FROM ({HISTORY}) h WINDOW w AS (PARTITION BY id))
 """
+
+RETRACT_FAULTY_LOAD = f"""
+WITH times AS (
+    SELECT '2024-05-01 00:00:00' AS w,
+           coalesce(min(snapshot_date)::VARCHAR || ' 00:00:00', {OPEN_END}) AS n
+    FROM employee_snapshots WHERE snapshot_date > '2024-05-01'
+), moved AS (
+    SELECT * FROM (
+        SELECT * REPLACE (if(effective_date = w, n, effective_date) AS effective_date,
+                          if(expiration_date = w, n, expiration_date) AS expiration_date)
+        FROM ({MONTHLY_LOADS}), times
+    ) WHERE effective_date < expiration_date
+), healed AS (
+    SELECT a.sk_id, b.sk_id AS later, b.expiration_date AS later_end
+    FROM moved a JOIN moved b USING (id)
+    WHERE a.expiration_date = a.n AND b.effective_date = b.n AND {same("a", "b")}
+)
+SELECT {SOURCE_COLUMNS}, sk_id, effective_date,
+       coalesce(later_end, moved.expiration_date) AS expiration_date,
+       coalesce(later_end, moved.expiration_date) = {OPEN_END} AS flag
+FROM moved LEFT JOIN healed USING (sk_id) WHERE sk_id NOT IN (SELECT later FROM healed)
+"""

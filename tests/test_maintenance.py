@@ -9,6 +9,7 @@ import pytest
 from dimhistory import FactSpec, FolderHistory, FolderTable, Loader, plan_merge
 from dimhistory.jobs import maintenance
 from dimhistory.runtime import checkpoint, small_frame
+from dimhistory.sources import folder
 from tests.support import END, HISTORY, SNAPSHOT, SPEC, T0, T1, T2, T3, bag
 
 OLD, OLDER = "2021-06-01 00:00:00", "2020-06-01 00:00:00"
@@ -61,30 +62,74 @@ def test_archiving_resumes_without_moving_anything_twice(spark, target, tmp_path
     assert sorted(archive.commit.parts) == ["2020-1", "2021-1"]
 
 
-def names_on_disk(folder):
-    files = folder.rglob("*.parquet")
+def names_on_disk(path):
+    files = path.rglob("*.parquet")
     return {name for file in files for name in pq.ParquetFile(file).read()["name"].to_pylist()}
 
 
-def test_no_erased_name_is_left_in_what_the_job_wrote(spark, target, tmp_path):
-    erased = maintenance.erase_departed(target, small_frame(spark, [], SNAPSHOT), ["name"], T0)
-    assert [row.id for row in erased.collect()] == [1]
+def erase_with_fresh_objects(spark, tmp_path):
+    target = FolderHistory(spark, f"{tmp_path}/history", SPEC)
+    return maintenance.erase_departed(target, small_frame(spark, [], SNAPSHOT), ["name"], T0)
+
+
+@pytest.mark.parametrize("archived_before", [None, "2021-01-01", T2])
+def test_no_erased_name_is_left_in_what_the_run_wrote(spark, target, tmp_path, archived_before):
+    archive = FolderTable(spark, f"{tmp_path}/archive")
+    if archived_before:
+        maintenance.archive_closed(target, archive, archived_before)
+    erased, left_to_delete = erase_with_fresh_objects(spark, tmp_path)
+    assert [row.id for row in erased.collect()] == [1] and not left_to_delete
     assert names_on_disk(tmp_path) == {None, "Bo"}
+    assert target.read().count() + (archive.read().count() if archived_before else 0) == 4
 
 
 def test_copies_of_earlier_runs_are_listed_but_not_removed(spark, target, tmp_path):
-    later_run = FolderHistory(spark, f"{tmp_path}/history", SPEC)
-    maintenance.erase_departed(later_run, small_frame(spark, [], SNAPSHOT), ["name"], T0)
-    (superseded,) = later_run.table.superseded()
-    assert "Ana" in names_on_disk(tmp_path / superseded)
+    maintenance.archive_closed(target, FolderTable(spark, f"{tmp_path}/archive"), T0)
+    with patch.dict(folder._written_in_this_run, clear=True):
+        _, left_to_delete = erase_with_fresh_objects(spark, tmp_path)
+    writes = tmp_path.glob("*/data/*")
+    still_named = {f"file:{write}" for write in writes if "Ana" in names_on_disk(write)}
+    assert len(still_named) == 2 and still_named <= set(left_to_delete)
 
 
-def test_a_second_run_adds_no_placeholder(spark, target):
+def add_placeholders(spark, target, inferred):
     rows = [(1, 9, datetime(2024, 1, 1, 0, 0, 0, 999)), (2, 1, None), (3, None, None)]
     facts = small_frame(spark, rows, "entry long, who long, at timestamp_ntz")
-    fact = FactSpec("entry", ["who"], "at")
-    assert [maintenance.add_placeholders(target, facts, fact, T2).count() for _ in "12"] == [1, 0]
-    assert bag(target.read()) == bag([*VERSIONS, (9, None, None, None, 5, T0, END, True)])
+    return maintenance.add_placeholders(target, facts, FactSpec("entry", ["who"], "at"), T2, inferred)
+
+
+def test_neither_a_second_run_nor_an_archived_key_adds_a_placeholder(spark, target, tmp_path):
+    inferred = FolderTable(spark, f"{tmp_path}/inferred")
+    maintenance.archive_closed(target, FolderTable(spark, f"{tmp_path}/archive"), T0)
+    assert [add_placeholders(spark, target, inferred).count() for _ in "12"] == [1, 0]
+    assert bag(target.read()) == bag([*VERSIONS[2:], (9, None, None, None, 5, T0, END, True)])
+
+
+def test_only_inferred_versions_are_completed(spark, target, tmp_path):
+    inferred = FolderTable(spark, f"{tmp_path}/inferred")
+    truly_blank = (1, None, None, None, 1, OLDER, END, True)
+    target.replace(small_frame(spark, [truly_blank], HISTORY))
+    add_placeholders(spark, target, inferred)
+    arrived = [(1, "Ana", "Acme", "Chef"), (9, "Ida", "Elm", "Cook")]
+    maintenance.complete_placeholders(target, small_frame(spark, arrived, SNAPSHOT), inferred)
+    assert bag(target.read()) == bag([truly_blank, (*arrived[1], 5, T0, END, True)])
+    assert inferred.read().isEmpty()
+
+
+def test_a_retracted_load_is_healed_and_its_keys_are_not_reissued(spark, tmp_path):
+    target = FolderHistory(spark, f"{tmp_path}/history", SPEC)
+    removed = FolderTable(spark, f"{tmp_path}/removed")
+    ana, bo = (1, "Ana", "Acme", "Cook"), (2, "Bo", "Elm", "Cook")
+    for time, rows in ((T0, [ana]), (T1, [bo]), (T2, [ana])):
+        Loader(target).load(small_frame(spark, rows, SNAPSHOT), time)
+    for _ in range(2):
+        maintenance.retract_load(target, T1, removed)
+        assert bag(target.read()) == bag([(*ana, 1, T0, END, True)])
+        assert bag(removed.read()) == bag([(*bo, 2, T1, T2, False, None), (*ana, 3, T2, END, True, 1)])
+    Loader(target).load(small_frame(spark, [ana, bo], SNAPSHOT), T3)
+    assert dict(target.read().select("id", "sk_id").collect()) == {1: 1, 2: 4}
+    maintenance.retract_load(target, T3, removed)
+    assert (target.loads, target.read().count()) == ([T0, T2], 1)
 
 
 def test_compaction_maps_each_key_to_the_one_kept(spark, target, tmp_path):
