@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.times import Moment, month_starts
 from dimhistory.operators import population
+from dimhistory.operators.bridge import ancestor_bridge
 from dimhistory.operators.hierarchy import roll_up
 from dimhistory.operators.identity import durable_keys
 from dimhistory.operators.timeline import spells
 from dimhistory.operators.versions import state_as_of
-from dimhistory.plans.workforce import COMPANY, EMPLOYEE, NAMES, read_history, read_table
+from dimhistory.plans.workforce import COMPANY, EMPLOYEE, NAMES, Workspace, read_history, read_table
 
 
 def monthly_headcount(
@@ -88,3 +89,10 @@ def company_group_headcount(
     )
     groups = roll_up(nodes)
     return groups.toDF("company", "top_company", "depth", "own_headcount", "group_headcount")
+
+
+def company_ownership_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store who owned whom and when, directly or not, to roll up the facts of any date."""
+    companies = read_table(spark, data_dir, "company_history")
+    bridge = ancestor_bridge(companies, COMPANY, "parent_company")
+    return Workspace(spark).store("bridge", bridge.withColumnRenamed("node", "company"))

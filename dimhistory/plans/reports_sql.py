@@ -116,3 +116,29 @@ SELECT company, top_company, if(top_company IS NULL, NULL, steps) AS depth, own_
         WHERE reached = f.company) AS group_headcount
 FROM firms f JOIN tops USING (company)
 """
+
+COMPANY_OWNERSHIP_BRIDGE = """
+WITH RECURSIVE slots AS (
+    SELECT company, t AS since, lead(t) OVER (PARTITION BY company ORDER BY t) AS until
+    FROM (SELECT DISTINCT company, unnest([effective_date, expiration_date]) t FROM company_history)
+), spans AS (
+    SELECT company, parent_company, since, until FROM slots JOIN company_history USING (company)
+    WHERE effective_date <= since AND since < expiration_date
+    QUALIFY company_sk = max(company_sk) OVER (PARTITION BY company, since)
+), walks AS (
+    SELECT company, [company] AS path, parent_company, since, until FROM spans
+    UNION ALL
+    SELECT w.company, list_append(w.path, s.company), s.parent_company,
+           greatest(w.since, s.since), least(w.until, s.until)
+    FROM walks w JOIN spans s ON s.company = w.parent_company
+    WHERE w.since < s.until AND s.since < w.until AND NOT list_contains(w.path, s.company)
+), links AS (
+    SELECT *, since IS DISTINCT FROM lag(until) OVER pair AS begins
+    FROM (SELECT company, path[-1] AS ancestor, len(path) - 1 AS depth, since, until FROM walks)
+    WINDOW pair AS (PARTITION BY company, ancestor, depth ORDER BY since)
+)
+SELECT company, ancestor, depth, min(since) AS valid_from, max(until) AS valid_to
+FROM (SELECT *, count_if(begins) OVER (PARTITION BY company, ancestor, depth ORDER BY since) AS run
+      FROM links)
+GROUP BY company, ancestor, depth, run
+"""
