@@ -1,7 +1,9 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 
@@ -28,8 +30,8 @@ from dimhistory.plans import (
     upkeep,
     upkeep_sql,
 )
-from dimhistory.runtime import session_settings
-from tests.support import bag, physical_plan, run_sql
+from dimhistory.runtime import checkpoint, session_settings, stored
+from tests.support import bag, run_sql
 
 STATED = {
     extracts.ingest_csv_snapshot: extracts_sql.INGEST_CSV_SNAPSHOT,
@@ -51,6 +53,7 @@ STATED = {
     stores.load_job_jdbc: stores_sql.CSV_THEN_SNAPSHOT_LOADS,
     stores.load_job_warehouse: stores_sql.CSV_THEN_SNAPSHOT_LOADS,
     stores.load_job_staged: stores_sql.LOAD_JOB_STAGED,
+    stores.load_job_from_settings: stores_sql.LOAD_JOB_FROM_SETTINGS,
     stores.query_as_source: stores_sql.QUERY_AS_SOURCE,
     stores.list_tables: stores_sql.LIST_TABLES,
     stores.database_inventory: stores_sql.DATABASE_INVENTORY,
@@ -97,6 +100,7 @@ STATED = {
     upkeep.repair_history: upkeep_sql.REPAIR_HISTORY,
     upkeep.convert_legacy_history: upkeep_sql.CONVERT_LEGACY_HISTORY,
     upkeep.rollback_history: upkeep_sql.ROLLBACK_HISTORY,
+    upkeep.retract_faulty_load: upkeep_sql.RETRACT_FAULTY_LOAD,
     upkeep.compact_history: upkeep_sql.COMPACT_HISTORY,
     upkeep.archive_closed_versions: upkeep_sql.ARCHIVE_CLOSED_VERSIONS,
     upkeep.erase_departed_names: upkeep_sql.ERASE_DEPARTED_NAMES,
@@ -119,6 +123,7 @@ STATED = {
     reports.role_mix_forecast: reports_sql.ROLE_MIX_FORECAST,
     reports.durable_ids: reports_sql.DURABLE_IDS,
     reports.company_group_headcount: reports_sql.COMPANY_GROUP_HEADCOUNT,
+    reports.company_ownership_bridge: reports_sql.COMPANY_OWNERSHIP_BRIDGE,
     streams.stream_snapshot_loads: loads_sql.CATCH_UP_HISTORY,
     streams.stream_csv_ingest: streams_sql.STREAM_CSV_INGEST,
     streams.stream_change_history: streams_sql.STREAM_CHANGE_HISTORY,
@@ -162,12 +167,30 @@ def assert_matches_sql(result, tables, sql):
     assert bag(result) == bag(expected.fetchall())
 
 
+def assert_no_slow_operator(frame):
+    steps = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [name for name in SLOW_OPERATORS if name in steps]
+
+
+@contextmanager
+def checking_stored_plans(frame_class):
+    """Check the plan of everything that is checkpointed or written, not only of what is returned."""
+
+    def checked(action):
+        return lambda frame: assert_no_slow_operator(frame) or action(frame)
+
+    with (
+        patch.object(frame_class, "checkpoint", checked(frame_class.checkpoint)),
+        patch.object(frame_class, "write", property(checked(frame_class.write.fget))),
+    ):
+        yield
+
+
 def check(spark, plan, tables, settings):
     session = spark.newSession()
     with session_settings(session, settings):
         result = plan(session, tables)
-        steps = physical_plan(result)
-        assert not [name for name in SLOW_OPERATORS if name in steps]
+        assert_no_slow_operator(result)
         assert_matches_sql(result, tables, STATED[plan])
 
 
@@ -176,13 +199,22 @@ def checks(spark, request):
     """The selected cases, started a few at a time: on tables this small, one leaves cores idle."""
     tests = [item for item in request.session.items if item.originalname == "test_against_sql"]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (name, plan): pool.submit(
-            check, spark, plan, request.getfixturevalue(name), SETTINGS.get(name, {})
-        )
-        for name, plan in (test.callspec.params["case"] for test in tests)
-    }
-    pool.shutdown(cancel_futures=True)
+    with checking_stored_plans(type(spark.range(0))):
+        yield {
+            (name, plan): pool.submit(
+                check, spark, plan, request.getfixturevalue(name), SETTINGS.get(name, {})
+            )
+            for name, plan in (test.callspec.params["case"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def test_a_slow_step_is_noticed_behind_a_checkpoint(spark):
+    pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    with checking_stored_plans(type(pairs)):
+        for keep in (checkpoint, stored):
+            with pytest.raises(AssertionError):
+                keep(pairs)
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[1].__name__}-{case[0]}")
