@@ -15,7 +15,7 @@ from dimhistory.operators.versions import END, START, is_lasting
 from dimhistory.runtime import checkpoint, end_pass, observed
 from dimhistory.spec import DimensionSpec
 
-# A walk is a ``node`` with the ``path`` above it in one period, and the node ``ahead`` of that path.
+# A walk is a ``node`` with the ``path`` above it in one period, and the next node ``ahead``.
 _WALKS = DimensionSpec(["node"], surrogate_key="walk", valid_from="since", valid_to="until")
 
 

@@ -53,9 +53,13 @@ def withdraw(history: DataFrame, spec: DimensionSpec, load: Moment, following: M
         spec.valid_to: new_end,
         spec.current_flag: new_end == spec.open_end,
     }
-    values = {name: F.when(is_removed, column(name)).otherwise(new) for name, new in changes.items()}
+    values = {
+        name: F.when(is_removed, column(name)).otherwise(new) for name, new in changes.items()
+    }
     values |= {REMOVED: is_removed, REPLACED_BY: F.when(key == later, earlier)}
-    joined = join_lookup(touched, healed, spec.keys, "left", [spec.surrogate_key], largest_key=count)
+    joined = join_lookup(
+        touched, healed, spec.keys, "left", [spec.surrogate_key], largest_key=count
+    )
     outcome = checkpoint(joined.withColumns(values).drop(BEFORE, AFTER))
     untouched = history.where(~is_touched).withColumn(REMOVED, F.lit(False))
     return untouched.unionByName(outcome, allowMissingColumns=True)

@@ -129,7 +129,10 @@ def estimate_lifetimes(
     return _in_two_levels(
         lives.dropna(subset="__seconds"),
         [by],
-        [F.count("*").alias("__n"), F.kll_sketch_agg_bigint("__seconds", _KLL_SIZE).alias("__sketch")],
+        [
+            F.count("*").alias("__n"),
+            F.kll_sketch_agg_bigint("__seconds", _KLL_SIZE).alias("__sketch"),
+        ],
         [F.sum("__n").alias("versions"), estimates.alias("quantiles")],
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import all_of, column, columns, packed
-from dimhistory.runtime import observed, shuffle_partitions
+from dimhistory.runtime import checkpoint, observed, shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.dimhistory.hotKey.minRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.dimhistory.broadcast.maxRows"
@@ -78,12 +78,11 @@ def find_hot_keys(
         .where(F.size("__sample") >= max(_SLICES_PER_PARTITION / 2 * stride, floor * rate))
         .select(*columns(keys), F.array_distinct(cuts).alias(CUTS), F.size(cuts).alias("__wanted"))
     )
-    found = hot.toArrow()
-    if not found.num_rows:
-        return None
-    sizes = [len(key_cuts) for key_cuts in found[CUTS]]
-    table = spark.createDataFrame(found, hot.schema).drop("__wanted")
-    return HotKeys(table, max(sizes), has_ties=sizes != found["__wanted"].to_pylist())
+    hot, seen = observed(
+        hot, most_cuts=F.max(F.size(CUTS)), has_ties=F.bool_or(F.size(CUTS) < column("__wanted"))
+    )
+    table = checkpoint(hot.drop("__wanted"))
+    return None if seen.get["most_cuts"] is None else HotKeys(table, **seen.get)
 
 
 def _size_if_lopsided(rows: DataFrame, keys: Sequence[str], floor: int) -> float | None:
@@ -108,6 +107,11 @@ def may_broadcast(rows: DataFrame, weight: int) -> bool:
     return weight <= int(limit or _DEFAULT_MAX_BROADCAST_ROWS)
 
 
+def broadcast_if_light(rows: DataFrame, weight: int) -> DataFrame:
+    """A stored table as the side of a join. If it is heavy, adaptive execution splits hot keys."""
+    return F.broadcast(rows) if may_broadcast(rows, weight) else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimhistory.operators.facts import VersionLookup
 from dimhistory.plans.workforce import (

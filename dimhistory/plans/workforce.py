@@ -97,7 +97,7 @@ class Workspace:
         """One delivery of ``employee_csv_lines`` as CSV files, with a quarantine for bad lines."""
         lines = read_table(self.spark, data_dir, "employee_csv_lines")
         lines = lines.where(F.col("delivery") == delivery)
-        files, has_header = LineFiles(self.path(delivery), ["file_name"]), delivery == FIRST_DELIVERY
+        files = LineFiles(self.path(delivery), ["file_name"])
         files.write(lines, EXTRACT)
-        rejected = self.table(REJECTED_LINES)
+        has_header, rejected = delivery == FIRST_DELIVERY, self.table(REJECTED_LINES)
         return CsvExtract(self.spark, files.path, EXTRACT, has_header, rejected, origin=files)

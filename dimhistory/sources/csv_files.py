@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from dimhistory.files import Folder
 from dimhistory.functions.columns import all_of, column, columns
 from dimhistory.functions.csv_fields import field_text, split_record, typed_value
-from dimhistory.operators.skew import may_broadcast
+from dimhistory.operators.skew import broadcast_if_light
 from dimhistory.runtime import stored, weighed
 
 RECORD = "record"
@@ -143,9 +143,7 @@ def screen_lines(scanned: DataFrame, layout: CsvLayout, has_header: Column) -> D
         .withColumn("header_ok", F.first(F.expr("header_ok AND first_line = 1")).over(delivered))
         .withColumn("shift", F.sum("lines").over(on_disk) - F.expr("lines + start - first_line"))
     )
-    blocks, weight = weighed(blocks)
-    blocks = F.broadcast(blocks) if may_broadcast(blocks, weight) else blocks
-    numbered = lines.join(blocks, block).selectExpr(
+    numbered = lines.join(broadcast_if_light(*weighed(blocks)), block).selectExpr(
         "file", "place + shift AS line_no", "line", "header_ok", "reason", RECORD
     )
     return judge_lines(numbered, has_header)

@@ -56,7 +56,7 @@ class LogTable:
 
     Every ``merge_at`` parts of one level are merged into one of the next, so each row is rewritten
     a logarithmic number of times. That is done before a new batch is added, when none of the
-    stored ones can be replayed. With ``keys``, rows are clustered by ``key_bucket``, then ``order``.
+    stored ones can be replayed. With ``keys``, rows are sorted by ``key_bucket``, then ``order``.
     """
 
     def __init__(

@@ -152,7 +152,10 @@ class _Maker(random.Random):
         }
         rows = [(name, 1, "initial", header) for name, header in headers.items()]
         rows += [(name, n, "initial", self._line()) for name in headers for n in range(2, 40)]
-        rows += [("plain.csv", 99, "initial", '1,"a\r\nb",\x1bn,c,d\r'), ("plain.csv", 120, "initial", "")]
+        rows += [
+            ("plain.csv", 99, "initial", '1,"a\r\nb",\x1bn,c,d\r'),
+            ("plain.csv", 120, "initial", ""),
+        ]
         rows += [("bare.csv", 1, "initial", HEADER), ("beheaded.csv", 2, "initial", HEADER)]
         rows += [("beheaded.csv", 3, "initial", "1,a,b,c,d"), ("", 1, "update", "\ufeff1,a,b,c,d")]
         for delivery in ("update", "extra"):

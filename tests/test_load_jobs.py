@@ -283,7 +283,9 @@ def test_only_sources_that_can_change_are_copied(spark, small_tables):
 @pytest.mark.parametrize("failure", ["refusal", "stop while publishing"])
 def test_a_group_of_loads_is_published_for_all_dimensions_or_none(spark, tmp_path, failure):
     def loaders():
-        staged = StagedTable(*(FolderTable(spark, f"{tmp_path}/{name}") for name in ("db", "stage")))
+        staged = StagedTable(
+            *(FolderTable(spark, f"{tmp_path}/{name}") for name in ("db", "stage"))
+        )
         return [folder_loader(spark, tmp_path), Loader(TableHistory(staged, SPEC))]
 
     def run(time, *snapshots):
@@ -344,6 +346,8 @@ def test_a_vanished_column_keeps_its_stored_values_and_is_not_compared(spark, lo
 def test_a_load_takes_one_checkpoint(spark, loader):
     frames = type(spark.range(0))
     for time, role in ((T0, "Cook"), (T1, "Chef")):
-        with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as made:
+        with patch.object(
+            frames, "checkpoint", autospec=True, side_effect=frames.checkpoint
+        ) as made:
             loader.load(staff(spark, e1=role), time)
         assert made.call_count == 1

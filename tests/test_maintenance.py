@@ -95,7 +95,9 @@ def test_copies_of_earlier_runs_are_listed_but_not_removed(spark, target, tmp_pa
 def add_placeholders(spark, target, inferred):
     rows = [(1, 9, datetime(2024, 1, 1, 0, 0, 0, 999)), (2, 1, None), (3, None, None)]
     facts = small_frame(spark, rows, "entry long, who long, at timestamp_ntz")
-    return maintenance.add_placeholders(target, facts, FactSpec("entry", ["who"], "at"), T2, inferred)
+    return maintenance.add_placeholders(
+        target, facts, FactSpec("entry", ["who"], "at"), T2, inferred
+    )
 
 
 def test_neither_a_second_run_nor_an_archived_key_adds_a_placeholder(spark, target, tmp_path):
@@ -125,7 +127,9 @@ def test_a_retracted_load_is_healed_and_its_keys_are_not_reissued(spark, tmp_pat
     for _ in range(2):
         maintenance.retract_load(target, T1, removed)
         assert bag(target.read()) == bag([(*ana, 1, T0, END, True)])
-        assert bag(removed.read()) == bag([(*bo, 2, T1, T2, False, None), (*ana, 3, T2, END, True, 1)])
+        assert bag(removed.read()) == bag(
+            [(*bo, 2, T1, T2, False, None), (*ana, 3, T2, END, True, 1)]
+        )
     Loader(target).load(small_frame(spark, [ana, bo], SNAPSHOT), T3)
     assert dict(target.read().select("id", "sk_id").collect()) == {1: 1, 2: 4}
     maintenance.retract_load(target, T3, removed)

@@ -126,7 +126,9 @@ def test_a_merge_that_would_lose_or_invert_a_version_is_refused(spark):
 
     def merge(flag, rows, time, **permissions):
         history = small_frame(spark, [(*cook, 1, T1, END, flag)], HISTORY)
-        return merge_snapshot(history, small_frame(spark, rows, SNAPSHOT), SPEC, time, **permissions)
+        return merge_snapshot(
+            history, small_frame(spark, rows, SNAPSHOT), SPEC, time, **permissions
+        )
 
     with pytest.raises(DamagedHistory):
         merge(None, [chef], T2)

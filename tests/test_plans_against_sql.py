@@ -174,7 +174,7 @@ def assert_no_slow_operator(frame):
 
 @contextmanager
 def checking_stored_plans(frame_class):
-    """Check the plan of everything that is checkpointed or written, not only of what is returned."""
+    """Check the plan of all that is checkpointed or written, not only of what is returned."""
 
     def checked(action):
         return lambda frame: assert_no_slow_operator(frame) or action(frame)

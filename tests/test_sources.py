@@ -74,7 +74,9 @@ def test_csv_loses_nothing_and_other_readers_agree(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_ordinary_csv_files_are_read_whatever_their_line_end(spark, tmp_path, line_end):
-    (tmp_path / "rows.csv").write_bytes(line_end.join(["id,role", "1,Cook", '2,"a,b"', ""]).encode())
+    (tmp_path / "rows.csv").write_bytes(
+        line_end.join(["id,role", "1,Cook", '2,"a,b"', ""]).encode()
+    )
     rows = [row.asDict() for row in csv_files.read_csv(spark, str(tmp_path)).collect()]
     assert rows == [{"id": "1", "role": "Cook"}, {"id": "2", "role": "a,b"}]
 

@@ -23,7 +23,17 @@ def change(change_id, op, changed, received, key=1, role="Cook"):
 def history_tables(folder, *versions):
     """Versions as id, role, first day and last day; an open one has no last day."""
     rows = [
-        (number, key, "", "", "", role, f"{start} 00:00:00", f"{end} 00:00:00" if end else END, not end)
+        (
+            number,
+            key,
+            "",
+            "",
+            "",
+            role,
+            f"{start} 00:00:00",
+            f"{end} 00:00:00" if end else END,
+            not end,
+        )
         for number, (key, role, start, end) in enumerate(versions)
     ]
     return write_tables(folder, employee_history=rows)
@@ -153,7 +163,9 @@ def test_a_bridge_follows_gaps_and_rings_in_time(spark, tmp_path):
         (3, "Birch", "Ash", "", T0, T2, False),
         (4, "Birch", "Nowhere", "", T3, END, True),
     ]
-    found = reports.company_ownership_bridge(spark, write_tables(tmp_path, company_history=versions))
+    found = reports.company_ownership_bridge(
+        spark, write_tables(tmp_path, company_history=versions)
+    )
     assert bag(found) == bag(
         [
             ("Ash", "Ash", 0, T0, END),
