@@ -40,7 +40,11 @@ _DENIALS: list[Signature] = [
     (None, "under", f"(?:not|never|no longer) {_GRANTED} under(?: [^ ]+){{1,4}}"),
     (None, "domain", "(?:not|never) (?:yet )?(?:in |part of )?(?:the )?public domain"),
     (None, "gpl", "gpl (?:in)?compatib(?:le|ility)"),
-    (None, "compatible incompatible", "(?:in)?compatible with (?:the )?(?:gnu )?[al]?gpl(?:v[23])?"),
+    (
+        None,
+        "compatible incompatible",
+        "(?:in)?compatible with (?:the )?(?:gnu )?[al]?gpl(?:v[23])?",
+    ),
     (None, "plate plates", f"[^ ]+ {_LICENSE} plates?"),
 ]
 
@@ -48,32 +52,60 @@ _DENIALS: list[Signature] = [
 _PASSAGES: list[Signature] = [
     ("json", "evil", "the software shall be used for good not evil"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("bsl-1", "organization", "granted free of charge to any person or organization obtaining a copy"),
+    (
+        "bsl-1",
+        "organization",
+        "granted free of charge to any person or organization obtaining a copy",
+    ),
     ("ofl", "font", "granted free of charge to any person obtaining a copy of the font software"),
     ("unicode", "unicode", "granted free of charge to any person obtaining a copy of the unicode"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("mit", "obtaining", "granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
     ("mit", "mit", f"governed by an? mit style {_LICENSE}"),
     ("isc", "fee", "for any purpose with or without fee is hereby granted provided that"),
-    ("0bsd", "fee", "for any purpose with or without fee is hereby granted the software is provided"),
+    (
+        "0bsd",
+        "fee",
+        "for any purpose with or without fee is hereby granted the software is provided",
+    ),
     ("postgresql", "fee", "without fee and without a written agreement is hereby granted"),
     ("hpnd", "fee", "and its documentation for any purpose and without fee is hereby granted"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
-    ("bsd-3-clause-clear", "patent", f"no express or implied {_LICENSE}s to any party s patent rights"),
+    (
+        "bsd-3-clause-clear",
+        "patent",
+        f"no express or implied {_LICENSE}s to any party s patent rights",
+    ),
     ("bsd-3-clause", "endorse", f"neither the names? of{_GAP} may be used to endorse or promote"),
-    ("bsd-2-clause", "materials", "other materials provided with the distribution this software is"),
+    (
+        "bsd-2-clause",
+        "materials",
+        "other materials provided with the distribution this software is",
+    ),
     ("bsd", "redistribution", "redistribution and use in source and binary forms"),
     ("bsd", "bsd", f"governed by a bsd style {_LICENSE}"),
     ("apache-2", "asf", f"{_LICENSED} to the apache software foundation asf under one or more"),
-    ("apache-2", "compliance", f"you may not use this file except in compliance with the {_LICENSE}"),
+    (
+        "apache-2",
+        "compliance",
+        f"you may not use this file except in compliance with the {_LICENSE}",
+    ),
     ("apache-2", "reproduction", "terms and conditions for use reproduction and distribution"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("zlib", "plainly", "altered source versions must be plainly marked as such"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("beerware", "beer", "you can buy me a beer in return"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("mpl-2", "secondary", f"this source code form is incompatible with secondary {_LICENSE}s"),
@@ -90,12 +122,28 @@ _PASSAGES: list[Signature] = [
     ("ofl", "font", "with reserved font names?"),
     ("cc0-1", "waived", "waived all copyright and related or neighbou?ring rights"),
     ("cc0-1", "neighboring", "dedicated all copyright and related and neighboring rights"),
-    ("cc-pdm-1", "restrictions", "free of known (?:copyright restrictions|restrictions under copyright)"),
+    (
+        "cc-pdm-1",
+        "restrictions",
+        "free of known (?:copyright restrictions|restrictions under copyright)",
+    ),
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
-    ("elastic-2", "hosted", "not provide the software to third parties as a hosted or managed service"),
+    (
+        "elastic-2",
+        "hosted",
+        "not provide the software to third parties as a hosted or managed service",
+    ),
     ("busl-1.1", "grant", f"additional use grant{_GAP} change date"),
-    ("blueoak-1", "everyone", "gives everyone as much permission to work with this software as possible"),
-    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    (
+        "blueoak-1",
+        "everyone",
+        "gives everyone as much permission to work with this software as possible",
+    ),
+    (
+        "fair",
+        "instrument",
+        "usage of the works is permitted provided that this instrument is retained",
+    ),
     ("apsl", "apple", f"and that are subject to the apple public source {_LICENSE}"),
 ]
 
@@ -139,7 +187,11 @@ _SOFTWARE: list[Signature] = [
     ("apache-1.1", "apache", f"apache (?:software )?{_LICENSE} {_V}1 1"),
     ("apache", "apache", f"apache (?:software )?{_LICENSED}"),
     ("0bsd", "0bsd bsd", "0bsd|bsd zero clause|zero clause bsd"),
-    ("bsd-2-clause", "bsd", f"(?:bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd)(?: {_LICENSE})?"),
+    (
+        "bsd-2-clause",
+        "bsd",
+        f"(?:bsd (?:2|two) clause|(?:(?:2|two) clause|simplified) bsd)(?: {_LICENSE})?",
+    ),
     ("bsd-2-clause", "freebsd", f"freebsd {_LICENSE}"),
     ("bsd-2-clause-patent", "bsd", "bsd 2 clause (?:plus )?patent"),
     ("bsd-3-clause", "bsd", f"(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: {_LICENSE})?"),
@@ -284,7 +336,11 @@ _RIGHTS: list[Signature] = [
     ("public-domain", "domaine", "(?:est|placée?) dans le domaine public"),
     ("public-domain", "dominio", "(?:es de|está en el) dominio público"),
     ("public-domain", "reserved", "no rights reserved"),
-    ("us-government-work", "government", "work of the (?:united states|u s) (?:federal )?government"),
+    (
+        "us-government-work",
+        "government",
+        "work of the (?:united states|u s) (?:federal )?government",
+    ),
     ("all-rights-reserved", "reserved", "all rights (?:are )?reserved"),
     ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("all-rights-reserved", "droits", "tous droits r(?:é|É|e)serv(?:é|É|e)s"),
@@ -300,9 +356,17 @@ _RIGHTS: list[Signature] = [
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("eula", "agreement", f"end user {_LICENSE} agreement"),
     ("non-commercial", "commercial noncommercial", "for non ?commercial (?:use|purposes) only"),
-    ("non-commercial", "commercial", "not for commercial use|commercial use is (?:not allowed|prohibited)"),
+    (
+        "non-commercial",
+        "commercial",
+        "not for commercial use|commercial use is (?:not allowed|prohibited)",
+    ),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
-    ("no-ai-training", "train training", "may not be used (?:to train|for training) (?:ai|machine learning)"),
+    (
+        "no-ai-training",
+        "train training",
+        "may not be used (?:to train|for training) (?:ai|machine learning)",
+    ),
     ("no-ai-training", "mining", "including (?:those|rights) for text and data mining"),
 ]
 
@@ -337,7 +401,8 @@ def _creative_commons_names() -> Iterator[Signature]:
     }
     for code in ("by nc nd", "by nc sa", "by nc", "by nd", "by sa", "by"):
         in_full = " ".join(conditions[part] for part in code.split())
-        name = f"(?:cc {code}|creative commons (?:{in_full}|{code})|creativecommons org licenses {code})"
+        in_code = f"(?:cc|creative commons|creativecommons org licenses) {code}"
+        name = f"(?:{in_code}|creative commons {in_full})"
         label, keywords = f"cc-{code.replace(' ', '-')}", "cc commons creativecommons"
         for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
             versioned = f"{name} (?:{_LICENSE} )?{_V}{version.replace('.', ' ')}"
@@ -346,7 +411,9 @@ def _creative_commons_names() -> Iterator[Signature]:
 
 
 def _tier(confidence: float, signatures: list[Signature], lead: str = "") -> list[Rule]:
-    return [Rule(label, words, f"{lead}(?:{rest})", confidence) for label, words, rest in signatures]
+    return [
+        Rule(label, words, f"{lead}(?:{rest})", confidence) for label, words, rest in signatures
+    ]
 
 
 _NAMES = [*_gnu_names(), *_creative_commons_names(), *_SOFTWARE, *_CONTENT]

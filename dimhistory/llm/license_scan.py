@@ -52,7 +52,9 @@ class LicenseScanner:
     rules: Sequence[Rule] = RULES
     phrases: Mapping[str, str] = field(default_factory=dict)
 
-    def scan(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def scan(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """For each row: ``doc_id``, ``n_words``, and the ``licenses`` found, in reading order.
 
         Each has a ``label``, a ``confidence``, ``is_phrase``, and its place both in words
@@ -71,15 +73,21 @@ class LicenseScanner:
         """The number of words in a UTF-8 text, and its licenses as ``scan`` gives them."""
         plain = text.translate(_PLAIN)
         words = plain.split()
-        gated = {number for word in self._keywords.intersection(words) for number in self._gates[word]}
+        gated = {
+            number for word in self._keywords.intersection(words) for number in self._gates[word]
+        }
         matches = list(self._matches(sorted(gated), words)) if gated else []
         if not matches:
             return len(words), []
         of_phrases = [match for match in matches if match.number >= len(self.rules)]
-        of_rules = _resolve([match for match in matches if match.number < len(self.rules)], len(words))
+        of_rules = _resolve(
+            [match for match in matches if match.number < len(self.rules)], len(words)
+        )
         starts, ends = _word_places(plain)
         found = []
-        for number, first, end in sorted(of_phrases + of_rules, key=lambda m: (m.first_word, m.number)):
+        for number, first, end in sorted(
+            of_phrases + of_rules, key=lambda m: (m.first_word, m.number)
+        ):
             rule = self._all_rules[number]
             if rule.label:
                 place = first, end, int(starts[first]), int(ends[end - 1])

@@ -88,7 +88,7 @@ class ProbePlan:
         costs = np.zeros((len(self.partitions), len(codes), self.max_distance + 2))
         for cost, partition in zip(costs, self.partitions, strict=True):
             candidates = self.count * partition.share_within(codes, self.max_distance)
-            # One task verifies a whole bucket, so its candidates cost more as it outgrows the limit.
+            # One task verifies a whole bucket, so candidates cost more in one beyond the limit.
             crowding = np.maximum(1, candidates[:, :1] / self.bucket_limit)
             probes = np.array([ball_size(len(partition.bits), radius) for radius in radii], float)
             cost[:, 1:] = _PROBE_COST * probes + candidates * crowding

@@ -105,7 +105,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every length in tokens: its documents, its quantile, and what that context limit keeps."""
+    """Per length in tokens: its documents, its quantile, and what that context limit keeps."""
     return LengthHistogram.of(tokenizer(spark).count(read(spark, data_dir, "documents"))).table
 
 

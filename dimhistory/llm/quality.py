@@ -7,7 +7,6 @@ the text is ever scored, and texts are never shuffled.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,7 @@ from dimhistory.llm.texts import blocks, map_blocks, text_of
 from dimhistory.llm.workers import ship_library
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import stored, weighed
+from dimhistory.runtime import stored
 
 # Quantiles are read from a histogram of the strengths, which has this many bins per unit.
 _BINS_PER_UNIT = 64
@@ -195,5 +194,5 @@ def _possible_cuts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = sorted(map(tuple, counts.collect()))
     bins, *columns = np.array(rows, np.int64).reshape(-1, len(counts.columns)).T
     between = (bins[:-1] + 1 + bins[1:]) / 2 / _BINS_PER_UNIT
-    thresholds = [*(bins[:1] / _BINS_PER_UNIT - 1), *between, bins.max(initial=0) / _BINS_PER_UNIT + 1]
-    return np.array(thresholds), np.pad(np.cumsum(columns, axis=1), [(0, 0), (1, 0)])
+    before, after = bins[:1] / _BINS_PER_UNIT - 1, bins.max(initial=0) / _BINS_PER_UNIT + 1
+    return np.hstack([before, between, after]), np.pad(np.cumsum(columns, axis=1), [(0, 0), (1, 0)])

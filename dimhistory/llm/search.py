@@ -53,7 +53,9 @@ def top_inner_products(
     spark = vectors.sparkSession
     ship_library(spark)
     sides = [
-        side.select(column(id_column).cast("long").alias("id"), column(vector_column).alias("vector"))
+        side.select(
+            column(id_column).cast("long").alias("id"), column(vector_column).alias("vector")
+        )
         for side in (queries, vectors)
     ]
     elements = [side.schema["vector"].dataType.elementType for side in sides]
@@ -62,7 +64,9 @@ def top_inner_products(
         _usable(side, number) for side in sides
     )
     width = max(query_width, width, 1)
-    query_blocks, blocks = (max(1, math.ceil(n * width / block_values)) for n in (query_count, count))
+    query_blocks, blocks = (
+        max(1, math.ceil(n * width / block_values)) for n in (query_count, count)
+    )
     # A lane is the data trees of one task: few enough to fit, and to keep all slots busy.
     slots = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
     lanes = max(math.ceil(blocks / _TREES_PER_TASK), min(blocks, slots))
@@ -83,10 +87,11 @@ def top_inner_products(
             state.visit(CoverTree.from_bytes(tree.as_py()))
         return pa.table(list(state.matches()), names=names)
 
-    # The number of tasks is given because the work is heavy for its bytes, which coalescing goes by.
+    # The number of tasks is given, or these few bytes of heavy work would be coalesced.
     cell, tasks = ["query_block", "lane"], max(shuffle_partitions(spark), query_blocks * lanes)
-    left, right = (side.repartition(tasks, *cell).groupBy(cell) for side in (query_trees, data_trees))
-    matches = left.cogroup(right).applyInArrow(search, f"query_id long, vec_id long, score {number}")
+    asking = query_trees.repartition(tasks, *cell).groupBy(cell)
+    cells = asking.cogroup(data_trees.repartition(tasks, *cell).groupBy(cell))
+    matches = cells.applyInArrow(search, f"query_id long, vec_id long, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 

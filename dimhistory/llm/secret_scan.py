@@ -92,7 +92,9 @@ class SecretScanner:
     allowed_strings: Sequence[str] = ALLOWED_STRINGS
     allowed_contexts: Sequence[str] = ALLOWED_CONTEXTS
 
-    def scan(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def scan(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
         """For each row, ``doc_id`` and its ``secrets``, each with ``kind``, ``start`` and ``end``.
 
         Places count code points from 0, the end excluded. Secrets are ordered by start, and ties

@@ -114,7 +114,9 @@ class SimHashDedup:
         labels = connected_components(links).withColumnRenamed("node", "code")
         shared = codes.join(labels, "code", "left").where("count > 1 OR component IS NOT NULL")
         shared, weight = weighed(
-            shared.selectExpr("code AS fingerprint", "coalesce(component, code) AS component"), stored
+            shared.selectExpr(
+                "code AS fingerprint", "coalesce(component, code) AS component"
+            ), stored
         )
         members = join_lookup(rows, shared, ["fingerprint"], "inner", ["doc_id"], weight=weight)
         first = F.min(F.struct(column("doc_id").isNull(), "doc_id", "count"))
@@ -128,6 +130,8 @@ class SimHashDedup:
                 F.sum("count").alias("group_size"),
             )
         )
-        groups = join_lookup(shared, totals, ["component"], "inner", ["fingerprint"], largest_key=weight)
+        groups = join_lookup(
+            shared, totals, ["component"], "inner", ["fingerprint"], largest_key=weight
+        )
         groups, weight = weighed(groups, stored)
         return join_lookup(rows, groups, ["fingerprint"], how, ["doc_id"], weight=weight)

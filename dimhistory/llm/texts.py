@@ -30,7 +30,9 @@ def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, *more: Colu
 
 def row_key(id_column: str, *content: Column) -> Column:
     """128 bits by which a row is found again, even if its id is null or not unique."""
-    return F.struct(F.xxhash64(column(id_column)).alias("id"), F.xxhash64(*content).alias("content"))
+    return F.struct(
+        F.xxhash64(column(id_column)).alias("id"), F.xxhash64(*content).alias("content")
+    )
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:

@@ -54,6 +54,7 @@ class LengthHistogram:
             carried.append(F.sum(F.sum(name)).over(every).alias(f"total_{name}"))
             suffix_sums[f"{name}_at_least"] = F.sum(name).over(in_band) + column(f"longer_{name}")
         summed = rows.join(rows.groupBy("band").agg(*carried), "band").withColumns(suffix_sums)
+        truncated = "total_tokens - tokens_at_least + n_tokens * documents_at_least"
         return cls(
             summed.selectExpr(
                 "n_tokens",
@@ -61,7 +62,7 @@ class LengthHistogram:
                 "documents_at_least",
                 "tokens_at_least",
                 "(total_documents - documents_at_least + documents) / total_documents AS quantile",
-                "total_tokens - tokens_at_least + n_tokens * documents_at_least AS truncated_tokens",
+                f"{truncated} AS truncated_tokens",
                 "total_documents",
                 "total_tokens",
             )
@@ -91,12 +92,13 @@ class LengthHistogram:
         over = column("n_tokens") > limit
         excess = column("tokens_at_least") - limit * column("documents_at_least")
         lost = F.max(F.when(over, excess).otherwise(0))
+        cut = F.max(F.when(over, column("documents_at_least")).otherwise(0))
         return (
             self.table.withColumn("context_limit", F.explode(constant_array(limits, "bigint")))
             .groupBy("context_limit")
             .agg(
                 (F.max("total_tokens") - lost).alias("truncated_tokens"),
                 lost.alias("tokens_lost"),
-                F.max(F.when(over, column("documents_at_least")).otherwise(0)).alias("documents_cut"),
+                cut.alias("documents_cut"),
             )
         )

@@ -98,7 +98,9 @@ def _check_supported(definition: dict) -> None:
     if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel"):
         raise ValueError("only byte-level BPE vocabularies are supported")
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    options = [(definition, ["normalizer"]), (splitter, ["add_prefix_space"]), (model, model_options)]
+    options = [
+        (definition, ["normalizer"]), (splitter, ["add_prefix_space"]), (model, model_options)
+    ]
     for token in definition.get("added_tokens", []):
         options.append((token, ["single_word", "lstrip", "rstrip"]))
     found = {name for part, names in options for name in names if part.get(name)}

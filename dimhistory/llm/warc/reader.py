@@ -38,7 +38,9 @@ from dimhistory.llm.workers import ship_library
 from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import shuffle_partitions, stored
 
-_MEMBER = "archive string, name string, method int, position long, stored_size long, size long, crc long"
+_MEMBER = (
+    "archive string, name string, method int, position long, stored_size long, size long, crc long"
+)
 _ENTRY = (
     "archive string, member string, position long, length long,"
     " url string, timestamp string, mime string, digest string"
@@ -62,7 +64,9 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     if folder.exists(MANIFEST):
         names = spark.read.schema("name string").parquet(folder / MANIFEST)
         return names.select(F.concat(F.lit(f"{folder.uri}/"), "name").alias("archive"))
-    files = spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True)
+    files = spark.read.load(
+        folder.path, "binaryFile", pathGlobFilter="*.wacz", recursiveFileLookup=True
+    )
     return files.select(F.col("_metadata.file_path").alias("archive"))
 
 
@@ -164,7 +168,9 @@ def _entries(file: pa.NativeFile) -> Iterator[tuple]:
     found = members(file)
     by_name = {posixpath.basename(member.name): member for member in found}
     by_name |= {member.name.removeprefix("archive/"): member for member in found}
-    indexes = [m for m in found if m.name.startswith("indexes/") and m.name.endswith(_INDEX_ENDINGS)]
+    indexes = [
+        m for m in found if m.name.startswith("indexes/") and m.name.endswith(_INDEX_ENDINGS)
+    ]
     if not indexes:
         raise DamagedArchive("there is no CDXJ index")
     for line in (line for index in indexes for line in _lines(file, index)):
@@ -176,7 +182,9 @@ def _entries(file: pa.NativeFile) -> Iterator[tuple]:
         if member is None or not 0 <= offset < offset + length <= member.size:
             raise DamagedArchive(f"the index points outside {fields['filename']}")
         if member.method != STORED:
-            raise DamagedArchive(f"{member.name} is compressed in the ZIP file, so it has no ranges")
+            raise DamagedArchive(
+                f"{member.name} is compressed in the ZIP file, so it has no ranges"
+            )
         described = fields.get("url"), timestamp, fields.get("mime"), fields.get("digest")
         yield member.name, member.position + offset, length, *described
 
@@ -193,7 +201,9 @@ def _records(archive: str, file: pa.NativeFile, rows: list[dict]) -> Iterator[li
     for run in _neighbours([(row["position"], row["position"] + row["length"]) for row in rows]):
         first = run[0][0]
         content = read_range(file, first, max(end for _, end in run) - first)
-        yield [(archive, start, *_parsed(content[start - first : end - first])) for start, end in run]
+        yield [
+            (archive, start, *_parsed(content[start - first : end - first])) for start, end in run
+        ]
 
 
 def _neighbours(ranges: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:

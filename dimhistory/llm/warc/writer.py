@@ -36,7 +36,9 @@ GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 _WARC = "data.warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _COMPRESSION_LEVEL = 3
 _WRITE_BUFFER = 1 << 20
 
@@ -103,7 +105,9 @@ def write_archives(
 def _record_id(page_id: Column, url: Column) -> Column:
     """A name-based UUID, which a revisit can work out for its response."""
     name = F.md5(F.concat_ws(" ", "digest", page_id.cast("string"), url))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 @dataclass(frozen=True)
@@ -120,10 +124,8 @@ class _Packer:
         pages = (page for part in parts for page in part.to_pylist())
         for first in pages:
             name = f"pages-{uuid.uuid4().hex}.wacz"
-            with (
-                file_system.open_output_stream(f"{folder}/{name}", buffer_size=_WRITE_BUFFER) as file,
-                zipfile.ZipFile(file, "w") as archive,
-            ):
+            file = file_system.open_output_stream(f"{folder}/{name}", buffer_size=_WRITE_BUFFER)
+            with file, zipfile.ZipFile(file, "w") as archive:
                 records = self._fill(archive, chain([first], pages))
             yield pa.record_batch({"name": [name], "records": [records]})
 

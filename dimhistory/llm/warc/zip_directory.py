@@ -71,7 +71,9 @@ def member_chunks(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
     if member.method not in (STORED, DEFLATED):
         raise DamagedArchive(f"{member.name} has the unknown compression method {member.method}")
     end = member.position + member.stored_size
-    chunks = (read_range(file, at, min(_CHUNK, end - at)) for at in range(member.position, end, _CHUNK))
+    chunks = (
+        read_range(file, at, min(_CHUNK, end - at)) for at in range(member.position, end, _CHUNK)
+    )
     crc = 0
     for chunk in chunks if member.method == STORED else inflate(chunks, -zlib.MAX_WBITS):
         crc = zlib.crc32(chunk, crc)

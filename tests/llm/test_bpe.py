@@ -80,7 +80,9 @@ def test_merge_lists_with_unreachable_and_twice_made_tokens(vocabulary_path, see
 
 def test_any_ids_are_decoded_as_by_the_library(vocabulary, library_tokenizer):
     chance = random.Random(2)
-    lists = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(n % 9)] for n in range(900)]
+    lists = [
+        [chance.randrange(chance.choice([256, 50_300])) for _ in range(n % 9)] for n in range(900)
+    ]
     expected = library_tokenizer.decode_batch(lists, skip_special_tokens=False)
     assert vocabulary.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == expected
 
@@ -105,7 +107,9 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary_path, library_tokenizer)
     assert bag(tokenizer.count(docs)) == bag((row[0], len(row[1])) for row in expected)
     assert tokenizer.round_trip(documents(spark, [])).isEmpty()
 
-    lists = small_frame(spark, [(1, None), (2, [None, -1, 64])], "doc_id long, token_ids array<int>")
+    lists = small_frame(
+        spark, [(1, None), (2, [None, -1, 64])], "doc_id long, token_ids array<int>"
+    )
     assert bag(tokenizer.decode(lists)) == bag([(1, ""), (2, "a")])
     assert "Exchange" not in physical_plan(tokenizer.decode(lists))
 

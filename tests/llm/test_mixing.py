@@ -16,7 +16,9 @@ def plain_targets(sizes):
     weights = {source: 1 + place % 3 for place, source in enumerate(order)}
     targets, left = {}, Fraction(sum(sizes.values()))
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         over = [source for source, share in shares.items() if share > 3 * sizes[source]]
         if not over:
             return targets | shares
@@ -29,7 +31,9 @@ def plain_targets(sizes):
 def skewed_rows():
     chance = random.Random(5)
     sources = ["hot"] * 12 + ["b"] * 4 + ["a"] * 3 + ["C", None, "é"]
-    rows = [(n, "w " * int(chance.paretovariate(1.5) * 9), chance.choice(sources)) for n in range(900)]
+    rows = [
+        (n, "w " * int(chance.paretovariate(1.5) * 9), chance.choice(sources)) for n in range(900)
+    ]
     return [*rows, (900, "w w", "tiny"), (901, "", "wordless")]
 
 

@@ -55,14 +55,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, library_toke
     encoded = corpus_pipeline.run(spark, corpus).collect()
     assert Counter(row.doc_id for row in encoded) == mixed
     for row in encoded:
-        assert row.token_ids == library_tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert row.token_ids == library_tokenizer.encode(
+            texts[row.doc_id], add_special_tokens=False
+        ).ids
 
 
 @pytest.mark.parametrize("name", STAGES)
 def test_each_stage_takes_odd_rows_and_none(spark, small_tables, name):
     result = STAGES[name](spark, with_clashing_columns(documents(spark, ODD_ROWS)), small_tables)
     if name == "bpe_encoding":
-        assert Counter(row.doc_id for row in result.collect()) == Counter(row[0] for row in ODD_ROWS)
+        assert Counter(
+            row.doc_id for row in result.collect()
+        ) == Counter(row[0] for row in ODD_ROWS)
     else:
         assert set() < set(core_rows(stored(result))) <= set(ODD_ROWS)
     assert stored(STAGES[name](spark, documents(spark, []), small_tables)).isEmpty()

@@ -35,7 +35,9 @@ def texts(medium_tables):
 def odd_tables(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50]
-    vectors = [[-0.001, 0.5], None, [math.nan, 0.0], [0.1, None], [math.inf, 0.0], [1.0, 1.0], [1.0, 1.0]]
+    vectors = [
+        [-0.001, 0.5], None, [math.nan, 0.0], [0.1, None], [math.inf, 0.0], [1.0, 1.0], [1.0, 1.0]
+    ]
     ids = range(0, 140, 20)
     tables = {
         "documents": {"doc_id": ids, "text": texts},
@@ -56,9 +58,13 @@ def test_a_job_equals_its_sql(spark, request, job, tables):
     assert bag(found) == bag(expected.fetchall())
 
 
-def test_quality_is_predicted_for_held_out_documents_without_their_labels(spark, medium_tables, tmp_path):
+def test_quality_is_predicted_for_held_out_documents_without_their_labels(
+    spark, medium_tables, tmp_path
+):
     scores = {row.doc_id: row for row in plans.quality_scores(spark, medium_tables).collect()}
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.values())
+    assert all(
+        0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.values()
+    )
     labels = table_rows(medium_tables, "labels", "doc_id", "quality")
     for label in (0, 1):
         own = [scores[n].predicted for n, truth in labels if truth == label and scores[n].held_out]
@@ -77,8 +83,12 @@ def test_the_source_mix_has_the_right_targets(spark, medium_tables):
 
 
 def test_token_jobs_agree_with_the_library(spark, medium_tables, texts, library_tokenizer):
-    ids = {n: library_tokenizer.encode(text, add_special_tokens=False).ids for n, text in texts.items()}
-    expected = [(n, len(own), sha256(",".join(map(str, own))), sha256(texts[n])) for n, own in ids.items()]
+    ids = {
+        n: library_tokenizer.encode(text, add_special_tokens=False).ids for n, text in texts.items()
+    }
+    expected = [
+        (n, len(own), sha256(",".join(map(str, own))), sha256(texts[n])) for n, own in ids.items()
+    ]
     assert bag(plans.token_round_trip(spark, medium_tables)) == bag(expected)
     histogram = plans.token_length_histogram(spark, medium_tables).select("n_tokens", "documents")
     assert dict(histogram.collect()) == Counter(map(len, ids.values()))
@@ -116,5 +126,7 @@ def test_the_secret_report_has_every_known_shape(spark, medium_tables, texts):
         spans = plain_shapes(texts[row.doc_id])
         kinds = Counter(kind for kind, *_ in spans)
         listed = [":".join(map(str, span)) for span in spans]
-        assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(listed)))
+        assert row[1:5] == (
+            kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(listed))
+        )
         assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)

@@ -72,7 +72,9 @@ def test_pairs_join_the_classes_evenly_and_skip_unusable_labels(spark):
     assert Counter(loser for _, loser in pairs) == dict.fromkeys(range(5), 8)
 
 
-def test_the_cut_separates_documents_that_had_no_label(spark, ranker, strengths, labels, either_join):
+def test_the_cut_separates_documents_that_had_no_label(
+    spark, ranker, strengths, labels, either_join
+):
     quantile = best_quantile(strengths, labels, 0.3)
     cut = QualityFilter.at_quantile(ranker, strengths, quantile, 0.3)
     scores = cut.scores(strengths).collect()
@@ -95,7 +97,9 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, ranker, strengths):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     own = [ranker.model.strengths(feature_matrix(strings(row[1] or "")))[0] for row in ODD_ROWS]
     ids = [row[0] for row in ODD_ROWS]
-    assert Counter(map(tuple, ranker.strengths(docs).collect())) == Counter(zip(ids, own, strict=True))
+    assert Counter(
+        map(tuple, ranker.strengths(docs).collect())
+    ) == Counter(zip(ids, own, strict=True))
     cut = QualityFilter.at_quantile(ranker, strengths, 0.25)
     kept = [row for row, strength in zip(ODD_ROWS, own, strict=True) if strength >= cut.threshold]
     assert kept.count(ODD_ROWS[5]) == 2 and core_rows(cut.apply(docs)) == Counter(kept)

@@ -62,7 +62,9 @@ def test_the_dual_tree_search_equals_brute_force(shape):
     scores = points[::2] @ points[candidates].T
     scores[ids[::2, None] == candidates] = -(2**63 - 1)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :7]
-    expected = np.repeat(ids[::2], 7), candidates[best].flat, np.take_along_axis(scores, best, 1).flat
+    expected = np.repeat(ids[::2], 7), candidates[best].flat, np.take_along_axis(
+        scores, best, 1
+    ).flat
     assert set(zip(*search.matches(), strict=True)) == set(zip(*expected, strict=True))
     if shape == "clusters":
         assert search.pairs_scored < scores.size / 3

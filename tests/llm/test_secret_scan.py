@@ -18,7 +18,9 @@ from tests.support import bag
 
 SCANNER = SecretScanner()
 RANDOM = "q7Xv2LmZ9pRt4KcW8nYb3HsJ6dFg"
-PIECES = ["token", "Secret", "API_KEY", "paſswd", "=", " : ", '"', "AKIA", "A1B2C3", "deadbeef" * 2, "é"]
+PIECES = [
+    "token", "Secret", "API_KEY", "paſswd", "=", " : ", '"', "AKIA", "A1B2C3", "deadbeef" * 2, "é"
+]
 
 
 def spans(text: str) -> list[tuple[str, int, int]]:
@@ -26,7 +28,8 @@ def spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def plain_shapes(text: str) -> list[tuple[str, int, int]]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(?ai)(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 8]
     for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)):
         found += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
@@ -38,7 +41,9 @@ def entropy(data) -> float:
 
 
 @settings(max_examples=300, deadline=None)
-@given(text=st.text("abcde", max_size=40), window=st.integers(2, 8), bits=st.sampled_from([0.9, 1.7]))
+@given(
+    text=st.text("abcde", max_size=40), window=st.integers(2, 8), bits=st.sampled_from([0.9, 1.7])
+)
 def test_incremental_counts_equal_the_entropy_of_each_window(text, window, bits):
     marks = [" "] * len(text)
     for start in range(len(text) - window + 1):

@@ -97,7 +97,9 @@ def test_the_allocation_is_the_cheapest_of_all():
     units = allocate(costs)
     for code in range(30):
         shares = (share for share in product(range(6), repeat=4) if sum(share) == 5)
-        assert tuple(units[:, code]) == min(shares, key=lambda share: costs[range(4), code, share].sum())
+        assert tuple(units[:, code]) == min(
+            shares, key=lambda share: costs[range(4), code, share].sum()
+        )
 
 
 def test_partitions_get_wider_as_the_corpus_grows():

@@ -8,14 +8,18 @@ from dimhistory.llm import LengthHistogram
 from dimhistory.runtime import small_frame
 from tests.support import bag
 
-GIVEN = [*(int(random.Random(n).paretovariate(0.7) * 40) for n in range(395)), None, 0, 256, 256, 10**9]
+GIVEN = [
+    *(int(random.Random(n).paretovariate(0.7) * 40) for n in range(395)), None, 0, 256, 256, 10**9
+]
 LENGTHS = sorted(length or 0 for length in GIVEN)
 
 
 @pytest.fixture(scope="module")
 def histogram(spark):
     rows = [(length, "x", "y") for length in GIVEN]
-    return LengthHistogram.of(small_frame(spark, rows, "n_tokens long, documents string, band string"))
+    return LengthHistogram.of(
+        small_frame(spark, rows, "n_tokens long, documents string, band string")
+    )
 
 
 def test_each_length_has_its_suffix_sums(histogram):

@@ -37,7 +37,8 @@ def foreign_archive(method: int = zipfile.ZIP_STORED) -> bytes:
         content = b""
         for number in range(3):
             url = f"http://example.org/{name}/{number}"
-            block = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
+            block = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n"
+            block += b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
             head = f"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI: <{url}>\r\n"
             head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
             record = pack(head.encode() + block + b"\r\n\r\n")
@@ -91,7 +92,9 @@ def test_archives_of_other_tools_are_read_by_range(spark, tmp_path):
     index = warc.read_index(archives.union(archives))
     records = warc.read_records(index.where("url NOT LIKE '%plain.warc/0'")).collect()
     assert len({row.url for row in records if row.url.startswith("http")}) == len(records) == 5
-    assert {(row.record_type, row.status, row.payload) for row in records} == {("response", 404, b"abc")}
+    assert {
+        (row.record_type, row.status, row.payload) for row in records
+    } == {("response", 404, b"abc")}
     with pytest.raises(PythonException, match="wacz: an index entry"):
         warc.read_records(index).collect()
 
@@ -120,7 +123,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, either_join):
     warc.write_archives(pages, folder, max_records=10)
     assert warc.list_archives(spark, folder).count() > 6
 
-    records = warc.read_archives(spark, folder).selectExpr("*", "bigint(headers['warc-page-id']) AS id")
+    records = warc.read_archives(spark, folder).selectExpr(
+        "*", "bigint(headers['warc-page-id']) AS id"
+    )
     resolved = warc.resolve_revisits(records, ["id", "payload"])
     found = resolved.select("id", "record_type", "payload", "original.id", "original.payload")
     expected = [(n, "response", (html or "").encode(), None, None) for n, _, html in responses]
@@ -133,7 +138,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, either_join):
 def test_standard_tools_read_the_archives_and_stray_files_are_ignored(spark, tmp_path):
     rows = [(1, "https://www.example.org/b?x=1", "<p>b"), (2, "https://example.com", "<p>a")]
     moment = datetime(2024, 1, 2, 3, 4, 5, tzinfo=UTC)
-    warc.write_archives(small_frame(spark, rows, PAGES).coalesce(1), str(tmp_path), captured_at=moment)
+    warc.write_archives(
+        small_frame(spark, rows, PAGES).coalesce(1), str(tmp_path), captured_at=moment
+    )
     (path,) = tmp_path.glob("*.wacz")
     with zipfile.ZipFile(path) as archive:
         for resource in json.loads(archive.read("datapackage.json"))["resources"]:
@@ -141,7 +148,9 @@ def test_standard_tools_read_the_archives_and_stray_files_are_ignored(spark, tmp
             assert resource["hash"] == f"sha256:{hashlib.sha256(content).hexdigest()}"
             assert resource["bytes"] == len(content)
         assert gzip.decompress(archive.read("archive/data.warc.gz")).count(b"WARC/1.1\r\n") == 2
-        keys = [line.split()[:2] for line in archive.read("indexes/index.cdxj").decode().splitlines()]
+        keys = [
+            line.split()[:2] for line in archive.read("indexes/index.cdxj").decode().splitlines()
+        ]
     assert keys == [["com,example)/", "20240102030405"], ["org,example)/b?x=1", "20240102030405"]]
 
     (tmp_path / "left-by-a-lost-executor.wacz").write_bytes(path.read_bytes()[:99])
