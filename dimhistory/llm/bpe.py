@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column
-from dimhistory.llm.texts import ids_and_texts, map_blocks
+from dimhistory.llm.documents import ids_and_texts
+from dimhistory.llm.texts import map_blocks
 from dimhistory.llm.vocabulary import Vocabulary
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column
-from dimhistory.llm.texts import text_of
+from dimhistory.llm.documents import text_of
 from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import observed, stored, weighed
 

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dimhistory.llm.documents import ids_and_texts
 from dimhistory.llm.license_rules import RULES, Rule
-from dimhistory.llm.texts import as_bytes, ids_and_texts, map_blocks
+from dimhistory.llm.texts import as_bytes, map_blocks
 
 _WORD_BYTES = {*string.ascii_letters.encode(), *string.digits.encode(), *range(0x80, 0x100)}
 _PLAIN = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(0x100)).lower()

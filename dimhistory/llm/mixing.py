@@ -9,6 +9,7 @@ spread over the cluster, and the sources are never collected.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, constant_array
-from dimhistory.llm.texts import row_key, text_of
+from dimhistory.llm.documents import row_key, text_of
 from dimhistory.operators.numbering import number_rows
-from dimhistory.operators.skew import attach_bounded, join_lookup
-from dimhistory.runtime import small_frame, stored, weighed
+from dimhistory.operators.skew import broadcast_if_light, join_lookup
+from dimhistory.runtime import stored, weighed
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -60,17 +61,16 @@ class SourceMix:
         its source, the words ``taken`` from it, and its number of ``copies``."""
         sizes = self._sizes(docs)
         draws, weight = self._draws(sizes)
-        rows = join_lookup(sizes.drop("source"), draws, ["key"], "inner", ["size"], weight=weight)
+        rows = sizes.join(broadcast_if_light(draws, weight), "key")
         taken = (column("size") * column("copies")).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row unchanged, as often as ``plan`` says."""
-        sizes = self._sizes(docs)
-        draws, weight = self._draws(sizes)
+        draws, weight = self._draws(self._sizes(docs))
         drawn = draws.where("copies > 0").select("key", "copies")
         rows = docs.select(self._key.alias("key"), F.struct("*").alias("row"))
-        rows = join_lookup(rows, drawn, ["key"], "inner", ["key"], like=sizes, weight=weight)
+        rows = rows.join(broadcast_if_light(drawn, weight), "key")
         return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
     @property
@@ -112,10 +112,11 @@ class SourceMix:
 
     def _with_weights(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
-            given = [(name, float(weight)) for name, weight in self.weights.items()]
-            table = small_frame(sources.sparkSession, given, "name string, weight double")
-            named = attach_bounded(sources.select("*", "source.name"), table, ["name"])
-            return named.drop("name").fillna(0.0, ["weight"])
+            named = {name: weight for name, weight in self.weights.items() if name is not None}
+            table = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
+            weight = F.when(column("source", "missing"), float(self.weights.get(None, 0)))
+            weight = weight.otherwise(F.try_element_at(table, column("source", "name")))
+            return sources.withColumn("weight", F.zeroifnull(weight))
         turn = (column("turn") - 1) % len(self.weights)
         weight = F.get(constant_array(map(float, self.weights), "double"), turn.cast("int"))
         return number_rows(sources, ["source"], "turn").withColumn("weight", weight).drop("turn")

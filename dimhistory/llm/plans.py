@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dimhistory.functions.columns import column
 from dimhistory.llm import warc
 from dimhistory.llm.bpe import BpeTokenizer
+from dimhistory.llm.documents import text_of
 from dimhistory.llm.exact_dedup import ExactDedup
 from dimhistory.llm.license_scan import LicenseScanner
 from dimhistory.llm.mixing import SourceMix
@@ -23,7 +24,6 @@ from dimhistory.llm.quality import QualityFilter, QualityRanker, best_quantile,
 from dimhistory.llm.search import top_inner_products
 from dimhistory.llm.secret_scan import SHAPES, SecretScanner
 from dimhistory.llm.simhash import SimHashDedup
-from dimhistory.llm.texts import text_of
 from dimhistory.llm.token_counts import LengthHistogram
 from dimhistory.llm.warc.writer import PAGE_ID_HEADER
 from dimhistory.runtime import scratch_folder, stored

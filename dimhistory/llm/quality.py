@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column
 from dimhistory.llm.bradley_terry import StrengthModel
+from dimhistory.llm.documents import text_of
 from dimhistory.llm.quality_features import FEATURES, feature_matrix
-from dimhistory.llm.texts import blocks, map_blocks, text_of
+from dimhistory.llm.texts import blocks, map_blocks
 from dimhistory.llm.workers import ship_library
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.skew import join_lookup

@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from dimhistory.llm.documents import ids_and_texts
 from dimhistory.llm.entropy import random_stretches
-from dimhistory.llm.texts import ids_and_texts, map_blocks
+from dimhistory.llm.texts import map_blocks
 
 
 class Shape(NamedTuple):

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from dimhistory.functions.columns import column
+from dimhistory.llm.documents import ids_and_texts, row_key, text_of
 from dimhistory.llm.hamming import close_pairs
-from dimhistory.llm.texts import as_bytes, ids_and_texts, map_blocks, row_key, text_of
+from dimhistory.llm.texts import as_bytes, map_blocks
 from dimhistory.operators.identity import connected_components
-from dimhistory.operators.skew import join_lookup
+from dimhistory.operators.skew import broadcast_if_light, join_lookup
 from dimhistory.runtime import observed, stored, weighed
 
 _SHINGLES_AT_ONCE = 1 << 15
@@ -97,7 +98,7 @@ class SimHashDedup:
 
         def matching(some: DataFrame, how: str) -> DataFrame:
             rows = docs.select(key, F.struct("*").alias("row"))
-            return join_lookup(rows, some, ["key"], how, ["key"], like=members, weight=weight)
+            return rows.join(broadcast_if_light(some, weight), "key", how)
 
         kept = matching(marks, "anti").select("row.*")
         if not seen.get["ties"]:

@@ -1,4 +1,4 @@
-"""Reading ids and texts from a table of documents, and handing whole texts to Python tasks."""
+"""Handing whole texts to Python tasks, as Arrow blocks of bounded size."""
 
 from __future__ import annotations
 
@@ -6,35 +6,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dimhistory.functions.columns import column
 from dimhistory.llm.workers import runs_of_size, ship_library
 
 _BLOCK_SIZE = 1 << 21
 
 
-def text_of(name: str) -> Column:
-    """The named column as text, with null as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
-
-
-def ids_and_texts(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
-    """``doc_id``, any ``more`` columns and last the ``text``, with malformed UTF-8 replaced."""
-    text = F.make_valid_utf8(text_of(text_column))
-    return docs.select(column(id_column).alias("doc_id"), *more, text.alias("text"))
-
-
-def row_key(id_column: str, *content: Column) -> Column:
-    """128 bits by which a row is found again, even if its id is null or not unique."""
-    return F.struct(
-        F.xxhash64(column(id_column)).alias("id"), F.xxhash64(*content).alias("content")
-    )
-
-
 def map_blocks(rows: DataFrame, work: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Replace the last column, of texts or lists, by the columns that ``work`` makes of it.
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from dimhistory.files import Folder
 from dimhistory.functions.columns import column
-from dimhistory.llm.texts import blocks, text_of
+from dimhistory.llm.documents import text_of
+from dimhistory.llm.texts import blocks
 from dimhistory.llm.warc.records import format_record, index_line, percent_encoded
 from dimhistory.llm.workers import ship_library
 from dimhistory.operators.skew import join_lookup
