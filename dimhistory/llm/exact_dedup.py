@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column
+from dimhistory.functions.columns import column, quoted
 from dimhistory.llm.documents import text_of
 from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import observed, stored, weighed
@@ -94,10 +94,15 @@ class ExactDedup:
         rows = self._with_suspicion(hashed, hashed)
         smallest = self.keep == "smallest"
         null_last = column("id").isNull() if smallest else column("id").isNotNull()
-        order = F.struct(null_last, "id", F.xxhash64(column("row").cast("string")))
-        winner = (F.min_by if smallest else F.max_by)("row", order).alias("row")
+        # The text is shuffled once, as part of the key, and put back into the row afterwards.
+        field, text = quoted(self.text_column), column("row", self.text_column)
+        bare = column("row").withField(field, text.isNotNull())
+        order = F.struct(null_last, "id", F.xxhash64(bare.cast("string")))
+        winner = (F.min_by if smallest else F.max_by)(bare, order).alias("row")
         winners = rows.where("suspect").groupBy("hash", "content").agg(winner)
-        return rows.where("NOT suspect").select("row.*").union(winners.select("row.*"))
+        content = column("content").cast(docs.schema[self.text_column].dataType)
+        winners = winners.select(column("row").withField(field, F.when(text, content)))
+        return rows.where("NOT suspect").select("row").union(winners).select("row.*")
 
     def _hashed(self, docs: DataFrame, row: Column) -> DataFrame:
         content = text_of(self.text_column).cast("binary")
