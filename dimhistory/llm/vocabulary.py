@@ -11,13 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dimhistory.llm.merge_table import NO_TOKEN, MergeTable
-from dimhistory.llm.texts import joined_bytes, offsets_of, split_bytes
+from dimhistory.llm.texts import blocks, joined_bytes, offsets_of, split_bytes
 from dimhistory.llm.word_split import word_offsets
 
 # The files spell visible Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = dict(enumerate(sorted(set(range(0x100)) - set(_VISIBLE)), 0x100))
 
+# A blank after a visible character always starts a word, so a long text can be cut there.
+_SAFE_CUT = re.compile(rb"[!-~](?= )")
+_PIECE_SIZE = 1 << 20
+
 
 class Vocabulary:
     """Encodes and decodes blocks of texts. Its size is that of the file, whatever the corpus.
@@ -54,13 +58,12 @@ class Vocabulary:
         return cls(json.loads(Path(path).read_bytes()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Each distinct word is encoded once."""
+        """The token ids of each text. Long texts go in pieces, which bounds the working memory."""
         content, text_offsets = joined_bytes(texts)
-        offsets = word_offsets(content, text_offsets, self._added_pattern)
-        words = split_bytes(content, offsets).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        first_words = np.searchsorted(offsets, text_offsets)
-        return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
+        offsets = np.sort(np.append(text_offsets, self._cuts(content)))
+        pieces = split_bytes(content, offsets)
+        encoded = pa.concat_arrays([self._encode_block(pieces[part]) for part in blocks(pieces)])
+        return _regrouped(encoded, np.searchsorted(offsets, text_offsets))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Unknown and null ids are skipped, malformed UTF-8 is replaced."""
@@ -75,6 +78,21 @@ class Vocabulary:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
 
+    def _cuts(self, content: np.ndarray) -> list[int]:
+        cuts = [0]
+        if not any(b" " in token for token in self._added):
+            while found := _SAFE_CUT.search(content.data, cuts[-1] + _PIECE_SIZE):
+                cuts.append(found.end())
+        return cuts
+
+    def _encode_block(self, texts: pa.Array) -> pa.ListArray:
+        """Split texts into words, and encode each distinct word once."""
+        content, text_offsets = joined_bytes(texts)
+        offsets = word_offsets(content, text_offsets, self._added_pattern)
+        words = split_bytes(content, offsets).dictionary_encode()
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        return _regrouped(encoded, np.searchsorted(offsets, text_offsets))
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         content, offsets = joined_bytes(words)
         token_at = self.merges.encode(content, offsets)
@@ -86,6 +104,11 @@ class Vocabulary:
         return pa.ListArray.from_arrays(counts.astype(np.int32), token_at[starts].astype(np.int32))
 
 
+def _regrouped(lists: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """Join the lists between each of the ``firsts`` and the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+
+
 def _spelt_bytes(spelling: str) -> bytes:
     try:
         return spelling.translate(_STAND_INS).encode("latin-1")
