@@ -53,6 +53,7 @@ _RECORD = (
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _GZIP_MAGIC = b"\x1f\x8b"
 _ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 1 << 22
 # Records that start in one stretch of this size go to one task, and neighbours share a read.
 _STRETCH = 1 << 21
 _LARGEST_GAP = 1 << 14
@@ -198,12 +199,20 @@ def _lines(file: pa.NativeFile, index: Member) -> Iterator[bytes]:
 
 
 def _records(archive: str, file: pa.NativeFile, rows: list[dict]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
     for run in _neighbours([(row["position"], row["position"] + row["length"]) for row in rows]):
         first = run[0][0]
-        content = read_range(file, first, max(end for _, end in run) - first)
-        yield [
-            (archive, start, *_parsed(content[start - first : end - first])) for start, end in run
-        ]
+        stretch = read_range(file, first, max(end for _, end in run) - first)
+        for start, end in run:
+            content = stretch[start - first : end - first]
+            if content.startswith(_GZIP_MAGIC):
+                content = zlib.decompress(content, GZIP_WINDOW)
+            if size > _BYTES_PER_BATCH:
+                yield batch
+                batch, size = [], 0
+            batch.append((archive, start, *_parsed(content)))
+            size += len(content)
+    yield batch
 
 
 def _neighbours(ranges: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -218,8 +227,6 @@ def _neighbours(ranges: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]
 
 
 def _parsed(content: bytes) -> tuple:
-    if content.startswith(_GZIP_MAGIC):
-        content = zlib.decompress(content, GZIP_WINDOW)
     record = parse_record(content)
     named = map(record.headers.get, ("warc-type", "warc-record-id", "warc-refers-to"))
     url = record.headers.get("warc-target-uri")
