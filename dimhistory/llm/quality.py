@@ -22,7 +22,7 @@ from dimhistory.llm.texts import blocks, map_blocks
 from dimhistory.llm.workers import ship_library
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.skew import join_lookup
-from dimhistory.runtime import stored
+from dimhistory.runtime import stored, weighed
 
 # Quantiles are read from a histogram of the strengths, which has this many bins per unit.
 _BINS_PER_UNIT = 64
@@ -81,7 +81,7 @@ class QualityRanker:
         """
         sides = [F.xxhash64(side).alias(side) for side in ("winner", "loser")]
         keyed = pairs.dropna(subset=["winner", "loser"]).select(sides).distinct()
-        sample = stored(keyed.orderBy(F.xxhash64("winner", "loser")).limit(max_pairs))
+        sample = _sample(keyed, max_pairs)
         wanted = F.broadcast(sample.select(F.explode(F.array("winner", "loser")).alias("key")))
         text = F.make_valid_utf8(text_of(text_column)).alias("text")
         texts = docs.select(F.xxhash64(column(id_column)).alias("key"), text)
@@ -176,6 +176,14 @@ def best_quantile(strengths: DataFrame, labels: DataFrame, cutoff: float = 0.5)
     return float(below[cheapest[np.abs(thresholds[cheapest] - halfway).argmin()]] / below[-1])
 
 
+def _sample(pairs: DataFrame, size: int) -> DataFrame:
+    """The pairs with the lowest hashes. Only about twice as many are sorted, however many exist."""
+    pairs, count = weighed(pairs, stored)
+    lot = F.xxhash64(*pairs.columns)
+    likely = pairs.where((lot / 2.0**64 + 0.5) * count < 2 * size + 100)
+    return stored(likely.orderBy(lot).limit(size))
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     label = column("label").cast("int")
     usable = labels.where(column("doc_id").isNotNull() & label.isin(0, 1))
