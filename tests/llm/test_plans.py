@@ -117,7 +117,8 @@ def test_the_license_report_has_every_place_of_the_phrases(spark, medium_tables,
 
 def test_near_duplicates_equal_brute_force(spark, medium_tables, texts):
     fingerprints = {n: plain_simhash(text) for n, text in texts.items()}
-    expected = [(n, f"{fingerprints[n]:016x}", first) for n, first in plain_components(fingerprints, 2).items()]
+    components = plain_components(fingerprints, 2)
+    expected = [(n, f"{fingerprints[n]:016x}", components[n]) for n in texts]
     assert bag(plans.near_duplicates(spark, medium_tables).drop("group_size")) == bag(expected)
 
 

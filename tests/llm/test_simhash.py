@@ -33,7 +33,8 @@ def clustered_codes(free_bits: list[int], size: int) -> list[int]:
     """Scattered codes with a few close ones each, and a crowd that differs only in some bits."""
     chance = random.Random(4)
     seeds = [chance.getrandbits(64) for _ in range(300)]
-    codes = {seed ^ sum(1 << bit for bit in chance.sample(range(64), n)) for seed in seeds for n in range(4)}
+    flips = [1 << bit for bit in range(64)]
+    codes = {seed ^ sum(chance.sample(flips, n)) for seed in seeds for n in range(4)}
     crowd = {seeds[0] ^ sum(chance.getrandbits(1) << bit for bit in free_bits) for _ in range(size)}
     return [signed(code) for code in [*crowd, *(codes - crowd)]]
 
