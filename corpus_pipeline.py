@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimhistory.files import Folder
 from dimhistory.llm import plans
-from dimhistory.runtime import stored
+from dimhistory.runtime import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row of the mix, with digests of them and of the text they decode to."""
+    """The token ids of every row of the mix, with digests of them and of their decoded text."""
     return plans.with_token_digests(plans.tokenizer(spark).round_trip(docs))
 
 
@@ -50,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take all documents through the stages. Each result is written as Parquet and read back."""
-    docs = plans.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Take all documents through the stages. Each result is written as Parquet and read back.
+
+    The results lie in the shared scratch folder, each only until the next one is complete.
+    """
+    results = Folder(spark, scratch_folder(spark, "pipeline"))
+    docs, previous = plans.read(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(results / name)
+        if previous:
+            results.remove(previous)
+        docs, previous = spark.read.parquet(results / name), name
     return docs
