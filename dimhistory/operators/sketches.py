@@ -56,11 +56,11 @@ def summarise_snapshots(snapshots: DataFrame, taken_at: str, spec: DimensionSpec
     digests = F.array(digest_of(spec.keys), digest_of([*spec.keys, *spec.tracked]))
     of_keys, digest = column("__which") == 0, column("__digest")
     rows = snapshots.select(column(taken_at), F.posexplode(digests).alias("__which", "__digest"))
-    kinds = {"keys": of_keys, "states": ~of_keys}
+    kinds = {"keys": F.when(of_keys, digest), "states": F.when(~of_keys, digest)}
     return _in_two_levels(
         rows.withColumn("shard", F.pmod(F.hash(digest), F.lit(_SHARDS))),
         [taken_at, "shard"],
-        [F.theta_sketch_agg(F.when(kinds[name], digest), _THETA_BITS).alias(name) for name in kinds],
+        [F.theta_sketch_agg(kinds[name], _THETA_BITS).alias(name) for name in kinds],
         [F.theta_union_agg(name, _THETA_BITS).alias(name) for name in kinds],
     )
 
