@@ -2,7 +2,8 @@
 
 Both sides are cut into blocks by a hash of the id, so copies of one vector cannot overfill a
 block. Each block is indexed once. A task then takes one query tree through a few data trees, and
-the best matches of all tasks are merged per query.
+the best matches of all tasks are merged per query. Many query trees go in waves, each stored when
+it is done, so that what is shuffled at once stays a small multiple of the data.
 
 Pruning pays on clustered or low-dimensional vectors. On vectors without structure nearly every
 pair is scored, as by any exact method, and the work is then dense matrix products.
@@ -11,19 +12,21 @@ pair is scored, as by any exact method, and the work is then dense matrix produc
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dimhistory.functions.columns import column
 from dimhistory.llm.cover_tree import CoverTree, DualTreeSearch
 from dimhistory.llm.workers import ship_library
-from dimhistory.runtime import observed, shuffle_partitions, stored
+from dimhistory.runtime import checkpoint, observed, scratch_folder, shuffle_partitions, stored
 
 _TREES_PER_TASK = 8
+_QUERY_TREES_PER_WAVE = 4
 
 
 def top_inner_products(
@@ -52,64 +55,81 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     ship_library(spark)
-    sides = [
-        side.select(
-            column(id_column).cast("long").alias("id"), column(vector_column).alias("vector")
-        )
-        for side in (queries, vectors)
-    ]
-    elements = [side.schema["vector"].dataType.elementType for side in sides]
+    elements = [side.schema[vector_column].dataType.elementType for side in (queries, vectors)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
-    (queries, query_count, query_width), (vectors, count, width) = (
-        _usable(side, number) for side in sides
-    )
+    own_id = column(id_column).cast("long").alias("id")
+    vector = column(vector_column).cast(f"array<{number}>").alias("vector")
+    queries, query_count, query_width = _usable(queries.select(own_id, vector))
+    vectors, count, width = _usable(vectors.select(own_id, vector))
+
     width = max(query_width, width, 1)
-    query_blocks, blocks = (
-        max(1, math.ceil(n * width / block_values)) for n in (query_count, count)
-    )
-    # A lane is the data trees of one task: few enough to fit, and to keep all slots busy.
-    slots = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
-    lanes = max(math.ceil(blocks / _TREES_PER_TASK), min(blocks, slots))
-
-    query_trees = _trees(queries, query_blocks, width).select(
-        column("block").alias("query_block"), _each_of(lanes).alias("lane"), "tree"
-    )
-    data_trees = _trees(vectors, blocks, width).select(
-        _each_of(query_blocks).alias("query_block"), (column("block") % lanes).alias("lane"), "tree"
-    )
-
-    def search(query_tree: pa.Table, lane: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not query_tree.num_rows:
-            return pa.table({})
-        state = DualTreeSearch(CoverTree.from_bytes(query_tree["tree"][0].as_py()), k, skip_own_id)
-        for tree in lane["tree"]:
-            state.visit(CoverTree.from_bytes(tree.as_py()))
-        return pa.table(list(state.matches()), names=names)
+    query_blocks = max(1, math.ceil(query_count * width / block_values))
+    blocks = max(1, math.ceil(count * width / block_values))
+    query_trees, data_trees = _trees(queries, query_blocks, width), _trees(vectors, blocks, width)
+
+    slots = spark.sparkContext.defaultParallelism
+    lanes = max(math.ceil(blocks / _TREES_PER_TASK), min(blocks, math.ceil(slots / query_blocks)))
+    wave = max(_QUERY_TREES_PER_WAVE, math.ceil(2 * slots / lanes))
+    grid = _Grid(lanes, k, skip_own_id, number)
+    if query_blocks <= wave:
+        return grid.search(query_trees, range(query_blocks), data_trees)
+
+    folder = scratch_folder(spark, "matches")
+    query_trees, data_trees = checkpoint(query_trees), checkpoint(data_trees)
+    for first in range(0, query_blocks, wave):
+        found = grid.search(query_trees, range(query_blocks)[first : first + wave], data_trees)
+        found.write.parquet(f"{folder}/{first}")
+    return spark.read.parquet(folder, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """One task for each query tree and each lane, or share, of the data trees."""
+
+    lanes: int
+    k: int
+    skip_own_id: bool
+    score_type: str
+
+    def search(self, query_trees: DataFrame, blocks: range, data_trees: DataFrame) -> DataFrame:
+        """The ranked matches of the queries in these ``blocks``."""
+        asking = query_trees.where(column("block").between(blocks[0], blocks[-1])).selectExpr(
+            "block", f"explode(sequence(0, {self.lanes - 1})) AS lane", "tree"
+        )
+        asked = data_trees.selectExpr(f"block % {self.lanes} AS lane", "tree").selectExpr(
+            f"explode(sequence({blocks[0]}, {blocks[-1]})) AS block", "lane", "tree"
+        )
+        # The number of tasks is given, or these few bytes of heavy work would be coalesced.
+        tasks = max(shuffle_partitions(asking.sparkSession), 2 * len(blocks) * self.lanes)
+        asking, asked = (side.repartition(tasks, "block", "lane") for side in (asking, asked))
+        cells = asking.groupBy("block", "lane").cogroup(asked.groupBy("block", "lane"))
+        schema = f"query_id long, vec_id long, score {self.score_type}"
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            cells.applyInArrow(lambda left, right: self._search_cell(left, right), schema)
+            .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
+            .where(column("rank") <= self.k)
+        )
 
-    # The number of tasks is given, or these few bytes of heavy work would be coalesced.
-    cell, tasks = ["query_block", "lane"], max(shuffle_partitions(spark), query_blocks * lanes)
-    asking = query_trees.repartition(tasks, *cell).groupBy(cell)
-    cells = asking.cogroup(data_trees.repartition(tasks, *cell).groupBy(cell))
-    matches = cells.applyInArrow(search, f"query_id long, vec_id long, score {number}")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    def _search_cell(self, asking: pa.Table, asked: pa.Table) -> pa.Table:
+        if not asking.num_rows:
+            return pa.table({})
+        queries = CoverTree.from_bytes(asking["tree"][0].as_py())
+        search = DualTreeSearch(queries, self.k, self.skip_own_id)
+        for tree in asked["tree"]:
+            search.visit(CoverTree.from_bytes(tree.as_py()))
+        return pa.table(list(search.matches()), names=["query_id", "vec_id", "score"])
 
 
-def _usable(rows: DataFrame, number: str) -> tuple[DataFrame, int, int]:
+def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
     """One sound vector per id, their number and their greatest length."""
-    vector = column("vector").cast(f"array<{number}>")
-    sound = F.forall(vector, lambda x: (x > -math.inf) & (x < math.inf))
+    sound = F.forall("vector", lambda x: (x > -math.inf) & (x < math.inf))
     rows = rows.where(column("id").isNotNull() & sound)
-    rows = rows.groupBy("id").agg(F.min(vector).alias("vector"))
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
     rows, seen = observed(rows, count=F.count("*"), width=F.max(F.size("vector")))
     return stored(rows), seen.get["count"], seen.get["width"] or 0
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _trees(rows: DataFrame, blocks: int, width: int) -> DataFrame:
     def build(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
         block = block.sort_by("id")

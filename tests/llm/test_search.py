@@ -70,10 +70,11 @@ def test_the_dual_tree_search_equals_brute_force(shape):
         assert search.pairs_scored < scores.size / 3
 
 
-def test_many_blocks_give_the_answer_of_brute_force(spark):
+@pytest.mark.parametrize("values", [400, 120], ids=["one wave", "two waves"])
+def test_many_blocks_give_the_answer_of_brute_force(spark, values):
     rows = list(enumerate(sample_points("hot vector", 600).tolist(), -50))
     vectors = small_frame(spark, rows, INTEGERS)
-    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 6, block_values=400)
+    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, 6, block_values=values)
     assert bag(found) == bag(plain_top(rows[::5], rows, 6))
     assert "Cartesian" not in physical_plan(found) and "Broadcast" not in physical_plan(found)
 
