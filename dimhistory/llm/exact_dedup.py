@@ -100,8 +100,8 @@ class ExactDedup:
         order = F.struct(null_last, "id", F.xxhash64(bare.cast("string")))
         winner = (F.min_by if smallest else F.max_by)(bare, order).alias("row")
         winners = rows.where("suspect").groupBy("hash", "content").agg(winner)
-        content = column("content").cast(docs.schema[self.text_column].dataType)
-        winners = winners.select(column("row").withField(field, F.when(text, content)))
+        restored = F.when(text, column("content").cast("string"))
+        winners = winners.select(column("row").withField(field, restored))
         return rows.where("NOT suspect").select("row").union(winners).select("row.*")
 
     def _hashed(self, docs: DataFrame, row: Column) -> DataFrame:

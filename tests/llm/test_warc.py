@@ -7,9 +7,11 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from dimhistory.llm import warc
+from dimhistory.llm.warc import writer
 from dimhistory.llm.warc.records import parse_record
 from dimhistory.llm.warc.zip_directory import member_chunks, members
 from dimhistory.runtime import small_frame
@@ -157,6 +159,24 @@ def test_standard_tools_read_the_archives_and_stray_files_are_ignored(spark, tmp
     assert warc.read_archives(spark, str(tmp_path)).count() == 2
 
 
+def test_a_task_that_dies_after_writing_doubles_no_record(spark, tmp_path, monkeypatch):
+    class DiesOnce(writer._Packer):
+        def pack(self, batches):
+            yield from super().pack(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+
+    packer = DiesOnce(tmp_path.as_uri(), "2024-01-01T00:00:00Z", 10, 1 << 20)
+    frames = type(spark.range(0))
+    with monkeypatch.context() as patches:
+        original = frames.mapInArrow
+        patches.setattr(frames, "mapInArrow", lambda rows, _, to: original(rows, packer.pack, to))
+        pages = spark.range(20, numPartitions=2).selectExpr("id page_id", "'' url", "'<p>' html")
+        warc.write_archives(pages, str(tmp_path))
+    assert len(list(tmp_path.glob("*.wacz"))) == 4
+    assert warc.read_archives(spark, str(tmp_path)).count() == 20
+
+
 def test_an_empty_table_gives_no_archives(spark, tmp_path):
     warc.write_archives(small_frame(spark, [], PAGES), str(tmp_path))
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)), ["url"]).isEmpty()
