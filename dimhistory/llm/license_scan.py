@@ -74,21 +74,17 @@ class LicenseScanner:
         """The number of words in a UTF-8 text, and its licenses as ``scan`` gives them."""
         plain = text.translate(_PLAIN)
         words = plain.split()
-        gated = {
-            number for word in self._keywords.intersection(words) for number in self._gates[word]
-        }
+        gated = set().union(*(self._gates[word] for word in self._keywords.intersection(words)))
         matches = list(self._matches(sorted(gated), words)) if gated else []
         if not matches:
             return len(words), []
+
         of_phrases = [match for match in matches if match.number >= len(self.rules)]
-        of_rules = _resolve(
-            [match for match in matches if match.number < len(self.rules)], len(words)
-        )
+        of_rules = [match for match in matches if match.number < len(self.rules)]
+        kept = of_phrases + _resolve(of_rules, len(words))
         starts, ends = _word_places(plain)
         found = []
-        for number, first, end in sorted(
-            of_phrases + of_rules, key=lambda m: (m.first_word, m.number)
-        ):
+        for number, first, end in sorted(kept, key=lambda match: (match.first_word, match.number)):
             rule = self._all_rules[number]
             if rule.label:
                 place = first, end, int(starts[first]), int(ends[end - 1])

@@ -108,17 +108,21 @@ class SimHashDedup:
         return kept.union(tied.select("row.*"))
 
     def _grouped(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join fingerprinted rows to what is known of their group, if it has several rows."""
+        """Join fingerprinted rows to their group, if it has several rows.
+
+        A group has a label ``component``, its ``component_id``, its ``group_size``, and in
+        ``leaders`` the number of rows that bear that id.
+        """
         rows = stored(rows)
         codes = stored(rows.groupBy(column("fingerprint").alias("code")).count())
         links = close_pairs(codes, self.max_distance, self.bucket_limit)
         labels = connected_components(links).withColumnRenamed("node", "code")
-        shared = codes.join(labels, "code", "left").where("count > 1 OR component IS NOT NULL")
-        shared, weight = weighed(
-            shared.selectExpr(
-                "code AS fingerprint", "coalesce(component, code) AS component"
-            ), stored
+        shared = (
+            codes.join(labels, "code", "left")
+            .where("count > 1 OR component IS NOT NULL")
+            .selectExpr("code AS fingerprint", "coalesce(component, code) AS component")
         )
+        shared, weight = weighed(shared, stored)
         members = join_lookup(rows, shared, ["fingerprint"], "inner", ["doc_id"], weight=weight)
         first = F.min(F.struct(column("doc_id").isNull(), "doc_id", "count"))
         totals = (

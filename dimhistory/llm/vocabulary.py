@@ -122,7 +122,9 @@ def _check_supported(definition: dict) -> None:
         raise ValueError("only byte-level BPE vocabularies are supported")
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     options = [
-        (definition, ["normalizer"]), (splitter, ["add_prefix_space"]), (model, model_options)
+        (definition, ["normalizer"]),
+        (splitter, ["add_prefix_space"]),
+        (model, model_options),
     ]
     for token in definition.get("added_tokens", []):
         options.append((token, ["single_word", "lstrip", "rstrip"]))
