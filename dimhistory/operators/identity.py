@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +16,21 @@ from dimhistory.runtime import checkpoint, end_pass, observed
 from dimhistory.spec import DimensionSpec
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+class LastStep(NamedTuple):
+    """A way to ``label`` a graph at once, for graphs of at most ``max_edges`` directed edges."""
+
+    max_edges: int
+    label: Callable[[DataFrame], DataFrame]
+
+
+def connected_components(links: DataFrame, last_step: LastStep | None = None) -> DataFrame:
     """A ``component`` label for each ``node`` that the two columns of ``links`` join to another.
 
     In each pass every node merges into the one with the lowest hash among itself and its
     neighbours (local contraction; Lacki, Mirrokni and Wlodarczyk, 2018). A fresh hash per pass
     shrinks even a long chain by a constant factor, so the passes are logarithmic in the size of
-    the largest component. Finished components drop out, and later passes are small.
+    the largest component. Finished components drop out, and later passes are small; a
+    ``last_step`` takes their place as soon as the edges that are left fit its bound.
     """
     one, other = map(column, links.columns)
     both_ways = F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour")
@@ -31,13 +41,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges, seen = observed(edges.distinct(), edges=F.count("*"))
         edges = end_pass(edges, number)
         size = seen.get["edges"]
-        if not size:
+        if size <= (last_step.max_edges if last_step else 0):
             break
         leaders = _leaders(edges, number)
         merges.append((leaders, size))
         edges = _contract(edges, leaders, size)
 
-    labels = edges.select("node", column("node").alias("component"))
+    labels = last_step.label(edges) if size else edges.selectExpr("node", "node AS component")
     for leaders, size in reversed(merges):
         above = labels.withColumnRenamed("node", "leader")
         joined = join_lookup(leaders, above, ["leader"], "left", ["node"], largest_key=size)

@@ -16,6 +16,16 @@ def test_long_chains_are_joined_in_few_passes(spark):
     assert passes.call_count <= 16
 
 
+def test_a_last_step_gets_no_more_edges_than_it_allows(spark):
+    def one_label(edges):
+        assert 0 < edges.count() <= 100
+        return edges.selectExpr("node", "-1L AS component").distinct()
+
+    chain = spark.range(200).selectExpr("id AS old", "id + 1 AS new")
+    labels = identity.connected_components(chain, identity.LastStep(100, one_label))
+    assert bag(labels) == bag((node, -1) for node in range(201))
+
+
 def test_a_deep_chain_and_a_long_ring_with_a_tail(spark):
     chain = [(node, node + 1, 1) for node in range(150)]
     ring = [(1000 + step, 1000 + (step + 1) % 64, 1) for step in range(64)]
