@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from dimhistory.functions.columns import column
+from dimhistory.llm.components import linked_codes
 from dimhistory.llm.documents import ids_and_texts, row_key, text_of
 from dimhistory.llm.hamming import close_pairs
 from dimhistory.llm.texts import as_bytes, map_blocks
-from dimhistory.operators.identity import connected_components
 from dimhistory.operators.skew import broadcast_if_light, join_lookup
 from dimhistory.runtime import observed, stored, weighed
 
@@ -53,12 +53,14 @@ class SimHashDedup:
     Attributes:
         max_distance: In how many bits linked fingerprints may differ.
         bucket_limit: See ``hamming.close_pairs``; it changes the work, not the result.
+        edges_per_task: See ``components.linked_codes``; nor does this change the result.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     seed: int = 42
     bucket_limit: int = 4096
+    edges_per_task: int = 1 << 20
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -116,7 +118,7 @@ class SimHashDedup:
         rows = stored(rows)
         codes = stored(rows.groupBy(column("fingerprint").alias("code")).count())
         links = close_pairs(codes, self.max_distance, self.bucket_limit)
-        labels = connected_components(links).withColumnRenamed("node", "code")
+        labels = linked_codes(links, self.edges_per_task).withColumnRenamed("node", "code")
         shared = (
             codes.join(labels, "code", "left")
             .where("count > 1 OR component IS NOT NULL")
