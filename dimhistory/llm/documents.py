@@ -1,4 +1,4 @@
-"""Column expressions for the ids and texts of a table of documents."""
+"""The ids and texts of a table of documents, and ways to tell its rows apart."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column
+from dimhistory.runtime import stored
 
 
 def text_of(name: str) -> Column:
@@ -24,3 +25,11 @@ def row_key(id_column: str, *content: Column) -> Column:
     return F.struct(
         F.xxhash64(column(id_column)).alias("id"), F.xxhash64(*content).alias("content")
     )
+
+
+def stored_with_serials(rows: DataFrame) -> DataFrame:
+    """A table of ``rows`` with a distinct ``serial`` each, by which identical rows can be spread.
+
+    As the serials are stored, a task that runs again sends each row where it went before.
+    """
+    return stored(rows.withColumn("serial", F.monotonically_increasing_id()))

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, constant_array
-from dimhistory.llm.documents import row_key, text_of
+from dimhistory.llm.documents import row_key, stored_with_serials, text_of
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.skew import broadcast_if_light, join_lookup
-from dimhistory.runtime import stored, weighed
+from dimhistory.runtime import checkpoint, observed, stored, weighed
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,10 +30,9 @@ class SourceMix:
     """Samples and repeats documents so that each source gives its share of the words.
 
     A null text has no words, and the null source is a source like any other. A source without
-    words gets no copies. Rows that agree in id, source and text are drawn as one, and all get the
-    same number of copies; ids may be null. Ties in size are ordered by a hash, so the result
-    depends on the rows and the seed alone. An empty table gives an empty result, and other
-    columns may have any names.
+    words gets no copies. Every row is drawn on its own, even if it is repeated or its id is null.
+    Ties in size are ordered by a hash, so the result depends on the rows and the seed alone. An
+    empty table gives an empty result, and other columns may have any names.
 
     Attributes:
         weights: The weight of each source, 0 for those not named; or a list that is dealt round
@@ -59,19 +58,28 @@ class SourceMix:
     def plan(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, its ``size`` in words, the ``source_size`` and ``target`` of
         its source, the words ``taken`` from it, and its number of ``copies``."""
-        sizes = self._sizes(docs)
-        draws, weight = self._draws(sizes)
-        rows = sizes.join(broadcast_if_light(draws, weight), "key")
+        rows = self._draws(docs)
         taken = (column("size") * column("copies")).alias("taken")
         return rows.select("doc_id", "size", "source_size", "target", taken, "copies")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: each row unchanged, as often as ``plan`` says."""
-        draws, weight = self._draws(self._sizes(docs))
-        drawn = draws.where("copies > 0").select("key", "copies")
-        rows = docs.select(self._key.alias("key"), F.struct("*").alias("row"))
-        rows = rows.join(broadcast_if_light(drawn, weight), "key")
-        return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        # Rows that agree in id, source and text share a key; some of them may be due one more copy.
+        surplus = F.sum("copies") - F.count("*") * F.min("copies")
+        by_key = self._draws(docs).groupBy("key")
+        draws = by_key.agg(F.min("copies").alias("copies"), surplus.alias("surplus"))
+        draws, seen = observed(draws.where("copies + surplus > 0"), surplus=F.sum("surplus"))
+        draws, weight = weighed(draws, stored)
+
+        def drawn(count: str) -> DataFrame:
+            rows = docs.select(self._key.alias("key"), F.struct("*").alias("row"))
+            counts = draws.where(column(count) > 0).select("key", count)
+            return rows.join(broadcast_if_light(counts, weight), "key")
+
+        mix = drawn("copies").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
+        if seen.get["surplus"]:
+            mix = mix.union(_surplus_rows(drawn("surplus"), weight))
+        return mix.select("row.*")
 
     @property
     def _key(self) -> Column:
@@ -81,7 +89,7 @@ class SourceMix:
         # As a struct, the null source sorts last and equals itself in joins.
         name = column(self.source_column).cast("string")
         source = F.struct(name.isNull().alias("missing"), name.alias("name"))
-        return stored(
+        return stored_with_serials(
             docs.select(
                 column(self.id_column).alias("doc_id"),
                 self._key.alias("key"),
@@ -90,9 +98,8 @@ class SourceMix:
             )
         )
 
-    def _draws(self, sizes: DataFrame) -> tuple[DataFrame, int]:
-        units = sizes.groupBy("source", "key").agg(F.sum("size").alias("size"))
-        line = number_rows(units, ["source", "size", "key"], "place")
+    def _draws(self, docs: DataFrame) -> DataFrame:
+        line = number_rows(self._sizes(docs), ["source", "size", "key", "serial"], "place")
         sources, weight = weighed(
             line.groupBy("source").agg(
                 F.sum("size").alias("source_size"), F.min("place").alias("first_place")
@@ -108,7 +115,7 @@ class SourceMix:
         whole, before = F.floor(expected), column("place") - column("first_place")
         start, end = (offset + (expected - whole) * steps for steps in (before, before + 1))
         copies = whole + (F.floor(end) > F.floor(start)).cast("long")
-        return weighed(rows.select("key", "source_size", "target", copies.alias("copies")), stored)
+        return rows.withColumn("copies", copies)
 
     def _with_weights(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
@@ -137,3 +144,13 @@ class SourceMix:
                 return sources.withColumn("target", F.least(limit, weight * level))
             full_before = full
             level = max(level, (words * self.total_share - held) / free_weight)
+
+
+def _surplus_rows(rows: DataFrame, weight: int) -> DataFrame:
+    """As many rows of each key as its ``surplus`` says. The keys weigh ``weight`` at most."""
+    lot = F.xxhash64(column("row").cast("string"))
+    rows = checkpoint(rows.withColumns({"lot": lot, "serial": F.monotonically_increasing_id()}))
+    line = number_rows(rows, ["key", "lot", "serial"], "place")
+    firsts = line.groupBy("key").agg(F.min("place").alias("first_place"))
+    line = join_lookup(line, firsts, ["key"], "inner", ["place"], weight=weight)
+    return line.where("place - first_place < surplus").select("row")

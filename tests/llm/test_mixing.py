@@ -71,13 +71,27 @@ def test_odd_rows_are_planned_and_mixed_alike(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     plan = MIX.plan(docs).collect()
     check_plan(ODD_ROWS, plan)
-    assert len({row.copies for row in plan if row.doc_id == 6}) == 1
+    repeats = [row for row in plan if row.doc_id == 6]
+    assert [abs(row.copies - row.target / row.source_size) < 1 for row in repeats] == [True] * 2
     mixed = core_rows(MIX.apply(docs))
     assert set(mixed) <= set(ODD_ROWS)
     found = Counter((doc_id, len(plain_words(text))) for doc_id, text, _ in mixed.elements())
     assert found == Counter(row[:2] for row in plan for _ in range(row.copies))
 
 
+def test_a_source_of_one_repeated_row_meets_its_target(spark, either_join):
+    repeated = (None, "one two", "a")
+    docs = documents(spark, [repeated] * 200 + [(n, "one two", "b") for n in range(100)])
+    assert bag(MIX.plan(docs).where("doc_id IS NULL").select("copies")) == bag([(0,), (1,)] * 100)
+    assert core_rows(MIX.apply(with_clashing_columns(docs)))[repeated] == 100
+
+
+def test_rows_that_differ_only_in_other_columns_share_the_copies_evenly(spark):
+    docs = spark.range(40).selectExpr("1 AS doc_id", "'word' AS text", "'a' AS source", "id")
+    mixed = SourceMix([1], total_share=1.25).apply(docs).collect()
+    assert Counter(Counter(row.id for row in mixed).values()) == {1: 30, 2: 10}
+
+
 def test_named_weights_and_the_seed(spark):
     rows = [(n, "one two", ["a", None, "unnamed"][n % 3]) for n in range(300)]
     docs = documents(spark, rows)
