@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, quoted
-from dimhistory.llm.documents import text_of
+from dimhistory.llm.documents import stored_with_serials, text_of
 from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import observed, stored, weighed
 
@@ -55,7 +55,7 @@ class ExactDedup:
         ``kept`` says that the row's id is the one that stays, so it holds for all its repeats.
         """
         hashed = self._hashed(docs, F.struct(column(self.id_column).alias("doc_id"), *carried))
-        narrow = stored(hashed.drop("content"))
+        narrow = stored_with_serials(hashed.drop("content"))
         suspects = self._with_suspicion(hashed, narrow).where("suspect")
         per_hash = (
             self._by_bytes(suspects)
@@ -69,7 +69,7 @@ class ExactDedup:
         )
         per_hash, seen = observed(per_hash, collisions=F.count_if("collides"))
         per_hash, weight = weighed(per_hash, stored)
-        rows = join_lookup(narrow, per_hash, ["hash"], "left", ["id"], weight=weight)
+        rows = join_lookup(narrow, per_hash, ["hash"], "left", ["serial"], weight=weight)
         if seen.get["collisions"]:
             colliding = per_hash.where("collides")
             mixed = join_lookup(hashed, colliding, ["hash"], "semi", ["id"], weight=weight)
