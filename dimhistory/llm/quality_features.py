@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter
-from itertools import pairwise
+from collections import defaultdict
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 
-from dimhistory.llm.texts import as_bytes
+from dimhistory.llm.texts import as_bytes, word_runs
 
 # A character beyond ASCII is counted by its first byte.
 _CHARACTER_CLASSES = {
@@ -55,21 +55,28 @@ def feature_matrix(texts: pa.Array) -> np.ndarray:
 def _features(text: bytes) -> list[float]:
     byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=0x100)
     characters = len(text) - int(byte_counts[0x80:0xC0].sum())
-    words = text.lower().split()
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    word_counts = Counter(words)
+    words, lengths = _numbered_words(text)
+    word_counts = np.bincount(words)
+    pairs = np.sort(words[:-1] * len(lengths) + words[1:])
     lines = [line for line in map(bytes.strip, text.splitlines()) if line]
     all_words, all_lines = max(len(words), 1), max(len(lines), 1)
     return [
         *(_CLASS_OF_BYTE @ byte_counts / max(characters, 1)),
         math.log1p(characters),
-        math.log1p(lengths.sum() / all_words),
+        math.log1p(lengths @ word_counts / all_words),
         math.log1p(lengths.max(initial=0)),
-        np.count_nonzero(lengths <= _SHORT_WORD) / all_words,
+        word_counts[lengths <= _SHORT_WORD].sum() / all_words,
         (len(words) - len(word_counts)) / all_words,
-        (max(word_counts.values(), default=1) - 1) / all_words,
-        (all_words - 1 - len(set(pairwise(words)))) / all_words,
+        (word_counts.max(initial=1) - 1) / all_words,
+        np.count_nonzero(pairs[:-1] == pairs[1:]) / all_words,
         math.log1p(len(words) / all_lines),
         (len(lines) - len(set(lines))) / all_lines,
         sum(line.endswith(_SENTENCE_ENDS) for line in lines) / all_lines,
     ]
+
+
+def _numbered_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as a number, which takes far less memory, and the length of each distinct word."""
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(word_runs(text))), np.int64)
+    return words, np.fromiter(map(len, numbers), np.int64, len(numbers))

@@ -6,8 +6,9 @@ copies are never paired with each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from xxhash import xxh64_digest
 
 from dimhistory.functions.columns import column
 from dimhistory.llm.components import linked_codes
-from dimhistory.llm.documents import ids_and_texts, row_key, text_of
+from dimhistory.llm.documents import ids_and_texts, row_key, stored_with_serials, text_of
 from dimhistory.llm.hamming import close_pairs
-from dimhistory.llm.texts import as_bytes, map_blocks
+from dimhistory.llm.texts import as_bytes, map_blocks, word_runs
 from dimhistory.operators.skew import broadcast_if_light, join_lookup
 from dimhistory.runtime import observed, stored, weighed
 
@@ -28,9 +29,7 @@ _SHINGLES_AT_ONCE = 1 << 15
 
 def simhash(text: bytes, shingle_words: int, seed: int) -> int:
     """The fingerprint of a UTF-8 text, as a signed 64-bit number."""
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = zip(*(islice(words, start, None) for start in range(width)), strict=False)
+    shingles = chain.from_iterable(_shingle_runs(text, shingle_words))
     hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(seed))
     votes, total = np.zeros(64, np.int64), 0
     while some := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
@@ -40,6 +39,18 @@ def simhash(text: bytes, shingle_words: int, seed: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > total), signed=True)
 
 
+def _shingle_runs(text: bytes, width: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of a text, a run at a time, so that its words are never all in memory."""
+    held: list[bytes] = []
+    count = 0
+    for run in word_runs(text):
+        words, count = held + run, count + len(run)
+        yield zip(*(words[start:] for start in range(width)), strict=False)
+        held = words[max(len(words) - width + 1, 0) :]
+    if 0 < count < width:
+        yield [held]
+
+
 @dataclass(frozen=True)
 class SimHashDedup:
     """Groups documents whose fingerprints are joined by a chain of close ones.
@@ -115,7 +126,7 @@ class SimHashDedup:
         A group has a label ``component``, its ``component_id``, its ``group_size``, and in
         ``leaders`` the number of rows that bear that id.
         """
-        rows = stored(rows)
+        rows = stored_with_serials(rows)
         codes = stored(rows.groupBy(column("fingerprint").alias("code")).count())
         links = close_pairs(codes, self.max_distance, self.bucket_limit)
         labels = linked_codes(links, self.edges_per_task).withColumnRenamed("node", "code")
@@ -125,7 +136,7 @@ class SimHashDedup:
             .selectExpr("code AS fingerprint", "coalesce(component, code) AS component")
         )
         shared, weight = weighed(shared, stored)
-        members = join_lookup(rows, shared, ["fingerprint"], "inner", ["doc_id"], weight=weight)
+        members = join_lookup(rows, shared, ["fingerprint"], "inner", ["serial"], weight=weight)
         first = F.min(F.struct(column("doc_id").isNull(), "doc_id", "count"))
         totals = (
             members.groupBy("component", "doc_id")
@@ -141,4 +152,4 @@ class SimHashDedup:
             shared, totals, ["component"], "inner", ["fingerprint"], largest_key=weight
         )
         groups, weight = weighed(groups, stored)
-        return join_lookup(rows, groups, ["fingerprint"], how, ["doc_id"], weight=weight)
+        return join_lookup(rows, groups, ["fingerprint"], how, ["serial"], weight=weight)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from dimhistory.llm.workers import runs_of_size, ship_library
 
 _BLOCK_SIZE = 1 << 21
+_RUN_SIZE = 1 << 18
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def map_blocks(rows: DataFrame, work: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
@@ -62,3 +65,12 @@ def split_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8."""
     return texts.cast(pa.large_binary()).to_pylist()
+
+
+def word_runs(text: bytes) -> Iterator[list[bytes]]:
+    """All words between ASCII white space, with A-Z in lower case, in lists of bounded size."""
+    start = 0
+    while cut := _WHITE_SPACE.search(text, start + _RUN_SIZE):
+        yield text[start : cut.start()].lower().split()
+        start = cut.end()
+    yield text[start:].lower().split()

@@ -63,6 +63,12 @@ def test_features_of_a_small_text_and_of_none():
     assert not empty.any()
 
 
+def test_features_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
+    whole = feature_matrix(strings(*TEXTS[:20]))
+    monkeypatch.setattr("dimhistory.llm.texts._RUN_SIZE", 7)
+    assert (feature_matrix(strings(*TEXTS[:20])) == whole).all()
+
+
 def test_pairs_join_the_classes_evenly_and_skip_unusable_labels(spark):
     rows = [(n, int(n >= 5)) for n in range(25)] + [(9, 1), (30, None), (None, 0), (31, 0), (31, 1)]
     pairs = pairs_from_labels(small_frame(spark, rows, LABELS), opponents=2).collect()

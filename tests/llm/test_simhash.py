@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -59,6 +60,14 @@ def test_fingerprints_follow_the_definition(text):
     assert simhash(text.encode(), 3, 42) == signed(plain_simhash(text))
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text("aAbé \n", max_size=30), width=st.integers(1, 5), run_size=st.integers(1, 6))
+def test_fingerprints_do_not_depend_on_where_a_long_text_is_cut(text, width, run_size):
+    whole = simhash(text.encode(), width, 42)
+    with patch("dimhistory.llm.texts._RUN_SIZE", run_size):
+        assert simhash(text.encode(), width, 42) == whole
+
+
 @pytest.mark.parametrize("max_distance", [0, 2, 5])
 def test_close_pairs_equal_brute_force(spark, max_distance):
     codes = clustered_codes([0, 9, 33, 63], 20)
