@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import column, constant_array
 from dimhistory.llm.documents import row_key, stored_with_serials, text_of
+from dimhistory.llm.row_counts import with_positive_counts
 from dimhistory.operators.numbering import number_rows
-from dimhistory.operators.skew import broadcast_if_light, join_lookup
+from dimhistory.operators.skew import join_lookup
 from dimhistory.runtime import checkpoint, observed, stored, weighed
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -68,17 +69,16 @@ class SourceMix:
         surplus = F.sum("copies") - F.count("*") * F.min("copies")
         by_key = self._draws(docs).groupBy("key")
         draws = by_key.agg(F.min("copies").alias("copies"), surplus.alias("surplus"))
-        draws, seen = observed(draws.where("copies + surplus > 0"), surplus=F.sum("surplus"))
-        draws, weight = weighed(draws, stored)
+        draws, seen = observed(draws, uneven=F.count_if(column("surplus") > 0))
+        draws = stored(draws)
 
         def drawn(count: str) -> DataFrame:
             rows = docs.select(self._key.alias("key"), F.struct("*").alias("row"))
-            counts = draws.where(column(count) > 0).select("key", count)
-            return rows.join(broadcast_if_light(counts, weight), "key")
+            return with_positive_counts(rows, draws, count)
 
         mix = drawn("copies").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row")
-        if seen.get["surplus"]:
-            mix = mix.union(_surplus_rows(drawn("surplus"), weight))
+        if uneven := seen.get["uneven"]:
+            mix = mix.union(_surplus_rows(drawn("surplus"), uneven))
         return mix.select("row.*")
 
     @property

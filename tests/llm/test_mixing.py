@@ -5,6 +5,8 @@ from fractions import Fraction
 import pytest
 
 from dimhistory.llm import SourceMix
+from dimhistory.operators.skew import MAX_BROADCAST_ROWS_SETTING
+from dimhistory.runtime import session_settings, stored
 from tests.llm.support import ODD_ROWS, core_rows, documents, plain_words, with_clashing_columns
 from tests.support import bag, physical_plan
 
@@ -67,6 +69,17 @@ def test_each_source_misses_its_target_by_less_than_its_largest_document(spark,
     assert "Python" not in physical_plan(mixed)
 
 
+def test_a_plan_too_large_to_broadcast_is_applied_without_shuffling_the_texts(spark):
+    rows = skewed_rows()
+    docs = stored(documents(spark, rows))
+    limits = {MAX_BROADCAST_ROWS_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        mixed = MIX.apply(docs)
+        assert ") Exchange" not in physical_plan(mixed)
+        planned = [rows[row.doc_id] for row in MIX.plan(docs).collect() for _ in range(row.copies)]
+        assert bag(mixed) == bag(planned)
+
+
 def test_odd_rows_are_planned_and_mixed_alike(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     plan = MIX.plan(docs).collect()
