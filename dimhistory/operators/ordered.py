@@ -142,8 +142,8 @@ class OrderedRows:
         hot = find_hot_keys(rows if like is None else like, keys, order, largest_key)
         if hot is None:
             return cls(rows, keys, order)
-        marked = attach_bounded(rows, hot.table.drop(CUTS).withColumn("__hot", F.lit(True)), keys)
-        hot_rows, others = (marked.where(f"__hot IS {it}").drop("__hot") for it in ("TRUE", "NULL"))
+        marked = _marked(rows, hot, keys)
+        hot_rows, others = (marked.where(it).drop("__hot") for it in ("__hot", "NOT __hot"))
         if may_fold_copies and hot.has_ties:
             hot_rows = hot_rows.distinct()
         return cls(others, keys, order, _sliced(hot_rows, hot, keys, order))
@@ -185,6 +185,22 @@ class OrderedRows:
         return joined.withColumns(whole).drop(*map(_carry, scans))
 
 
+def _marked(rows: DataFrame, hot: HotKeys, keys: Sequence[str]) -> DataFrame:
+    """Add ``__hot``, which is the same for all rows of a key, and true for those of a hot one.
+
+    Unlike a join, a test of the key's hash moves down to where the rows are read, so each part
+    computes only its own rows. A key that merely shares its hash with a hot one is a single slice.
+    """
+    types = [field.dataType for field in rows.select(columns(keys)).schema]
+    if not keys or any(" collate " in kind.simpleString() for kind in types):
+        # Without keys there is no hash, and under a collation equal keys can have different ones.
+        found = attach_bounded(rows, hot.table.drop(CUTS).withColumn("__hot", F.lit(True)), keys)
+        return found.withColumn("__hot", column("__hot").isNotNull())
+    code = F.xxhash64(*(column(key).cast(kind) for key, kind in zip(keys, types, strict=True)))
+    hot_codes = ", ".join(f"{value}L" for (value,) in hot.table.select(code).collect())
+    return rows.withColumn("__hot", code).withColumn("__hot", F.expr(f"__hot IN ({hot_codes})"))
+
+
 def _sliced(rows: DataFrame, hot: HotKeys, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows of hot keys, each with the number of its slice."""
     rows = attach_bounded(rows, hot.table, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dimhistory.files import Folder
-from dimhistory.functions.columns import column
+from dimhistory.functions.columns import column, constant_array
 from dimhistory.runtime import scratch_folder, session_settings, shuffle_partitions
 
 # No row is dropped for lateness, so state only grows: keep it on disk, not in executor heaps.
@@ -18,8 +18,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows serves only a progress metric, and costs a read before each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store reserves megabytes of disk at every start, however few rows it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+_STATE_AS_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 _MIN_ROWS_PER_STORE = 20_000
 
@@ -45,7 +49,10 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start or resume the stream, handing each batch and its number to ``on_batch``."""
         spark = stream.sparkSession
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        # A stream that stops after its work leaves no time to condense a changelog, so each restart
+        # would put all earlier rows into the store again. It saves the store's files instead.
+        defaults = {**_STATE_DEFAULTS, _STATE_AS_CHANGELOG: "true" if self.every else "false"}
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -97,7 +104,9 @@ def replay(
     # Every state store costs some files per batch, so a small table gets one per core at most.
     useful = max(spark.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_STORE)
     drop = DropFolder(spark, min(useful, shuffle_partitions(spark)))
-    labelled = rows.withColumn("instalment", F.format_string("%06d", instalment))
+    labels = constant_array((f"{number:06d}" for number in range(len(shares) + 1)), "string")
+    # Rows without an arrival come first, in an instalment of their own.
+    labelled = rows.withColumn("instalment", F.coalesce(F.get(labels, instalment), F.lit("-1")))
     labelled.write.partitionBy("instalment").parquet(drop.waiting)
     stream = spark.readStream.schema(rows.schema).parquet(drop.watched, recursiveFileLookup=True)
     drop.deliver(lambda run: start(stream, run))

@@ -89,6 +89,24 @@ def test_chained_scans_of_hot_keys_do_not_multiply_the_plan(skewed):
     assert largest_task_share(rows.frame) < 0.15
 
 
+@pytest.mark.parametrize(
+    "first, second",
+    [
+        ("collate(if(id % 2 = 0, 'a', 'A') || key, 'UTF8_LCASE')", "0"),
+        ("if(id < 30, NULL, key)", "if(id < 30, key, NULL)"),
+        ("if(id % 2 = 0, double(key), -double(key))", "0"),
+    ],
+    ids=["equal in either case", "same hash as a hot key", "signed zeros"],
+)
+def test_splitting_off_hot_keys_keeps_each_key_whole(skewed, first, second):
+    keyed = skewed.selectExpr("id", f"{first} AS first", f"{second} AS second")
+    rows = OrderedRows.balanced(keyed, ["first", "second"], ["id"])
+    scanned = rows.scan({"n": ordered.running_count()}).frame
+    plain = F.count("*").over(Window.partitionBy("first", "second").orderBy("id"))
+    assert_same_rows(scanned, keyed.withColumn("n", plain))
+    assert largest_task_share(scanned) < 0.15
+
+
 def test_a_few_long_keys_are_too_heavy_to_broadcast(spark):
     with setting(spark, skew.MAX_BROADCAST_ROWS_SETTING, "100"):
         for length, is_light in ((10, True), (10_000, False)):

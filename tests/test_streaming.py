@@ -13,7 +13,7 @@ from dimhistory.plans.workforce import EMPLOYEE, FEED, read_table
 from dimhistory.runtime import small_frame
 from dimhistory.streaming.copies import first_arrivals
 from dimhistory.streaming.history import ChangeHistoryStream
-from dimhistory.streaming.runner import StreamRun
+from dimhistory.streaming.runner import StreamRun, replay
 from dimhistory.streaming.sinks import LogTable, TotalsTable, UpsertTable, key_bucket
 from dimhistory.streaming.snapshots import SnapshotStream
 from tests.support import END, SNAPSHOT, SPEC, T0, T1, bag, run_sql, setting
@@ -76,6 +76,27 @@ def test_copies_count_once_across_batches_and_restarts(spark, tmp_path):
     assert seen == [bag([(1,), (None,), (2,)]), bag([(3,)]), bag([(4,)])]
 
 
+def test_a_restart_finds_the_state_whole_with_no_changelog_to_replay(spark, tmp_path):
+    run = StreamRun(f"{tmp_path}/checkpoint", partitions=1)
+    for version in (1, 2):
+        spark.range(version * 10).write.parquet(f"{tmp_path}/in", mode="append")
+        stream = first_arrivals(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"))
+        run.start(stream, lambda new, _: new.collect(), "update").awaitTermination()
+        assert list(tmp_path.glob(f"checkpoint/state/**/{version}.zip"))
+        assert not list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+
+
+def test_a_replay_delivers_in_order_of_arrival_and_undated_rows_first(spark):
+    rows = spark.range(10).selectExpr("id", "date_add('2024-01-01', int(nullif(id, 0))) AS day")
+    seen = []
+
+    def start(stream, run):
+        return run.start(stream, lambda new, _: seen.append(sorted(r.id for r in new.collect())))
+
+    replay(rows, "day", start)
+    assert seen == [[0], [1, 2, 3], [4, 5, 6], [7, 8, 9]]
+
+
 def test_a_snapshot_in_several_batches_is_merged_only_when_whole(spark, tmp_path):
     target = FolderHistory(spark, f"{tmp_path}/history", SPEC)
     loader = Loader(target, FolderTable(spark, f"{tmp_path}/quarantine"))
