stream_timesheet_minutes: shuffle the history once, not per batch

Symptom: The stream wrote and read 235 MB of shuffle for 0.05 GB of input.
Evidence: The version lookup forgot how its history was partitioned, so each batch shuffled the versions again with the entries (103 MB in three batches). Derived columns crossed these shuffles and the history's first one (65 MB).
Fix: The lookup keeps its history partitioned by key and sends only the plain entries to it. Columns are derived after the shuffle. Hot keys are sliced as before, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1471 -> 1467 s, shuffle 2.32 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 206 -> 201 MB; at 6 GB of input CPU 3967 -> 3949 s, shuffle 13.25 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1581 -> 1706 s, shuffle 3.24 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from dimhistory.functions.columns import any_null, column, columns, packed, renamed
 from dimhistory.functions.times import Moment, moment_text
@@ -25,7 +26,7 @@ from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, latest, overall, previous
 from dimhistory.operators.skew import join_lookup, may_broadcast
 from dimhistory.operators.versions import highest_key, is_lasting, stamp_open
-from dimhistory.runtime import weighed
+from dimhistory.runtime import partitioned_checkpoint, shuffle_partitions, weighed
 from dimhistory.spec import DimensionSpec, FactSpec
 
 VERSION = "__version"
@@ -40,7 +41,8 @@ class VersionLookup:
 
     A join on the key with a range condition compares every fact of a key with every version of
     it. Here facts and version starts are sorted into one sequence per key instead, and each fact
-    takes the last version before it: one shuffle, and linear work even for a hot key.
+    takes the last version before it: one shuffle, and linear work even for a hot key. The spans
+    stay partitioned by key, so only the facts cross that shuffle, unless the history has a hot key.
     """
 
     spans: DataFrame
@@ -50,7 +52,7 @@ class VersionLookup:
     def of(cls, history: DataFrame, spec: DimensionSpec, carried: Sequence[str]) -> VersionLookup:
         """A lookup that gives facts the surrogate key and the ``carried`` columns."""
         needed = history.select(columns([*spec.keys, *carried, *spec.metadata]))
-        return cls(disjoint_spans(needed, spec), spec)
+        return cls(disjoint_spans(needed, spec, keep=partitioned_checkpoint), spec)
 
     def during(self, first: str | None, last: str | None) -> VersionLookup:
         """A smaller lookup, which finds the same ``VERSION`` for facts within these times."""
@@ -70,10 +72,16 @@ class VersionLookup:
         ``STATUS`` is ``MATCHED``, or says why there is no version: the fact is ``INCOMPLETE``,
         it has an ``UNKNOWN_ID``, or its key had ``NO_VERSION`` then.
         """
-        spec, span = self.spec, column("__span")
+        spec, keys, span = self.spec, self._sequence_keys, column("__span")
         order = ["__time", "__is_fact", "__span_id", "__fact_id"]
-        rows = self._sequence(facts, fact)
-        sequence = OrderedRows.balanced(rows, spec.keys, order, may_fold_copies=True).scan(
+        rows, by_key = self._sequence(facts, fact), None
+        fields = {name: column("__fact", name) for name in facts.columns}
+        if _types(facts, fact.keys) == _types(self.spans, spec.keys):
+            by_key = self._sequence_by_key(facts, fact)
+            # With a second copy of the key, the union would not be known as partitioned by it.
+            fields |= dict(zip(fact.keys, renamed(keys, fact.keys), strict=True))
+        ordered = OrderedRows.balanced(rows, keys, order, may_fold_copies=True, partitioned=by_key)
+        sequence = ordered.scan(
             {
                 "__prior": previous(packed(["__fact_id"])),
                 VERSION: latest(F.when(column("__lasting"), span)),
@@ -83,21 +91,39 @@ class VersionLookup:
         )
         holds = column("__time") < column(VERSION, spec.valid_to)
         status = (
-            F.when(any_null([*spec.keys, "__time"]), "INCOMPLETE")
+            F.when(any_null([*keys, "__time"]), "INCOMPLETE")
             .when(column("__only_facts"), "UNKNOWN_ID")
             .when(holds, "MATCHED")
             .otherwise("NO_VERSION")
         )
         # Copies of a fact sort next to each other, so dropping them takes no shuffle of its own.
         return sequence.frame.where("__is_fact AND NOT __fact_id <=> __prior.__fact_id").select(
-            "__fact.*", F.when(holds, column(VERSION)).alias(VERSION), CURRENT, status.alias(STATUS)
+            *(fields[name] for name in facts.columns),
+            F.when(holds, column(VERSION)).alias(VERSION),
+            CURRENT,
+            status.alias(STATUS),
         )
 
+    @property
+    def _sequence_keys(self) -> list[str]:
+        """Under its own name, a key can lose its partitioning in a union, as after a null test."""
+        return [f"__key_{index}" for index in range(len(self.spec.keys))]
+
+    def _sequence_by_key(self, facts: DataFrame, fact: FactSpec) -> DataFrame:
+        """The sequence from two sides that are partitioned alike, which their union preserves.
+
+        Spark leaves out the shuffle of a side that is already partitioned in this way.
+        """
+        partitions = shuffle_partitions(self.spans.sparkSession)
+        spans = self.spans.repartition(partitions, *columns(self.spec.keys))
+        facts = facts.repartition(partitions, *columns(fact.keys))
+        return VersionLookup(spans, self.spec)._sequence(facts, fact)
+
     def _sequence(self, facts: DataFrame, fact: FactSpec) -> DataFrame:
         spec = self.spec
         fields = [spec.surrogate_key, spec.valid_to, *spec.attributes(self.spans)]
         starts = self.spans.select(
-            *columns(spec.keys),
+            *renamed(spec.keys, self._sequence_keys),
             column(spec.valid_from).alias("__time"),
             F.lit(False).alias("__is_fact"),
             column(spec.surrogate_key).alias("__span_id"),
@@ -106,7 +132,7 @@ class VersionLookup:
             packed(fields).alias("__span"),
         )
         probes = facts.select(
-            *renamed(fact.keys, spec.keys),
+            *renamed(fact.keys, self._sequence_keys),
             spec.time_of(column(fact.time)).alias("__time"),
             F.lit(True).alias("__is_fact"),
             column(fact.fact_id).alias("__fact_id"),
@@ -115,6 +141,10 @@ class VersionLookup:
         return starts.unionByName(probes, allowMissingColumns=True)
 
 
+def _types(rows: DataFrame, names: Sequence[str]) -> list[DataType]:
+    return [field.dataType for field in rows.select(columns(names)).schema]
+
+
 def monthly_as_was_as_is(
     facts: DataFrame, fact: FactSpec, measure: str, history: DataFrame, spec: DimensionSpec, by: str
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from dimhistory.functions.columns import column, columns, packed, project_like,
 from dimhistory.operators.ordered import OrderedRows, following, running_count
 from dimhistory.operators.skew import join_lookup
 from dimhistory.operators.versions import END, START, is_lasting
-from dimhistory.runtime import checkpoint, observed, row_weight, weighed
+from dimhistory.runtime import checkpoint, hash_partitions, observed, row_weight, weighed
 from dimhistory.spec import DimensionSpec
 
 # Each block of the segment tree holds 2 ** _TREE_BITS smaller ones.
 _TREE_BITS = 3
 
 
-def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+def disjoint_spans(
+    history: DataFrame, spec: DimensionSpec, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
     """The history with intervals cut so that at most one version of a key holds at any time.
 
     Where versions overlap, the highest surrogate key wins. A version may come back in several
@@ -26,6 +28,9 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
 
     Nearly always a version that is overlapped is superseded for good by the next one, and is
     simply cut there. Only keys for which that is not so go on to the general method.
+
+    Args:
+        keep: What checkpoints the spans. They reach it partitioned by key, unless a key is hot.
     """
     start, end, rank = map(column, (spec.valid_from, spec.valid_to, spec.surrogate_key))
     interval = [spec.valid_from, spec.valid_to, spec.surrogate_key]
@@ -33,8 +38,10 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     overlapped = is_lasting(spec) & (next_start < end)
 
     rows = history.withColumn("__lasting", is_lasting(spec))
+    by_key = history.repartition(*columns(spec.keys)).withColumn("__lasting", is_lasting(spec))
+    order = ["__lasting", spec.valid_from, spec.surrogate_key]
     cut = (
-        OrderedRows.balanced(rows, spec.keys, ["__lasting", spec.valid_from, spec.surrogate_key])
+        OrderedRows.balanced(rows, spec.keys, order, partitioned=by_key)
         .scan({"__next": following(packed(interval))})
         .frame.select(
             *columns(history.columns),
@@ -44,7 +51,7 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
     key_weight = row_weight(history.select(columns(spec.keys)))
     cut, seen = observed(cut, tangled=F.sum(F.when(column("__tangled"), key_weight)))
-    cut = checkpoint(cut)
+    cut = keep(cut)
     if not seen.get["tangled"]:
         return project_like(cut.withColumn(spec.valid_to, F.coalesce("__cut", end)), history)
 
@@ -60,7 +67,10 @@ def disjoint_spans(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     plain_end = F.when(column("__tangled"), start).otherwise(F.coalesce("__cut", end))
     plain = project_like(marked.withColumn(spec.valid_to, plain_end), history)
     rivals = project_like(marked.where(column("__tangled") & is_lasting(spec)), history)
-    return checkpoint(plain.unionByName(_winning_pieces(checkpoint(rivals), spec)))
+    pieces = _winning_pieces(checkpoint(rivals), spec)
+    if partitions := hash_partitions(plain):
+        pieces = pieces.repartition(partitions, *columns(spec.keys))
+    return keep(plain.unionByName(pieces))
 
 
 def _winning_pieces(versions: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -130,6 +130,7 @@ class OrderedRows:
         like: DataFrame | None = None,
         largest_key: int | None = None,
         may_fold_copies: bool = False,
+        partitioned: DataFrame | None = None,
     ) -> OrderedRows:
         """Order ``rows``, with their hot keys cut into slices.
 
@@ -138,12 +139,16 @@ class OrderedRows:
             largest_key: An upper bound on the rows of one key, if known.
             may_fold_copies: Whether ``rows`` has copies that mean nothing. They are folded, at
                 the cost of a shuffle, only if those of one row would overfill a slice.
+            partitioned: The same rows, repartitioned by key before columns were derived for them.
+                The keys that are not hot are taken from there, and need no further shuffle.
         """
         hot = find_hot_keys(rows if like is None else like, keys, order, largest_key)
         if hot is None:
-            return cls(rows, keys, order)
-        marked = _marked(rows, hot, keys)
-        hot_rows, others = (marked.where(it).drop("__hot") for it in ("__hot", "NOT __hot"))
+            return cls(rows if partitioned is None else partitioned, keys, order)
+        hot_rows, others = split_hot(rows, hot, keys)
+        # Only a test of the hash takes the hot keys out ahead of the repartitioning.
+        if partitioned is not None and _has_hash(rows, keys):
+            _, others = split_hot(partitioned, hot, keys)
         if may_fold_copies and hot.has_ties:
             hot_rows = hot_rows.distinct()
         return cls(others, keys, order, _sliced(hot_rows, hot, keys, order))
@@ -185,17 +190,27 @@ class OrderedRows:
         return joined.withColumns(whole).drop(*map(_carry, scans))
 
 
+def split_hot(rows: DataFrame, hot: HotKeys, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all others."""
+    marked = _marked(rows, hot, keys)
+    return marked.where("__hot").drop("__hot"), marked.where("NOT __hot").drop("__hot")
+
+
+def _has_hash(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Without keys there is no hash, and under a collation equal keys can have different ones."""
+    return bool(keys) and " collate " not in rows.select(columns(keys)).schema.simpleString()
+
+
 def _marked(rows: DataFrame, hot: HotKeys, keys: Sequence[str]) -> DataFrame:
     """Add ``__hot``, which is the same for all rows of a key, and true for those of a hot one.
 
     Unlike a join, a test of the key's hash moves down to where the rows are read, so each part
     computes only its own rows. A key that merely shares its hash with a hot one is a single slice.
     """
-    types = [field.dataType for field in rows.select(columns(keys)).schema]
-    if not keys or any(" collate " in kind.simpleString() for kind in types):
-        # Without keys there is no hash, and under a collation equal keys can have different ones.
+    if not _has_hash(rows, keys):
         found = attach_bounded(rows, hot.table.drop(CUTS).withColumn("__hot", F.lit(True)), keys)
         return found.withColumn("__hot", column("__hot").isNotNull())
+    types = [field.dataType for field in rows.select(columns(keys)).schema]
     code = F.xxhash64(*(column(key).cast(kind) for key, kind in zip(keys, types, strict=True)))
     hot_codes = ", ".join(f"{value}L" for (value,) in hot.table.select(code).collect())
     return rows.withColumn("__hot", code).withColumn("__hot", F.expr(f"__hot IN ({hot_codes})"))

@@ -103,6 +103,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but later plans know how the rows are partitioned, and can reuse that.
+
+    An adaptive plan does not pass its partitioning on, so this one is planned ahead.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(rows)
+
+
+def hash_partitions(rows: DataFrame) -> int | None:
+    """Into how many partitions Spark knows ``rows`` to be hashed, if it does."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning()
+    is_hashed = layout.getClass().getSimpleName() == "HashPartitioning"
+    return layout.numPartitions() if is_hashed else None
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as a table: its readers prune columns and know its true size."""
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
