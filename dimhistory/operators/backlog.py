@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from dimhistory.errors import StaleLoad
 from dimhistory.functions.columns import column, columns, project_like, union_all
 from dimhistory.functions.times import time_text
-from dimhistory.operators.changes import ACTION, AFTER, OPEN_COUNT, REJECTED
+from dimhistory.operators.changes import ACTION, AFTER, OPEN_COUNT
 from dimhistory.operators.events import steps_of, with_stored_state
 from dimhistory.operators.merge import check_fit
 from dimhistory.operators.numbering import number_rows
 from dimhistory.operators.ordered import OrderedRows, following
 from dimhistory.operators.revision import AT, Revision
-from dimhistory.operators.screening import FAULT, ROW, screen
+from dimhistory.operators.screening import FAULT, ROW, screen, thin_hot_keys
 from dimhistory.operators.versions import closed_versions, roll_back
 from dimhistory.runtime import checkpoint
 from dimhistory.spec import DimensionSpec
@@ -71,7 +71,7 @@ def plan_backlog(
 ) -> Revision:
     """What merging a series of full snapshots one by one would do, worked out in one pass.
 
-    The cost is two shuffles of the backlog and one of the open versions, whatever the number
+    The cost is one shuffle of the backlog and one of the open versions, whatever the number
     of snapshots. After screening a key has at most one row per snapshot, so none can be hot.
 
     Args:
@@ -80,19 +80,19 @@ def plan_backlog(
     """
     check_fit(history, timed_rows.drop(AT), spec)
     keys = columns(spec.keys)
-    screened = screen(timed_rows, [*spec.keys, AT])
+    # Partitions by key serve the screening, the union with the open versions and all scans.
+    by_key = thin_hot_keys(timed_rows, spec.keys, per=[AT]).repartition(*keys)
+    screened = screen(by_key, [*spec.keys, AT])
     sightings = screened.select(*keys, AT, column(ROW).dropFields(AT).alias(AFTER), FAULT)
     events = _with_absences(with_stored_state(sightings, history, spec), spec, times)
-    steps = steps_of(OrderedRows(events, spec.keys, [AT]), spec)
-    rejected = screened.dropna(subset=FAULT).select(*keys, AT, FAULT, F.lit(REJECTED).alias(ACTION))
-    steps = steps.unionByName(rejected, allowMissingColumns=True)
+    steps = steps_of(OrderedRows(events, [*spec.keys, FAULT], [AT]), spec)
     return Revision(history, steps, spec, highest_key)
 
 
 def _with_absences(sightings: DataFrame, spec: DimensionSpec, times: Sequence[str]) -> DataFrame:
-    """The accepted sightings, and an event wherever a key is missing from the next snapshot.
+    """The sightings, and an event wherever a key is missing from the next snapshot.
 
-    A rejected key is present, and so is not closed, but gives no event of its own.
+    A rejected key is present, and so is not closed. Its event has a ``FAULT`` and no row.
     """
     schedule = F.array(*map(spec.at, times))
     # Positions count from 1 and indexes from 0, so this is the next time; the first for no time.
@@ -104,12 +104,12 @@ def _with_absences(sightings: DataFrame, spec: DimensionSpec, times: Sequence[st
         OrderedRows(sightings, spec.keys, [AT])
         .scan({"__next_seen": following(column(AT))})
         .frame.withColumn("__seen", F.explode(kinds))
-        .where(~seen | column(FAULT).isNull())
         .select(
             *columns(spec.keys),
             F.when(seen, column(AT)).otherwise(due).alias(AT),
-            F.when(seen, column(AFTER)).alias(AFTER),
+            F.when(seen & column(FAULT).isNull(), column(AFTER)).alias(AFTER),
             F.when(seen, column(OPEN_COUNT)).alias(OPEN_COUNT),
+            F.when(seen, column(FAULT)).alias(FAULT),
         )
     )
 

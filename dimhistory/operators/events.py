@@ -8,19 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import column, columns, packed
+from dimhistory.functions.columns import column, columns
 from dimhistory.operators.changes import (
     ACTION,
     AFTER,
     BEFORE,
     NOCHANGE,
     OPEN_COUNT,
+    REJECTED,
     classify,
     compared_columns,
     open_state,
 )
-from dimhistory.operators.ordered import OrderedRows, following, previous
+from dimhistory.operators.ordered import OrderedRows, following, previous_row
 from dimhistory.operators.revision import AT, UNTIL
+from dimhistory.operators.screening import FAULT
 from dimhistory.spec import DimensionSpec
 
 
@@ -37,16 +39,22 @@ def steps_of(events: OrderedRows, spec: DimensionSpec) -> DataFrame:
 
     An event that changes nothing agrees with the version in force, so comparing every event
     with the one just before it is enough: no pass depends on the outcome of another.
+
+    If the events are grouped by ``FAULT`` as well as by key, those with a fault stay out of that
+    comparison, and come back as ``REJECTED`` steps.
     """
     schema = events.frame.schema
+    action = classify(schema[AFTER].dataType, spec)
+    if FAULT in events.keys:
+        action = F.when(column(FAULT).isNull(), action).otherwise(REJECTED)
     if OPEN_COUNT not in schema.names:
         events = events.with_columns({OPEN_COUNT: F.lit(None).cast("long")})
     return (
-        events.scan({"__last": previous(packed([AFTER]))})
+        events.scan({"__last": previous_row([AFTER])})
         .with_columns({BEFORE: column("__last", AFTER)})
-        .with_columns({ACTION: classify(schema[AFTER].dataType, spec)})
+        .with_columns({ACTION: action})
         .where(column(ACTION) != NOCHANGE)
-        .scan({UNTIL: following(column(AT)), "__ended": previous(packed([OPEN_COUNT]))})
+        .scan({UNTIL: following(column(AT)), "__ended": previous_row([OPEN_COUNT])})
         .frame.dropna(subset=AT)
-        .select(*columns(spec.keys), ACTION, AT, UNTIL, AFTER, column("__ended", OPEN_COUNT))
+        .select(*columns(events.keys), ACTION, AT, UNTIL, AFTER, column("__ended", OPEN_COUNT))
     )

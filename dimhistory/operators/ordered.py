@@ -54,6 +54,16 @@ def previous(value: Column) -> Scan:
     )
 
 
+def previous_row(names: Sequence[str]) -> Scan:
+    """These columns of the row before, packed only after the sort to keep its rows narrow."""
+
+    def local(rows: WindowSpec) -> Column:
+        values = [F.lag(column(name)).over(rows).alias(name) for name in names]
+        return F.when(F.row_number().over(rows) > 1, F.struct(*values))
+
+    return replace(previous(packed(names)), local=local)
+
+
 def following(value: Column) -> Scan:
     """The value in the row after. It must not be null; pack it in a struct if it can be."""
     return Scan(

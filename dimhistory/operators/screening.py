@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dimhistory.functions.columns import any_null, column, columns, packed
 from dimhistory.functions.comparison import comparable, holds_map
-from dimhistory.operators.skew import join_lookup, may_broadcast
-from dimhistory.runtime import weighed
+from dimhistory.operators.ordered import split_hot
+from dimhistory.operators.skew import find_hot_keys, join_lookup, may_broadcast
+from dimhistory.runtime import pinned, weighed
 
 ROW = "__row"
 FAULT = "__fault"
@@ -37,6 +38,25 @@ def screen(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def thin_hot_keys(snapshot: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """The snapshot with only the least and the greatest row of a hot key, ``per`` these columns.
+
+    ``screen`` finds the same ``ROW`` and ``FAULT`` in it, though not the same ``COPIES``. So it can
+    be partitioned by key ahead of screening without overfilling a task, and then its rows cross
+    the shuffle as they are, not each as a least and a greatest.
+    """
+    snapshot = pinned(snapshot)
+    hot = find_hot_keys(snapshot, keys, along=keys)
+    if hot is None:
+        return snapshot
+    hot_rows, others = split_hot(snapshot, hot, keys)
+    row = packed(snapshot.columns)
+    value = comparable(row, snapshot.schema)
+    extremes = F.array(F.min_by(row, value), F.max_by(row, value)).alias(ROW)
+    thinned = hot_rows.groupBy(columns([*keys, *per])).agg(extremes)
+    return others.union(thinned.select(F.inline(ROW)))
+
+
 def accepted_rows(snapshot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The snapshot with identical rows counted once, and without null or conflicting keys."""
     return screen(snapshot, keys).where(column(FAULT).isNull()).select(f"{ROW}.*")

@@ -9,11 +9,13 @@ from dataclasses import dataclass
 
 import pytest
 
+from dimhistory import FolderHistory, FolderTable, Loader
+from dimhistory.operators.backlog import plan_backlog, timed
 from dimhistory.operators.facts import STATUS, VERSION, VersionLookup
 from dimhistory.operators.skew import MIN_HOT_ROWS_SETTING
-from dimhistory.runtime import small_frame
+from dimhistory.runtime import small_frame, stored
 from dimhistory.spec import FactSpec
-from tests.support import END, HISTORY, SPEC, T0, T1, T2, T3, bag, physical_plan, setting
+from tests.support import END, HISTORY, SNAPSHOT, SPEC, T0, T1, T2, T3, bag, physical_plan, setting
 
 KEYS = 4000
 FACT = FactSpec("entry", ["member"], "time")
@@ -48,6 +50,22 @@ def shuffled_rows(spark):
             traffic.largest_task = max(traffic.largest_task, read)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    with (
+        setting(spark, MIN_HOT_ROWS_SETTING, "500"),
+        setting(spark, "spark.sql.shuffle.partitions", "16"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
+@pytest.fixture
+def loader(spark, tmp_path):
+    target = FolderHistory(spark, f"{tmp_path}/history", SPEC)
+    return Loader(target, FolderTable(spark, f"{tmp_path}/quarantine"))
+
+
 def members(spark, count=KEYS):
     return spark.range(count).selectExpr(
         "id", "'name ' || id AS name", "'company ' || id % 7 AS company", "'role' AS role"
@@ -82,18 +100,13 @@ def test_a_lookup_shuffles_the_facts_but_not_the_history_again(spark, nested):
 
 
 @pytest.mark.parametrize("key", ["{}", "collate(string({}), 'UTF8_LCASE')"])
-def test_the_facts_of_a_hot_key_do_not_meet_in_one_task(spark, key):
+def test_the_facts_of_a_hot_key_do_not_meet_in_one_task(spark, many_tasks, key):
     history = open_history(spark).selectExpr(f"{key.format('id')} AS id", "company", *SPEC.metadata)
     member = key.format("if(id % 2 = 0, 0, id)")
     facts = spark.range(KEYS).selectExpr(
         "id AS entry", f"{member} AS member", f"timestamp_ntz '{T2}' AS time"
     )
-    with (
-        setting(spark, MIN_HOT_ROWS_SETTING, "500"),
-        setting(spark, "spark.sql.shuffle.partitions", "16"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        shuffled_rows(spark) as traffic,
-    ):
+    with shuffled_rows(spark) as traffic:
         found = VersionLookup.of(history, SPEC, ["company"]).attach(facts, FACT)
         assert bag(found.select(STATUS)) == {("MATCHED",): KEYS}
     assert traffic.largest_task < KEYS / 4
@@ -131,3 +144,53 @@ def test_a_lookup_of_odd_rows(spark, hot_rows, later_partitions, key_type):
         found = lookup.attach(facts, FACT).select(*facts.columns, f"{VERSION}.sk_id", STATUS)
         assert bag(found) == bag(expected)
         assert lookup.attach(facts.limit(0), FACT).isEmpty()
+
+
+def series(spark, rows, times):
+    days = small_frame(spark, [(time,) for time in times], "day string")
+    return timed(rows.crossJoin(days), "day", SPEC)
+
+
+def test_a_backlog_crosses_one_shuffle_and_is_read_from_it_once(spark):
+    history = stored(open_history(spark))
+    rows = stored(series(spark, members(spark, KEYS + 10), [T1, T2]))
+    with shuffled_rows(spark) as traffic:
+        counts = plan_backlog(history, rows, SPEC, [T1, T2]).counts
+    assert (counts.inserted, counts.changed) == (10, 10)
+    assert max(traffic.written, traffic.read) < 3.1 * KEYS
+
+
+def test_a_key_that_is_hot_only_over_many_snapshots_does_not_fill_a_task(spark, many_tasks):
+    times = [f"2024-06-{day:02d} 00:00:00" for day in range(1, 21)]
+    rivals = members(spark, 200).selectExpr("0L AS id", "name", "company", "role")
+    with shuffled_rows(spark) as traffic:
+        rows = series(spark, rivals, times)
+        counts = plan_backlog(open_history(spark), rows, SPEC, times).counts
+    assert (counts.rejected, counts.deleted) == (20, KEYS - 1)
+    assert traffic.largest_task < KEYS / 4
+
+
+@pytest.mark.parametrize("hot_rows", ["20000", "8"])
+def test_a_splice_of_odd_rows(spark, loader, hot_rows):
+    sightings = {
+        T0: [(1, "Acme"), (2, None), (3, "Acme"), (4, "Acme")],
+        T1: [(1, "Elm"), (1, None), (2, None), (3, "Elm"), (3, "Oak"), (4, ""), (None, "Elm")],
+        T2: [(1, "Acme"), (2, "Elm"), (4, ""), (None, "Elm")],
+    }
+    rows = [(day, key, None, firm, "") for day, seen in sightings.items() for key, firm in seen]
+    snapshots = small_frame(spark, rows * 5, f"day string, {SNAPSHOT}")
+    with setting(spark, MIN_HOT_ROWS_SETTING, hot_rows):
+        for time in (T0, T2, T1):
+            loader.splice(snapshots, "day", time)
+    assert bag(loader.target.read().drop("name", "role", "flag")) == bag(
+        [
+            (1, "Acme", 1, T0, END),
+            (2, None, 2, T0, T2),
+            (2, "Elm", 5, T2, END),
+            (3, "Acme", 3, T0, T2),
+            (4, "Acme", 4, T0, T1),
+            (4, "", 7, T1, END),
+        ]
+    )
+    rejected = loader.quarantine.read([T1]).select("id", "__copies", "__fault")
+    assert bag(rejected) == {(1, 5, "CONFLICT"): 2, (3, 5, "CONFLICT"): 2, (None, 5, "NULL_KEY"): 1}
