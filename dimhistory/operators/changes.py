@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimhistory.functions.columns import all_of, column, columns, packed
+from dimhistory.functions.columns import all_of, column, columns, no_rows, packed
 from dimhistory.functions.comparison import comparable, plain_fingerprint
 from dimhistory.functions.times import Moment
 from dimhistory.operators.screening import COPIES, FAULT, ROW, screen
@@ -44,14 +44,21 @@ def compared_columns(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     return history.select(columns(needed))
 
 
-def align(history: DataFrame, snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:
+def align(
+    history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, none_open: bool = False
+) -> DataFrame:
     """Pair each key's open version (``BEFORE``) with its snapshot row (``AFTER``).
 
     Both sides are first reduced to one row per key. The join reuses their partitioning and
     sort order, and cannot fan out. Closed versions are filtered out at the scan.
+
+    Args:
+        none_open: Whether the history is known to have no open version. The result then keeps
+            the partitioning of the snapshot, which a full join would lose.
     """
     incoming = screen(snapshot, spec.keys).withColumnRenamed(ROW, AFTER).drop(COPIES)
-    return open_state(history, spec).join(incoming, list(spec.keys), "full")
+    history, how = (no_rows(history), "right") if none_open else (history, "full")
+    return open_state(history, spec).join(incoming, list(spec.keys), how)
 
 
 def same_values(schema: StructType, names: list[str] | tuple[str, ...]) -> Column:
@@ -83,18 +90,22 @@ def classify(schema: StructType, spec: DimensionSpec) -> Column:
 
 
 def detect_changes(
-    history: DataFrame, snapshot: DataFrame, spec: DimensionSpec, partial: bool = False
+    history: DataFrame,
+    snapshot: DataFrame,
+    spec: DimensionSpec,
+    partial: bool = False,
+    none_open: bool = False,
 ) -> DataFrame:
     """One row per key that is open or in the snapshot, with its ``ACTION``.
 
     Null keys and keys with conflicting rows are ``REJECTED``. If the snapshot is ``partial``,
-    absence from it is no deletion.
+    absence from it is no deletion. For ``none_open`` see ``align``.
     """
     action = F.when(column(FAULT).isNotNull(), REJECTED)
     if partial:
         action = action.when(column(AFTER).isNull(), NOCHANGE)
     action = action.otherwise(classify(snapshot.schema, spec))
-    return align(history, snapshot, spec).withColumn(ACTION, action)
+    return align(history, snapshot, spec, none_open).withColumn(ACTION, action)
 
 
 def with_action(changes: DataFrame, *actions: str) -> DataFrame:

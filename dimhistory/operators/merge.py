@@ -18,9 +18,9 @@ from dimhistory.functions.times import Moment, moment_text
 from dimhistory.operators.changes import ACTION, compared_columns, detect_changes
 from dimhistory.operators.marks import Marks
 from dimhistory.operators.revision import AT, UNTIL, Revision
-from dimhistory.operators.screening import accepted_rows
+from dimhistory.operators.screening import accepted_rows, thin_hot_keys
 from dimhistory.operators.skew import join_lookup
-from dimhistory.operators.versions import empty_history
+from dimhistory.operators.versions import empty_history, open_versions
 from dimhistory.runtime import pinned
 from dimhistory.spec import DimensionSpec
 
@@ -66,9 +66,13 @@ def plan_merge(
     """
     check_fit(history, snapshot, spec)
     marks, at = marks or Marks.of(history, spec), spec.at(load_time)
-    changes = detect_changes(compared_columns(history, spec), snapshot, spec, partial)
+    none_open = open_versions(history, spec).isEmpty()
+    rows, keys = thin_hot_keys(snapshot, spec.keys), columns(spec.keys)
+    # If all keys are new, the shuffle that screens them also puts them in order for numbering.
+    by_key = rows.repartitionByRange(*keys) if none_open else rows.repartition(*keys)
+    changes = detect_changes(compared_columns(history, spec), by_key, spec, partial, none_open)
     steps = changes.withColumns({AT: at, UNTIL: null_like(at)})
-    revision = Revision(history, steps, spec, marks.highest_key, [ACTION], marks == Marks())
+    revision = Revision(history, steps, spec, marks.highest_key, [ACTION], all_new=none_open)
     if revision.counts.changed and not allow_backdating:
         marks.require_later(moment_text(load_time))
     return revision

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimhistory.functions.columns import columns, constant_array
+from dimhistory.functions.columns import column, columns, constant_array
 from dimhistory.operators.skew import may_broadcast
 from dimhistory.runtime import checkpoint, observed
 
@@ -26,6 +26,7 @@ def number_rows(
     name: str,
     after: int = 0,
     *,
+    only: Column | None = None,
     at_most: int | None = None,
     keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
@@ -37,21 +38,27 @@ def number_rows(
     every use of the result therefore sees the same numbers.
 
     Args:
+        only: Which rows to number and return. The others just pass through ``keep``.
         at_most: A bound on the rows of the checkpoint that ``rows`` are read from, if counted.
             So few that they could be broadcast are sorted by one task, at no job of their own.
         keep: What makes the checkpoint.
     """
+    wanted = F.lit(True) if only is None else only
     if at_most is not None and may_broadcast(rows, at_most):
-        in_order = rows.coalesce(1).sortWithinPartitions(columns(order))
+        in_order = rows.where(wanted).coalesce(1).sortWithinPartitions(columns(order))
         counted = in_order.withColumn("__place", F.monotonically_increasing_id())
         return counted.withColumn(name, F.expr(_ROW_IN_PARTITION) + after + 1).drop("__place")
 
     placed = rows.orderBy(columns(order)).withColumn("__place", F.monotonically_increasing_id())
-    histogram = F.expr(f"histogram_numeric({_PARTITION}, {_HISTOGRAM_BINS})")
+    histogram = F.histogram_numeric(F.when(wanted, F.expr(_PARTITION)), F.lit(_HISTOGRAM_BINS))
     placed, seen = observed(placed, ranges=histogram)
     placed = keep(placed)
 
     sizes = {partition: int(size) for partition, size in seen.get["ranges"] or []}
     offsets = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after)
     offset = F.get(constant_array(offsets, "bigint"), F.expr(_PARTITION))
-    return placed.withColumn(name, offset + F.expr(_ROW_IN_PARTITION) + 1).drop("__place")
+    placed = placed.withColumn(name, offset)
+    if only is not None:
+        # The checkpoint has fixed the order within each range, so a new count is repeatable.
+        placed = placed.where(only).withColumn("__place", F.monotonically_increasing_id())
+    return placed.withColumn(name, column(name) + F.expr(_ROW_IN_PARTITION) + 1).drop("__place")

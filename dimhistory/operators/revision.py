@@ -82,8 +82,9 @@ class Revision:
         highest_key: The highest surrogate key issued so far; by default that of ``history``.
         numbering: What orders new versions ahead of their business key. ``INSERT`` sorts
             before ``UPDATE``.
-        mostly_new: Whether nearly every step opens a version, as in a first load. The keys are
-            then issued on the way to the checkpoint, which saves a second one.
+        all_new: Whether the steps are inserts and rejections at one time, as in a first load. The
+            keys are then issued on the way to the checkpoint, which saves a second one, and steps
+            that come in ranges of their business key are not shuffled again.
     """
 
     def __init__(
@@ -93,7 +94,7 @@ class Revision:
         spec: DimensionSpec,
         highest_key: int | None = None,
         numbering: Sequence[str] = (AT, ACTION),
-        mostly_new: bool = False,
+        all_new: bool = False,
     ):
         self.spec = spec
         self._history = history
@@ -102,15 +103,16 @@ class Revision:
         self._columns = [*spec.source_columns(history), *spec.metadata]
 
         steps = steps.select(*columns(spec.keys), ACTION, AT, UNTIL, AFTER, OPEN_COUNT, FAULT)
-        if mostly_new:
-            steps = steps.withColumn("__opens_none", ~column(ACTION).isin(INSERT, UPDATE))
-            order = ["__opens_none", *self._order]
-            self._steps = number_rows(steps, order, _NUMBER, self._highest_key, keep=self._record)
+        if all_new:
+            is_insert = column(ACTION) == INSERT
+            self._openings = number_rows(
+                steps, spec.keys, _NUMBER, self._highest_key, only=is_insert, keep=self._record
+            )
         else:
-            self._steps = self._record(steps)
+            self._openings = self._record(steps)
 
     def _record(self, steps: DataFrame) -> DataFrame:
-        """Checkpoint the steps that do something, and count all of them on the way."""
+        """Checkpoint the steps that do something as ``_steps``, and count all on the way."""
         steps, seen = observed(
             steps,
             inserted=F.expr(f"count_if({ACTION} = '{INSERT}')"),
@@ -123,12 +125,12 @@ class Revision:
             most_open=F.max(OPEN_COUNT),
             key_weight=F.max(row_weight(steps.select(columns(self.spec.keys)))),
         )
-        steps = checkpoint(steps.where(column(ACTION) != NOCHANGE))
+        self._steps = checkpoint(steps.where(column(ACTION) != NOCHANGE))
         metrics = dict(seen.get)
         self._most_open = metrics.pop("most_open") or 0
         self._key_weight = metrics.pop("key_weight") or 0
         self.counts = ChangeCounts(**metrics)
-        return steps
+        return self._steps
 
     @cached_property
     def _highest_key(self) -> int:
@@ -189,7 +191,7 @@ class Revision:
 
     def unnumbered(self, *carried: str) -> DataFrame:
         """The new versions, with their ``ACTION`` but no surrogate key yet."""
-        rows = with_action(self._steps, INSERT, UPDATE)
+        rows = with_action(self._openings, INSERT, UPDATE)
         rows = rows.select(f"{AFTER}.*", ACTION, AT, UNTIL, *carried)
         opened = versions.stamp_open(rows, self.spec, column(AT))
         return versions.stamp_closed(opened, self.spec, column(UNTIL)).drop(UNTIL)
@@ -198,7 +200,7 @@ class Revision:
     def opened(self) -> DataFrame:
         """The new versions, numbered on from the highest key, with their ``ACTION``."""
         key, counts = self.spec.surrogate_key, self.counts
-        if _NUMBER in self._steps.columns:
+        if _NUMBER in self._openings.columns:
             return self.unnumbered(_NUMBER).withColumnRenamed(_NUMBER, key)
         if not counts.inserted + counts.updated:
             return no_rows(self.unnumbered()).withColumn(key, F.lit(None).cast("long"))

@@ -12,7 +12,9 @@ import pytest
 from dimhistory import FolderHistory, FolderTable, Loader
 from dimhistory.operators.backlog import plan_backlog, timed
 from dimhistory.operators.facts import STATUS, VERSION, VersionLookup
-from dimhistory.operators.skew import MIN_HOT_ROWS_SETTING
+from dimhistory.operators.merge import plan_merge
+from dimhistory.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
+from dimhistory.operators.versions import empty_history
 from dimhistory.runtime import small_frame, stored
 from dimhistory.spec import FactSpec
 from tests.support import END, HISTORY, SNAPSHOT, SPEC, T0, T1, T2, T3, bag, physical_plan, setting
@@ -26,6 +28,7 @@ class Traffic:
     written: int = 0
     read: int = 0
     largest_task: int = 0
+    bytes: int = 0
 
 
 @contextmanager
@@ -46,6 +49,7 @@ def shuffled_rows(spark):
             metrics = tasks.apply(index).taskMetrics().get()
             read = metrics.shuffleReadMetrics().recordsRead()
             traffic.written += metrics.shuffleWriteMetrics().recordsWritten()
+            traffic.bytes += metrics.shuffleWriteMetrics().bytesWritten()
             traffic.read += read
             traffic.largest_task = max(traffic.largest_task, read)
 
@@ -194,3 +198,42 @@ def test_a_splice_of_odd_rows(spark, loader, hot_rows):
     )
     rejected = loader.quarantine.read([T1]).select("id", "__copies", "__fault")
     assert bag(rejected) == {(1, 5, "CONFLICT"): 2, (3, 5, "CONFLICT"): 2, (None, 5, "NULL_KEY"): 1}
+
+
+@pytest.mark.parametrize("earlier", [[], [(T0, 5), (T1, 0)]], ids=["first", "after all have left"])
+def test_a_load_of_only_new_keys_shuffles_them_once(spark, loader, many_tasks, earlier):
+    for time, count in earlier:
+        loader.load(members(spark, count), time)
+    rivals = members(spark).where("id % 100 = 0").selectExpr("id", "'' AS name", "company", "role")
+    snapshot, issued = stored(members(spark).union(rivals)), loader.marks().highest_key
+    with setting(spark, MAX_BROADCAST_ROWS_SETTING, "100"), shuffled_rows(spark) as traffic:
+        loader.load(snapshot, T2)
+    numbered = enumerate((key for key in range(KEYS) if key % 100), issued + 1)
+    assert bag(loader.target.live().select("sk_id", "id")) == bag(numbered)
+    assert max(traffic.written, traffic.read) < 1.3 * KEYS
+
+
+def test_a_merge_shuffles_little_more_than_the_plain_rows(spark):
+    history, snapshot = stored(open_history(spark).limit(1)), stored(members(spark))
+    with shuffled_rows(spark) as plain:
+        snapshot.repartition("id").collect()
+    with shuffled_rows(spark) as merge:
+        assert plan_merge(history, snapshot, SPEC, T1).counts.inserted == KEYS - 1
+    assert merge.bytes < 1.1 * plain.bytes
+
+
+@pytest.mark.parametrize("name", ["name", "map('name', name)"])
+def test_copies_rivals_and_null_keys_do_not_fill_a_task_of_a_merge(spark, many_tasks, name):
+    odd = members(spark, 3 * KEYS).selectExpr(
+        "nullif(id % 3, 2) AS id", "if(id % 3 = 0, NULL, name) AS name", "'' AS company", "role"
+    )
+    rows = odd.union(members(spark).where("id > 1"))
+    snapshot = stored(rows.selectExpr("id", f"{name} AS name", "company", "role"))
+    history = empty_history(snapshot, SPEC)
+    for time, inserted in ((T0, KEYS - 1), (T1, 0)):
+        with shuffled_rows(spark) as traffic:
+            revision = plan_merge(history, snapshot, SPEC, time)
+        counts, history = revision.counts, stored(revision.history())
+        assert (counts.changed, counts.rejected, counts.null_keys) == (inserted, 1, 1)
+        assert traffic.largest_task < KEYS / 4
+    assert bag(history.select("sk_id", "id")) == bag(enumerate([0, *range(2, KEYS)], 1))
